@@ -36,7 +36,8 @@ def write_csv(rows: DataFrame, path: str) -> None:
     Sorted rows stay sorted when the files are taken in order of name.
     """
     writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
-    writer.csv(path, mode="overwrite", lineSep="\n")
+    # Unquoted, a row of one null would be an empty line, which readers skip.
+    writer.csv(path, mode="overwrite", lineSep="\n", quoteAll=len(rows.columns) == 1)
 
 
 def read_csv(

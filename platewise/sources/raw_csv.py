@@ -9,6 +9,8 @@ a comma or a quote is in double quotes, inner quotes doubled. An empty field is
 not. A backslash is an ordinary character and nothing is trimmed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,17 +24,56 @@ _DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _INTEGER = r"^-?[0-9]++\z"
 _DECIMAL = r"^-?[0-9]++(?:\.[0-9]++)?\z"
 
+_LINES_PER_PIECE = 1_000_000
+_PIECES_SUFFIX = ".pieces"
+
+
+def restore_files(export_lines: DataFrame, folder: str, tables: Sequence[Table]) -> None:
+    """Lay out the archived lines of some tables as CSV files in a new folder.
+
+    A long file is written as several pieces, each under its table's header, so that no task has
+    to write all of it. Every table gets at least a header.
+    """
+    header_of = F.create_map(
+        *(F.lit(part) for table in tables for part in (table.name, ",".join(table.columns)))
+    )
+    name = F.col("table_name")
+    bare_headers = (
+        export_lines.sparkSession.range(1)
+        .select(F.explode(F.map_keys(header_of)).alias("table_name"))
+        .withColumns({"file_name": F.concat(name, F.lit(".csv")), "line_no": F.lit(1)})
+    )
+    place = ["table_name", "export", "piece"]
+    lines = (
+        export_lines.where(name.isin([table.name for table in tables]))
+        .unionByName(bare_headers, allowMissingColumns=True)
+        .withColumn("export", F.concat(F.url_encode("file_name"), F.lit(_PIECES_SUFFIX)))
+        .withColumn("piece", F.floor(F.col("line_no") / _LINES_PER_PIECE))
+    )
+    headers = lines.select(*place).distinct().withColumn("line_text", header_of[name])
+    in_order = (
+        lines.where(F.col("line_no") != 1)
+        .unionByName(headers, allowMissingColumns=True)
+        .repartition(*place)
+        .sortWithinPartitions(*place, F.asc_nulls_first("line_no"))
+    )
+    in_order.select(*place, "line_text").write.partitionBy(*place).text(folder, lineSep="\r\n")
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_name``, a unique ``line_id`` and the ``line_text`` of each data line.
 
-    The first line of each file is its header; it is skipped, and so are empty lines. Files
-    under a folder named ``file_name=<name>`` are pieces of one export of that name.
+    The first line of each file is its header; it is skipped, and so are empty lines. The pieces
+    that ``restore_files`` writes are read under the name of the file that they make up.
     """
     text = spark.read.text(path, lineSep="\n")
+    if "export" in text.columns:
+        file_name = F.url_decode(F.left("export", F.length("export") - len(_PIECES_SUFFIX)))
+    else:
+        file_name = F.col("_metadata.file_name")
     line = F.col("value")
     lines = text.select(
-        F.col("file_name" if "file_name" in text.columns else "_metadata.file_name"),
+        file_name.alias("file_name"),
         F.monotonically_increasing_id().alias("line_id"),
         F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
         .otherwise(line)

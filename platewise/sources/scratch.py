@@ -51,6 +51,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_run_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def output_path(spark: SparkSession, folder: str | None, name: str) -> str:
+    """``name`` in the given folder, or a scratch path if none is given."""
+    return f"{folder}/{name}" if folder else scratch_path(spark, name)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, store them as Parquet and return the stored table.
 

@@ -60,6 +60,12 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["sample", "awkward", "blank", "empty"])
+def any_dir(request):
+    """Each kind of folder in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
 @pytest.fixture
 def market(tmp_path_factory):
     """Write the given rows as a folder of tables; tables and columns not given are empty."""

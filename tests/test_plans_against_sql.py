@@ -10,7 +10,5 @@ STATEMENTS = statements_in("platewise.plans")
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "blank_dir", "empty_dir"])
-def test_analysis_matches_its_sql(spark, request, folder, name):
-    data_dir = request.getfixturevalue(folder)
-    assert_matches_sql(getattr(queries, name)(spark, data_dir), data_dir, STATEMENTS[name])
+def test_analysis_matches_its_sql(spark, any_dir, name):
+    assert_matches_sql(getattr(queries, name)(spark, any_dir), any_dir, STATEMENTS[name])
