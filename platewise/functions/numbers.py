@@ -44,8 +44,12 @@ def money_mean(amount: ColumnOrName) -> Column:
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
-    """The quotient as a double; null where the denominator is 0."""
-    return F.try_divide(as_column(numerator).cast("double"), denominator)
+    """The quotient of counts or two-place decimals as a double; null for a divisor of 0.
+
+    Whole hundredths are exact as doubles, so equal quotients come out equal to the last bit.
+    """
+    top, bottom = ((as_column(part) * 100).cast("double") for part in (numerator, denominator))
+    return F.try_divide(top, bottom)
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -81,4 +85,4 @@ def clamp(value: ColumnOrName, low: float, high: float) -> Column:
 
 def unit_scale(value: ColumnOrName, low: Column, high: Column) -> Column:
     """``value`` mapped from ``low``..``high`` to 0..1; 0 if the two are equal. Null stays null."""
-    return ratio(as_column(value) - low, F.when(high > low, high - low).otherwise(1))
+    return (as_column(value) - low).cast("double") / F.when(high > low, high - low).otherwise(1)

@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.numbers import whole_quotient
+from platewise.operators.frames import shuffle_partitions
 from platewise.operators.numbering import with_row_number
 from platewise.sources.scratch import stage
 
+_EXPANSION_BLOCK = 10_000
+
 
 def allocate_quota(
     rows: DataFrame, key: str, weight: str, total: int | Callable[[int], int]
@@ -46,7 +49,13 @@ def allocate_quota(
 def expand_rows(rows: DataFrame, count: str, number: str) -> DataFrame:
     """Repeat each row ``count`` times, numbering the repeats from 1 in the column ``number``.
 
-    A row whose count is null or below 1 gives no row.
+    A row whose count is null or below 1 gives no row. A large count is cut into blocks that are
+    spread over the cluster before they are expanded.
     """
-    counted = rows.where(F.col(count) > 0)
-    return counted.withColumn(number, F.explode(F.sequence(F.lit(1), F.col(count))))
+    first, last = F.col("_block_start"), F.col(count)
+    block_starts = F.sequence(F.lit(1), last, F.lit(_EXPANSION_BLOCK))
+    blocks = rows.where(last > 0).withColumn("_block_start", F.explode(block_starts))
+    numbers = F.sequence(first, first + F.least(last - first, F.lit(_EXPANSION_BLOCK - 1)))
+    # With a given number of partitions, Spark does not merge them for looking small so far.
+    spread = blocks.repartition(shuffle_partitions(rows), *blocks.columns)
+    return spread.withColumn(number, F.explode(numbers)).drop("_block_start")

@@ -28,6 +28,11 @@ def across_summary(aggregate: Column) -> Column:
     return aggregate.over(Window.partitionBy())
 
 
+def share_of_summary(column: str) -> Column:
+    """Each row's fraction of a summary's total; null if that is 0."""
+    return F.try_divide(F.col(column).cast("double"), across_summary(F.sum(column)))
+
+
 def value_counts(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """The ``count`` of each non-null value of a column, in each group of ``by``."""
     return rows.where(F.col(column).isNotNull()).groupBy(*by, column).count()

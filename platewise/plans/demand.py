@@ -20,7 +20,7 @@ from platewise.functions.dates import (
     month_start,
 )
 from platewise.functions.numbers import decimal_ratio, ratio, round_half_up
-from platewise.operators.statistics import across_summary
+from platewise.operators.statistics import across_summary, share_of_summary
 from platewise.plans.facts import (
     delivered,
     distinct_orders,
@@ -184,7 +184,7 @@ def demand_calendar(
     return days.select(
         day,
         "demand_weight",
-        ratio("demand_weight", across_summary(F.sum("demand_weight"))).alias("expected_share"),
+        share_of_summary("demand_weight").alias("expected_share"),
         "order_count",
-        ratio("order_count", across_summary(F.sum("order_count"))).alias("actual_share"),
+        share_of_summary("order_count").alias("actual_share"),
     ).orderBy(day)

@@ -126,8 +126,6 @@ def _scored(trips: DataFrame, restaurants: DataFrame, weights: ScoreWeights) ->
         "cuisine",
         "city",
         "rating",
-        # Equal means can differ in their last bit as doubles, which scaling would blow up.
-        decimal_ratio("trip_minutes", "timed_trips").alias("exact_minutes"),
     )
     scaled = min_max_scale(
         figures,
@@ -135,13 +133,13 @@ def _scored(trips: DataFrame, restaurants: DataFrame, weights: ScoreWeights) ->
             "rating_n": "rating",
             "orders_n": "total_orders",
             "revenue_n": "total_revenue",
-            "slowness_n": "exact_minutes",
+            "slowness_n": "avg_delivery_time",
         },
     ).withColumn("speed_n", 1 - F.col("slowness_n"))
     score = sum(weight * F.col(f"{figure}_n") for figure, weight in weights._asdict().items())
     # Cutting to thirteen places first sheds the floating-point noise around an exact half.
     rounded = round_half_even(score.cast("decimal(18,13)"), 5, 4)
-    return scaled.withColumn("performance_score", rounded).drop("exact_minutes", "slowness_n")
+    return scaled.withColumn("performance_score", rounded).drop("slowness_n")
 
 
 def _best_first() -> list[Column]:

@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.schema import CORE_TABLES
+from platewise.sources import files
+
 
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -18,17 +21,26 @@ class Database:
         """Create the database if it is absent, by default in Spark's warehouse folder."""
         statement = f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name)}"
         if location:
-            escaped = location.replace("\\", "\\\\").replace("'", "\\'")
+            escaped = files.qualified(self.spark, location).replace("\\", "\\\\").replace("'", "\\'")
             statement += f" LOCATION '{escaped}'"
         self.spark.sql(statement)
 
+    def attach(self, location: str | None = None) -> None:
+        """Register the core tables that an earlier application stored, if they are not known.
+
+        Without a metastore, Spark's catalog forgets its tables when the application ends.
+        """
+        self.create(location)
+        for name in (table.name for table in CORE_TABLES):
+            if not self.spark.catalog.tableExists(self._qualified(name)):
+                self.spark.catalog.createTable(self._qualified(name), self._path(name), "parquet")
+
     def save(self, table: str, rows: DataFrame) -> None:
         """Store rows as a table, in place of any earlier one."""
         # Given a path, Spark writes over the files of a run that stopped before it registered
         # the table. Without one, it refuses to.
-        location = self.spark.catalog.getDatabase(_quoted(self.name)).locationUri
         rows.write.saveAsTable(
-            self._qualified(table), format="parquet", mode="overwrite", path=f"{location}/{table}"
+            self._qualified(table), format="parquet", mode="overwrite", path=self._path(table)
         )
 
     def read(self, table: str) -> DataFrame:
@@ -36,3 +48,6 @@ class Database:
 
     def _qualified(self, table: str) -> str:
         return f"{_quoted(self.name)}.{_quoted(table)}"
+
+    def _path(self, table: str) -> str:
+        return f"{self.spark.catalog.getDatabase(_quoted(self.name)).locationUri}/{table}"
