@@ -10,6 +10,7 @@ from platewise.functions.numbers import money_sum_or_zero
 from platewise.plans.facts import delivered
 from platewise.schema import ORDERS
 from platewise.sources.monthly_table import Journal, MonthlyTable, Summary
+from platewise.sources.parquet import land
 
 _SCHEMA = f"""
     {ORDERS.ddl}, last_update_id bigint, updated_at timestamp, is_deleted boolean,
@@ -51,6 +52,7 @@ class OrderStore:
             return Summary(summary.table, lambda rows: summary.summarise(_standing(rows)))
 
         self._table = MonthlyTable(spark, path, _SCHEMA)
+        self._incoming_path = f"{path}/_incoming/batch"
         self._journal = Journal(self._table, [of_standing_orders(each) for each in summaries])
 
     def start_from(self, orders: DataFrame) -> None:
@@ -67,7 +69,7 @@ class OrderStore:
         """Merge one batch of the change feed into the orders and their summaries."""
         self._journal.recover()
         versions = updates.withColumnRenamed("update_id", "last_update_id")
-        incoming = self._journal.land(_newest_versions(versions))
+        incoming = land(self._table.spark, _newest_versions(versions), self._incoming_path)
         changed = incoming.select("order_id")
         replaced = self._table.read().join(changed, "order_id", "left_semi")
         months = self._table.months_of(replaced.unionByName(incoming))

@@ -44,7 +44,7 @@ def _result(analysis: Callable[..., DataFrame], *inputs, control: str) -> Result
 
 
 def save_result(rows: DataFrame, path: str) -> DataFrame:
-    """Write one result as CSV in place of the last one, and return it without computing it again."""
+    """Write one result as CSV in place of the last, and return it without computing it again."""
     rows = checkpoint(rows)
     write_csv(rows, path)
     return rows

@@ -54,8 +54,9 @@ def predict_churn(
     the latest day whose outcome is known by then. If nobody had ordered yet, all chances are even.
     """
     training_day = cut_off - timedelta(days=idle_days)
+    tiers = customers.select("customer_id", "loyalty_tier")
     snapshots = _snapshots(orders, [training_day, cut_off], idle_days)
-    snapshots = stage(snapshots.join(customers.select("customer_id", "loyalty_tier"), "customer_id"))
+    snapshots = stage(snapshots.join(tiers, "customer_id"))
     as_of = F.col("as_of")
     model = fit_log_odds(snapshots.where(as_of == training_day), F.col("churned"), _features())
     predictions = snapshots.where(as_of == cut_off).select(

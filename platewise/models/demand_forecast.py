@@ -69,9 +69,9 @@ def forecast_daily_demand(
 
     weight = F.pow(0.5, age / _HALF_LIFE_DAYS)
     recent_shape = overall(shapes.where(age > 0), F.sum(weight * F.col("shape")))
+    plain_mean = F.sum(F.when(age <= _PLAIN_MEAN_DAYS, count).otherwise(0)) / _PLAIN_MEAN_DAYS
     levels = history.groupBy("city").agg(
-        F.sum(weight * count).alias("recent_orders"),
-        (F.sum(F.when(age <= _PLAIN_MEAN_DAYS, count).otherwise(0)) / _PLAIN_MEAN_DAYS).alias("mean"),
+        F.sum(weight * count).alias("recent_orders"), plain_mean.alias("mean")
     )
     horizon = F.sequence(F.lit(cut_off), F.lit(cut_off + timedelta(days=days - 1)))
     actual = F.zeroifnull(count)

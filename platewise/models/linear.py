@@ -57,6 +57,7 @@ def _fit(estimator: Estimator, rows: DataFrame, label: Column, features: Feature
     if rows.isEmpty():
         return LinearModel(features, weights={}, intercept=None)
     vector = array_to_vector(F.array(*map(_numeric, features.values())))
-    fitted = estimator.fit(rows.select(label.cast("double").alias("label"), vector.alias("features")))
+    examples = rows.select(label.cast("double").alias("label"), vector.alias("features"))
+    fitted = estimator.fit(examples)
     weights = dict(zip(features, map(_settled, fitted.coefficients.toArray())))
     return LinearModel(features, weights, _settled(fitted.intercept))

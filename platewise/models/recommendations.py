@@ -68,7 +68,7 @@ def _ranked_lists(visits: DataFrame, members: DataFrame, popularity: DataFrame)
 
 
 def _untried(members: DataFrame, lists: DataFrame, visits: DataFrame, k: int) -> DataFrame:
-    """Each customer's leading untried restaurants, with their ``circle_place`` and ``city_place``."""
+    """Each customer's leading untried restaurants, with ``circle_place`` and ``city_place``."""
     own_lists = F.array(_list_id(F.col("circle"), "home_city"), _list_id(F.lit(None), "home_city"))
     readers = members.dropna(subset="home_city").select(
         "customer_id", F.explode(own_lists).alias("list"), (F.col("tried") + k).alias("depth")
@@ -102,7 +102,9 @@ def recommend_restaurants(
     """
     sold, order_date = delivered(orders), F.col("order_date")
     visits = stage(_visits(sold.where(order_date < cut_off), customers, restaurants))
-    popularity = stage(visits.groupBy("restaurant_id", "city").agg(F.count("*").alias("popularity")))
+    popularity = stage(
+        visits.groupBy("restaurant_id", "city").agg(F.count("*").alias("popularity"))
+    )
     members = stage(_members(visits, popularity))
     untried = stage(_untried(members, _ranked_lists(visits, members, popularity), visits, k))
 

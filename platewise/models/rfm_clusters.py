@@ -63,9 +63,9 @@ def cluster_customers(orders: DataFrame, clusters: int = 4, seed: int = DEFAULT_
     for start in range(_STARTS):
         k_means = KMeans(k=possible, seed=seed + start, initSteps=possible - 1, maxIter=200)
         assigned = k_means.fit(points).transform(points)
-        spend = assigned.groupBy("prediction").agg(money_mean("monetary").alias("mean")).collect()
+        spend = assigned.groupBy("prediction").agg(money_mean("monetary")).collect()
         if len(spend) == possible:
             break
-    richest_first = sorted(spend, key=lambda row: (-row["mean"], row["prediction"]))
-    place = F.array_position(F.lit([row["prediction"] for row in richest_first]), F.col("prediction"))
+    richest_first = [cluster for _, cluster in sorted((-mean, cluster) for cluster, mean in spend)]
+    place = F.array_position(F.lit(richest_first), F.col("prediction"))
     return assigned.withColumn("cluster_no", place.cast("int")).drop("features", "prediction")

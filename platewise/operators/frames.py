@@ -7,8 +7,6 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -16,11 +14,6 @@ Result = TypeVar("Result")
 _JOBS_AT_ONCE = 6
 
 
-def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
-    """A table without rows, which Spark plans away instead of starting Python workers for it."""
-    return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-
-
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session of ``rows`` shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

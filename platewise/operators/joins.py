@@ -1,4 +1,4 @@
-"""Ways to prepare one side of a join when a key on the other side may be hot."""
+"""Joins that hold up when one key has a large share of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,3 +24,34 @@ def splittable(totals: DataFrame) -> DataFrame:
     alone, Spark would run the join in the aggregate's own partitions and split nothing.
     """
     return totals.hint("rebalance")
+
+
+def left_join_children(
+    parents: DataFrame, children: DataFrame, key: str, child_key: str, rows_per_task: int = 50_000
+) -> DataFrame:
+    """A left join in which one parent may have any number of children.
+
+    Adaptive execution never splits the right side of a left join. So a parent with more than
+    ``rows_per_task`` children is repeated once for each so many, and they are dealt out among
+    its repeats by a hash of ``child_key``.
+    """
+    children = stage(children)
+    crowded = stage(
+        children.groupBy(key)
+        .agg(F.ceil(F.count("*") / rows_per_task).alias("_shares"))
+        .where(F.col(key).isNotNull() & (F.col("_shares") > 1))
+    )
+    if crowded.isEmpty():
+        return parents.join(children, key, "left")
+
+    shares, share = F.coalesce("_shares", F.lit(1)), "_share"
+    repeated = parents.join(crowded, key, "left").withColumn(
+        share, F.explode(F.sequence(F.lit(0), shares - 1))
+    )
+    dealt = children.join(crowded, key, "left").withColumn(
+        share, F.pmod(F.xxhash64(child_key), shares)
+    )
+    joined = repeated.join(dealt.drop("_shares"), [key, share], "left")
+    # A repeat that was dealt nothing must not pass for a parent without children.
+    is_real = F.col("_shares").isNull() | F.col(child_key).isNotNull()
+    return joined.where(is_real).drop("_shares", share)

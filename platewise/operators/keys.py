@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.operators.joins import splittable
+from platewise.sources.scratch import stage
 
 
 def key_violations(rows: DataFrame, key: str, within: Sequence[str] = ()) -> DataFrame:
@@ -22,8 +22,11 @@ def key_violations(rows: DataFrame, key: str, within: Sequence[str] = ()) -> Dat
 
 
 def orphans(children: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The rows of ``children`` whose ``key`` is not null and is on no row of ``parents``."""
-    # Either side may repeat a key heavily, so the comparison is made on distinct keys.
+    """The rows of ``children`` whose ``key`` is not null and is on no row of ``parents``.
+
+    Either side may repeat a key heavily, so distinct keys are compared first. The missing ones
+    are stored, which lets Spark see that they are few and fetch their rows without a shuffle.
+    """
     used = children.select(key).dropna().distinct()
-    missing = used.join(parents.select(key).distinct(), key, "left_anti")
-    return children.join(splittable(missing), key, "left_semi")
+    missing = stage(used.join(parents.select(key).distinct(), key, "left_anti"))
+    return children.join(missing, key, "left_semi")

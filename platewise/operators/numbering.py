@@ -1,14 +1,11 @@
 """Row numbers and ranks over tables and groups of any size.
 
-A window function sends a whole group through one task. These operators sort the rows into
-balanced ranges instead, number each range where it lies, and add the sizes of the ranges
-before it. Only one row per range is ever brought together.
-
-The ranges are cut from a sample and could fall differently a second time, so each operator
-stores its sorted rows when it is called.
+A window function sends a whole group through one task. These operators cut the sort order into
+ranges instead, number each range where it lies, and add the sizes of the ranges before it. Only
+one row per range is ever brought together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +13,9 @@ from pyspark.sql import functions as F
 from platewise.functions import ColumnOrName
 from platewise.sources.scratch import stage
 
+# A band of values is a thousandth wide on a logarithmic scale.
+_BANDS_PER_E_FOLD = 1000
+
 
 def with_row_number(
     rows: DataFrame, name: str, order_by: Sequence[ColumnOrName], within: Sequence[str] = ()
@@ -23,45 +23,58 @@ def with_row_number(
     """Number rows from 1 without gaps, afresh in each group of ``within``.
 
     ``order_by`` must tell all rows of a group apart. Nulls in ``within`` equal each other.
+
+    The ranges are cut from a sample and could fall differently a second time, so the sorted
+    rows are stored when this is called.
     """
-    numbered = _number_throughout(rows, [*within, *order_by])
-    if not within:
-        return numbered.select(*rows.columns, F.col("_number").alias(name))
-    number_in_group = F.col("_number") - F.col("_group_start") + 1
-    return _with_group_start(numbered, within).select(*rows.columns, number_in_group.alias(name))
+    sort_keys = [*within, *order_by]
+    placed = stage(
+        rows.repartitionByRange(*sort_keys)
+        .sortWithinPartitions(*sort_keys)
+        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
+    )
+    group = ["_group"] if within else []
+    if within:
+        placed = placed.withColumn("_group", F.struct(*within))
 
+    # A piece is the part of a group in one range, so a large group stays spread out in the join.
+    piece = ["_range", *group]
+    pieces = placed.groupBy(piece).agg(F.count("*").alias("size"), F.max("_place").alias("last"))
+    last_number = F.sum("size").over(Window.partitionBy(group).orderBy("_range"))
+    shifts = pieces.select(*piece, (last_number - F.col("last")).alias("_shift"))
+    numbered = placed.join(shifts if within else F.broadcast(shifts), piece)
+    return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 
-def with_rank(rows: DataFrame, name: str, measure: str, key: str) -> DataFrame:
-    """Rank rows by ``measure``, highest first and nulls last. Ties share a rank and leave gaps.
 
-    ``key`` must be unique. It has no bearing on the rank, but spreads a large tie over tasks.
+def with_ranks(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+    """Add a named rank for each numeric measure, highest first and nulls last.
+
+    Ties share a rank and leave gaps. The rows are stored when this is called.
     """
-    numbered = _number_throughout(rows, [F.desc_nulls_last(measure), key])
-    ranked = _with_group_start(numbered, [measure])
-    return ranked.select(*rows.columns, F.col("_group_start").alias(name))
+    ranked = rows = stage(rows)
+    for name, measure in measures.items():
+        ranks = _ranks_of_values(rows, measure).withColumnRenamed("rank", name)
+        ranked = ranked.join(ranks, F.col(measure).eqNullSafe(F.col("_value"))).drop("_value")
+    return ranked
 
 
-def _number_throughout(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """Add each row's ``_range`` and its ``_number`` among all rows."""
-    placed = stage(
-        rows.repartitionByRange(*order_by)
-        .sortWithinPartitions(*order_by)
-        .withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    ranges = placed.groupBy("_range").agg(
-        F.count("*").alias("size"), F.max("_place").alias("last_place")
-    )
-    last_number = F.sum("size").over(Window.orderBy("_range"))
-    shifts = ranges.select("_range", (last_number - F.col("last_place")).alias("_shift"))
-    return placed.join(F.broadcast(shifts), "_range").withColumn(
-        "_number", F.col("_place") + F.col("_shift")
-    )
+def _ranks_of_values(rows: DataFrame, measure: str) -> DataFrame:
+    """The ``rank`` of each distinct ``_value``. A tie, however large, is one row here.
 
-
-def _with_group_start(numbered: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add the lowest ``_number`` among the rows that are equal in ``columns``."""
-    # The range is part of the join key, so a group that spans many ranges stays spread out.
-    grouped = numbered.withColumn("_group", F.struct(*columns))
-    pieces = grouped.groupBy("_range", "_group").agg(F.min("_number").alias("start"))
-    group_start = F.min("start").over(Window.partitionBy("_group")).alias("_group_start")
-    return grouped.join(pieces.select("_range", "_group", group_start), ["_range", "_group"])
+    The ranges are narrow bands of magnitude. Among counts and amounts none can be crowded: a
+    band of small values has room for few different ones, and few rows can hold a large value.
+    """
+    value, size = F.col("_value"), F.col("size")
+    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
+    values = (
+        rows.groupBy(F.col(measure).alias("_value"))
+        .agg(F.count("*").alias("size"))
+        .withColumn("band", F.struct(band.alias("number")))
+    )
+    in_higher_bands = F.sum(size).over(Window.orderBy(F.desc("band"))) - size
+    bands = values.groupBy("band").agg(F.sum(size).alias("size"))
+    # Spark's widest decimal spans fewer than 200,000 bands.
+    offsets = F.broadcast(bands.select("band", in_higher_bands.alias("offset")))
+    higher_in_band = F.sum(size).over(Window.partitionBy("band").orderBy(value.desc())) - size
+    rank = F.col("offset") + higher_in_band + 1
+    return values.join(offsets, "band").select(value, rank.alias("rank"))

@@ -214,7 +214,8 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
 def _favourite(counts: DataFrame, column: str) -> DataFrame:
     """Per customer, the value of ``column`` with the most ``orders``; the first one on a tie."""
     best = F.min(F.struct((-F.col("orders")).alias("fewest"), column))[column]
-    return counts.dropna(subset=column).groupBy("customer_id").agg(best.alias(f"favourite_{column}"))
+    named = counts.dropna(subset=column)
+    return named.groupBy("customer_id").agg(best.alias(f"favourite_{column}"))
 
 
 def _median_gap(orders: DataFrame) -> DataFrame:

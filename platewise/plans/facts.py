@@ -14,6 +14,7 @@ from platewise.functions import ColumnOrName
 from platewise.functions.dates import day_name, hour_of, month_label
 from platewise.functions.numbers import MONEY, decimal_ratio, measure_sum, money_sum, round_half_up
 from platewise.functions.rules import is_delivered
+from platewise.operators.joins import left_join_children
 from platewise.operators.statistics import median
 
 MINUTES = "delivery_time_minutes"
@@ -81,7 +82,7 @@ def delivered_orders(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
         }
     )
     trips = deliveries.select("order_id", "delivery_id", MINUTES, "delivery_rating", "distance_km")
-    return dated.join(trips, "order_id", "left")
+    return left_join_children(dated, trips, "order_id", child_key="delivery_id")
 
 
 def order_totals(orders: DataFrame, *keys: ColumnOrName) -> DataFrame:

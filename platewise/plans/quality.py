@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.rules import is_delivered
-from platewise.operators.frames import union_all
+from platewise.operators.frames import side_by_side, union_all
 from platewise.operators.keys import key_violations, orphans
-from platewise.plans.facts import distinct_deliveries
+from platewise.plans.facts import distinct_deliveries, distinct_orders
 from platewise.schema import CORE_TABLES, Table
 from platewise.sources.marketplace import Marketplace
 from platewise.sources.raw_csv import split_fields, type_problem
@@ -53,16 +53,18 @@ def primary_key_violations(export_lines: DataFrame) -> DataFrame:
 
 def foreign_key_violations(tables: Marketplace) -> DataFrame:
     """Each order or delivery that names a customer, restaurant, order or partner that is absent."""
-    return union_all(
-        orphans(tables[child], tables[parent], parent.key).select(
+
+    def broken(link: tuple[Table, Table]) -> DataFrame:
+        child, parent = link
+        return orphans(tables[child], tables[parent], parent.key).select(
             F.lit(child.dataset).alias("child_table"),
             F.col(child.key).alias("child_id"),
             F.lit(parent.key).alias("column_name"),
             F.col(parent.key).alias("missing_key"),
         )
-        for child in CORE_TABLES
-        for parent in child.parents
-    ).distinct()
+
+    links = [(child, parent) for child in CORE_TABLES for parent in child.parents]
+    return union_all(side_by_side(tables.orders.sparkSession, broken, links)).distinct()
 
 
 def order_consistency_audit(tables: Marketplace) -> DataFrame:
@@ -81,28 +83,20 @@ def order_consistency_audit(tables: Marketplace) -> DataFrame:
             F.max("join_date").alias("last_join_date"),
         )
     )
-    # Copies are merged last, so that one shuffle serves both that and the join to the trips.
     customers = tables.customers.withColumnRenamed("city", "customer_city")
     orders = (
-        tables.orders.join(customers, "customer_id", "left")
+        distinct_orders(tables.orders, "customer_id", "restaurant_id", "order_date", "order_status")
+        .join(customers, "customer_id", "left")
         .join(tables.restaurants, "restaurant_id", "left")
-        .select(
-            "order_id",
-            "order_date",
-            "signup_date",
-            is_delivered().alias("is_delivered"),
-            (F.col("customer_city") != F.col("city")).alias("cities_differ"),
-        )
-        .dropDuplicates(["order_id"])
     )
     delivery_count, order_date = F.zeroifnull("trips"), F.col("order_date")
     issues = {
         "no_delivery": delivery_count == 0,
         "several_deliveries": delivery_count > 1,
-        "rated_not_delivered": F.col("is_rated") & ~F.col("is_delivered"),
+        "rated_not_delivered": F.col("is_rated") & ~is_delivered(),
         "before_signup": order_date < F.col("signup_date"),
         "before_partner_joined": order_date < F.col("last_join_date"),
-        "city_mismatch": F.col("cities_differ"),
+        "city_mismatch": F.col("customer_city") != F.col("city"),
     }
     raised = F.explode(F.array(*(F.when(applies, issue) for issue, applies in issues.items())))
     return (

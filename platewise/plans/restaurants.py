@@ -9,9 +9,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewise.functions.numbers import decimal_ratio, percent, ratio, round_half_even
+from platewise.functions.numbers import percent, ratio, round_half_even
 from platewise.functions.text import bracket_label
-from platewise.operators.numbering import with_rank, with_row_number
+from platewise.operators.numbering import with_ranks, with_row_number
 from platewise.operators.statistics import across_summary, min_max_scale
 from platewise.plans.facts import (
     completed_trips,
@@ -73,8 +73,7 @@ def restaurant_ranking(trips: DataFrame, restaurants: DataFrame) -> DataFrame:
             rounded_mean_minutes().alias("avg_delivery_mins"),
         )
     )
-    ranked = with_rank(figures, "revenue_rank", "total_revenue", key="restaurant_id")
-    ranked = with_rank(ranked, "order_rank", "total_orders", key="restaurant_id")
+    ranked = with_ranks(figures, {"revenue_rank": "total_revenue", "order_rank": "total_orders"})
     return ranked.orderBy("revenue_rank", "restaurant_id")
 
 

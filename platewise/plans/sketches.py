@@ -22,9 +22,11 @@ def approx_active_customers(orders: DataFrame, customers: DataFrame) -> DataFram
     sketch = F.hll_sketch_agg(F.xxhash64("customer_id"), _SKETCH_BITS)
     sketches = (
         delivered(orders)
-        .dropna(subset="order_date")
+        .select("customer_id", month_start("order_date").alias("month"))
+        .dropna()
+        .distinct()
         .join(customer_cities(customers), "customer_id")
-        .groupBy("city", month_start("order_date").alias("month"))
+        .groupBy("city", "month")
         .agg(sketch.alias("sketch"))
     )
     estimates = sketches.cube("city", "month").agg(

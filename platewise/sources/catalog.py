@@ -21,7 +21,8 @@ class Database:
         """Create the database if it is absent, by default in Spark's warehouse folder."""
         statement = f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name)}"
         if location:
-            escaped = files.qualified(self.spark, location).replace("\\", "\\\\").replace("'", "\\'")
+            folder = files.qualified(self.spark, location)
+            escaped = folder.replace("\\", "\\\\").replace("'", "\\'")
             statement += f" LOCATION '{escaped}'"
         self.spark.sql(statement)
 

@@ -5,18 +5,15 @@ from collections.abc import Callable, Collection, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platewise.operators.frames import empty_frame, side_by_side
+from platewise.operators.frames import side_by_side
 from platewise.sources import files
+from platewise.sources.parquet import partition_folder, read_folders
 
 # Months are ``yyyy-MM`` labels; None stands for the rows without a date.
 Months = Collection[str | None]
 
-# The name that Spark gives to the folder of a null partition value.
-_UNDATED = "__HIVE_DEFAULT_PARTITION__"
-
 
 class MonthlyTable:
     """A Parquet folder with one subfolder per month."""
@@ -31,14 +28,8 @@ class MonthlyTable:
 
     def read(self, months: Months | None = None) -> DataFrame:
         """All rows, or those of some months. A table that was never written is empty."""
-        if not files.exists(self.spark, self.path):
-            return empty_frame(self.spark, self.schema)
-        rows = self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
-        if months is None:
-            return rows
-        month = F.col(self.month_column)
-        is_listed = month.isin([label for label in months if label is not None])
-        return rows.where(is_listed | month.isNull() if None in months else is_listed)
+        folders = None if months is None else [self._folder(month) for month in months]
+        return read_folders(self.spark, self.path, self.schema, only=folders)
 
     def months_of(self, rows: DataFrame) -> set[str | None]:
         """The months that ``rows`` fall in."""
@@ -52,9 +43,12 @@ class MonthlyTable:
         self._write(rows, "dynamic")
         # Spark replaces only the months that it has rows for.
         for emptied in set(months) - self.months_of(rows):
-            folder = f"{self.path}/{self.month_column}={emptied or _UNDATED}"
+            folder = f"{self.path}/{self._folder(emptied)}"
             rows.drop(self.month_column).limit(0).write.parquet(folder, mode="overwrite")
 
+    def _folder(self, month: str | None) -> str:
+        return partition_folder(self.month_column, month)
+
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         # Rebalancing gives a small month one file and splits a large one over many tasks.
         writer = rows.select(*self.schema.names).hint("rebalance", self.month_column).write
@@ -101,15 +95,6 @@ class Journal:
             summary.table.replace_all(summary.summarise(self._table.read()))
         self._note("done", _Change())
 
-    def land(self, batch: DataFrame) -> DataFrame:
-        """Compute a batch once and keep it, in place of the last, for working out a change.
-
-        It comes back in the table's own session. That of a stream has adaptive execution off.
-        """
-        path = f"{self._folder}/batch"
-        batch.write.parquet(path, mode="overwrite")
-        return self._spark.read.schema(batch.schema).parquet(path)
-
     def recover(self) -> int | None:
         """Finish a change that was cut short, and return the batch id of the last change.
 
@@ -133,7 +118,7 @@ class Journal:
         contents = {self._table: rows}
         contents.update((summary.table, summary.summarise(rows)) for summary in self._summaries)
         side_by_side(
-            self._spark, lambda table: table.replace_months(contents[table], change.months), contents
+            self._spark, lambda each: each.replace_months(contents[each], change.months), contents
         )
         self._note("done", change)
 

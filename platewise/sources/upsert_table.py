@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platewise.operators.frames import empty_frame
-from platewise.sources import files
+from platewise.sources.parquet import read_folders
 
 
 class UpsertTable:
@@ -22,28 +21,38 @@ class UpsertTable:
         self, spark: SparkSession, path: str, schema: str, key: str, batches_per_snapshot: int = 20
     ):
         self._spark = spark
+        self._path = path
         self._key = key
         self._schema = StructType.fromDDL(f"{schema}, batch_id bigint")
-        self._changes = [f"{path}/changes-{slot}" for slot in range(batches_per_snapshot)]
-        self._snapshots = [f"{path}/snapshot-{slot}" for slot in range(2)]
+        self._changes = [f"changes-{slot}" for slot in range(batches_per_snapshot)]
+
+    def read(self) -> DataFrame:
+        """The current row of each key."""
+        folders = [self._snapshot(0), self._snapshot(1), *self._changes]
+        return self._newest(self._versions(folders)).drop("batch_id")
+
+    def look_up(self, keys: DataFrame, before_batch: int) -> DataFrame:
+        """The rows of some keys as they stood before a batch, even if that was already tried."""
+        lap, slot = divmod(before_batch, len(self._changes))
+        versions = self._versions([self._snapshot(lap - 1), *self._changes[:slot]])
+        return self._newest(versions.join(keys, self._key, "left_semi")).drop("batch_id")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows by key. Repeating the latest batch changes nothing."""
         lap, slot = divmod(batch_id, len(self._changes))
         stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        stamped.write.parquet(self._changes[slot], mode="overwrite")
+        stamped.write.parquet(f"{self._path}/{self._changes[slot]}", mode="overwrite")
         if slot == len(self._changes) - 1:
-            folded = self._newest([self._snapshots[(lap - 1) % 2], *self._changes])
-            folded.write.parquet(self._snapshots[lap % 2], mode="overwrite")
+            folded = self._newest(self._versions([self._snapshot(lap - 1), *self._changes]))
+            folded.write.parquet(f"{self._path}/{self._snapshot(lap)}", mode="overwrite")
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        return self._newest([*self._snapshots, *self._changes]).drop("batch_id")
+    @staticmethod
+    def _snapshot(lap: int) -> str:
+        return f"snapshot-{lap % 2}"
+
+    def _versions(self, folders: list[str]) -> DataFrame:
+        return read_folders(self._spark, self._path, self._schema, only=folders)
 
-    def _newest(self, folders: list[str]) -> DataFrame:
-        written = [folder for folder in folders if files.exists(self._spark, folder)]
-        if not written:
-            return empty_frame(self._spark, self._schema)
-        versions = self._spark.read.schema(self._schema).parquet(*written)
+    def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self._schema.names), "batch_id").alias("newest")
         return versions.groupBy(self._key).agg(newest).select("newest.*")

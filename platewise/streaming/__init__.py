@@ -1,7 +1,9 @@
 """Structured Streaming jobs that keep tables current as orders and deliveries arrive.
 
-None of them has a watermark: an order can be repeated or corrected months later, and no row may
-be dropped for lateness. What they must remember is kept on disk, in RocksDB or in Parquet.
+An order can be repeated or corrected months later, and no row may be dropped for lateness, so
+no watermark could ever clear Spark's state store. These jobs keep what they must remember in
+Parquet tables instead. Executors then hold no state, and each batch is an ordinary Spark job in
+which copies are merged before the shuffle and hot keys are split.
 
 ``platewise.streaming.queries`` replays a folder of Parquet tables through each job.
 """

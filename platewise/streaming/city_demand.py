@@ -1,5 +1,7 @@
 """Keep orders, cancellations and revenue per city and clock hour current."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -8,6 +10,7 @@ from platewise.functions.dates import hour_of, month_label
 from platewise.functions.numbers import money_sum_or_zero
 from platewise.functions.rules import if_delivered, is_cancelled
 from platewise.sources.monthly_table import Journal, MonthlyTable
+from platewise.streaming.ingest import OrderLedger
 from platewise.streaming.job import StreamJob
 
 _SCHEMA = """
@@ -32,11 +35,13 @@ class CityHourlyDemand(StreamJob):
     """A table of demand per customer city, date and hour. An unknown city is null.
 
     Each batch is added to the stored hours of the months that it touches, so a late order
-    corrects its own hour. The state holds one id per order.
+    corrects its own hour. Orders without a valid date and time are left out.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        columns = ["customer_id", "order_date", "order_time", "order_value", "order_status"]
+        self._seen = OrderLedger(spark, f"{folder}/seen", *columns)
         self._table = MonthlyTable(spark, self.table_path, _SCHEMA)
         self._journal = Journal(self._table)
 
@@ -44,32 +49,26 @@ class CityHourlyDemand(StreamJob):
         self, orders: DataFrame, customers: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """``orders`` is a stream and ``customers`` a static table."""
-        new_orders = (
-            orders.select(
-                "order_id",
-                "customer_id",
-                "order_date",
-                hour_of("order_time").alias("order_hour"),
-                F.lit(1).alias("order_count"),
-                is_cancelled().cast("int").alias("cancelled_orders"),
-                if_delivered("order_value").alias("delivered_revenue"),
-            )
-            .dropna(subset=["order_date", "order_hour"])
-            .dropDuplicates(["order_id"])
-        )
-
-        def add_batch(batch: DataFrame, batch_id: int) -> None:
-            # Summed per customer and hour first, so that a busy account does not skew the join.
-            per_customer = self._journal.land(_per_hour(batch, "customer_id"))
-            if self._journal.recover() == batch_id:
-                return
-            months = self._table.months_of(per_customer)
-            added = per_customer.join(customers, "customer_id", "left")
-            stored = self._table.read(months)
-            hours = _per_hour(stored.unionByName(added.select(*stored.columns)), "city")
-            self._journal.commit(hours, months, batch_id)
-
-        return self._start(new_orders.writeStream.foreachBatch(add_batch), every)
+        timed = orders.where(F.col("order_date").isNotNull() & hour_of("order_time").isNotNull())
+        return self._follow(timed, partial(self._add_orders, customers), every)
 
     def read(self) -> DataFrame:
         return self._table.read().drop("order_month")
+
+    def _add_orders(self, customers: DataFrame, orders: DataFrame, batch_id: int) -> None:
+        if self._journal.recover() == batch_id:
+            return
+        demand = self._seen.admit(orders, batch_id).withColumns(
+            {
+                "order_hour": hour_of("order_time"),
+                "order_count": F.lit(1),
+                "cancelled_orders": is_cancelled().cast("int"),
+                "delivered_revenue": if_delivered("order_value"),
+            }
+        )
+        months = self._table.months_of(demand)
+        stored = self._table.read(months)
+        # Summed per customer and hour first, so that a busy account does not skew the join.
+        added = _per_hour(demand, "customer_id").join(customers, "customer_id", "left")
+        hours = _per_hour(stored.unionByName(added.select(stored.columns)), "city")
+        self._journal.commit(hours, months, batch_id)

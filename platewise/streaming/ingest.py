@@ -1,24 +1,35 @@
 """Append arriving orders to a stored table, each exactly once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from platewise.functions.dates import month_label
-from platewise.schema import ORDERS
+from platewise.schema import ORDERS, spark_type
+from platewise.sources.ledger import Ledger
 from platewise.streaming.job import StreamJob
 
 
+class OrderLedger(Ledger):
+    """A ledger of orders with some of their columns, divided by the month of their date."""
+
+    def __init__(self, spark: SparkSession, path: str, *columns: str):
+        fields = [f"{name} {spark_type(ORDERS.types[name])}" for name in ("order_id", *columns)]
+        schema = ", ".join([*fields, "order_month string"])
+        super().__init__(spark, path, schema, key="order_id", divided_by="order_month")
+
+    def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        return super().admit(rows.withColumn("order_month", month_label("order_date")), batch_id)
+
+
 class OrderIngest(StreamJob):
-    """A table of orders divided by ``order_month``. A late order lands in the month of its date.
+    """A table of orders divided by ``order_month``. A late order lands in the month of its date."""
 
-    The state holds one id per order.
-    """
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._orders = OrderLedger(spark, self.table_path, *ORDERS.columns[1:])
 
     def start(self, orders: DataFrame, every: str | None = None) -> StreamingQuery:
-        new_orders = orders.dropDuplicates(["order_id"])
-        writer = new_orders.withColumn("order_month", month_label("order_date")).writeStream
-        writer = writer.format("parquet").partitionBy("order_month")
-        return self._start(writer.option("path", self.table_path), every)
+        return self._follow(orders, self._orders.admit, every)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(f"{ORDERS.ddl}, order_month string").parquet(self.table_path)
+        return self._orders.read().drop("batch_id")

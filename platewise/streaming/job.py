@@ -1,38 +1,19 @@
 """What all streaming jobs have in common: a folder, a checkpoint and a trigger."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-
-# State without a watermark only grows, so it is kept on disk and saved as a log of changes.
-_STATE_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Apply those state settings that the session has not chosen itself, for a stream to copy."""
-    unchosen = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unchosen:
-        spark.conf.set(key, _STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unchosen:
-            spark.conf.unset(key)
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 
 class StreamJob:
-    """A job that keeps its table and its checkpoint under one folder.
+    """A job that keeps its tables and its checkpoint under one folder.
+
+    Started again on the same folder, it resumes where it stopped. Spark then hands it the
+    unfinished batch once more, which every job takes without counting anything twice.
 
-    Started again on the same folder, it resumes where it stopped. Each job's ``start`` takes an
-    interval ``every``, such as ``"1 minute"``; without one it handles what has arrived and ends.
+    Each job's ``start`` takes an interval ``every``, such as ``"1 minute"``. Without one, it
+    handles what has arrived so far and ends.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -40,8 +21,9 @@ class StreamJob:
         self.folder = folder
         self.table_path = f"{folder}/table"
 
-    def _start(self, writer: DataStreamWriter, every: str | None) -> StreamingQuery:
+    def _follow(
+        self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], object], every: str | None
+    ) -> StreamingQuery:
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = writer.trigger(**trigger).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _state_on_disk(self.spark):
-            return writer.start()
+        writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()

@@ -8,6 +8,7 @@ from platewise.functions.numbers import money_sum_or_zero
 from platewise.functions.rules import value_segment
 from platewise.plans.facts import delivered
 from platewise.sources.upsert_table import UpsertTable
+from platewise.streaming.ingest import OrderLedger
 from platewise.streaming.job import StreamJob
 
 _SCHEMA = """
@@ -16,32 +17,37 @@ _SCHEMA = """
 """
 
 
-class LiveCustomerSegments(StreamJob):
-    """A table with one row per customer, of which each batch writes only those that it changes.
+def _per_customer(histories: DataFrame) -> DataFrame:
+    totals = histories.groupBy("customer_id").agg(
+        F.sum("frequency").alias("frequency"),
+        money_sum_or_zero("monetary").alias("monetary"),
+        F.max("last_order_date").alias("last_order_date"),
+    )
+    return totals.withColumn("segment", value_segment("frequency", "monetary"))
+
 
-    The state holds one id per delivered order and one running total per customer.
-    """
+class LiveCustomerSegments(StreamJob):
+    """A table with one row per customer, of which each batch writes only those that it changes."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
+        columns = ["customer_id", "order_date", "order_value"]
+        self._seen = OrderLedger(spark, f"{folder}/seen", *columns)
         self._table = UpsertTable(spark, self.table_path, _SCHEMA, key="customer_id")
 
     def start(self, orders: DataFrame, every: str | None = None) -> StreamingQuery:
-        segments = (
-            delivered(orders)
-            .dropna(subset="customer_id")
-            .select("order_id", "customer_id", "order_date", "order_value")
-            .dropDuplicates(["order_id"])
-            .groupBy("customer_id")
-            .agg(
-                F.count("*").alias("frequency"),
-                money_sum_or_zero("order_value").alias("monetary"),
-                F.max("order_date").alias("last_order_date"),
-            )
-            .withColumn("segment", value_segment("frequency", "monetary"))
-        )
-        writer = segments.writeStream.outputMode("update").foreachBatch(self._table.upsert)
-        return self._start(writer, every)
+        return self._follow(delivered(orders).dropna(subset="customer_id"), self._add_orders, every)
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+    def _add_orders(self, orders: DataFrame, batch_id: int) -> None:
+        new_orders = self._seen.admit(orders, batch_id).select(
+            "customer_id",
+            F.lit(1).alias("frequency"),
+            F.col("order_value").alias("monetary"),
+            F.col("order_date").alias("last_order_date"),
+        )
+        added = _per_customer(new_orders)
+        earlier = self._table.look_up(added, before_batch=batch_id)
+        self._table.upsert(_per_customer(earlier.unionByName(added)), batch_id)

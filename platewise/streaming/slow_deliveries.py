@@ -1,43 +1,63 @@
 """Raise one alert for each completed delivery that was late."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from platewise.functions.rules import LATE_MINUTES, lateness_band
+from platewise.operators.frames import side_by_side
 from platewise.plans.facts import MINUTES, delivered
+from platewise.sources.ledger import Ledger
+from platewise.sources.parquet import read_folders
 from platewise.streaming.job import StreamJob
 
-_SCHEMA = """
-    delivery_id string, order_id string, partner_id string, customer_id string,
-    restaurant_id string, order_date date, delivery_time_minutes decimal(5,1), band string
-"""
+_ORDER_FIELDS = "customer_id string, restaurant_id string, order_date date"
+_DELIVERY_FIELDS = "delivery_id string, order_id string, partner_id string"
+_MINUTES_FIELD = f"{MINUTES} decimal(5,1)"
 
 
 class SlowDeliveryAlerts(StreamJob):
     """A table of alerts from matching two streams, either of which may bring its half first.
 
-    Both streams are cut down and freed of repeats before they meet, so the state holds only
-    late deliveries and four fields of each delivered order, and copies never multiply.
+    Delivered orders and late deliveries each go into a ledger. An alert is raised by the batch
+    that brings its second half, and so by exactly one batch.
     """
 
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._orders = Ledger(
+            spark, f"{folder}/delivered_orders", f"order_id string, {_ORDER_FIELDS}", "order_id"
+        )
+        self._trips = Ledger(
+            spark, f"{folder}/late_trips", f"{_DELIVERY_FIELDS}, {_MINUTES_FIELD}", "delivery_id"
+        )
+        self._schema = StructType.fromDDL(
+            f"{_DELIVERY_FIELDS}, {_ORDER_FIELDS}, {_MINUTES_FIELD}, band string"
+        )
+
     def start(
         self, orders: DataFrame, deliveries: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        completed = (
-            delivered(orders)
-            .select("order_id", "customer_id", "restaurant_id", "order_date")
-            .dropDuplicates(["order_id"])
-        )
-        late = (
-            deliveries.where((F.col(MINUTES) > LATE_MINUTES) & F.col("order_id").isNotNull())
-            .select("delivery_id", "order_id", "partner_id", MINUTES)
-            .dropDuplicates(["delivery_id"])
-        )
-        alerts = late.join(completed, "order_id").withColumn("band", lateness_band(MINUTES))
-        writer = alerts.select(*StructType.fromDDL(_SCHEMA).names).writeStream.format("parquet")
-        return self._start(writer.option("path", self.table_path), every)
+        late = deliveries.where((F.col(MINUTES) > LATE_MINUTES) & F.col("order_id").isNotNull())
+        halves = delivered(orders).unionByName(late, allowMissingColumns=True)
+        return self._follow(halves, self._raise_alerts, every)
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(_SCHEMA).parquet(self.table_path)
+        return read_folders(self.spark, self.table_path, self._schema)
+
+    def _raise_alerts(self, halves: DataFrame, batch_id: int) -> None:
+        is_trip = F.col("delivery_id").isNotNull()
+        arrivals = {self._orders: halves.where(~is_trip), self._trips: halves.where(is_trip)}
+        new_orders, new_trips = side_by_side(
+            self.spark, lambda ledger: ledger.admit(arrivals[ledger], batch_id), arrivals
+        )
+        # Order ids rise with time, so this lets Parquet skip the files of old orders.
+        lowest, highest = halves.agg(F.min("order_id"), F.max("order_id")).first()
+        in_reach = F.col("order_id").between(lowest, highest)
+        waiting_trips = self._trips.read().where(in_reach & (F.col("batch_id") < batch_id))
+        matches = new_trips.join(self._orders.read().where(in_reach), "order_id").union(
+            waiting_trips.join(new_orders, "order_id")
+        )
+        alerts = matches.withColumn("band", lateness_band(MINUTES)).select(self._schema.names)
+        alerts.write.parquet(f"{self.table_path}/batch_id={batch_id}", mode="overwrite")

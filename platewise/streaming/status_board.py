@@ -34,8 +34,7 @@ class OrderStatusBoard(StreamJob):
         self._store = OrderStore(spark, f"{folder}/orders", [Summary(self._board, _count_statuses)])
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
-        writer = updates.writeStream.foreachBatch(lambda batch, _: self._store.apply(batch))
-        return self._start(writer, every)
+        return self._follow(updates, lambda batch, _: self._store.apply(batch), every)
 
     def read(self) -> DataFrame:
         return self._board.read().drop("order_month")
