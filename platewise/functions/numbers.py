@@ -77,6 +77,11 @@ def whole_quotient(numerator: ColumnOrName, denominator: ColumnOrName) -> Column
     return F.call_function("div", as_column(numerator), as_column(denominator))
 
 
+def cell_start(value: ColumnOrName, width: int) -> Column:
+    """The lower edge of the cell that holds ``value``, on a grid of the given width."""
+    return (F.floor(as_column(value) / width) * width).cast("long")
+
+
 def clamp(value: ColumnOrName, low: float, high: float) -> Column:
     """``value`` limited to ``low`` through ``high``. Null stays null."""
     value = as_column(value)

@@ -9,7 +9,6 @@ from platewise.operators.frames import side_by_side, union_all
 from platewise.plans.facts import fill_minutes
 from platewise.schema import DELIVERIES, ORDERS, Table
 from platewise.sources.csv_files import write_csv
-from platewise.sources.marketplace import parquet_path
 from platewise.sources.scratch import stage
 
 
@@ -47,11 +46,11 @@ def clean_facts(orders: DataFrame, deliveries: DataFrame) -> CleanFacts:
 
 
 def save_clean_facts(clean: CleanFacts, folder: str) -> None:
-    """Write both tables as Parquet under their usual names, and the counts as CSV."""
-    tables = {ORDERS: clean.orders, DELIVERIES: clean.deliveries}
+    """Write ``clean_orders`` and ``clean_deliveries`` as Parquet, and the counts as CSV."""
+    tables = {"clean_orders": clean.orders, "clean_deliveries": clean.deliveries}
     side_by_side(
         clean.orders.sparkSession,
-        lambda table: tables[table].write.parquet(parquet_path(folder, table), mode="overwrite"),
+        lambda name: tables[name].write.parquet(f"{folder}/{name}", mode="overwrite"),
         tables,
     )
     write_csv(clean.duplicates_removed, f"{folder}/duplicates_removed")

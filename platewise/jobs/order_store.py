@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from platewise.functions.dates import month_label
 from platewise.functions.numbers import money_sum_or_zero
+from platewise.operators.frames import cached
 from platewise.plans.facts import delivered
 from platewise.schema import ORDERS
 from platewise.sources.monthly_table import Journal, MonthlyTable, Summary
-from platewise.sources.parquet import land
 
 _SCHEMA = f"""
     {ORDERS.ddl}, last_update_id bigint, updated_at timestamp, is_deleted boolean,
@@ -52,7 +52,6 @@ class OrderStore:
             return Summary(summary.table, lambda rows: summary.summarise(_standing(rows)))
 
         self._table = MonthlyTable(spark, path, _SCHEMA)
-        self._incoming_path = f"{path}/_incoming/batch"
         self._journal = Journal(self._table, [of_standing_orders(each) for each in summaries])
 
     def start_from(self, orders: DataFrame) -> None:
@@ -69,16 +68,16 @@ class OrderStore:
         """Merge one batch of the change feed into the orders and their summaries."""
         self._journal.recover()
         versions = updates.withColumnRenamed("update_id", "last_update_id")
-        incoming = land(self._table.spark, _newest_versions(versions), self._incoming_path)
-        changed = incoming.select("order_id")
-        replaced = self._table.read().join(changed, "order_id", "left_semi")
-        months = self._table.months_of(replaced.unionByName(incoming))
-        if not months:
-            return
-        stored = self._table.read(months)
-        contested = stored.join(changed, "order_id", "left_semi").unionByName(incoming)
-        untouched = stored.join(changed, "order_id", "left_anti")
-        self._journal.commit(untouched.unionByName(_newest_versions(contested)), months)
+        with cached(_newest_versions(versions)) as incoming:
+            changed = incoming.select("order_id")
+            replaced = self._table.read().join(changed, "order_id", "left_semi")
+            months = self._table.months_of(replaced.unionByName(incoming))
+            if not months:
+                return
+            stored = self._table.read(months)
+            contested = stored.join(changed, "order_id", "left_semi").unionByName(incoming)
+            untouched = stored.join(changed, "order_id", "left_anti")
+            self._journal.commit(untouched.unionByName(_newest_versions(contested)), months)
 
     def read(self) -> DataFrame:
         """The orders that stand, with the id of the update that last changed each."""

@@ -16,12 +16,12 @@ from platewise.jobs.fact_table import OrderFactTable
 from platewise.jobs.load import load_database
 from platewise.jobs.order_store import OrderStore, arrival_batches, restaurant_monthly_revenue
 from platewise.plans import cities, customers, partners, restaurants
-from platewise.plans.facts import order_trips
+from platewise.plans.facts import order_sales, order_trips
 from platewise.plans.queries import REPORT_DATE
-from platewise.schema import CORE_TABLES, CUSTOMERS, DELIVERIES, ORDERS, Table
+from platewise.schema import CORE_TABLES, CUSTOMERS, ORDERS, Table
 from platewise.sources import raw_csv
 from platewise.sources.csv_files import read_csv, table_files, write_csv
-from platewise.sources.marketplace import Marketplace, parquet_path
+from platewise.sources.marketplace import Marketplace
 from platewise.sources.scratch import output_path, scratch_path
 
 UPDATE_BATCHES = 3
@@ -82,7 +82,7 @@ def clean_facts(spark: SparkSession, data_dir: str, work_dir: str | None = None)
     tables = Marketplace.from_parquet(spark, data_dir)
     folder = output_path(spark, work_dir, "clean")
     cleaning.save_clean_facts(cleaning.clean_facts(tables.orders, tables.deliveries), folder)
-    return spark.read.parquet(parquet_path(folder, DELIVERIES))
+    return spark.read.parquet(f"{folder}/clean_deliveries")
 
 
 # Whole reports
@@ -128,8 +128,8 @@ def restaurant_scores(spark: SparkSession, data_dir: str, work_dir: str | None =
 def customer_segments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Put every customer in a value segment, and save the result as CSV."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    trips = order_trips(tables.orders, tables.deliveries, by=["customer_id", "order_date"])
-    segments = customers.customer_segments(trips, tables.customers)
+    sales = order_sales(tables.orders, tables.deliveries)
+    segments = customers.customer_segments(sales, tables.customers)
     return reports.save_result(segments, output_path(spark, work_dir, "customer_segments"))
 
 

@@ -123,7 +123,7 @@ def exploratory_report(
     tables = Marketplace.from_csv(spark, input_dir, line_breaks)
     clean = clean_facts(tables.orders, tables.deliveries)
     orders, deliveries = clean.orders, clean.deliveries
-    trips = stage(order_trips(orders, deliveries))
+    trips = stage(order_trips(orders, deliveries, orders_are_distinct=True))
     results = [
         Result("table_profile", "row_count", lambda: _profile_before_cleaning(tables, clean)),
         Result("duplicates_removed", "rows_removed", lambda: clean.duplicates_removed),

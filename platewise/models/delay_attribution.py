@@ -9,6 +9,9 @@ restaurant effects, each partner's follows directly. The equations that remain f
 are solved by conjugate gradients, at two joins over the restaurant-partner links per step.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +25,18 @@ RESTAURANT, PARTNER = "restaurant_id", "partner_id"
 
 _MAX_STEPS = 500
 
+# An error in minutes that is small enough even for a result of exactly 0.
+_NEGLIGIBLE = 1e-9
+
 
 def attribute_delays(
-    orders: DataFrame, deliveries: DataFrame, penalty: float = 10, tolerance: float = 3e-4
+    orders: DataFrame, deliveries: DataFrame, penalty: float = 10, tolerance: float = 1e-3
 ) -> DataFrame:
     """Each restaurant's and partner's minutes, adjusted for distance and for each other.
 
     ``adjusted_minutes`` is the overall mean plus the account's effect. ``penalty`` pulls each
-    effect toward 0 as that many more ordinary deliveries would. No effect is off by more than
-    ``tolerance`` times the overall mean.
+    effect toward 0 as that many more ordinary deliveries would. Each result is within the
+    fraction ``tolerance`` of the exact solution.
     """
     measured = [PARTNER, "distance_km", MINUTES]
     cooked = distinct_orders(delivered(orders).dropna(subset=RESTAURANT), RESTAURANT)
@@ -47,7 +53,19 @@ def attribute_delays(
         )
     )
 
-    restaurants = _restaurant_effects(links, penalty, max(tolerance * abs(line["mean_y"]), 1e-9))
+    smallest = abs(line["mean_y"])
+    for restaurants, error in islice(_restaurant_effects(links, penalty), _MAX_STEPS):
+        if error <= tolerance * smallest + _NEGLIGIBLE:
+            adjusted = stage(_adjusted_minutes(links, restaurants, line["mean_y"], penalty))
+            smallest = adjusted.agg(F.min(F.abs("adjusted_minutes"))).first()[0] or 0.0
+            if error <= tolerance * (smallest - error) + _NEGLIGIBLE:
+                return adjusted
+    raise RuntimeError(f"the effects did not settle within {_MAX_STEPS} steps")
+
+
+def _adjusted_minutes(
+    links: DataFrame, restaurants: DataFrame, mean_minutes: float, penalty: float
+) -> DataFrame:
     unexplained = F.col("excess") - F.col("trips") * F.col("effect")
     partners = _partner_effects(links.join(restaurants, RESTAURANT), unexplained, penalty)
     return union_all(
@@ -55,7 +73,7 @@ def attribute_delays(
             F.lit(kind).alias("kind"),
             F.col(f"{kind}_id").alias("account_id"),
             "delivery_count",
-            (line["mean_y"] + F.col("effect")).alias("adjusted_minutes"),
+            (mean_minutes + F.col("effect")).alias("adjusted_minutes"),
         )
         for kind, accounts in {"restaurant": restaurants, "partner": partners}.items()
     )
@@ -82,10 +100,11 @@ def _explained_by_partners(links: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
-def _restaurant_effects(links: DataFrame, penalty: float, max_error: float) -> DataFrame:
-    """Solve for each restaurant's ``effect``, by conjugate gradients scaled by the diagonal.
+def _restaurant_effects(links: DataFrame, penalty: float) -> Iterator[tuple[DataFrame, float]]:
+    """Ever better tables of each restaurant's ``effect``, each with a bound on its error.
 
-    This is the form by Chronopoulos and Gear (1989), which needs one aggregate per step.
+    These are conjugate gradients scaled by the diagonal, in the form by Chronopoulos and Gear
+    (1989), which needs one aggregate per step.
     """
     residual, guess, response = F.col("residual"), F.col("guess"), F.col("response")
     start = _explained_by_partners(links, _partner_effects(links, F.col("excess"), penalty))
@@ -98,7 +117,7 @@ def _restaurant_effects(links: DataFrame, penalty: float, max_error: float) -> D
         )
     )
     last_energy = last_stride = None
-    for _ in range(_MAX_STEPS):
+    while True:
         # Each restaurant guesses its correction alone; partners then take back a part of it.
         state = state.withColumn("guess", residual / (F.col("delivery_count") + penalty))
         partners = _partner_effects(links.join(state, RESTAURANT), F.col("trips") * guess, penalty)
@@ -111,8 +130,7 @@ def _restaurant_effects(links: DataFrame, penalty: float, max_error: float) -> D
             F.sum(guess * residual), F.sum(guess * response), F.max(F.abs(residual))
         ).first()
         # In every equation the diagonal outweighs the rest by the penalty, which bounds the error.
-        if worst is None or worst / penalty <= max_error:
-            return state.select(RESTAURANT, "delivery_count", "effect")
+        yield state.select(RESTAURANT, "delivery_count", "effect"), (worst or 0.0) / penalty
 
         momentum = energy / last_energy if last_energy else 0.0
         stride = energy / (curvature - (momentum * energy / last_stride if momentum else 0.0))
@@ -127,4 +145,3 @@ def _restaurant_effects(links: DataFrame, penalty: float, max_error: float) -> D
             }
         ).drop("guess", "response")
         last_energy, last_stride = energy, stride
-    raise RuntimeError(f"the effects did not settle within {_MAX_STEPS} steps")

@@ -1,7 +1,8 @@
 """Small helpers for putting DataFrames together and running them side by side."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 from typing import TypeVar
 
@@ -14,6 +15,16 @@ Result = TypeVar("Result")
 _JOBS_AT_ONCE = 6
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows for the length of a block. Spark recomputes any that a lost executor held."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session of ``rows`` shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

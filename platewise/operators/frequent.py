@@ -35,7 +35,8 @@ def frequent_values(rows: DataFrame, column: str, min_share: float) -> DataFrame
         .groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
     )
-    merged = partial.agg(
+    # Spark cannot merge zero sketches, so group by a constant: no rows then make no group.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(tracked)).alias("sketch"),
         F.sum("rows").alias("total_rows"),
     )

@@ -40,9 +40,9 @@ def city_performance(trips: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def city_revenue(trips: DataFrame, customers: DataFrame) -> DataFrame:
-    """Delivered revenue per named city, also in lakhs, smallest first."""
-    cities = _by_city(roll_up(delivered(trips), "customer_id"), customer_cities(customers))
+def city_revenue(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Delivered revenue per named city, also in lakhs, smallest first, from ``order_sales``."""
+    cities = _by_city(roll_up(delivered(sales), "customer_id"), customer_cities(customers))
     return (
         zero_missing_revenue(cities)
         .select("city", "revenue", ratio("revenue", F.lit(LAKH)).alias("revenue_lakhs"))

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions.dates import month_label, month_start
 from platewise.functions.numbers import (
+    cell_start,
     decimal_ratio,
     money_mean,
     money_sum,
@@ -108,14 +109,14 @@ def churn_risk(
     )
 
 
-def customer_segments(trips: DataFrame, customers: DataFrame) -> DataFrame:
-    """Recency, frequency, spend and value segment, from ``order_trips`` by customer and date.
+def customer_segments(sales: DataFrame, customers: DataFrame) -> DataFrame:
+    """Recency, frequency, spend and value segment per customer, from ``order_sales``.
 
     Recency counts to the day after anyone's latest delivered order, so it starts at 1.
     """
-    trips = delivered(trips)
-    snapshot = F.date_add(overall(trips, F.max("order_date")), 1)
-    history = trips.groupBy("customer_id").agg(
+    sales = delivered(sales)
+    snapshot = F.date_add(overall(sales, F.max("order_date")), 1)
+    history = sales.groupBy("customer_id").agg(
         F.max("order_date").alias("last_order_date"),
         F.sum("order_count").alias("frequency"),
         money_sum_or_zero("revenue").alias("monetary"),
@@ -142,6 +143,14 @@ def segment_distribution(segments: DataFrame) -> DataFrame:
     )
 
 
+def segment_spend_density(segments: DataFrame, spend: int = 500) -> DataFrame:
+    """The rows of ``customer_segments`` counted on a grid of frequency and spend, for plotting."""
+    from_spend = cell_start("monetary", spend).alias("from_spend")
+    return segments.groupBy("segment", "frequency", from_spend).agg(
+        F.count("*").alias("customer_count")
+    )
+
+
 def segment_migration(orders: DataFrame, from_year: int, to_year: int) -> DataFrame:
     """How many customers moved between each two value segments, and what they spent each year.
 

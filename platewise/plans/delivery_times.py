@@ -8,7 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.dates import hour_of
-from platewise.functions.numbers import measure_mean, measure_sum, money_mean, percent, ratio
+from platewise.functions.numbers import (
+    cell_start,
+    measure_mean,
+    measure_sum,
+    money_mean,
+    percent,
+    ratio,
+)
 from platewise.functions.rules import if_delivered, is_cancelled, is_peak_hour, lateness_band
 from platewise.operators.statistics import fit_line, histogram, quantiles
 from platewise.plans.facts import (
@@ -86,6 +93,15 @@ def distance_time_trend(deliveries: DataFrame, points: int = 100) -> DataFrame:
     )
 
 
+def distance_time_density(deliveries: DataFrame, km: int = 1, minutes: int = 2) -> DataFrame:
+    """Deliveries counted on a grid of distance and time: a scatter plot of any number of them."""
+    cell = [
+        cell_start("distance_km", km).alias("from_km"),
+        cell_start(MINUTES, minutes).alias("from_minutes"),
+    ]
+    return deliveries.groupBy(cell).agg(F.count("*").alias("delivery_count")).dropna()
+
+
 def lateness_rating_impact(
     orders: DataFrame,
     deliveries: DataFrame,

@@ -135,12 +135,12 @@ def peak_months(orders: DataFrame) -> DataFrame:
     )
 
 
-def monthly_revenue_normalized(trips: DataFrame) -> DataFrame:
+def monthly_revenue_normalized(sales: DataFrame) -> DataFrame:
     """Delivered revenue per month and per 30 days, so that a short month does not look like a dip.
 
-    Takes ``order_trips`` by date.
+    Takes ``order_sales``.
     """
-    dated = delivered(trips).dropna(subset="order_date")
+    dated = delivered(sales).dropna(subset="order_date")
     months = zero_missing_revenue(roll_up(dated, month_start("order_date").alias("first_day")))
     return months.select(
         month_label("first_day").alias("month"),

@@ -16,6 +16,7 @@ from platewise.functions.numbers import MONEY, decimal_ratio, measure_sum, money
 from platewise.functions.rules import is_delivered
 from platewise.operators.joins import left_join_children
 from platewise.operators.statistics import median
+from platewise.sources.scratch import stage
 
 MINUTES = "delivery_time_minutes"
 
@@ -108,41 +109,75 @@ def trip_totals(deliveries: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return deliveries.groupBy(*keys).agg(*totals)
 
 
+def _weighted_sales(weight: Column) -> list[Column]:
+    """The order totals of an order that counts ``weight`` times."""
+    value = F.col("order_value")
+    return [
+        weight.alias("order_count"),
+        F.when(value.isNotNull(), weight).alias("valued_orders"),
+        _times(value, weight, MONEY).alias("revenue"),
+    ]
+
+
+def _times(amount: Column, count: Column, result_type: str) -> Column:
+    # The count is nearly always 1, and multiplying decimals is slow.
+    product = (amount * count).cast(result_type)
+    return F.when(count == 1, amount.cast(result_type)).otherwise(product)
+
+
+def order_sales(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Each row of ``orders`` with the order totals that it adds to a left join to deliveries.
+
+    In that join a row counts once per row of its deliveries, or once if there is none. So only
+    the few orders with several delivery rows have to be looked up. They are stored first, so
+    that Spark can see whether they are few enough to leave the orders unshuffled.
+    """
+    several = deliveries.groupBy("order_id").agg(F.count("*").alias("trips")).where("trips > 1")
+    weighted = orders.join(stage(several), "order_id", "left")
+    return weighted.select(*orders.columns, *_weighted_sales(F.coalesce("trips", F.lit(1))))
+
+
 def order_trips(
-    orders: DataFrame, deliveries: DataFrame, by: Sequence[str] = ORDER_DIMENSIONS
+    orders: DataFrame,
+    deliveries: DataFrame,
+    by: Sequence[str] = ORDER_DIMENSIONS,
+    orders_are_distinct: bool = False,
 ) -> DataFrame:
-    """One row per order, with the totals that it adds to a left join of orders to deliveries.
+    """One row per order, with the totals of ``order_sales`` and those of its delivery minutes.
 
-    In that join each row of an order counts once per row of its deliveries, or once if there
-    is none. Here both sides are counted first and the counts multiplied, which gives the same
-    totals without forming the pairs, however often an order or a delivery repeats.
+    Both sides are counted first and the counts multiplied, which gives the totals of the left
+    join without forming its pairs, however often an order or a delivery repeats.
 
     Keeps ``order_status`` and ``by``. ``trip_count`` is null for an order without a delivery.
     """
-    keys = ["order_status", *by]
-    per_order = orders.groupBy("order_id", "order_value", *keys).agg(F.count("*").alias("copies"))
+    keys, copies = ["order_status", *by], F.lit(1)
+    if not orders_are_distinct:
+        orders, copies = orders.groupBy("order_id", "order_value", *keys).count(), F.col("count")
     trips = trip_totals(deliveries.select("order_id", MINUTES), "order_id")
-    copies, value = F.col("copies"), F.col("order_value")
-    weight = copies * F.coalesce("trip_count", F.lit(1))
-    return per_order.join(trips, "order_id", "left").select(
+    return orders.join(trips, "order_id", "left").select(
         *keys,
-        weight.alias("order_count"),
-        F.when(value.isNotNull(), weight).alias("valued_orders"),
-        (value * weight).cast(MONEY).alias("revenue"),
+        *_weighted_sales(copies * F.coalesce("trip_count", F.lit(1))),
         (copies * F.col("trip_count")).alias("trip_count"),
         (copies * F.col("timed_trips")).alias("timed_trips"),
-        (copies * F.col("trip_minutes")).cast("decimal(18,2)").alias("trip_minutes"),
+        _times(F.col("trip_minutes"), copies, "decimal(18,2)").alias("trip_minutes"),
     )
 
 
-def clean_order_trips(
-    orders: DataFrame, deliveries: DataFrame, by: Sequence[str] = ORDER_DIMENSIONS
-) -> DataFrame:
+def clean_order_sales(orders: DataFrame, deliveries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """``order_sales`` with the columns ``by``, after removing repeats from both tables."""
+    return order_sales(
+        distinct_orders(orders, "order_value", "order_status", *by),
+        distinct_deliveries(deliveries, "order_id"),
+    )
+
+
+def clean_order_trips(orders: DataFrame, deliveries: DataFrame, by: Sequence[str]) -> DataFrame:
     """``order_trips`` after removing repeats from both tables and filling missing minutes."""
     return order_trips(
         distinct_orders(orders, "order_value", "order_status", *by),
         clean_deliveries(deliveries, "order_id"),
         by,
+        orders_are_distinct=True,
     )
 
 

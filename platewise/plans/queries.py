@@ -21,6 +21,7 @@ from platewise.plans import (
     demand,
     enrichment,
     facts,
+    festivals,
     identifiers,
     matching,
     overview,
@@ -40,6 +41,10 @@ def _trips(tables: Marketplace, by: Sequence[str]) -> DataFrame:
     return facts.order_trips(tables.orders, tables.deliveries, by)
 
 
+def _clean_sales(tables: Marketplace, by: Sequence[str]) -> DataFrame:
+    return facts.clean_order_sales(tables.orders, tables.deliveries, by)
+
+
 def _clean_trips(tables: Marketplace, by: Sequence[str]) -> DataFrame:
     return facts.clean_order_trips(tables.orders, tables.deliveries, by)
 
@@ -208,7 +213,7 @@ def kpi_summary_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_revenue_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered revenue per month, scaled to 30 days."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    return demand.monthly_revenue_normalized(_clean_trips(tables, by=["order_date"]))
+    return demand.monthly_revenue_normalized(_clean_sales(tables, by=["order_date"]))
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,13 +225,13 @@ def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered revenue per city."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    return cities.city_revenue(_clean_trips(tables, by=["customer_id"]), tables.customers)
+    return cities.city_revenue(_clean_sales(tables, by=["customer_id"]), tables.customers)
 
 
 def cuisine_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cuisine's number and share of delivered orders."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    return restaurants.cuisine_share(_clean_trips(tables, by=["restaurant_id"]), tables.restaurants)
+    return restaurants.cuisine_share(_clean_sales(tables, by=["restaurant_id"]), tables.restaurants)
 
 
 def delivery_time_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -239,8 +244,8 @@ def delivery_time_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def restaurant_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling restaurants, labelled for a chart."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    trips = _clean_trips(tables, by=["restaurant_id"])
-    return restaurants.restaurant_leaderboard(trips, tables.restaurants)
+    sales = _clean_sales(tables, by=["restaurant_id"])
+    return restaurants.restaurant_leaderboard(sales, tables.restaurants)
 
 
 def weekday_demand(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -263,6 +268,13 @@ def distance_time_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery_times.distance_time_trend(trips)
 
 
+def distance_time_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries counted on a grid of distance and time, to plot behind the trend line."""
+    tables = Marketplace.from_parquet(spark, data_dir)
+    trips = facts.clean_deliveries(tables.deliveries, "distance_km")
+    return delivery_times.distance_time_density(trips)
+
+
 def payment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders per payment method."""
     tables = Marketplace.from_parquet(spark, data_dir)
@@ -282,8 +294,15 @@ def top_scored_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of customers in each value segment."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    trips = _trips(tables, by=["customer_id", "order_date"])
-    return customers.segment_distribution(customers.customer_segments(trips, tables.customers))
+    sales = facts.order_sales(tables.orders, tables.deliveries)
+    return customers.segment_distribution(customers.customer_segments(sales, tables.customers))
+
+
+def segment_spend_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each value segment's customers counted on a grid of order frequency and spend."""
+    tables = Marketplace.from_parquet(spark, data_dir)
+    sales = facts.order_sales(tables.orders, tables.deliveries)
+    return customers.segment_spend_density(customers.customer_segments(sales, tables.customers))
 
 
 def demand_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -355,6 +374,12 @@ def demand_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_calendar(tables.orders, tables.calendar)
 
 
+def festival_demand_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Planned beside real daily demand from the built-in festivals, with no calendar table."""
+    tables = Marketplace.from_parquet(spark, data_dir)
+    return demand.demand_calendar(tables.orders, festivals.festival_calendar(tables.orders))
+
+
 def lateness_rating_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Real delivery ratings beside the expected drop for late deliveries."""
     tables = Marketplace.from_parquet(spark, data_dir)

@@ -77,14 +77,14 @@ def restaurant_ranking(trips: DataFrame, restaurants: DataFrame) -> DataFrame:
     return ranked.orderBy("revenue_rank", "restaurant_id")
 
 
-def _delivered_per_restaurant(trips: DataFrame, restaurants: DataFrame) -> DataFrame:
-    totals = zero_missing_revenue(roll_up(delivered(trips), "restaurant_id"))
+def _delivered_per_restaurant(sales: DataFrame, restaurants: DataFrame) -> DataFrame:
+    totals = zero_missing_revenue(roll_up(delivered(sales), "restaurant_id"))
     return totals.join(restaurants, "restaurant_id")
 
 
-def cuisine_share(trips: DataFrame, restaurants: DataFrame) -> DataFrame:
-    """Each named cuisine's delivered orders and its share of them, smallest first."""
-    per_restaurant = _delivered_per_restaurant(trips, restaurants.dropna(subset="cuisine"))
+def cuisine_share(sales: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Each named cuisine's delivered orders and share, smallest first, from ``order_sales``."""
+    per_restaurant = _delivered_per_restaurant(sales, restaurants.dropna(subset="cuisine"))
     share = percent("order_count", across_summary(F.sum("order_count")))
     return (
         roll_up(per_restaurant, "cuisine")
@@ -93,14 +93,14 @@ def cuisine_share(trips: DataFrame, restaurants: DataFrame) -> DataFrame:
     )
 
 
-def restaurant_leaderboard(trips: DataFrame, restaurants: DataFrame, k: int = 10) -> DataFrame:
+def restaurant_leaderboard(sales: DataFrame, restaurants: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` best-selling restaurants that have a name and a cuisine, as a bar chart's rows.
 
-    The best comes last, which puts it at the top of a horizontal chart.
+    Takes ``order_sales``. The best comes last, which puts it at the top of a horizontal chart.
     """
     named = restaurants.dropna(subset=["restaurant_name", "cuisine"])
     return (
-        _delivered_per_restaurant(trips, named)
+        _delivered_per_restaurant(sales, named)
         .orderBy(F.desc("revenue"), "restaurant_id")
         .limit(k)
         .select(

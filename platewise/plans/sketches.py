@@ -1,4 +1,4 @@
-"""Estimates from fixed-size sketches, for counts that would otherwise shuffle every id."""
+"""Estimates from fixed-size sketches that can be merged."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

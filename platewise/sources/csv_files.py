@@ -13,6 +13,8 @@ from platewise.schema import Table
 _DIALECT = {
     "header": "true",
     "escape": '"',
+    # Left at its default, this would swallow NUL characters inside quotes.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -43,9 +45,9 @@ def write_csv(rows: DataFrame, path: str) -> None:
 def read_csv(
     spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = True
 ) -> DataFrame:
-    """Read CSV files under a schema, failing on a value that does not fit it.
+    """Read CSV files under a schema, failing on a header or a value that does not fit it.
 
     Pass ``line_breaks=False`` if no value spans lines; Spark can then split large files.
     """
     reader = spark.read.options(**_DIALECT).schema(schema)
-    return reader.csv(path, multiLine=line_breaks, mode="FAILFAST")
+    return reader.csv(path, multiLine=line_breaks, enforceSchema=False, mode="FAILFAST")

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platewise.sources.parquet import land, partition_folder, read_folders
+from platewise.operators.frames import cached
+from platewise.sources.parquet import partition_folder, read_folders
 
 
 class Ledger:
@@ -35,17 +36,16 @@ class Ledger:
         """
         key, division = self._key, [self._divided_by] if self._divided_by else []
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).select(self._schema.names)
-        rows = land(self._spark, rows.distinct(), f"{self._path}/_incoming/batch")
-        spans = rows.groupBy(division).agg(F.min(key).alias("low"), F.max(key).alias("high"))
-        spans = spans.dropna(subset="low").collect()
-        if not spans:
-            return rows
-
-        # Asking which stored keys are in the batch lets Spark broadcast a batch that is small.
-        # Asked the other way about, it would have to shuffle the stored keys.
-        known = self._near(spans).join(rows, key, "left_semi")
-        writer = rows.join(known, key, "left_anti").hint("rebalance", *division).write
-        writer.parquet(self._path, mode="append", partitionBy=division)
+        with cached(rows.distinct()) as batch:
+            spans = batch.groupBy(division).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+            spans = spans.dropna(subset="low").collect()
+            if not spans:
+                return batch.limit(0)
+            # Asking which stored keys are in the batch lets Spark broadcast a batch that is
+            # small. Asked the other way about, it would have to shuffle the stored keys.
+            known = self._near(spans).join(batch, key, "left_semi")
+            writer = batch.join(known, key, "left_anti").hint("rebalance", *division).write
+            writer.parquet(self._path, mode="append", partitionBy=division)
         return self._near(spans).where(F.col("batch_id") == batch_id)
 
     def _near(self, spans: list[Row]) -> DataFrame:

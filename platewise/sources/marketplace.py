@@ -43,6 +43,11 @@ class Marketplace:
         """Tables in a database of Spark's catalog."""
         return cls(lambda table: Database(spark, database).read(table.name))
 
+    @classmethod
+    def from_frames(cls, **frames: DataFrame) -> Marketplace:
+        """Tables from any other source, by name, such as ``orders=...``."""
+        return cls(lambda table: frames[table.name])
+
     def __getitem__(self, table: Table) -> DataFrame:
         if table not in self._opened:
             self._opened[table] = self._open_table(table)

@@ -1,4 +1,4 @@
-"""Building blocks of the Parquet tables that jobs maintain batch by batch."""
+"""Reading parts of the Parquet tables that jobs maintain, which may not exist yet."""
 
 from collections.abc import Iterable
 
@@ -29,9 +29,3 @@ def read_folders(
     if names == [] or not files.exists(spark, pattern):
         return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
     return spark.read.schema(schema).option("basePath", path).parquet(pattern).select(schema.names)
-
-
-def land(spark: SparkSession, batch: DataFrame, path: str) -> DataFrame:
-    """Compute a batch once and store it in place of the last, so that no files pile up."""
-    batch.write.parquet(path, mode="overwrite")
-    return spark.read.schema(batch.schema).parquet(path)

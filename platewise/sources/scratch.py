@@ -15,7 +15,7 @@ from platewise.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_run_folders: dict[tuple[str, str], str] = {}
+_run_folders: dict[str, str] = {}
 _lock = threading.RLock()
 
 
@@ -25,25 +25,22 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session that runs on one machine may fall back on that machine's temporary folder.
     """
     context = spark.sparkContext
-    named = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named
     if context.master.startswith("local"):
         return Path(tempfile.gettempdir()).as_uri()
-    if context.getCheckpointDir():
-        return context.getCheckpointDir()
     raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
 
 
 def _run_folder(spark: SparkSession) -> str:
-    parent = shared_folder(spark).rstrip("/")
-    run = (spark.sparkContext.applicationId, parent)
+    application = spark.sparkContext.applicationId
     with _lock:
-        if run not in _run_folders:
-            folder = f"{parent}/platewise-{uuid.uuid4().hex}"
+        if application not in _run_folders:
+            folder = f"{shared_folder(spark).rstrip('/')}/platewise-{uuid.uuid4().hex}"
             files.make_temporary_folder(spark, folder)
-            _run_folders[run] = folder
-        return _run_folders[run]
+            _run_folders[application] = folder
+        return _run_folders[application]
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:

@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta, timezone
 
 from platewise import schema
 
-NAMES = ["Asha", "Asha ", 'Bo "B", Jr.', "back\\slash", "two\nlines", "Zoë 🛵", "￮", "", None]
+NAMES = ["Asha", "Asha ", 'Bo "B", Jr.', "back\\slash", "two\nlines", "Zoë 🛵", "\uffee", "", None]
 CITIES = ["Avel", "Avel", "Avel", "avel", "Brom", "Brom ", "Élan", "", None]
 CUISINES = ["Biryani", "Fast Food", "Cafe", "cafe", "", None]
 METHODS = ["UPI", "UPI", "upi", "Cash on Delivery", "", None]
@@ -16,7 +16,7 @@ VALUES = [0, 0.01, 1, 1.01, 150, 176.5, 499.99, 500, 500, 1000, 1500, -250.5, 12
 MINUTES = [0, 10, 10.1, 30, 45, 45.1, 60, 60.1, 9999.9, -5, None, None]
 RATINGS = [0, 1, 3, 3.7, 3.7, 4.3, 4.3, 5, 9.9, None]
 DAYS = [
-    *(date(2023, 1, 31) + timedelta(days=29 * step) for step in range(0, 24, 3)),
+    *(date(2023, 1, 31) + timedelta(days=29 * step) for step in range(0, 21, 3)),
     *map(date.fromisoformat, ["2024-02-29", "2024-09-02", "2024-09-30", "2024-10-01"]),
     *map(date.fromisoformat, ["2024-11-01", "2024-11-02", "2024-12-03", "2024-12-04"]),
     *map(date.fromisoformat, ["2024-12-31", "2025-03-01", "1500-02-28"]),

@@ -1,5 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
+import itertools
 import math
 import re
 from collections.abc import Iterable, Mapping
@@ -7,10 +8,12 @@ from contextlib import contextmanager
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from platewise import schema
@@ -162,3 +165,28 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+class Interrupted(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stop_at(owner: object, name: str, call: int = 1, finish_call: bool = False):
+    """Make the given call of a function stop the job, before or just after it does its work."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def stopping(*args, **kwargs):
+        if next(calls) != call:
+            return original(*args, **kwargs)
+        if finish_call:
+            original(*args, **kwargs)
+        raise Interrupted("stopped on purpose")
+
+    with patch.object(owner, name, stopping), pytest.raises(Exception, match="stopped on purpose"):
+        yield
+
+
+def data_files(folder: Path) -> set[str]:
+    """The Parquet files of a table divided by month, as ``<month folder>/<file>``."""
+    return {str(file.relative_to(folder)) for file in folder.glob("*=*/*.parquet")}
