@@ -8,3 +8,12 @@ ColumnOrName = Column | str
 
 def as_column(column: ColumnOrName) -> Column:
     return F.col(column) if isinstance(column, str) else column
+
+
+def computed_once(costly: Column) -> Column:
+    """The same value, for a new column that later steps filter on.
+
+    Spark pushes a filter below a projection by copying the expression into it, once for every
+    mention. It cannot do that with a generator.
+    """
+    return F.explode(F.array(costly))

@@ -1,4 +1,4 @@
-"""Measuring predictions on held-out rows."""
+"""Measuring fits and predictions."""
 
 from typing import NamedTuple
 
@@ -13,6 +13,11 @@ class Evaluated(NamedTuple):
     accuracy: DataFrame
 
 
+def settled(value: float) -> float:
+    """A fitted value cut to six digits. Its last bits depend on the order in which tasks finish."""
+    return float(f"{round(value, 9):.6g}")
+
+
 def probability_accuracy(rows: DataFrame, outcome: str, probability: str) -> DataFrame:
     """One row of ``area_under_roc``, ``mean_probability`` and the ``actual_rate`` of the outcome.
 

@@ -10,6 +10,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.models.evaluation import settled
+
 # Named numeric or boolean expressions. A null counts as 0.
 Features = Mapping[str, Column]
 
@@ -48,16 +50,11 @@ def _numeric(feature: Column) -> Column:
     return F.coalesce(feature.cast("double"), F.lit(0.0))
 
 
-def _settled(weight: float) -> float:
-    """A weight cut to six digits. Its last bits depend on the order in which tasks finish."""
-    return float(f"{round(weight, 9):.6g}")
-
-
 def _fit(estimator: Estimator, rows: DataFrame, label: Column, features: Features) -> LinearModel:
     if rows.isEmpty():
         return LinearModel(features, weights={}, intercept=None)
     vector = array_to_vector(F.array(*map(_numeric, features.values())))
     examples = rows.select(label.cast("double").alias("label"), vector.alias("features"))
     fitted = estimator.fit(examples)
-    weights = dict(zip(features, map(_settled, fitted.coefficients.toArray())))
-    return LinearModel(features, weights, _settled(fitted.intercept))
+    weights = dict(zip(features, map(settled, fitted.coefficients.toArray())))
+    return LinearModel(features, weights, settled(fitted.intercept))

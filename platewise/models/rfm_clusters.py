@@ -1,35 +1,33 @@
 """Find customer groups in recency, frequency and spend, instead of setting thresholds by hand."""
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.draws import DEFAULT_SEED
 from platewise.functions.numbers import money_mean, money_sum_or_zero
-from platewise.operators.frames import shuffle_partitions
+from platewise.models.evaluation import settled
+from platewise.operators.frames import side_by_side
 from platewise.operators.statistics import min_max_scale, overall
 from platewise.plans.facts import delivered, distinct_orders
 from platewise.sources.scratch import checkpoint, stage
 
-_STARTS = 5
+_POINTS_PER_TASK = 250_000
 
 
-def _customer_points(orders: DataFrame) -> DataFrame:
-    """Each customer's recency, frequency and spend, and their place in the unit cube."""
-    placed = distinct_orders(
-        delivered(orders).dropna(subset=["customer_id", "order_date"]),
-        "customer_id",
-        "order_date",
-        "order_value",
-    )
-    history = stage(
-        placed.groupBy("customer_id").agg(
-            F.max("order_date").alias("last_order_date"),
-            F.count("*").alias("frequency"),
-            money_sum_or_zero("order_value").alias("monetary"),
-        )
+def _histories(orders: DataFrame) -> DataFrame:
+    dated = delivered(orders).dropna(subset=["customer_id", "order_date"])
+    placed = distinct_orders(dated, "customer_id", "order_date", "order_value")
+    return placed.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.count("*").alias("frequency"),
+        money_sum_or_zero("order_value").alias("monetary"),
     )
+
+
+def _with_points(history: DataFrame) -> DataFrame:
+    """Each customer's recency, frequency and spend, and their place in the unit cube."""
     recency = F.datediff(overall(history, F.max("last_order_date")), "last_order_date") + 1
     # Logarithms keep one corporate account from taking a cluster for itself.
     axes = {
@@ -46,26 +44,32 @@ def _customer_points(orders: DataFrame) -> DataFrame:
     )
 
 
-def cluster_customers(orders: DataFrame, clusters: int = 4, seed: int = DEFAULT_SEED) -> DataFrame:
+def cluster_customers(
+    orders: DataFrame, clusters: int = 4, starts: int = 5, seed: int = DEFAULT_SEED
+) -> DataFrame:
     """Put each customer with a dated delivered order in a cluster, by k-means.
 
+    One run can settle on a poor grouping, so the tightest of several ``starts`` is kept.
     ``cluster_no`` counts from 1 in order of falling mean spend. There are fewer clusters than
     asked for only if there are fewer different customers.
     """
     # k-means samples its start partition by partition, so a fixed layout makes it repeatable.
-    laid_out = _customer_points(orders).repartition(shuffle_partitions(orders), "customer_id")
+    history = stage(_histories(orders))
+    partitions = history.count() // _POINTS_PER_TASK + 1
+    laid_out = _with_points(history).repartition(partitions, "customer_id")
     points = checkpoint(laid_out.sortWithinPartitions("customer_id"))
     possible = points.select("features").distinct().limit(clusters).count()
     if possible <= 1:
         return points.drop("features").withColumn("cluster_no", F.lit(1))
 
-    # A start can, rarely, end with a cluster that has lost all its members.
-    for start in range(_STARTS):
+    def fit(start: int) -> KMeansModel:
         k_means = KMeans(k=possible, seed=seed + start, initSteps=possible - 1, maxIter=200)
-        assigned = k_means.fit(points).transform(points)
-        spend = assigned.groupBy("prediction").agg(money_mean("monetary")).collect()
-        if len(spend) == possible:
-            break
+        return k_means.fit(points)
+
+    models = side_by_side(orders.sparkSession, fit, range(starts))
+    tightest = min(models, key=lambda model: settled(model.summary.trainingCost))
+    assigned = tightest.transform(points)
+    spend = assigned.groupBy("prediction").agg(money_mean("monetary")).collect()
     richest_first = [cluster for _, cluster in sorted((-mean, cluster) for cluster, mean in spend)]
     place = F.array_position(F.lit(richest_first), F.col("prediction"))
     return assigned.withColumn("cluster_no", place.cast("int")).drop("features", "prediction")

@@ -1,37 +1,52 @@
 """Data quality: values that break their type, keys that break, and facts that disagree."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions import computed_once
 from platewise.functions.rules import is_delivered
 from platewise.operators.frames import side_by_side, union_all
 from platewise.operators.keys import key_violations, orphans
 from platewise.plans.facts import distinct_deliveries, distinct_orders
 from platewise.schema import CORE_TABLES, Table
 from platewise.sources.marketplace import Marketplace
-from platewise.sources.raw_csv import split_fields, type_problem
+from platewise.sources.raw_csv import field_value, split_fields, type_problem
+
+
+def _per_table(value_of: Callable[[Table], object]) -> Column:
+    """A constant that depends on a line's ``table_name``; null unless that is a core table."""
+    name = F.col("table_name")
+    return F.coalesce(*(F.when(name == each.name, F.lit(value_of(each))) for each in CORE_TABLES))
 
 
-def _well_formed_lines(export_lines: DataFrame, table: Table) -> DataFrame:
-    lines = export_lines.where((F.col("table_name") == table.name) & (F.col("line_no") != 1))
-    return split_fields(lines, table).where("well_formed")
+def _well_formed_lines(export_lines: DataFrame) -> DataFrame:
+    """The data lines that follow the format and have their table's number of ``fields``."""
+    lines = split_fields(export_lines.where(F.col("line_no") != 1))
+    return lines.where(F.array_size("fields") == _per_table(lambda table: len(table.columns)))
 
 
 def type_violations(export_lines: DataFrame) -> DataFrame:
     """Each value on a well-formed export line that does not fit its declared type, and why."""
-
-    def of_table(table: Table) -> DataFrame:
-        cells = [
-            part
-            for column, declared in table.types.items()
-            for part in (F.lit(column), column, type_problem(column, declared))
-        ]
-        stacked = F.stack(F.lit(len(table.columns)), *cells)
-        return _well_formed_lines(export_lines, table).select(
-            "line_id", "table_name", stacked.alias("column_name", "raw_value", "problem")
+    place = F.col("place")
+    cells = (
+        _well_formed_lines(export_lines)
+        .select("line_id", "table_name", F.posexplode("fields").alias("place", "field"))
+        .select(
+            "line_id",
+            "table_name",
+            _per_table(lambda table: table.columns)[place].alias("column_name"),
+            field_value("field").alias("raw_value"),
+            _per_table(lambda table: list(table.types.values()))[place].alias("declared"),
         )
-
-    return union_all(map(of_table, CORE_TABLES)).dropna(subset="problem")
+    )
+    kinds = sorted({kind for table in CORE_TABLES for kind in table.types.values()})
+    problem = F.coalesce(
+        *(F.when(F.col("declared") == kind, type_problem("raw_value", kind)) for kind in kinds)
+    )
+    checked = cells.withColumn("problem", computed_once(problem))
+    return checked.dropna(subset="problem").drop("declared")
 
 
 def primary_key_violations(export_lines: DataFrame) -> DataFrame:
@@ -39,13 +54,8 @@ def primary_key_violations(export_lines: DataFrame) -> DataFrame:
 
     A ``variant_count`` of 1 means that the lines are plain repeats; more, that they conflict.
     """
-    records = union_all(
-        _well_formed_lines(export_lines, table).select(
-            "table_name",
-            F.col(table.key).alias("key_value"),
-            F.array(*table.columns[1:]).alias("other_fields"),
-        )
-        for table in CORE_TABLES
+    records = _well_formed_lines(export_lines).select(
+        "table_name", field_value("fields[0]").alias("key_value"), "fields"
     )
     violations = key_violations(records, "key_value", within=["table_name"])
     return violations.withColumnRenamed("row_count", "line_count")

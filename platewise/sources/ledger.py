@@ -24,34 +24,36 @@ class Ledger:
         self._path = path
         self._schema = StructType.fromDDL(f"{schema}, batch_id bigint")
         self._key = key
-        self._divided_by = divided_by
+        self._division = [divided_by] if divided_by else []
 
     def read(self) -> DataFrame:
         return read_folders(self._spark, self._path, self._schema)
 
     def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Append the rows whose key is new, and return all that this batch has brought.
+        """Store and return the rows whose key no earlier batch has brought.
 
-        After a stop, the same batch appends only what is still missing, and returns the same.
+        Each batch has folders of its own, which a second try replaces. A plain append would
+        also commit whatever finished tasks a killed job had left behind.
         """
-        key, division = self._key, [self._divided_by] if self._divided_by else []
+        key, brought_by = self._key, F.col("batch_id")
         rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).select(self._schema.names)
         with cached(rows.distinct()) as batch:
-            spans = batch.groupBy(division).agg(F.min(key).alias("low"), F.max(key).alias("high"))
-            spans = spans.dropna(subset="low").collect()
+            ends = [F.min(key).alias("low"), F.max(key).alias("high")]
+            spans = batch.groupBy(self._division).agg(*ends).dropna(subset="low").collect()
             if not spans:
                 return batch.limit(0)
             # Asking which stored keys are in the batch lets Spark broadcast a batch that is
             # small. Asked the other way about, it would have to shuffle the stored keys.
-            known = self._near(spans).join(batch, key, "left_semi")
-            writer = batch.join(known, key, "left_anti").hint("rebalance", *division).write
-            writer.parquet(self._path, mode="append", partitionBy=division)
-        return self._near(spans).where(F.col("batch_id") == batch_id)
+            known = self._near(spans).where(brought_by < batch_id).join(batch, key, "left_semi")
+            new_rows = batch.join(known, key, "left_anti").hint("rebalance", *self._division)
+            new_rows.write.option("partitionOverwriteMode", "dynamic").parquet(
+                self._path, mode="overwrite", partitionBy=[*self._division, "batch_id"]
+            )
+        return self._near(spans).where(brought_by == batch_id)
 
     def _near(self, spans: list[Row]) -> DataFrame:
         """The stored rows in the partitions of a batch and within its range of keys."""
-        column = self._divided_by
-        folders = [partition_folder(column, span[column]) for span in spans] if column else None
+        folders = [partition_folder(name, span[name]) for name in self._division for span in spans]
         low, high = min(span["low"] for span in spans), max(span["high"] for span in spans)
-        stored = read_folders(self._spark, self._path, self._schema, only=folders)
+        stored = read_folders(self._spark, self._path, self._schema, only=folders or None)
         return stored.where(F.col(self._key).between(low, high))

@@ -14,11 +14,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.functions import computed_once
 from platewise.functions.dates import TIME_OF_DAY
 from platewise.schema import Table, spark_type
 
-# A quoted or a bare field. The quantifiers never backtrack, so a long line takes linear time.
-_FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
+# The content of a quoted and of a bare field. Neither backtracks, so long lines take linear time.
+_QUOTED = r'(?:[^"]++|"")*+'
+_BARE = r'[^",]*+'
 
 _DATE = r"^(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _INTEGER = r"^-?[0-9]++\z"
@@ -94,34 +96,25 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def split_fields(lines: DataFrame, table: Table) -> DataFrame:
-    """Add ``well_formed``, and each of the table's columns as unquoted text.
+def split_fields(lines: DataFrame) -> DataFrame:
+    """Add the ``fields`` of each ``line_text``; null if its quotes break the format.
 
-    A line is well formed if it follows the format and has the table's number of fields. The
-    columns of any other line are null.
+    The fields have lost their outer quotes, so equal values are equal here. ``field_value``
+    does the rest.
     """
-    fields = f"""
-        CASE WHEN NOT contains(line_text, '"') THEN split(line_text, ',', -1)
-             WHEN line_text RLIKE r'^(?:{_FIELD})(?:,(?:{_FIELD}))*+\\z'
-             THEN regexp_extract_all(line_text || ',', r'({_FIELD}),', 1)
-        END"""
-    well_formed = f"array_size(_fields) <=> {len(table.columns)}"
-
-    def unquoted(field: str) -> str:
-        return f"""
-            CASE WHEN NOT {well_formed} OR {field} IN ('', '""') THEN NULL
-                 WHEN startswith({field}, '"')
-                 THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-                 ELSE {field}
-            END"""
-
-    # A generator keeps later filters from each splitting the line again for every column.
-    split = lines.selectExpr("*", f"explode(array({fields})) AS _fields")
-    return split.selectExpr(
-        *lines.columns,
-        f"{well_formed} AS well_formed",
-        *(f"{unquoted(f'get(_fields, {i})')} AS {name}" for i, name in enumerate(table.columns)),
+    line = F.col("line_text")
+    terminated = F.concat(line, F.lit(","))
+    content = F.lit(f'"?((?<="){_QUOTED}|{_BARE})"?,')
+    fields = F.when(~line.contains('"'), F.split(line, ",", -1)).when(
+        terminated.rlike(f'^(?:"{_QUOTED}",|{_BARE},)*+\\z'),
+        F.regexp_extract_all(terminated, content, 1),
     )
+    return lines.withColumn("fields", computed_once(fields))
+
+
+def field_value(field: str) -> Column:
+    """The text in one of the ``fields``, given as SQL; null if it is empty."""
+    return F.expr(f"""if({field} = '', NULL, replace({field}, '""', '"'))""")
 
 
 def _problem_sql(column: str, declared: str) -> str:
@@ -156,8 +149,15 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     The status is ``malformed`` with all columns null, ``bad_value`` with only the offending
     columns null, or ``ok``.
     """
-    checked = split_fields(lines, table).selectExpr(
-        "*", *(f"{_problem_sql(c, kind)} IS NULL AS {c}_fits" for c, kind in table.types.items())
+    # A line with the wrong number of fields has none.
+    fields = F.when(F.array_size("fields") == len(table.columns), F.col("fields"))
+    texts = {name: field_value(f"fields[{place}]") for place, name in enumerate(table.columns)}
+    fits = [
+        f"{_problem_sql(column, kind)} IS NULL AS {column}_fits"
+        for column, kind in table.types.items()
+    ]
+    checked = (
+        split_fields(lines).withColumn("fields", fields).withColumns(texts).selectExpr("*", *fits)
     )
     all_fit = " AND ".join(f"{column}_fits" for column in table.columns)
     return checked.selectExpr(
@@ -166,5 +166,5 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
             f"if({column}_fits, try_cast({column} AS {spark_type(kind)}), NULL) AS {column}"
             for column, kind in table.types.items()
         ),
-        f"if(well_formed, if({all_fit}, 'ok', 'bad_value'), 'malformed') AS parse_status",
+        f"if(fields IS NULL, 'malformed', if({all_fit}, 'ok', 'bad_value')) AS parse_status",
     )

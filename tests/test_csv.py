@@ -29,7 +29,7 @@ def file_texts(folder: Path) -> list[str]:
 
 
 def test_every_short_text_of_troublesome_characters_survives(spark, tmp_path):
-    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "\ufeff", " ", "🛵", "a"]
+    alphabet = ['"', ",", "\\", "\n", "\r", " ", "\t", "\0", "#", "\ufeff", "\u2028", "🛵", "a"]
     texts = ["".join(each) for size in range(1, 5) for each in product(alphabet, repeat=size)]
     texts += ["NULL", "null", "NaN", "\\N", "x" * 100_000]
     rows = [(text, number, text) for number, text in enumerate(texts)]

@@ -71,6 +71,14 @@ def test_ledger_completes_a_batch_of_which_only_a_part_was_stored(spark, tmp_pat
     assert sorted(values_of(ledger.read(), "id")) == list(range(6))
 
 
+def test_ledger_ignores_task_output_that_a_killed_write_left_behind(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), "id bigint", key="id")
+    leftover = tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    spark.range(3).selectExpr("id", "0L AS batch_id").write.parquet(str(leftover))
+    ledger.admit(spark.range(3), batch_id=0)
+    assert sorted(values_of(ledger.read(), "id")) == [0, 1, 2]
+
+
 def test_upsert_table_stays_right_and_small_as_its_folders_are_reused(spark, tmp_path):
     table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", "id", batches_per_snapshot=2)
 
