@@ -7,7 +7,6 @@ from platewise.operators.frames import side_by_side, union_all
 from platewise.operators.joins import splittable
 from platewise.schema import CORE_TABLES, Table
 from platewise.sources.catalog import Database
-from platewise.sources.csv_files import table_files
 from platewise.sources.raw_csv import parse_lines, read_lines
 from platewise.sources.scratch import stage
 
@@ -33,7 +32,7 @@ def load_database(
     target.create(location)
 
     def screen(table: Table) -> DataFrame:
-        return stage(_screen_lines(read_lines(spark, table_files(input_dir, table)), table))
+        return stage(_screen_lines(read_lines(spark, input_dir, table), table))
 
     screened = dict(zip(CORE_TABLES, side_by_side(spark, screen, CORE_TABLES)))
     rejected = []
@@ -97,4 +96,5 @@ def _count_outcomes(screened: dict[Table, DataFrame], target: Database) -> DataF
         .pivot("what", ["data_lines", *REASONS, "loaded"])
         .sum("count")
         .fillna(0)
+        .orderBy(F.array_position(F.lit([table.name for table in screened]), F.col("table_name")))
     )

@@ -20,7 +20,7 @@ from platewise.plans.facts import order_sales, order_trips
 from platewise.plans.queries import REPORT_DATE
 from platewise.schema import CORE_TABLES, CUSTOMERS, ORDERS, Table
 from platewise.sources import raw_csv
-from platewise.sources.csv_files import read_csv, table_files, write_csv
+from platewise.sources.csv_files import read_csv, write_csv
 from platewise.sources.marketplace import Marketplace
 from platewise.sources.scratch import output_path, scratch_path
 
@@ -64,7 +64,7 @@ def load_marketplace_database(
 def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of the archived order files as a typed row, with how well it parsed."""
     exports = _restored_exports(spark, data_dir, [ORDERS])
-    lines = raw_csv.read_lines(spark, table_files(exports, ORDERS))
+    lines = raw_csv.read_lines(spark, exports, ORDERS)
     return raw_csv.parse_lines(lines, ORDERS).drop("line_id", "line_text")
 
 

@@ -42,6 +42,7 @@ def with_row_number(
     pieces = placed.groupBy(piece).agg(F.count("*").alias("size"), F.max("_place").alias("last"))
     last_number = F.sum("size").over(Window.partitionBy(group).orderBy("_range"))
     shifts = pieces.select(*piece, (last_number - F.col("last")).alias("_shift"))
+    # Without groups there is one shift per shuffle partition; with them, Spark checks the size.
     numbered = placed.join(shifts if within else F.broadcast(shifts), piece)
     return numbered.select(*rows.columns, (F.col("_place") + F.col("_shift")).alias(name))
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-# Results never depend on these; they only make the jobs faster.
+# Results never depend on these; they only save time and space.
 DEFAULT_SETTINGS = {
     # Chain, fleet and corporate accounts make joins lopsided, so always split them.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -16,6 +16,7 @@ DEFAULT_SETTINGS = {
     # Recording the Python call site of every column expression slows planning severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 

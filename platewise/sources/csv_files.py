@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from platewise.schema import Table
+from platewise.sources import files
 
 _DIALECT = {
     "header": "true",
@@ -23,13 +24,17 @@ _DIALECT = {
 _ROWS_PER_FILE = 1_000_000
 
 
-def table_files(folder: str, table: Table) -> str:
-    """A glob for the files of a table in a folder of exports.
+def table_files(spark: SparkSession, folder: str, table: Table) -> list[str]:
+    """The files and subfolders that hold a table, in a folder of exports.
 
-    For orders, that is ``orders.csv``, ``orders_*.csv``, ``orders/`` or ``table_name=orders/``.
+    For orders, that is ``orders.csv``, ``orders_*.csv``, ``orders/`` and ``table_name=orders/``.
     """
     name = table.name
-    return f"{folder}/{{{name}.csv,{name}_*.csv,{name},table_name={name}}}"
+    names = [f"{name}.csv", f"{name}_*.csv", name, f"table_name={name}"]
+    paths = files.matching(spark, folder, names)
+    if not paths:
+        raise FileNotFoundError(f"{folder} holds none of {', '.join(names)}")
+    return paths
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -43,7 +48,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | str, line_breaks: bool = True
+    spark: SparkSession, path: str | list[str], schema: StructType | str, line_breaks: bool = True
 ) -> DataFrame:
     """Read CSV files under a schema, failing on a header or a value that does not fit it.
 

@@ -3,6 +3,8 @@
 They go through Hadoop, so a path means the same here as it does to ``spark.read``.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import SparkSession
 
 
@@ -17,10 +19,17 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-def exists(spark: SparkSession, pattern: str) -> bool:
-    """Whether a path exists, or any that matches a glob."""
-    file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def matching(spark: SparkSession, folder: str, names: Collection[str]) -> list[str]:
+    """The paths in a folder that have one of the names, in which ``*`` stands for anything."""
+    if not names:
+        return []
+    file_system, pattern = _locate(spark, f"{folder}/{{{','.join(names)}}}")
+    return [status.getPath().toString() for status in file_system.globStatus(pattern) or []]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

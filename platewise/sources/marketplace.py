@@ -35,7 +35,7 @@ class Marketplace:
     def from_csv(cls, spark: SparkSession, folder: str, line_breaks: bool = True) -> Marketplace:
         """Tables stored as CSV files with headers, named as ``table_files`` describes."""
         return cls(
-            lambda table: read_csv(spark, table_files(folder, table), table.ddl, line_breaks)
+            lambda table: read_csv(spark, table_files(spark, folder, table), table.ddl, line_breaks)
         )
 
     @classmethod

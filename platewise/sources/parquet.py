@@ -1,6 +1,6 @@
 """Reading parts of the Parquet tables that jobs maintain, which may not exist yet."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,14 +18,16 @@ def partition_folder(column: str, label: str | None) -> str:
 
 
 def read_folders(
-    spark: SparkSession, path: str, schema: StructType, only: Iterable[str] | None = None
+    spark: SparkSession, path: str, schema: StructType, only: Collection[str] | None = None
 ) -> DataFrame:
     """The rows under ``path``, or ``only`` in some of its subfolders, without listing the others.
 
     Folders that do not exist hold no rows.
     """
-    names = None if only is None else sorted(only)
-    pattern = path if names is None else f"{path}/{{{','.join(names)}}}"
-    if names == [] or not files.exists(spark, pattern):
+    if only is None:
+        folders = [path] if files.exists(spark, path) else []
+    else:
+        folders = files.matching(spark, path, only)
+    if not folders:
         return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
-    return spark.read.schema(schema).option("basePath", path).parquet(pattern).select(schema.names)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(schema.names)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from platewise.functions import computed_once
 from platewise.functions.dates import TIME_OF_DAY
 from platewise.schema import Table, spark_type
+from platewise.sources.csv_files import table_files
 
 # The content of a quoted and of a bare field. Neither backtracks, so long lines take linear time.
 _QUOTED = r'(?:[^"]++|"")*+'
@@ -62,13 +63,13 @@ def restore_files(export_lines: DataFrame, folder: str, tables: Sequence[Table])
     in_order.select(*place, "line_text").write.partitionBy(*place).text(folder, lineSep="\r\n")
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_name``, a unique ``line_id`` and the ``line_text`` of each data line.
+def read_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """The ``file_name``, a unique ``line_id`` and the ``line_text`` of each data line of a table.
 
     The first line of each file is its header; it is skipped, and so are empty lines. The pieces
     that ``restore_files`` writes are read under the name of the file that they make up.
     """
-    text = spark.read.text(path, lineSep="\n")
+    text = spark.read.text(table_files(spark, folder, table), lineSep="\n")
     if "export" in text.columns:
         file_name = F.url_decode(F.left("export", F.length("export") - len(_PIECES_SUFFIX)))
     else:

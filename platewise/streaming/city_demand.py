@@ -69,6 +69,9 @@ class CityHourlyDemand(StreamJob):
         months = self._table.months_of(demand)
         stored = self._table.read(months)
         # Summed per customer and hour first, so that a busy account does not skew the join.
-        added = _per_hour(demand, "customer_id").join(customers, "customer_id", "left")
+        per_customer = _per_hour(demand, "customer_id")
+        # Picking out the batch's customers first spares a small batch a shuffle of them all.
+        ordering = customers.join(per_customer, "customer_id", "left_semi")
+        added = per_customer.join(ordering, "customer_id", "left")
         hours = _per_hour(stored.unionByName(added.select(stored.columns)), "city")
         self._journal.commit(hours, months, batch_id)

@@ -17,7 +17,7 @@ from pyspark.errors import PySparkException
 from platewise import Marketplace
 from platewise.jobs.queries import export_customers_csv
 from platewise.schema import EXPORT_LINES, ORDERS
-from platewise.sources.csv_files import read_csv, table_files, write_csv
+from platewise.sources.csv_files import read_csv, write_csv
 from platewise.sources.raw_csv import parse_lines, read_lines, restore_files
 from tests.support import rows_of, settings, values_of
 
@@ -77,6 +77,11 @@ def test_typed_reading_fails_rather_than_guess(spark, tmp_path, text):
         read_csv(spark, str(tmp_path), "number int, amount decimal(5,2)").collect()
 
 
+def test_a_missing_table_is_an_error(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="orders.csv"):
+        read_lines(spark, str(tmp_path), ORDERS)
+
+
 def test_only_first_lines_are_headers_however_files_are_split_or_packed(spark, tmp_path):
     long = [f"line {number}" for number in range(400)]
     (tmp_path / "orders_1.csv").write_text("\n".join(["any header", *long]))
@@ -89,7 +94,7 @@ def test_only_first_lines_are_headers_however_files_are_split_or_packed(spark, t
     expected += [("orders_3.csv", "after an empty header")]
     sizes = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
     with settings(spark, sizes):
-        lines = read_lines(spark, table_files(str(tmp_path), ORDERS))
+        lines = read_lines(spark, str(tmp_path), ORDERS)
         assert Counter(rows_of(lines, "file_name", "line_text")) == Counter(expected)
 
 
@@ -98,7 +103,7 @@ def test_a_long_archived_file_is_restored_in_pieces_under_its_own_name(spark, tm
     rows = [(no, "orders", "März/2024 +1.csv", no, f"line {no}") for no in reversed(numbers)]
     folder = str(tmp_path / "exports")
     restore_files(spark.createDataFrame(rows, EXPORT_LINES.ddl), folder, [ORDERS])
-    lines = rows_of(read_lines(spark, table_files(folder, ORDERS)), "file_name", "line_text")
+    lines = rows_of(read_lines(spark, folder, ORDERS), "file_name", "line_text")
     assert Counter(lines) == Counter(("März/2024 +1.csv", f"line {no}") for no in numbers[1:])
 
 

@@ -12,7 +12,10 @@ from platewise import Marketplace
 from platewise.cli import named_queries
 from platewise.operators.joins import broadcast_if_small, splittable
 from platewise.plans import enrichment, facts, overview, queries
+from platewise.schema import ORDERS
 from platewise.sources.scratch import checkpoint, shared_folder, stage
+from platewise.streaming.feeds import replay
+from platewise.streaming.job import StreamJob
 from tests.support import rows_of, settings
 
 ANALYSES = [name for name in named_queries() if hasattr(queries, name)]
@@ -116,6 +119,17 @@ def test_a_join_to_an_aggregate_is_split_only_once_made_splittable(spark):
         assert is_split(splittable(rows.groupBy("key").count()))
 
 
+def test_stream_batches_are_executed_adaptively_despite_sparks_warning(spark, tiny_dir, tmp_path):
+    plans = []
+
+    def note_plan(batch: DataFrame, _: int) -> None:
+        plans.append(plan_of(batch.distinct()))
+
+    orders = replay(Marketplace.from_parquet(spark, tiny_dir), ORDERS, batches=3)
+    StreamJob(spark, str(tmp_path))._follow(orders, note_plan, every=None).awaitTermination()
+    assert [plan.startswith("AdaptiveSparkPlan") for plan in plans] == [True] * 3
+
+
 def test_a_lookup_is_broadcast_only_within_its_limit(spark):
     with settings(spark, CRAMPED):
         for size, is_broadcast in [(10, True), (11, False)]:
