@@ -128,7 +128,7 @@ def restaurant_scores(spark: SparkSession, data_dir: str, work_dir: str | None =
 def customer_segments(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Put every customer in a value segment, and save the result as CSV."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    sales = order_sales(tables.orders, tables.deliveries)
+    sales = order_sales(tables.orders, tables.deliveries, by=["customer_id", "order_date"])
     segments = customers.customer_segments(sales, tables.customers)
     return reports.save_result(segments, output_path(spark, work_dir, "customer_segments"))
 

@@ -14,6 +14,7 @@ from platewise.plans.facts import delivered, distinct_orders
 from platewise.sources.scratch import checkpoint, stage
 
 _POINTS_PER_TASK = 250_000
+_FEWEST_TASKS = 4
 
 
 def _histories(orders: DataFrame) -> DataFrame:
@@ -53,9 +54,10 @@ def cluster_customers(
     ``cluster_no`` counts from 1 in order of falling mean spend. There are fewer clusters than
     asked for only if there are fewer different customers.
     """
-    # k-means samples its start partition by partition, so a fixed layout makes it repeatable.
     history = stage(_histories(orders))
-    partitions = history.count() // _POINTS_PER_TASK + 1
+    # k-means samples its start partition by partition, so a layout that depends on nothing but
+    # the data makes it repeatable.
+    partitions = max(history.count() // _POINTS_PER_TASK, _FEWEST_TASKS)
     laid_out = _with_points(history).repartition(partitions, "customer_id")
     points = checkpoint(laid_out.sortWithinPartitions("customer_id"))
     possible = points.select("features").distinct().limit(clusters).count()

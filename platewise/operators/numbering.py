@@ -67,15 +67,13 @@ def _ranks_of_values(rows: DataFrame, measure: str) -> DataFrame:
     """
     value, size = F.col("_value"), F.col("size")
     band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
-    values = (
-        rows.groupBy(F.col(measure).alias("_value"))
-        .agg(F.count("*").alias("size"))
-        .withColumn("band", F.struct(band.alias("number")))
-    )
+    banded = rows.select(F.col(measure).alias("_value")).withColumn("band", F.struct(band))
+    bands = banded.groupBy("band").agg(F.count("*").alias("size"))
+    values = banded.groupBy("band", value).agg(F.count("*").alias("size"))
+
     in_higher_bands = F.sum(size).over(Window.orderBy(F.desc("band"))) - size
-    bands = values.groupBy("band").agg(F.sum(size).alias("size"))
+    higher_in_band = F.sum(size).over(Window.partitionBy("band").orderBy(value.desc())) - size
     # Spark's widest decimal spans fewer than 200,000 bands.
     offsets = F.broadcast(bands.select("band", in_higher_bands.alias("offset")))
-    higher_in_band = F.sum(size).over(Window.partitionBy("band").orderBy(value.desc())) - size
-    rank = F.col("offset") + higher_in_band + 1
-    return values.join(offsets, "band").select(value, rank.alias("rank"))
+    placed = values.withColumn("place", higher_in_band + 1).join(offsets, "band")
+    return placed.select(value, (F.col("offset") + F.col("place")).alias("rank"))

@@ -125,16 +125,35 @@ def _times(amount: Column, count: Column, result_type: str) -> Column:
     return F.when(count == 1, amount.cast(result_type)).otherwise(product)
 
 
-def order_sales(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """Each row of ``orders`` with the order totals that it adds to a left join to deliveries.
+def _count_copies(orders: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, Column]:
+    """One row per order, and the column that says how often it was there."""
+    return orders.groupBy("order_id", "order_value", *keys).count(), F.col("count")
 
-    In that join a row counts once per row of its deliveries, or once if there is none. So only
-    the few orders with several delivery rows have to be looked up. They are stored first, so
-    that Spark can see whether they are few enough to leave the orders unshuffled.
+
+def order_sales(
+    orders: DataFrame,
+    deliveries: DataFrame,
+    by: Sequence[str] = ORDER_DIMENSIONS,
+    orders_are_distinct: bool = False,
+    broadcast_ids: int = 1_000_000,
+) -> DataFrame:
+    """Orders with the order totals that they add to a left join to deliveries.
+
+    In that join an order row counts once per row of its deliveries, or once if there is none.
+    So only the few orders with several delivery rows have to be looked up. Up to
+    ``broadcast_ids`` of them are broadcast, which leaves the orders unshuffled.
+
+    Keeps ``order_status`` and ``by``.
     """
-    several = deliveries.groupBy("order_id").agg(F.count("*").alias("trips")).where("trips > 1")
-    weighted = orders.join(stage(several), "order_id", "left")
-    return weighted.select(*orders.columns, *_weighted_sales(F.coalesce("trips", F.lit(1))))
+    keys, copies = ["order_status", *by], F.lit(1)
+    trips = deliveries.groupBy("order_id").agg(F.count("*").alias("trips"))
+    several = stage(trips.where(F.col("trips") > 1))
+    if several.count() <= broadcast_ids:
+        several = F.broadcast(several)
+    elif not orders_are_distinct:
+        orders, copies = _count_copies(orders, keys)
+    weight = copies * F.coalesce("trips", F.lit(1))
+    return orders.join(several, "order_id", "left").select(*keys, *_weighted_sales(weight))
 
 
 def order_trips(
@@ -152,7 +171,7 @@ def order_trips(
     """
     keys, copies = ["order_status", *by], F.lit(1)
     if not orders_are_distinct:
-        orders, copies = orders.groupBy("order_id", "order_value", *keys).count(), F.col("count")
+        orders, copies = _count_copies(orders, keys)
     trips = trip_totals(deliveries.select("order_id", MINUTES), "order_id")
     return orders.join(trips, "order_id", "left").select(
         *keys,
@@ -168,6 +187,8 @@ def clean_order_sales(orders: DataFrame, deliveries: DataFrame, by: Sequence[str
     return order_sales(
         distinct_orders(orders, "order_value", "order_status", *by),
         distinct_deliveries(deliveries, "order_id"),
+        by,
+        orders_are_distinct=True,
     )
 
 

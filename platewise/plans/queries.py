@@ -23,6 +23,7 @@ from platewise.plans import (
     facts,
     festivals,
     identifiers,
+    labels,
     matching,
     overview,
     partners,
@@ -76,6 +77,18 @@ def order_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.order_consistency_audit(tables)
 
 
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels that differ from their usual spelling only in case or trailing spaces."""
+    tables = Marketplace.from_parquet(spark, data_dir)
+    return labels.label_variants(tables)
+
+
+def standardised_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All order rows, with payment method and status in their usual spelling."""
+    tables = Marketplace.from_parquet(spark, data_dir)
+    return labels.with_standard_labels(tables).orders
+
+
 # The business report
 
 
@@ -294,14 +307,14 @@ def top_scored_restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and share of customers in each value segment."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    sales = facts.order_sales(tables.orders, tables.deliveries)
+    sales = facts.order_sales(tables.orders, tables.deliveries, by=["customer_id", "order_date"])
     return customers.segment_distribution(customers.customer_segments(sales, tables.customers))
 
 
 def segment_spend_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each value segment's customers counted on a grid of order frequency and spend."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    sales = facts.order_sales(tables.orders, tables.deliveries)
+    sales = facts.order_sales(tables.orders, tables.deliveries, by=["customer_id", "order_date"])
     return customers.segment_spend_density(customers.customer_segments(sales, tables.customers))
 
 

@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from platewise import build_session
+from platewise.operators.frames import side_by_side
 from tests import awkward
 from tests.support import write_tables
 
@@ -60,10 +61,11 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.fixture(params=["sample", "awkward", "blank", "empty"])
-def any_dir(request):
-    """Each kind of folder in turn."""
-    return request.getfixturevalue(f"{request.param}_dir")
+@pytest.fixture(scope="session")
+def on_every_folder(spark, sample_dir, awkward_dir, blank_dir, empty_dir):
+    """Run a check of a folder on all four kinds at once. A failure shows the folder's path."""
+    folders = [sample_dir, awkward_dir, blank_dir, empty_dir]
+    return lambda check: side_by_side(spark, check, folders)
 
 
 @pytest.fixture

@@ -7,7 +7,7 @@ import pytest
 
 from platewise import Marketplace
 from platewise.jobs import queries as jobs
-from platewise.plans import customers, festivals, queries, restaurants
+from platewise.plans import customers, festivals, labels, queries, restaurants
 from tests.support import delivery, order, rows_of, values_of
 
 CUSTOMER = {"customer_id": "C1", "customer_name": "Asha", "city": "Avel"}
@@ -236,3 +236,12 @@ def test_festival_calendar_covers_the_orders_without_gaps(spark, market):
         ("Diwali", Decimal("1.30"), False),
         ("Diwali", Decimal("1.45"), False),
     ]
+
+
+def test_labels_take_the_spelling_that_is_most_used_across_tables(spark, market):
+    data = market(
+        customers=[{"customer_id": "C1", "city": "ÉLAN "}, {"customer_id": "C2"}],
+        restaurants=[restaurant("R1", city="Élan"), restaurant("R2", city="Élan")],
+    )
+    tables = labels.with_standard_labels(Marketplace.from_parquet(spark, data))
+    assert dict(rows_of(tables.customers, "customer_id", "city")) == {"C1": "Élan", "C2": None}

@@ -4,6 +4,7 @@ import json
 import math
 from collections import Counter, defaultdict
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pytest
@@ -69,11 +70,15 @@ def area_under_roc(outcomes, scores) -> float:
 
 
 @pytest.mark.parametrize("name", SCORED_ROWS)
-def test_every_held_out_row_gets_a_sound_prediction(spark, any_dir, name):
+def test_every_held_out_row_gets_a_sound_prediction(spark, on_every_folder, name):
     statement, (low, high) = SCORED_ROWS[name]
-    rows = rows_of(getattr(queries, name)(spark, any_dir))
-    assert Counter(row[:-1] for row in rows) == Counter(sql_rows(any_dir, statement))
-    assert all(math.isfinite(row[-1]) and low <= row[-1] <= high for row in rows)
+
+    def check(data_dir):
+        rows = rows_of(getattr(queries, name)(spark, data_dir))
+        assert Counter(row[:-1] for row in rows) == Counter(sql_rows(data_dir, statement))
+        assert all(math.isfinite(row[-1]) and low <= row[-1] <= high for row in rows)
+
+    on_every_folder(check)
 
 
 def test_models_cope_with_one_training_row_or_none(spark, market):
@@ -165,12 +170,16 @@ def test_forecast_clearly_beats_the_plain_mean(spark, large_dir, tmp_path):
     assert error <= 0.7 * plain_error
 
 
-def test_each_customer_gets_five_untried_local_restaurants_or_all_there_are(spark, any_dir):
+def test_each_customer_gets_five_untried_local_restaurants_or_all(spark, on_every_folder):
+    on_every_folder(partial(check_recommendations, spark))
+
+
+def check_recommendations(spark, data_dir):
     picks = defaultdict(dict)
-    rows = rows_of(queries.restaurant_recommendations(spark, any_dir))
+    rows = rows_of(queries.restaurant_recommendations(spark, data_dir))
     for customer, pick_no, restaurant in rows:
         picks[customer][restaurant] = pick_no
-    candidates = dict(sql_rows(any_dir, CANDIDATES))
+    candidates = dict(sql_rows(data_dir, CANDIDATES))
     assert len(rows) == sum(min(5, len(options)) for options in candidates.values())
     for customer, options in candidates.items():
         assert set(picks[customer]) <= set(options)
@@ -189,10 +198,14 @@ def test_recommendations_clearly_beat_the_most_popular(spark, large_dir, tmp_pat
     assert hits >= 2 * popular_hits
 
 
-def test_delay_attribution_matches_a_direct_solution(spark, any_dir):
-    result = {row[:2]: row[2:] for row in rows_of(queries.delay_attribution(spark, any_dir))}
+def test_delay_attribution_matches_a_direct_solution(spark, on_every_folder):
+    on_every_folder(partial(check_delay_attribution, spark))
+
+
+def check_delay_attribution(spark, data_dir):
+    result = {row[:2]: row[2:] for row in rows_of(queries.delay_attribution(spark, data_dir))}
     trips = sql_rows(
-        any_dir,
+        data_dir,
         f"""SELECT restaurant_id, partner_id, distance_km::DOUBLE, delivery_time_minutes::DOUBLE
             {TRIPS} AND restaurant_id NOTNULL AND partner_id NOTNULL""",
     )

@@ -94,7 +94,7 @@ def test_sample_is_exact_when_nearly_all_rows_are_copies_of_one(spark):
     assert sample_exact(flooded, "id", 500).count() == 300
 
 
-def test_frequent_values_hold_their_bounds_when_the_sketch_overflows(spark):
+def test_frequent_values_hold_their_bounds_when_the_sketch_overflows(spark, many_partitions):
     shares = {"": 6000, "at the threshold": 3000, "below": 2399}
     rows = spark.range(600_000 - sum(shares.values())).select(F.col("id").cast("string"))
     for value, count in [*shares.items(), (None, 50_000)]:

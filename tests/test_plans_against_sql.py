@@ -2,7 +2,8 @@
 
 import pytest
 
-from platewise.plans import queries
+from platewise import Marketplace
+from platewise.plans import customers, facts, queries
 from platewise.sql_text import statements_in
 from tests.support import assert_matches_sql
 
@@ -10,5 +11,13 @@ STATEMENTS = statements_in("platewise.plans")
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_analysis_matches_its_sql(spark, any_dir, name):
-    assert_matches_sql(getattr(queries, name)(spark, any_dir), any_dir, STATEMENTS[name])
+def test_analysis_matches_its_sql(spark, on_every_folder, name):
+    query, statement = getattr(queries, name), STATEMENTS[name]
+    on_every_folder(lambda folder: assert_matches_sql(query(spark, folder), folder, statement))
+
+
+def test_sales_are_the_same_when_too_many_to_broadcast(spark, awkward_dir):
+    tables = Marketplace.from_parquet(spark, awkward_dir)
+    sales = facts.order_sales(tables.orders, tables.deliveries, broadcast_ids=0)
+    density = customers.segment_spend_density(customers.customer_segments(sales, tables.customers))
+    assert_matches_sql(density, awkward_dir, STATEMENTS["segment_spend_density"])
