@@ -9,6 +9,7 @@ from platewise.operators.frames import side_by_side, union_all
 from platewise.plans.facts import fill_minutes
 from platewise.schema import DELIVERIES, ORDERS, Table
 from platewise.sources.csv_files import write_csv
+from platewise.sources.files import check_replaceable
 from platewise.sources.scratch import stage
 
 
@@ -48,9 +49,11 @@ def clean_facts(orders: DataFrame, deliveries: DataFrame) -> CleanFacts:
 def save_clean_facts(clean: CleanFacts, folder: str) -> None:
     """Write ``clean_orders`` and ``clean_deliveries`` as Parquet, and the counts as CSV."""
     tables = {"clean_orders": clean.orders, "clean_deliveries": clean.deliveries}
-    side_by_side(
-        clean.orders.sparkSession,
-        lambda name: tables[name].write.parquet(f"{folder}/{name}", mode="overwrite"),
-        tables,
-    )
+    spark = clean.orders.sparkSession
+
+    def save(name: str) -> None:
+        check_replaceable(spark, f"{folder}/{name}")
+        tables[name].write.parquet(f"{folder}/{name}", mode="overwrite")
+
+    side_by_side(spark, save, tables)
     write_csv(clean.duplicates_removed, f"{folder}/duplicates_removed")

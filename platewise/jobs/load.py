@@ -7,7 +7,7 @@ from platewise.operators.frames import side_by_side, union_all
 from platewise.operators.joins import splittable
 from platewise.schema import CORE_TABLES, Table
 from platewise.sources.catalog import Database
-from platewise.sources.raw_csv import parse_lines, read_lines
+from platewise.sources.raw_csv import read_export
 from platewise.sources.scratch import stage
 
 QUARANTINE = "quarantine"
@@ -32,7 +32,7 @@ def load_database(
     target.create(location)
 
     def screen(table: Table) -> DataFrame:
-        return stage(_screen_lines(read_lines(spark, input_dir, table), table))
+        return _screen_lines(read_export(spark, input_dir, table), table)
 
     screened = dict(zip(CORE_TABLES, side_by_side(spark, screen, CORE_TABLES)))
     rejected = []
@@ -45,10 +45,10 @@ def load_database(
 
 
 def _screen_lines(lines: DataFrame, table: Table) -> DataFrame:
-    """Parse the lines, and name the ``fault`` of each that can be rejected on its own."""
+    """Name the ``fault`` of each line that can be rejected on its own."""
     status = F.col("parse_status")
     fault = F.when(status != "ok", status).when(F.col(table.key).isNull(), "missing_key")
-    return parse_lines(lines, table).withColumn("fault", fault).drop("parse_status")
+    return lines.withColumn("fault", fault).drop("parse_status")
 
 
 def _check_keys(lines: DataFrame, table: Table, target: Database) -> DataFrame:

@@ -1,16 +1,17 @@
 """The stored orders, kept current from a feed of corrections, new orders and withdrawals."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from platewise.functions.dates import month_label
-from platewise.functions.numbers import money_sum_or_zero
+from platewise.functions.numbers import MONEY, money_sum_or_zero
 from platewise.operators.frames import cached
 from platewise.plans.facts import delivered
 from platewise.schema import ORDERS
-from platewise.sources.monthly_table import Journal, MonthlyTable, Summary
+from platewise.sources.monthly_table import Journal, MonthlyTable, Months
 
 _SCHEMA = f"""
     {ORDERS.ddl}, last_update_id bigint, updated_at timestamp, is_deleted boolean,
@@ -37,69 +38,112 @@ def _standing(versions: DataFrame) -> DataFrame:
     return versions.where(~F.col("is_deleted"))
 
 
+def _signed(versions: DataFrame, sign: int) -> DataFrame:
+    return _standing(versions).withColumn("sign", F.lit(sign))
+
+
+class OrderSummary(MonthlyTable):
+    """The number and value of orders per key, stored by month and kept by an ``OrderStore``.
+
+    ``keys`` is the DDL of the key columns, the month last. ``keyed`` picks the orders that count
+    and gives them those columns.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        keys: str,
+        value_column: str,
+        keyed: Callable[[DataFrame], DataFrame] = lambda orders: orders,
+    ):
+        self._keys = StructType.fromDDL(keys).names
+        self._value = value_column
+        self._keyed = keyed
+        schema = f"{keys}, order_count bigint, {value_column} {MONEY}"
+        super().__init__(spark, path, schema, month_column=self._keys[-1])
+
+    def after(self, changes: DataFrame, months: Months) -> DataFrame:
+        """The stored rows of ``months`` with each changed order added or taken out, by ``sign``."""
+        sign = F.col("sign")
+        effect = self._keyed(changes).select(
+            *self._keys, sign.alias("order_count"), (sign * F.col("order_value")).alias(self._value)
+        )
+        return (
+            effect.unionByName(self.read(months))
+            .groupBy(self._keys)
+            .agg(
+                F.sum("order_count").alias("order_count"),
+                money_sum_or_zero(self._value).alias(self._value),
+            )
+            .where(F.col("order_count") > 0)
+        )
+
+
 class OrderStore:
     """One row per order under ``path``, divided by month, with summaries that follow it.
 
-    A batch rewrites only the months that its orders leave or enter. A withdrawn order stays as
-    a flagged row, so that an older update that arrives later cannot bring it back. The outcome
-    is the same however the feed is split into batches, and however often one is applied.
+    A batch rewrites only the months that its orders leave or enter. In each summary, it takes
+    out the old version of a changed order and adds the new one. Open a store with the same
+    summaries every time.
 
-    Each summary is given the orders that stand, with their ``order_month``.
+    A withdrawn order stays as a flagged row, so that an older update that arrives later cannot
+    bring it back. The outcome is the same however the feed is split into batches, and however
+    often one is applied.
     """
 
-    def __init__(self, spark: SparkSession, path: str, summaries: Sequence[Summary] = ()):
-        def of_standing_orders(summary: Summary) -> Summary:
-            return Summary(summary.table, lambda rows: summary.summarise(_standing(rows)))
-
+    def __init__(self, spark: SparkSession, path: str, summaries: Sequence[OrderSummary] = ()):
         self._table = MonthlyTable(spark, path, _SCHEMA)
-        self._journal = Journal(self._table, [of_standing_orders(each) for each in summaries])
+        self._summaries = summaries
+        self._journal = Journal(self._table, *summaries)
 
     def start_from(self, orders: DataFrame) -> None:
-        """Store the distinct orders as the starting rows, unless the store already exists."""
+        """Store the distinct orders and their summaries, unless the store already exists."""
+        if self._journal.is_open():
+            return
         untouched = {
             "last_update_id": F.lit(None).cast("long"),
             "updated_at": F.lit(None).cast("timestamp"),
             "is_deleted": F.lit(False),
             "order_month": month_label("order_date"),
         }
-        self._journal.start_from(orders.distinct().withColumns(untouched))
+        self._table.replace_all(orders.distinct().withColumns(untouched))
+        for summary in self._summaries:
+            summary.replace_all(summary.after(_signed(self._table.read(), +1), months=()))
+        self._journal.open()
 
     def apply(self, updates: DataFrame) -> None:
         """Merge one batch of the change feed into the orders and their summaries."""
-        self._journal.recover()
+        self._journal.settle()
         versions = updates.withColumnRenamed("update_id", "last_update_id")
-        with cached(_newest_versions(versions)) as incoming:
-            changed = incoming.select("order_id")
-            replaced = self._table.read().join(changed, "order_id", "left_semi")
-            months = self._table.months_of(replaced.unionByName(incoming))
+        with (
+            cached(_newest_versions(versions)) as incoming,
+            cached(self._table.read().join(incoming, "order_id", "left_semi")) as before,
+        ):
+            contenders = before.unionByName(incoming)
+            months = self._table.months_of(contenders)
             if not months:
                 return
-            stored = self._table.read(months)
-            contested = stored.join(changed, "order_id", "left_semi").unionByName(incoming)
-            untouched = stored.join(changed, "order_id", "left_anti")
-            self._journal.commit(untouched.unionByName(_newest_versions(contested)), months)
+            after = _newest_versions(contenders)
+            changes = _signed(after, +1).unionByName(_signed(before, -1))
+            untouched = self._table.read(months).join(incoming, "order_id", "left_anti")
+            rows = {summary: summary.after(changes, months) for summary in self._summaries}
+            self._journal.stage({self._table: untouched.unionByName(after), **rows}, months)
+        self._journal.settle()
 
     def read(self) -> DataFrame:
         """The orders that stand, with the id of the update that last changed each."""
         return _standing(self._table.read()).select(*ORDERS.columns, "last_update_id")
 
 
-def restaurant_monthly_revenue(spark: SparkSession, path: str) -> Summary:
-    """Delivered orders and revenue per restaurant and month, as a summary of an ``OrderStore``."""
+def restaurant_monthly_revenue(spark: SparkSession, path: str) -> OrderSummary:
+    """Delivered orders and their revenue per restaurant and month."""
 
-    def summarise(orders: DataFrame) -> DataFrame:
-        return (
-            delivered(orders)
-            .dropna(subset=["restaurant_id", "order_month"])
-            .groupBy("restaurant_id", F.col("order_month").alias("month"))
-            .agg(
-                F.count("*").alias("order_count"),
-                money_sum_or_zero("order_value").alias("revenue"),
-            )
-        )
+    def keyed(orders: DataFrame) -> DataFrame:
+        dated = delivered(orders).withColumnRenamed("order_month", "month")
+        return dated.dropna(subset=["restaurant_id", "month"])
 
-    schema = "restaurant_id string, month string, order_count bigint, revenue decimal(20,2)"
-    return Summary(MonthlyTable(spark, path, schema, month_column="month"), summarise)
+    return OrderSummary(spark, path, "restaurant_id string, month string", "revenue", keyed)
 
 
 def arrival_batches(updates: DataFrame, count: int) -> Iterator[DataFrame]:

@@ -64,8 +64,7 @@ def load_marketplace_database(
 def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of the archived order files as a typed row, with how well it parsed."""
     exports = _restored_exports(spark, data_dir, [ORDERS])
-    lines = raw_csv.read_lines(spark, exports, ORDERS)
-    return raw_csv.parse_lines(lines, ORDERS).drop("line_id", "line_text")
+    return raw_csv.read_export(spark, exports, ORDERS).drop("line_id", "line_text")
 
 
 def export_customers_csv(
@@ -175,4 +174,4 @@ def refresh_restaurant_monthly_revenue(
     revenue = restaurant_monthly_revenue(spark, f"{folder}/summary")
     store = OrderStore(spark, f"{folder}/orders", [revenue])
     _apply_feed(store, Marketplace.from_parquet(spark, data_dir))
-    return revenue.table.read()
+    return revenue.read()

@@ -38,11 +38,11 @@ class Database:
 
     def save(self, table: str, rows: DataFrame) -> None:
         """Store rows as a table, in place of any earlier one."""
+        path = self._path(table)
+        files.check_replaceable(self.spark, path)
         # Given a path, Spark writes over the files of a run that stopped before it registered
         # the table. Without one, it refuses to.
-        rows.write.saveAsTable(
-            self._qualified(table), format="parquet", mode="overwrite", path=self._path(table)
-        )
+        rows.write.saveAsTable(self._qualified(table), "parquet", mode="overwrite", path=path)
 
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self._qualified(table))

@@ -38,10 +38,11 @@ def table_files(spark: SparkSession, folder: str, table: Table) -> list[str]:
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write a folder of CSV files in place of the last one.
+    """Write a folder of CSV files in place of the last one, but not in place of anything else.
 
     Sorted rows stay sorted when the files are taken in order of name.
     """
+    files.check_replaceable(rows.sparkSession, path)
     writer = rows.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=_ROWS_PER_FILE)
     # Unquoted, a row of one null would be an empty line, which readers skip.
     writer.csv(path, mode="overwrite", lineSep="\n", quoteAll=len(rows.columns) == 1)

@@ -7,12 +7,20 @@ from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
+# What a Spark job leaves in its output folder, whether or not it finishes.
+_OUTPUT_NAMES = ("part-*", "_SUCCESS", "_temporary", ".spark-staging-*", ".*.crc")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _glob(spark: SparkSession, folder: str, names: Collection[str]):
+    file_system, pattern = _locate(spark, f"{folder}/{{{','.join(names)}}}")
+    return file_system.globStatus(pattern) or []
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path made absolute, with its file system's scheme."""
     file_system, location = _locate(spark, path)
@@ -26,10 +34,18 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 def matching(spark: SparkSession, folder: str, names: Collection[str]) -> list[str]:
     """The paths in a folder that have one of the names, in which ``*`` stands for anything."""
-    if not names:
-        return []
-    file_system, pattern = _locate(spark, f"{folder}/{{{','.join(names)}}}")
-    return [status.getPath().toString() for status in file_system.globStatus(pattern) or []]
+    return [status.getPath().toString() for status in _glob(spark, folder, names)] if names else []
+
+
+def check_replaceable(spark: SparkSession, path: str, *other_names: str) -> None:
+    """Refuse a path that holds anything but Spark's output, which an overwrite would destroy."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return
+    everything = _glob(spark, path, ["*"])
+    output = _glob(spark, path, [*_OUTPUT_NAMES, *other_names])
+    if file_system.isFile(location) or len(everything) > len(output):
+        raise FileExistsError(f"{path} holds something other than an earlier result")
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -1,7 +1,7 @@
 """Plain Parquet tables divided by month, whose months can be replaced safely."""
 
 import json
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +36,7 @@ class MonthlyTable:
         return {month for (month,) in rows.select(self.month_column).distinct().collect()}
 
     def replace_all(self, rows: DataFrame) -> None:
+        files.check_replaceable(self.spark, self.path, f"{self.month_column}=*")
         self._write(rows, "static")
 
     def replace_months(self, rows: DataFrame, months: Months) -> None:
@@ -57,13 +58,6 @@ class MonthlyTable:
         )
 
 
-class Summary(NamedTuple):
-    """A table whose rows for a month follow from another table's rows for that month."""
-
-    table: MonthlyTable
-    summarise: Callable[[DataFrame], DataFrame]
-
-
 class _Change(NamedTuple):
     """What the journal notes about a change."""
 
@@ -73,54 +67,59 @@ class _Change(NamedTuple):
 
 
 class Journal:
-    """The single writer of a monthly table whose new rows are worked out from its old ones.
+    """The single writer of monthly tables whose new rows are worked out from their old ones.
 
     Spark swaps month folders one by one, so a job that stops midway leaves a mix of old and new
-    months from which it could not start over. The new rows are therefore first written aside
-    and noted as ``staged``. From then on the swap can be repeated until it is noted as ``done``.
+    months from which it could not start over. The new rows of all tables are therefore first
+    written aside and noted as ``staged``. From then on the swap can be repeated until it is
+    noted as ``done``, so either all tables take a change or none does.
     """
 
-    def __init__(self, table: MonthlyTable, summaries: Sequence[Summary] = ()):
-        self._spark = table.spark
-        self._table = table
-        self._summaries = summaries
-        self._folder = f"{table.path}/_journal"
-
-    def start_from(self, rows: DataFrame) -> None:
-        """Fill the table and its summaries, unless an earlier run has done so."""
-        if files.exists(self._spark, self._folder):
-            return
-        self._table.replace_all(rows)
-        for summary in self._summaries:
-            summary.table.replace_all(summary.summarise(self._table.read()))
+    def __init__(self, *tables: MonthlyTable):
+        self._spark = tables[0].spark
+        self._tables = tables
+        self._folder = f"{tables[0].path}/_journal"
+
+    def is_open(self) -> bool:
+        return files.exists(self._spark, self._folder)
+
+    def open(self) -> None:
+        """Note that the tables hold their starting rows, and from now on change only here."""
         self._note("done", _Change())
 
-    def recover(self) -> int | None:
-        """Finish a change that was cut short, and return the batch id of the last change.
+    def settle(self) -> int | None:
+        """Swap in a staged change, if there is one, and return the batch id of the last change.
 
-        Call it before reading the table to work out the next change.
+        Call it after ``stage``, and also before reading the tables to work out a change, in case
+        the last run was cut short.
         """
         staged, done = self._noted("staged"), self._noted("done")
         if staged.number <= done.number:
             return done.batch_id
-        self._swap_in(staged)
+
+        def swap_in(table: MonthlyTable) -> None:
+            rows = self._spark.read.schema(table.schema).parquet(self._aside(table))
+            table.replace_months(rows, staged.months)
+
+        side_by_side(self._spark, swap_in, self._tables)
+        self._note("done", staged)
         return staged.batch_id
 
-    def commit(self, rows: DataFrame, months: Months, batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole content of ``months``, in the table and in its summaries."""
+    def stage(
+        self, rows: Mapping[MonthlyTable, DataFrame], months: Months, batch_id: int | None = None
+    ) -> None:
+        """Write aside the ``rows`` that are to be each table's whole content of ``months``."""
+
+        def write_aside(table: MonthlyTable) -> None:
+            rows[table].write.parquet(self._aside(table), mode="overwrite")
+
         change = _Change(self._noted("done").number + 1, list(months), batch_id)
-        rows.write.parquet(f"{self._folder}/rows", mode="overwrite")
+        side_by_side(self._spark, write_aside, self._tables)
         self._note("staged", change)
-        self._swap_in(change)
-
-    def _swap_in(self, change: _Change) -> None:
-        rows = self._spark.read.schema(self._table.schema).parquet(f"{self._folder}/rows")
-        contents = {self._table: rows}
-        contents.update((summary.table, summary.summarise(rows)) for summary in self._summaries)
-        side_by_side(
-            self._spark, lambda each: each.replace_months(contents[each], change.months), contents
-        )
-        self._note("done", change)
+
+    @staticmethod
+    def _aside(table: MonthlyTable) -> str:
+        return f"{table.path}/_journal/rows"
 
     def _note(self, state: str, change: _Change) -> None:
         files.write_text(self._spark, f"{self._folder}/{state}.json", json.dumps(change._asdict()))

@@ -18,6 +18,7 @@ from platewise.functions import computed_once
 from platewise.functions.dates import TIME_OF_DAY
 from platewise.schema import Table, spark_type
 from platewise.sources.csv_files import table_files
+from platewise.sources.scratch import stage
 
 # The content of a quoted and of a bare field. Neither backtracks, so long lines take linear time.
 _QUOTED = r'(?:[^"]++|"")*+'
@@ -63,37 +64,37 @@ def restore_files(export_lines: DataFrame, folder: str, tables: Sequence[Table])
     in_order.select(*place, "line_text").write.partitionBy(*place).text(folder, lineSep="\r\n")
 
 
-def read_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame:
-    """The ``file_name``, a unique ``line_id`` and the ``line_text`` of each data line of a table.
+def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Each data line of a table's files, with the columns that ``parse_lines`` adds.
 
-    The first line of each file is its header; it is skipped, and so are empty lines. The pieces
-    that ``restore_files`` writes are read under the name of the file that they make up.
+    A line keeps its ``file_name`` and ``line_text`` and gets a unique ``line_id``. The first line
+    of each file is its header; it is skipped, and so are empty lines.
     """
-    text = spark.read.text(table_files(spark, folder, table), lineSep="\n")
+    # The ids follow how Spark splits the files, which can change with the size of the cluster.
+    # So the files are read once and stored before anything relies on an id.
+    lines = stage(parse_lines(_all_lines(spark, table_files(spark, folder, table)), table))
+    headers = lines.dropna(subset="opens").groupBy("opens").agg(F.min("line_id").alias("line_id"))
+    # One id per file is less than the file listing that Spark already holds.
+    data_lines = lines.join(F.broadcast(headers), "line_id", "left_anti")
+    return data_lines.where(F.col("line_text") != "").drop("opens")
+
+
+def _all_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Every line. Those in the first split of a file name that file in ``opens``.
+
+    The pieces that ``restore_files`` writes go by the name of the file that they make up.
+    """
+    text = spark.read.text(paths, lineSep="\n")
+    line, source = F.col("value"), F.col("_metadata")
+    file_name = source["file_name"]
     if "export" in text.columns:
         file_name = F.url_decode(F.left("export", F.length("export") - len(_PIECES_SUFFIX)))
-    else:
-        file_name = F.col("_metadata.file_name")
-    line = F.col("value")
-    lines = text.select(
+    without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    return text.select(
         file_name.alias("file_name"),
         F.monotonically_increasing_id().alias("line_id"),
-        F.when(line.endswith("\r"), F.left(line, F.length(line) - 1))
-        .otherwise(line)
-        .alias("line_text"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-    )
-    # One id per file, which is less than the file listing that Spark already holds.
-    headers = (
-        lines.where(F.col("file_block_start") == 0)
-        .groupBy("file_path")
-        .agg(F.min("line_id").alias("line_id"))
-    )
-    return (
-        lines.join(F.broadcast(headers), "line_id", "left_anti")
-        .where(F.col("line_text") != "")
-        .select("file_name", "line_id", "line_text")
+        without_return.alias("line_text"),
+        F.when(source["file_block_start"] == 0, source["file_path"]).alias("opens"),
     )
 
 

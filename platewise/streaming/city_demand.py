@@ -56,7 +56,7 @@ class CityHourlyDemand(StreamJob):
         return self._table.read().drop("order_month")
 
     def _add_orders(self, customers: DataFrame, orders: DataFrame, batch_id: int) -> None:
-        if self._journal.recover() == batch_id:
+        if self._journal.settle() == batch_id:
             return
         demand = self._seen.admit(orders, batch_id).withColumns(
             {
@@ -74,4 +74,5 @@ class CityHourlyDemand(StreamJob):
         ordering = customers.join(per_customer, "customer_id", "left_semi")
         added = per_customer.join(ordering, "customer_id", "left")
         hours = _per_hour(stored.unionByName(added.select(stored.columns)), "city")
-        self._journal.commit(hours, months, batch_id)
+        self._journal.stage({self._table: hours}, months, batch_id)
+        self._journal.settle()

@@ -1,25 +1,11 @@
 """Keep a count of orders per day and current status from the change feed."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platewise.functions.numbers import money_sum_or_zero
-from platewise.jobs.order_store import OrderStore
-from platewise.sources.monthly_table import MonthlyTable, Summary
+from platewise.jobs.order_store import OrderStore, OrderSummary
 from platewise.streaming.job import StreamJob
 
-_SCHEMA = """
-    order_date date, order_status string, order_count bigint, total_value decimal(20,2),
-    order_month string
-"""
-
-
-def _count_statuses(orders: DataFrame) -> DataFrame:
-    return orders.groupBy("order_month", "order_date", "order_status").agg(
-        F.count("*").alias("order_count"), money_sum_or_zero("order_value").alias("total_value")
-    )
-
 
 class OrderStatusBoard(StreamJob):
     """A board on which each order counts once, in the state of its newest update.
@@ -30,8 +16,9 @@ class OrderStatusBoard(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._board = MonthlyTable(spark, self.table_path, _SCHEMA)
-        self._store = OrderStore(spark, f"{folder}/orders", [Summary(self._board, _count_statuses)])
+        keys = "order_date date, order_status string, order_month string"
+        self._board = OrderSummary(spark, self.table_path, keys, value_column="total_value")
+        self._store = OrderStore(spark, f"{folder}/orders", [self._board])
 
     def start(self, updates: DataFrame, every: str | None = None) -> StreamingQuery:
         return self._follow(updates, lambda batch, _: self._store.apply(batch), every)

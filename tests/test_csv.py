@@ -18,7 +18,7 @@ from platewise import Marketplace
 from platewise.jobs.queries import export_customers_csv
 from platewise.schema import EXPORT_LINES, ORDERS
 from platewise.sources.csv_files import read_csv, write_csv
-from platewise.sources.raw_csv import parse_lines, read_lines, restore_files
+from platewise.sources.raw_csv import parse_lines, read_export, restore_files, split_fields
 from tests.support import rows_of, settings, values_of
 
 HEADER = ",".join(ORDERS.columns)
@@ -59,6 +59,15 @@ def test_export_is_plain_csv_and_replaces_the_last(spark, market, tmp_path):
     assert next(csv.DictReader(text.splitlines()))["customer_name"] == 'Bo "B", Jr.'
 
 
+def test_export_never_replaces_files_that_are_not_an_export(spark, tmp_path):
+    notes = tmp_path / "notes.txt"
+    notes.write_text("keep me")
+    for path in (tmp_path, notes):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert notes.read_text() == "keep me"
+
+
 @pytest.mark.parametrize("line_breaks", [True, False])
 def test_single_files_saved_by_a_spreadsheet_are_read(spark, tmp_path, line_breaks):
     text = f"{HEADER}\r\nA,,,2024-01-02,,549.9,,Failed\r\n"
@@ -79,7 +88,7 @@ def test_typed_reading_fails_rather_than_guess(spark, tmp_path, text):
 
 def test_a_missing_table_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="orders.csv"):
-        read_lines(spark, str(tmp_path), ORDERS)
+        read_export(spark, str(tmp_path), ORDERS)
 
 
 def test_only_first_lines_are_headers_however_files_are_split_or_packed(spark, tmp_path):
@@ -94,7 +103,7 @@ def test_only_first_lines_are_headers_however_files_are_split_or_packed(spark, t
     expected += [("orders_3.csv", "after an empty header")]
     sizes = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
     with settings(spark, sizes):
-        lines = read_lines(spark, str(tmp_path), ORDERS)
+        lines = read_export(spark, str(tmp_path), ORDERS)
         assert Counter(rows_of(lines, "file_name", "line_text")) == Counter(expected)
 
 
@@ -103,7 +112,7 @@ def test_a_long_archived_file_is_restored_in_pieces_under_its_own_name(spark, tm
     rows = [(no, "orders", "März/2024 +1.csv", no, f"line {no}") for no in reversed(numbers)]
     folder = str(tmp_path / "exports")
     restore_files(spark.createDataFrame(rows, EXPORT_LINES.ddl), folder, [ORDERS])
-    lines = rows_of(read_lines(spark, folder, ORDERS), "file_name", "line_text")
+    lines = rows_of(read_export(spark, folder, ORDERS), "file_name", "line_text")
     assert Counter(lines) == Counter(("März/2024 +1.csv", f"line {no}") for no in numbers[1:])
 
 
@@ -123,3 +132,22 @@ def test_each_kind_of_line_gets_its_status(spark):
     parsed = parse_lines(spark.createDataFrame([(c,) for c in cases], "line_text string"), ORDERS)
     assert values_of(parsed, "line_text") == list(cases)
     assert rows_of(parsed, "parse_status", "order_id", "order_value") == list(cases.values())
+
+
+def test_splitting_accepts_exactly_the_lines_that_some_fields_can_be_written_as(spark):
+    longest = 7
+    lines = ["".join(each) for size in range(longest + 1) for each in product('a,"', repeat=size)]
+    forms = {'"' + value.replace('"', '""') + '"': value for value in lines if len(value) < longest}
+    forms.update((value, value) for value in lines if set(value) <= {"a"})
+
+    def written_lines(room: int):
+        for form, value in forms.items():
+            if len(form) <= room:
+                yield form, [value]
+                for rest, values in written_lines(room - len(form) - 1):
+                    yield f"{form},{rest}", [value, *values]
+
+    split = split_fields(spark.createDataFrame([(line,) for line in lines], "line_text string"))
+    accepted = rows_of(split.dropna(subset="fields"))
+    found = {line: [field.replace('""', '"') for field in fields] for line, fields in accepted}
+    assert found == dict(written_lines(longest))

@@ -139,7 +139,7 @@ def open_store(spark, tmp_path):
 
     def opened():
         revenue = restaurant_monthly_revenue(spark, str(tmp_path / "revenue"))
-        return OrderStore(spark, str(tmp_path / "orders"), [revenue]), revenue.table
+        return OrderStore(spark, str(tmp_path / "orders"), [revenue]), revenue
 
     return opened
 

@@ -34,10 +34,11 @@ JOBS = {
     [
         ("stream_order_ingest", Ledger, "admit"),
         ("stream_city_hourly_demand", Ledger, "admit"),
-        ("stream_city_hourly_demand", Journal, "commit"),
+        ("stream_city_hourly_demand", Journal, "stage"),
+        ("stream_city_hourly_demand", CityHourlyDemand, "_add_orders"),
         ("stream_customer_segments", UpsertTable, "upsert"),
         ("stream_slow_deliveries", SlowDeliveryAlerts, "_raise_alerts"),
-        ("stream_order_status_board", Journal, "commit"),
+        ("stream_order_status_board", Journal, "stage"),
     ],
 )
 def test_a_stop_after_writing_a_batch_counts_nothing_twice(
