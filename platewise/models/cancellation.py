@@ -21,7 +21,8 @@ _RESTAURANT_PRIOR = 5
 def _features() -> Features:
     value, method = F.col("order_value"), F.col("payment_method")
     return {
-        "log_value": F.log(clamp(value, 50, 3000)),
+        # In steps of about 10%, so that any number of orders makes a few thousand examples.
+        "log_value": F.rint(10 * F.log(clamp(value, 50, 3000))) / 10,
         "value_is_unknown": value.isNull(),
         "is_unpaid": F.lower(F.trim(method)) == "cash on delivery",
         "payment_is_unknown": method.isNull(),

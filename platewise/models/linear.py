@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.models.evaluation import settled
+from platewise.sources.scratch import stage
 
 # Named numeric or boolean expressions. A null counts as 0.
 Features = Mapping[str, Column]
@@ -38,23 +39,32 @@ def logistic(log_odds: Column) -> Column:
 
 def fit_regression(rows: DataFrame, label: Column, features: Features) -> LinearModel:
     """Fit by least squares, in one pass over the rows."""
-    return _fit(LinearRegression(solver="normal", regParam=_PENALTY), rows, label, features)
+    estimator = LinearRegression(solver="normal", regParam=_PENALTY)
+    return _fit(estimator, _examples(rows, label, features), features)
 
 
 def fit_log_odds(rows: DataFrame, label: Column, features: Features) -> LinearModel:
-    """Fit the log-odds of a boolean label."""
-    return _fit(LogisticRegression(family="binomial", regParam=_PENALTY), rows, label, features)
+    """Fit the log-odds of a boolean label.
+
+    This takes many passes, so equal examples are merged into one weighted row first.
+    """
+    counted = stage(_examples(rows, label, features).groupBy("label", *features).count())
+    estimator = LogisticRegression(family="binomial", regParam=_PENALTY, weightCol="count")
+    return _fit(estimator, counted, features)
 
 
 def _numeric(feature: Column) -> Column:
     return F.coalesce(feature.cast("double"), F.lit(0.0))
 
 
-def _fit(estimator: Estimator, rows: DataFrame, label: Column, features: Features) -> LinearModel:
-    if rows.isEmpty():
+def _examples(rows: DataFrame, label: Column, features: Features) -> DataFrame:
+    values = [_numeric(feature).alias(name) for name, feature in features.items()]
+    return rows.select(label.cast("double").alias("label"), *values)
+
+
+def _fit(estimator: Estimator, examples: DataFrame, features: Features) -> LinearModel:
+    if examples.isEmpty():
         return LinearModel(features, weights={}, intercept=None)
-    vector = array_to_vector(F.array(*map(_numeric, features.values())))
-    examples = rows.select(label.cast("double").alias("label"), vector.alias("features"))
-    fitted = estimator.fit(examples)
+    fitted = estimator.fit(examples.withColumn("features", array_to_vector(F.array(*features))))
     weights = dict(zip(features, map(settled, fitted.coefficients.toArray())))
     return LinearModel(features, weights, settled(fitted.intercept))

@@ -13,65 +13,81 @@ from platewise.operators.statistics import min_max_scale, overall
 from platewise.plans.facts import delivered, distinct_orders
 from platewise.sources.scratch import checkpoint, stage
 
-_POINTS_PER_TASK = 250_000
-_FEWEST_TASKS = 4
+_AXES = ("x", "y", "z")
 
-
-def _histories(orders: DataFrame) -> DataFrame:
-    dated = delivered(orders).dropna(subset=["customer_id", "order_date"])
-    placed = distinct_orders(dated, "customer_id", "order_date", "order_value")
-    return placed.groupBy("customer_id").agg(
-        F.max("order_date").alias("last_order_date"),
-        F.count("*").alias("frequency"),
-        money_sum_or_zero("order_value").alias("monetary"),
-    )
-
-
-def _with_points(history: DataFrame) -> DataFrame:
-    """Each customer's recency, frequency and spend, and their place in the unit cube."""
-    recency = F.datediff(overall(history, F.max("last_order_date")), "last_order_date") + 1
-    # Logarithms keep one corporate account from taking a cluster for itself.
-    axes = {
-        "x": -F.unix_date("last_order_date"),
-        "y": F.log("frequency"),
-        "z": F.log1p(F.greatest("monetary", F.lit(0))),
-    }
-    return min_max_scale(history, axes).select(
-        "customer_id",
-        recency.alias("recency"),
-        "frequency",
-        "monetary",
-        array_to_vector(F.array(*axes)).alias("features"),
-    )
+_PARTITIONS = 4
 
 
 def cluster_customers(
-    orders: DataFrame, clusters: int = 4, starts: int = 5, seed: int = DEFAULT_SEED
+    orders: DataFrame,
+    clusters: int = 4,
+    starts: int = 5,
+    seed: int = DEFAULT_SEED,
+    summarise_above: int = 100_000,
 ) -> DataFrame:
     """Put each customer with a dated delivered order in a cluster, by k-means.
 
-    One run can settle on a poor grouping, so the tightest of several ``starts`` is kept.
+    One run can settle on a poor grouping, so the tightest of several ``starts`` is kept. With
+    more than ``summarise_above`` customers, the centres are found on a fine grid of about a
+    million weighted cells at most, so that no iteration reads the customers. Every customer
+    counts in the grid and then goes to the centre nearest to their own point.
+
     ``cluster_no`` counts from 1 in order of falling mean spend. There are fewer clusters than
-    asked for only if there are fewer different customers.
+    asked for only if there are fewer different points or cells.
     """
     history = stage(_histories(orders))
-    # k-means samples its start partition by partition, so a layout that depends on nothing but
-    # the data makes it repeatable.
-    partitions = max(history.count() // _POINTS_PER_TASK, _FEWEST_TASKS)
-    laid_out = _with_points(history).repartition(partitions, "customer_id")
-    points = checkpoint(laid_out.sortWithinPartitions("customer_id"))
-    possible = points.select("features").distinct().limit(clusters).count()
+    points = _with_points(history)
+    columns = ["customer_id", "recency", "frequency", "monetary"]
+
+    if history.count() > summarise_above:
+        grid = points.groupBy([F.round(axis, 2).alias(axis) for axis in _AXES]).count()
+        weighted = _laid_out(grid, *_AXES)
+    else:
+        weighted = _laid_out(points.withColumn("count", F.lit(1)), "customer_id")
+    possible = weighted.select("features").distinct().limit(clusters).count()
     if possible <= 1:
-        return points.drop("features").withColumn("cluster_no", F.lit(1))
+        return points.select(*columns, F.lit(1).alias("cluster_no"))
 
     def fit(start: int) -> KMeansModel:
-        k_means = KMeans(k=possible, seed=seed + start, initSteps=possible - 1, maxIter=200)
-        return k_means.fit(points)
+        k_means = KMeans(k=possible, weightCol="count", initSteps=possible - 1, maxIter=200)
+        return k_means.setSeed(seed + start).fit(weighted)
 
     models = side_by_side(orders.sparkSession, fit, range(starts))
     tightest = min(models, key=lambda model: settled(model.summary.trainingCost))
-    assigned = tightest.transform(points)
+    assigned = tightest.transform(_with_vector(points))
     spend = assigned.groupBy("prediction").agg(money_mean("monetary")).collect()
     richest_first = [cluster for _, cluster in sorted((-mean, cluster) for cluster, mean in spend)]
     place = F.array_position(F.lit(richest_first), F.col("prediction"))
-    return assigned.withColumn("cluster_no", place.cast("int")).drop("features", "prediction")
+    return assigned.select(*columns, place.cast("int").alias("cluster_no"))
+
+
+def _histories(orders: DataFrame) -> DataFrame:
+    dated = delivered(orders).dropna(subset=["customer_id", "order_date"])
+    placed = distinct_orders(dated, "customer_id", "order_date", "order_value")
+    return placed.groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"),
+        F.count("*").alias("frequency"),
+        money_sum_or_zero("order_value").alias("monetary"),
+    )
+
+
+def _with_points(history: DataFrame) -> DataFrame:
+    """Add each customer's recency, and their place in the unit cube."""
+    recency = F.datediff(overall(history, F.max("last_order_date")), "last_order_date") + 1
+    # Logarithms keep one corporate account from taking a cluster for itself.
+    measures = [
+        -F.unix_date("last_order_date"),
+        F.log("frequency"),
+        F.log1p(F.greatest("monetary", F.lit(0))),
+    ]
+    return min_max_scale(history, dict(zip(_AXES, measures))).withColumn("recency", recency)
+
+
+def _with_vector(points: DataFrame) -> DataFrame:
+    return points.withColumn("features", array_to_vector(F.array(*_AXES)))
+
+
+def _laid_out(points: DataFrame, *key: str) -> DataFrame:
+    """Points in a fixed layout. k-means samples by partition, so this makes it repeatable."""
+    ordered = points.repartition(_PARTITIONS, *key).sortWithinPartitions(*key)
+    return checkpoint(_with_vector(ordered).select("features", "count"))

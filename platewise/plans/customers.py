@@ -4,6 +4,7 @@ Orders are summed per customer before they meet the customers table, so a corpor
 with a large share of all orders reaches each join as one row.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -20,7 +21,7 @@ from platewise.functions.numbers import (
     ratio,
     round_half_even,
 )
-from platewise.functions.rules import value_segment
+from platewise.functions.rules import VALUE_SEGMENTS, Segment, value_segment
 from platewise.operators.statistics import across_summary, overall
 from platewise.plans.facts import delivered, distinct_orders, order_totals, sales_figures
 from platewise.sources.scratch import stage
@@ -49,7 +50,9 @@ def _order_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
     return history.join(customers, "customer_id")
 
 
-def customer_lifetime_value(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_lifetime_value(
+    orders: DataFrame, customers: DataFrame, segments: Sequence[Segment] = VALUE_SEGMENTS
+) -> DataFrame:
     """Delivered orders, spend, active span and value segment per customer, biggest spend first."""
     return (
         _order_history(orders, customers)
@@ -63,7 +66,7 @@ def customer_lifetime_value(orders: DataFrame, customers: DataFrame) -> DataFram
             "first_order_date",
             "last_order_date",
             F.datediff("last_order_date", "first_order_date").alias("active_days"),
-            value_segment("order_count", "total_spent").alias("customer_segment"),
+            value_segment("order_count", "total_spent", segments).alias("customer_segment"),
         )
         .orderBy(F.desc_nulls_last("total_spent"), "customer_id")
     )
@@ -109,7 +112,9 @@ def churn_risk(
     )
 
 
-def customer_segments(sales: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_segments(
+    sales: DataFrame, customers: DataFrame, segments: Sequence[Segment] = VALUE_SEGMENTS
+) -> DataFrame:
     """Recency, frequency, spend and value segment per customer, from ``order_sales``.
 
     Recency counts to the day after anyone's latest delivered order, so it starts at 1.
@@ -126,7 +131,7 @@ def customer_segments(sales: DataFrame, customers: DataFrame) -> DataFrame:
         F.datediff(snapshot, "last_order_date").alias("recency"),
         "frequency",
         "monetary",
-        value_segment("frequency", "monetary").alias("segment"),
+        value_segment("frequency", "monetary", segments).alias("segment"),
         "customer_name",
         "city",
     )
@@ -151,7 +156,9 @@ def segment_spend_density(segments: DataFrame, spend: int = 500) -> DataFrame:
     )
 
 
-def segment_migration(orders: DataFrame, from_year: int, to_year: int) -> DataFrame:
+def segment_migration(
+    orders: DataFrame, from_year: int, to_year: int, segments: Sequence[Segment] = VALUE_SEGMENTS
+) -> DataFrame:
     """How many customers moved between each two value segments, and what they spent each year.
 
     A customer without a delivered order in a year is ``Inactive`` in it.
@@ -165,7 +172,7 @@ def segment_migration(orders: DataFrame, from_year: int, to_year: int) -> DataFr
     for side, year in years.items():
         in_year = F.year("order_date") == year
         count, spend = F.count_if(in_year), money_sum_or_zero(F.when(in_year, F.col("order_value")))
-        segment = F.when(count == 0, "Inactive").otherwise(value_segment(count, spend))
+        segment = F.when(count == 0, "Inactive").otherwise(value_segment(count, spend, segments))
         figures += [segment.alias(f"{side}_segment"), spend.alias(f"{side}_spend")]
     return (
         placed.groupBy("customer_id")

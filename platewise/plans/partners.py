@@ -4,15 +4,12 @@ Deliveries are summed per partner before they meet the partners table, so a flee
 a large share of all trips reaches each join as one row.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.numbers import (
-    decimal_ratio,
-    ratio,
-    round_half_even,
-    round_half_up,
-)
+from platewise.functions.numbers import decimal_ratio, ratio, round_half_even, round_half_up
 from platewise.functions.rules import RATING_TIERS, bin_label
 from platewise.plans.facts import roll_up, rounded_mean_minutes, trip_totals
 
@@ -82,7 +79,9 @@ def partner_workload(deliveries: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
-def partner_tiers(deliveries: DataFrame, partners: DataFrame) -> DataFrame:
+def partner_tiers(
+    deliveries: DataFrame, partners: DataFrame, tiers: Mapping[str, float] = RATING_TIERS
+) -> DataFrame:
     """Each partner's workload, deliveries per hour and rating tier, best rated first.
 
     Partners without a name, a known experience or a vehicle type are left out.
@@ -99,16 +98,16 @@ def partner_tiers(deliveries: DataFrame, partners: DataFrame) -> DataFrame:
             F.zeroifnull("trip_km").cast("decimal(20,2)").alias("total_distance"),
             ratio("rating_points", "rated_trips").alias("avg_rating"),
             round_half_even(per_hour, 20, 2).alias("del_per_hour"),
-            bin_label(_exact_mean_rating(), RATING_TIERS).alias("tier"),
+            bin_label(_exact_mean_rating(), tiers).alias("tier"),
         )
         .orderBy(F.desc_nulls_last("avg_rating"), "partner_id")
     )
 
 
-def experience_vs_rating(tiers: DataFrame) -> DataFrame:
+def experience_vs_rating(rated: DataFrame, tiers: Mapping[str, float] = RATING_TIERS) -> DataFrame:
     """Experience against mean rating for the rows of ``partner_tiers``, worst tier first."""
     return (
-        tiers.dropna(subset="tier")
+        rated.dropna(subset="tier")
         .select("partner_id", "tier", "experience_years", "avg_rating", "delivery_count")
-        .orderBy(F.array_position(F.lit(list(RATING_TIERS)), F.col("tier")), "partner_id")
+        .orderBy(F.array_position(F.lit(list(tiers)), F.col("tier")), "partner_id")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,6 +48,11 @@ class Marketplace:
         """Tables from any other source, by name, such as ``orders=...``."""
         return cls(lambda table: frames[table.name])
 
+    @classmethod
+    def from_records(cls, spark: SparkSession, **records: Sequence[Mapping]) -> Marketplace:
+        """Small tables from dicts, by name. Absent columns are null and absent tables empty."""
+        return cls(lambda table: spark.createDataFrame(records.get(table.name, []), table.ddl))
+
     def __getitem__(self, table: Table) -> DataFrame:
         if table not in self._opened:
             self._opened[table] = self._open_table(table)

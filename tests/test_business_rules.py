@@ -6,8 +6,9 @@ from decimal import Decimal
 import pytest
 
 from platewise import Marketplace
+from platewise.functions.rules import Segment
 from platewise.jobs import queries as jobs
-from platewise.plans import customers, festivals, labels, queries, restaurants
+from platewise.plans import customers, facts, festivals, labels, partners, queries, restaurants
 from tests.support import delivery, order, rows_of, values_of
 
 CUSTOMER = {"customer_id": "C1", "customer_name": "Asha", "city": "Avel"}
@@ -245,3 +246,26 @@ def test_labels_take_the_spelling_that_is_most_used_across_tables(spark, market)
     )
     tables = labels.with_standard_labels(Marketplace.from_parquet(spark, data))
     assert dict(rows_of(tables.customers, "customer_id", "city")) == {"C1": "Élan", "C2": None}
+
+
+def test_segments_tiers_and_weights_can_be_replaced(spark):
+    sale = {"customer_id": "C1", "restaurant_id": "R1", "order_status": "Delivered"}
+    trip = {"partner_id": "P1", "delivery_time_minutes": Decimal(20), "delivery_rating": Decimal(4)}
+    tables = Marketplace.from_records(
+        spark,
+        customers=[CUSTOMER],
+        restaurants=[restaurant("R1", rating=Decimal(4))],
+        delivery_partners=[partner("P1", experience_years=Decimal(1))],
+        orders=[{"order_id": "A", "order_value": Decimal(80), **sale}],
+        deliveries=[{"delivery_id": "D1", "order_id": "A", **trip}],
+    )
+    trips = facts.order_trips(tables.orders, tables.deliveries)
+
+    own_segments = [Segment("Big", 1, 100), Segment("Small", 1, 50), Segment("Rest", 0)]
+    segments = customers.customer_segments(trips, tables.customers, own_segments)
+    assert values_of(segments, "segment") == ["Small"]
+    tiers = partners.partner_tiers(tables.deliveries, tables.partners, {"Low": 4, "High": 5})
+    assert values_of(tiers, "tier") == ["Low"]
+    only_speed = restaurants.ScoreWeights(rating=0, orders=0, revenue=0, speed=1)
+    scores = restaurants.restaurant_scores(trips, tables.restaurants, only_speed)
+    assert values_of(scores, "performance_score") == [1]

@@ -9,8 +9,10 @@ from functools import partial
 import numpy as np
 import pytest
 
+from platewise import Marketplace
 from platewise.models import queries
 from platewise.models.evaluation import probability_accuracy
+from platewise.models.rfm_clusters import cluster_customers
 from tests import awkward
 from tests.support import delivery, order, rows_of, sql_rows, values_of
 
@@ -226,11 +228,15 @@ def check_delay_attribution(spark, data_dir):
     assert adjusted == pytest.approx(minutes.mean() + effects, rel=1e-3)
 
 
-@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
-def test_clusters_are_tight_settled_and_repeatable(spark, request, folder):
+@pytest.mark.parametrize(
+    "folder, options",
+    [("sample_dir", {}), ("awkward_dir", {}), ("large_dir", {"summarise_above": 0})],
+)
+def test_clusters_are_tight_settled_and_repeatable(spark, request, folder, options):
     data_dir = request.getfixturevalue(folder)
-    rows = sorted(rows_of(queries.customer_rfm_clusters(spark, data_dir)))
-    assert rows == sorted(rows_of(queries.customer_rfm_clusters(spark, data_dir)))
+    orders = Marketplace.from_parquet(spark, data_dir).orders
+    rows = sorted(rows_of(cluster_customers(orders, **options)))
+    assert rows == sorted(rows_of(cluster_customers(orders.repartition(5), **options)))
     assert [row[:-1] for row in rows] == sql_rows(
         data_dir,
         """SELECT customer_id, max(max(order_date)) OVER () + 1 - max(order_date), count(*),
