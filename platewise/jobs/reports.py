@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewise.jobs.cleaning import CleanFacts, clean_facts
-from platewise.operators.frames import side_by_side, union_all
+from platewise.operators.frames import cached, side_by_side, union_all
 from platewise.plans import (
     cities,
     customers,
@@ -96,7 +96,13 @@ def business_report(
         _result(demand.monthly_growth, orders, control="revenue"),
         _result(demand.peak_months, orders, control="total_revenue"),
     ]
-    return save_report(spark, results, output_dir)
+    # Spark answers every analysis that starts from one of these totals out of the cache.
+    with (
+        cached(customers.order_history(orders, diners)),
+        cached(restaurants.restaurant_totals(orders, kitchens)),
+        cached(partners.partner_totals(deliveries, riders)),
+    ):
+        return save_report(spark, results, output_dir)
 
 
 def _profile_before_cleaning(tables: Marketplace, clean: CleanFacts) -> DataFrame:

@@ -33,9 +33,8 @@ def left_join_children(
 
     Adaptive execution never splits the right side of a left join. So a parent with more than
     ``rows_per_task`` children is repeated once for each so many, and they are dealt out among
-    its repeats by a hash of ``child_key``.
+    its repeats by a hash of ``child_key``. The children are read twice, so pass stored rows.
     """
-    children = stage(children)
     crowded = stage(
         children.groupBy(key)
         .agg(F.ceil(F.count("*") / rows_per_task).alias("_shares"))

@@ -23,50 +23,50 @@ from platewise.functions.numbers import (
 )
 from platewise.functions.rules import VALUE_SEGMENTS, Segment, value_segment
 from platewise.operators.statistics import across_summary, overall
-from platewise.plans.facts import delivered, distinct_orders, order_totals, sales_figures
+from platewise.plans.facts import (
+    delivered,
+    distinct_orders,
+    order_sums,
+    order_totals,
+    sales_figures,
+)
 from platewise.sources.scratch import stage
 
+_DETAILS = ("customer_id", "customer_name", "city", "loyalty_tier")
+
+
+def order_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each customer with a delivered order, with the totals and the span of those orders."""
+    first = F.min("order_date").alias("first_order_date")
+    last = F.max("order_date").alias("last_order_date")
+    history = delivered(orders).groupBy("customer_id").agg(*order_sums(), first, last)
+    return history.join(customers.select(*_DETAILS), "customer_id")
+
 
 def top_customers(orders: DataFrame, customers: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` customers with the most delivered orders. Ties go to the smaller id."""
-    details = ["customer_id", "customer_name", "city", "loyalty_tier"]
     return (
-        order_totals(delivered(orders), "customer_id")
-        .join(customers, "customer_id")
-        .select(*details, *sales_figures("total_spent"))
+        order_history(orders, customers)
+        .select(*_DETAILS, *sales_figures("total_spent"))
         .orderBy(F.desc("total_orders"), "customer_id")
         .limit(k)
     )
 
 
-def _order_history(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each customer with a delivered order, with the count, value and span of those orders."""
-    history = delivered(orders).groupBy("customer_id").agg(
-        F.count("*").alias("order_count"),
-        money_sum("order_value").alias("total_spent"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    )
-    return history.join(customers, "customer_id")
-
-
 def customer_lifetime_value(
     orders: DataFrame, customers: DataFrame, segments: Sequence[Segment] = VALUE_SEGMENTS
 ) -> DataFrame:
     """Delivered orders, spend, active span and value segment per customer, biggest spend first."""
     return (
-        _order_history(orders, customers)
+        order_history(orders, customers)
         .select(
-            "customer_id",
-            "customer_name",
-            "city",
-            "loyalty_tier",
+            *_DETAILS,
             "order_count",
-            "total_spent",
+            F.col("revenue").alias("total_spent"),
             "first_order_date",
             "last_order_date",
             F.datediff("last_order_date", "first_order_date").alias("active_days"),
-            value_segment("order_count", "total_spent", segments).alias("customer_segment"),
+            value_segment("order_count", "revenue", segments).alias("customer_segment"),
         )
         .orderBy(F.desc_nulls_last("total_spent"), "customer_id")
     )
@@ -78,13 +78,14 @@ def customer_rfm(orders: DataFrame, customers: DataFrame) -> DataFrame:
     Recency counts to the latest delivered order of any known customer, so it starts at 0.
     """
     details = ["customer_id", "customer_name", "city"]
-    history = stage(_order_history(orders, customers.select(*details)).drop("first_order_date"))
+    history = order_history(orders, customers)
+    history = stage(history.select(*details, "order_count", "revenue", "last_order_date"))
     latest = overall(history, F.max("last_order_date"))
     return history.select(
         *details,
         F.datediff(latest, "last_order_date").alias("recency_days"),
         F.col("order_count").alias("frequency"),
-        F.col("total_spent").alias("monetary"),
+        F.col("revenue").alias("monetary"),
         "last_order_date",
     ).orderBy(F.desc_nulls_last("monetary"), "customer_id")
 
@@ -98,13 +99,10 @@ def churn_risk(
     """
     days_idle = F.datediff(F.lit(as_of) if as_of else F.current_date(), "last_order_date")
     return (
-        _order_history(orders, customers)
+        order_history(orders, customers)
         .where(days_idle > idle_days)
         .select(
-            "customer_id",
-            "customer_name",
-            "city",
-            "loyalty_tier",
+            *_DETAILS,
             "last_order_date",
             days_idle.alias("days_since_last_order"),
         )

@@ -65,8 +65,13 @@ def fill_minutes(deliveries: DataFrame) -> DataFrame:
 
 
 def clean_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
-    """Each delivery once, with ``columns`` and filled minutes. Repeats do not move the median."""
-    return fill_minutes(distinct_deliveries(deliveries, MINUTES, *columns))
+    """The filled minutes and ``columns`` of each delivery, once. Repeats do not move the median.
+
+    The distinct rows are stored, so that taking their median does not shuffle them again.
+    """
+    others = [column for column in columns if column != "delivery_id"]
+    distinct = distinct_deliveries(deliveries, MINUTES, *others)
+    return fill_minutes(stage(distinct.select(MINUTES, *columns)))
 
 
 def delivered_orders(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
@@ -86,13 +91,18 @@ def delivered_orders(orders: DataFrame, deliveries: DataFrame) -> DataFrame:
     return left_join_children(dated, trips, "order_id", child_key="delivery_id")
 
 
-def order_totals(orders: DataFrame, *keys: ColumnOrName) -> DataFrame:
-    """Per key: ``order_count``, the ``valued_orders`` that have a value, and their ``revenue``."""
-    return orders.groupBy(*keys).agg(
+def order_sums() -> list[Column]:
+    """A group's ``order_count``, the ``valued_orders`` that have a value, and their ``revenue``."""
+    return [
         F.count("*").alias("order_count"),
         F.count("order_value").alias("valued_orders"),
         money_sum("order_value").alias("revenue"),
-    )
+    ]
+
+
+def order_totals(orders: DataFrame, *keys: ColumnOrName) -> DataFrame:
+    """The ``order_sums`` per key."""
+    return orders.groupBy(*keys).agg(*order_sums())
 
 
 def trip_totals(deliveries: DataFrame, *keys: ColumnOrName) -> DataFrame:

@@ -14,7 +14,8 @@ from platewise.functions.rules import RATING_TIERS, bin_label
 from platewise.plans.facts import roll_up, rounded_mean_minutes, trip_totals
 
 
-def _per_partner(deliveries: DataFrame, partners: DataFrame) -> DataFrame:
+def partner_totals(deliveries: DataFrame, partners: DataFrame) -> DataFrame:
+    """Each partner with a delivery, with the totals of their trips."""
     return trip_totals(deliveries, "partner_id").join(partners, "partner_id")
 
 
@@ -36,7 +37,7 @@ def partner_efficiency(deliveries: DataFrame, partners: DataFrame) -> DataFrame:
         F.col("trip_minutes") * F.col("measured_trips"), F.col("trip_km") * F.col("timed_trips")
     )
     return (
-        _per_partner(deliveries, partners)
+        partner_totals(deliveries, partners)
         .select(
             "partner_id",
             "partner_name",
@@ -56,7 +57,7 @@ def partner_efficiency(deliveries: DataFrame, partners: DataFrame) -> DataFrame:
 
 def vehicle_performance(deliveries: DataFrame, partners: DataFrame) -> DataFrame:
     """Deliveries and their mean time, distance and rating per vehicle type, unknown included."""
-    return roll_up(_per_partner(deliveries, partners), "vehicle_type").select(
+    return roll_up(partner_totals(deliveries, partners), "vehicle_type").select(
         "vehicle_type",
         F.col("trip_count").alias("total_deliveries"),
         rounded_mean_minutes().alias("avg_delivery_time_mins"),
@@ -71,7 +72,7 @@ def partner_workload(deliveries: DataFrame, partners: DataFrame) -> DataFrame:
     Partners without a name or a known experience are left out.
     """
     details = ["partner_id", "partner_name", "experience_years"]
-    return _per_partner(deliveries, partners.dropna(subset=details)).select(
+    return partner_totals(deliveries, partners.dropna(subset=details)).select(
         *details,
         F.col("trip_count").alias("total_deliveries"),
         ratio("trip_minutes", "timed_trips").alias("avg_delivery_time"),
@@ -89,7 +90,7 @@ def partner_tiers(
     details = ["partner_id", "partner_name", "experience_years", "vehicle_type"]
     per_hour = decimal_ratio(60 * F.col("timed_trips"), "trip_minutes")
     return (
-        _per_partner(deliveries, partners.dropna(subset=details))
+        partner_totals(deliveries, partners.dropna(subset=details))
         .select(
             *details,
             F.col("trip_count").alias("delivery_count"),

@@ -207,7 +207,8 @@ def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned delivered orders with calendar fields and their deliveries."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    trips = facts.clean_deliveries(tables.deliveries, "order_id", "delivery_rating", "distance_km")
+    columns = ["delivery_id", "order_id", "delivery_rating", "distance_km"]
+    trips = facts.clean_deliveries(tables.deliveries, *columns)
     return facts.delivered_orders(tables.orders.distinct(), trips)
 
 

@@ -33,11 +33,15 @@ class ScoreWeights(NamedTuple):
     speed: float = 0.1
 
 
+def restaurant_totals(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """Each restaurant with a delivered order, with the totals of those orders."""
+    return order_totals(delivered(orders), "restaurant_id").join(restaurants, "restaurant_id")
+
+
 def top_restaurants(orders: DataFrame, restaurants: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` restaurants with the most delivered revenue. Ties go to the smaller id."""
     return (
-        order_totals(delivered(orders), "restaurant_id")
-        .join(restaurants, "restaurant_id")
+        restaurant_totals(orders, restaurants)
         .select("restaurant_id", "restaurant_name", "city", "cuisine", *sales_figures())
         .orderBy(F.desc_nulls_last("total_revenue"), "restaurant_id")
         .limit(k)
@@ -46,9 +50,8 @@ def top_restaurants(orders: DataFrame, restaurants: DataFrame, k: int = 10) -> D
 
 def cuisine_performance(orders: DataFrame, restaurants: DataFrame) -> DataFrame:
     """Delivered orders, revenue and mean order value per cuisine. No cuisine is a group too."""
-    per_restaurant = order_totals(delivered(orders), "restaurant_id")
     return (
-        roll_up(per_restaurant.join(restaurants, "restaurant_id"), "cuisine")
+        roll_up(restaurant_totals(orders, restaurants), "cuisine")
         .select("cuisine", *sales_figures())
         .orderBy(F.desc("total_orders"), "cuisine")
     )

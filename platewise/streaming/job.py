@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from platewise.sources import files
+
 
 class StreamJob:
     """A job that keeps its tables and its checkpoint under one folder.
@@ -24,6 +26,10 @@ class StreamJob:
     def _follow(
         self, stream: DataFrame, handle_batch: Callable[[DataFrame, int], object], every: str | None
     ) -> StreamingQuery:
+        checkpoint = f"{self.folder}/checkpoint"
+        # Batch ids would start from 0 again, and new batches would replace stored ones.
+        if files.exists(self.spark, self.table_path) and not files.exists(self.spark, checkpoint):
+            raise FileNotFoundError(f"{self.table_path} cannot be continued without {checkpoint}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").start()
+        return writer.option("checkpointLocation", checkpoint).start()

@@ -63,6 +63,12 @@ def test_a_stop_after_writing_a_batch_counts_nothing_twice(
     assert_matches_sql(deliver_and_run(2).read(), awkward_dir, STATEMENTS[name])
 
 
+def test_a_table_without_its_checkpoint_is_not_continued(spark, tmp_path):
+    (tmp_path / "table").mkdir()
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        OrderIngest(spark, str(tmp_path)).start(arriving(spark, str(tmp_path), ORDERS))
+
+
 def test_ledger_completes_a_batch_of_which_only_a_part_was_stored(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path / "ledger"), "id bigint", key="id")
     ledger.admit(spark.range(0, 3), batch_id=0)
