@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from functools import reduce
 from typing import TypeVar
 
@@ -41,5 +42,8 @@ def side_by_side(
     """Run a Spark action for each item, several at once, so that small ones share the cluster."""
     with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         # Wrapped once per item, so that each thread has its own copy of the job's properties.
-        runs = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+        runs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        ]
         return [run.result() for run in runs]

@@ -1,12 +1,17 @@
 """Intermediate results, kept where every executor can reach them.
 
 They live under ``spark.checkpoint.dir``, so losing an executor loses none of them. Each
-application makes a folder of its own there, which goes away when the application ends.
+application makes a folder of its own there, which goes away when the application ends. Jobs give
+back their tables sooner, through ``temporary_stages`` and ``staged``.
 """
 
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +22,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str, str] = {}
 _lock = threading.RLock()
+# The tables staged so far in the innermost ``temporary_stages`` block, if there is one.
+_temporary: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("stages", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -53,16 +60,47 @@ def output_path(spark: SparkSession, folder: str | None, name: str) -> str:
     return f"{folder}/{name}" if folder else scratch_path(spark, name)
 
 
+def _store(rows: DataFrame, temporary: list[tuple[SparkSession, str]] | None) -> DataFrame:
+    spark = rows.sparkSession
+    path = scratch_path(spark, "stage")
+    rows.write.parquet(path)
+    if temporary is not None:
+        temporary.append((spark, path))
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def stage(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, store them as Parquet and return the stored table.
 
     Later steps read only the columns they need, and Spark plans their joins from the table's
     real size. The order of the rows is not kept.
     """
-    spark = rows.sparkSession
-    path = scratch_path(spark, "stage")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _store(rows, _temporary.get())
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove the tables staged inside the block when it ends. Nothing may read them afterwards."""
+    made: list[tuple[SparkSession, str]] = []
+    token = _temporary.set(made)
+    try:
+        yield
+    finally:
+        _temporary.reset(token)
+        for spark, path in made:
+            files.remove_own_folder(spark, path)
+
+
+def staged(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function stage its result, and then remove the tables that it staged on the way."""
+
+    @wraps(compute)
+    def compute_and_store(*arguments, **options) -> DataFrame:
+        outer = _temporary.get()
+        with temporary_stages():
+            return _store(compute(*arguments, **options), outer)
+
+    return compute_and_store
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
