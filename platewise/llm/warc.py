@@ -170,7 +170,7 @@ def _stored_records(archives: pa.RecordBatch) -> Iterator[tuple[dict, dict, byte
     for path, content in zip(archives["path"].to_pylist(), archives["content"]):
         stream = io.BytesIO(content.as_py())
         if stream.getvalue().startswith(_GZIP_MAGIC):
-            stream = io.BufferedReader(gzip.GzipFile(fileobj=stream))
+            stream = gzip.GzipFile(fileobj=stream)
         try:
             for fields, block in warc_format.parse_records(stream):
                 yield _head(fields, path), fields, block
