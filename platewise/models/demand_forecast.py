@@ -16,9 +16,6 @@ from platewise.sources.scratch import stage
 # In a city's level, a day weighs half as much as one that is so many days younger.
 _HALF_LIFE_DAYS = 28
 
-# Days older than this hold under a millionth of all weight.
-_MEMORY_DAYS = 20 * _HALF_LIFE_DAYS
-
 # The forecast is measured against each city's plain mean over so many days.
 _PLAIN_MEAN_DAYS = 28
 
@@ -43,10 +40,11 @@ def _daily_orders(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _day_shapes(history: DataFrame, calendar: DataFrame, cut_off: date, days: int) -> DataFrame:
-    """How busy each day around the cut-off should be, learned from all cities together."""
+    """How busy each day from the first on should be, learned from all cities together."""
     totals = history.groupBy("order_date").agg(F.sum("orders").alias("orders"))
     model = fit_regression(with_calendar(totals, calendar), F.log("orders"), _features(cut_off))
-    span = history.sparkSession.range(-_MEMORY_DAYS, days, numPartitions=1)
+    (first_day,) = history.agg(F.datediff(F.min("order_date"), F.lit(cut_off))).first()
+    span = history.sparkSession.range(first_day or 0, days)
     dates = span.select(F.date_add(F.lit(cut_off), F.col("id").cast("int")).alias("order_date"))
     # A trend fitted to a few days can be steep enough to overflow.
     shape = F.exp(clamp(model.score(), -5, 30))

@@ -1,7 +1,7 @@
 """Each model, run with its usual cut-off on a folder of Parquet tables.
 
 A predictive model returns its predictions. It also logs its held-out accuracy, and saves that as
-``<name>.json`` under ``work_dir`` if one is given.
+``<name>.json`` under ``work_dir``, or else in the application's scratch folder.
 """
 
 import json
@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewise.models import demand_factors
 from platewise.models.cancellation import predict_cancellations
 from platewise.models.churn import predict_churn
 from platewise.models.delay_attribution import attribute_delays
@@ -21,6 +22,7 @@ from platewise.models.rfm_clusters import cluster_customers
 from platewise.plans.enrichment import dispatch_facts
 from platewise.sources import files
 from platewise.sources.marketplace import Marketplace
+from platewise.sources.scratch import output_path
 
 log = logging.getLogger(__name__)
 
@@ -32,9 +34,10 @@ LAST_FOUR_WEEKS = date(2024, 12, 4)
 
 def _report(name: str, model: Evaluated, work_dir: str | None) -> DataFrame:
     accuracy = json.dumps(model.accuracy.first().asDict())
-    log.info("held-out accuracy of %s: %s", name, accuracy)
-    if work_dir:
-        files.write_text(model.accuracy.sparkSession, f"{work_dir}/{name}.json", accuracy)
+    spark = model.accuracy.sparkSession
+    path = f"{output_path(spark, work_dir, name)}.json"
+    files.write_text(spark, path, accuracy)
+    log.info("held-out accuracy of %s, saved in %s: %s", name, path, accuracy)
     return model.predictions
 
 
@@ -49,6 +52,12 @@ def customer_rfm_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return cluster_customers(Marketplace.from_parquet(spark, data_dir).orders)
 
 
+def fit_demand_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each event, rain, each weekday and growth multiply daily demand."""
+    tables = Marketplace.from_parquet(spark, data_dir)
+    return demand_factors.fit_demand_factors(tables.orders, tables.calendar)
+
+
 def delivery_time_model(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, cut_off: date = LAST_QUARTER
 ) -> DataFrame:

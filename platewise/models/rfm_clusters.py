@@ -1,63 +1,39 @@
 """Find customer groups in recency, frequency and spend, instead of setting thresholds by hand."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewise.functions.draws import DEFAULT_SEED
 from platewise.functions.numbers import money_mean, money_sum_or_zero
-from platewise.models.evaluation import settled
-from platewise.operators.frames import side_by_side
+from platewise.models.k_means import fit_centres, nearest_centre
+from platewise.operators.frames import shuffle_partitions
 from platewise.operators.statistics import min_max_scale, overall
 from platewise.plans.facts import delivered, distinct_orders
-from platewise.sources.scratch import checkpoint, stage
+from platewise.sources.scratch import stage
 
 _AXES = ("x", "y", "z")
 
-_PARTITIONS = 4
 
-
-def cluster_customers(
-    orders: DataFrame,
-    clusters: int = 4,
-    starts: int = 5,
-    seed: int = DEFAULT_SEED,
-    summarise_above: int = 100_000,
-) -> DataFrame:
+def cluster_customers(orders: DataFrame, clusters: int = 4, starts: int = 12) -> DataFrame:
     """Put each customer with a dated delivered order in a cluster, by k-means.
 
-    One run can settle on a poor grouping, so the tightest of several ``starts`` is kept. With
-    more than ``summarise_above`` customers, the centres are found on a fine grid of about a
-    million weighted cells at most, so that no iteration reads the customers. Every customer
-    counts in the grid and then goes to the centre nearest to their own point.
+    One run can settle on a poor grouping, so the tightest of several ``starts`` is kept. Every
+    customer counts with their exact point, and customers on one point are one weighted row.
 
     ``cluster_no`` counts from 1 in order of falling mean spend. There are fewer clusters than
-    asked for only if there are fewer different points or cells.
+    asked for only if there are fewer different points.
     """
-    history = stage(_histories(orders))
-    points = _with_points(history)
+    customers = _with_points(stage(_histories(orders)))
+    points = customers.groupBy(*_AXES).agg(F.count("*").alias("weight"))
+    spread_out = stage(points.repartition(shuffle_partitions(points), *_AXES))
+    centres = fit_centres(spread_out, _AXES, clusters, starts)
     columns = ["customer_id", "recency", "frequency", "monetary"]
+    if not centres:
+        return customers.select(*columns, F.lit(1).alias("cluster_no"))
 
-    if history.count() > summarise_above:
-        grid = points.groupBy([F.round(axis, 2).alias(axis) for axis in _AXES]).count()
-        weighted = _laid_out(grid, *_AXES)
-    else:
-        weighted = _laid_out(points.withColumn("count", F.lit(1)), "customer_id")
-    possible = weighted.select("features").distinct().limit(clusters).count()
-    if possible <= 1:
-        return points.select(*columns, F.lit(1).alias("cluster_no"))
-
-    def fit(start: int) -> KMeansModel:
-        k_means = KMeans(k=possible, weightCol="count", initSteps=possible - 1, maxIter=200)
-        return k_means.setSeed(seed + start).fit(weighted)
-
-    models = side_by_side(orders.sparkSession, fit, range(starts))
-    tightest = min(models, key=lambda model: settled(model.summary.trainingCost))
-    assigned = tightest.transform(_with_vector(points))
-    spend = assigned.groupBy("prediction").agg(money_mean("monetary")).collect()
+    assigned = customers.withColumn("cluster", nearest_centre(centres, _AXES))
+    spend = assigned.groupBy("cluster").agg(money_mean("monetary")).collect()
     richest_first = [cluster for _, cluster in sorted((-mean, cluster) for cluster, mean in spend)]
-    place = F.array_position(F.lit(richest_first), F.col("prediction"))
+    place = F.array_position(F.lit(richest_first), F.col("cluster"))
     return assigned.select(*columns, place.cast("int").alias("cluster_no"))
 
 
@@ -81,13 +57,3 @@ def _with_points(history: DataFrame) -> DataFrame:
         F.log1p(F.greatest("monetary", F.lit(0))),
     ]
     return min_max_scale(history, dict(zip(_AXES, measures))).withColumn("recency", recency)
-
-
-def _with_vector(points: DataFrame) -> DataFrame:
-    return points.withColumn("features", array_to_vector(F.array(*_AXES)))
-
-
-def _laid_out(points: DataFrame, *key: str) -> DataFrame:
-    """Points in a fixed layout. k-means samples by partition, so this makes it repeatable."""
-    ordered = points.repartition(_PARTITIONS, *key).sortWithinPartitions(*key)
-    return checkpoint(_with_vector(ordered).select("features", "count"))

@@ -1,5 +1,6 @@
 """The models: held-out accuracy, no look at the future, and sound output on awkward tables."""
 
+import calendar
 import json
 import math
 from collections import Counter, defaultdict
@@ -14,7 +15,7 @@ from platewise.models import queries
 from platewise.models.evaluation import probability_accuracy
 from platewise.models.rfm_clusters import cluster_customers
 from tests import awkward
-from tests.support import delivery, order, rows_of, sql_rows, values_of
+from tests.support import delivery, order, rows_of, settings, sql_rows, values_of
 
 TRIPS = """FROM (SELECT DISTINCT * FROM deliveries)
     JOIN (SELECT DISTINCT * FROM food_orders) USING (order_id)
@@ -228,15 +229,13 @@ def check_delay_attribution(spark, data_dir):
     assert adjusted == pytest.approx(minutes.mean() + effects, rel=1e-3)
 
 
-@pytest.mark.parametrize(
-    "folder, options",
-    [("sample_dir", {}), ("awkward_dir", {}), ("large_dir", {"summarise_above": 0})],
-)
-def test_clusters_are_tight_settled_and_repeatable(spark, request, folder, options):
+@pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir", "large_dir"])
+def test_clusters_are_tight_settled_and_repeatable(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     orders = Marketplace.from_parquet(spark, data_dir).orders
-    rows = sorted(rows_of(cluster_customers(orders, **options)))
-    assert rows == sorted(rows_of(cluster_customers(orders.repartition(5), **options)))
+    rows = sorted(rows_of(cluster_customers(orders)))
+    with settings(spark, {"spark.sql.shuffle.partitions": "3"}):
+        assert rows == sorted(rows_of(cluster_customers(orders.repartition(5))))
     assert [row[:-1] for row in rows] == sql_rows(
         data_dir,
         """SELECT customer_id, max(max(order_date)) OVER () + 1 - max(order_date), count(*),
@@ -267,3 +266,45 @@ def test_few_different_customers_each_get_a_cluster(spark, market, spends, clust
     orders = [order(f"O{i}", customer_id=f"C{i}", order_value=v) for i, v in enumerate(spends)]
     result = queries.customer_rfm_clusters(spark, market(orders=orders))
     assert values_of(result.orderBy("customer_id"), "cluster_no") == clusters
+
+
+def test_many_customers_on_four_close_points_get_four_clusters(spark):
+    orders = spark.range(120_000).selectExpr(
+        "string(id) AS order_id",
+        "string(id) AS customer_id",
+        "DATE '2024-01-01' AS order_date",
+        "CAST(array(1, 900, 905, 910)[int(id % 4)] AS decimal(10, 2)) AS order_value",
+        "'Delivered' AS order_status",
+    )
+    sizes = cluster_customers(orders).groupBy("cluster_no", "monetary").count()
+    assert sorted(rows_of(sizes)) == [(n, v, 30_000) for n, v in enumerate([910, 905, 900, 1], 1)]
+
+
+def test_demand_factors_solve_the_full_ridge_problem(spark, on_every_folder):
+    def check(data_dir: str) -> None:
+        result = {row[:2]: row[2:] for row in rows_of(queries.fit_demand_factors(spark, data_dir))}
+        days = sql_rows(
+            data_dir,
+            """SELECT calendar_date, event_name, is_rainy,
+                      avg(event_multiplier) OVER (PARTITION BY event_name),
+                      (SELECT count(DISTINCT order_id) FROM food_orders
+                       WHERE order_date = calendar_date)
+               FROM calendar_days ORDER BY calendar_date""",
+        )
+        if not days:
+            assert not result
+            return
+        planned = {("event", day[1]): day[3] for day in days if day[1] is not None}
+        names = [("base", None), ("rain", None), ("growth", None), *planned]
+        names += [("weekday", name) for name in calendar.day_name]
+        design = np.zeros((len(days), len(names)))
+        for row, (day, event, is_rainy, _, _) in zip(design, days):
+            row[:] = [name in (("event", event), ("weekday", f"{day:%A}")) for name in names]
+            growth = (day - days[0][0]).days / ((days[-1][0] - days[0][0]).days + 1)
+            row[:3] = 1, bool(is_rainy), growth
+        ridge = np.diag([0] + [0.001] * (len(names) - 1))
+        demand = np.log1p([day[4] for day in days])
+        fitted = np.exp(np.linalg.solve(design.T @ design + ridge, design.T @ demand))
+        assert result == {n: pytest.approx((f, planned.get(n))) for n, f in zip(names, fitted)}
+
+    on_every_folder(check)
