@@ -9,7 +9,7 @@ from platewise.functions.dates import month_label
 from platewise.plans.facts import MINUTES, distinct_deliveries, distinct_orders
 from platewise.sources.marketplace import Marketplace
 from platewise.sources.monthly_table import MonthlyTable
-from platewise.sources.scratch import stage
+from platewise.sources.scratch import stage, temporary_stages
 
 _SCHEMA = """
     order_id string, order_month string, order_date date, order_value decimal(10,2),
@@ -20,7 +20,7 @@ _SCHEMA = """
 """
 
 
-def order_facts(orders: DataFrame, tables: Marketplace) -> DataFrame:
+def order_facts(orders: DataFrame, deliveries: DataFrame, tables: Marketplace) -> DataFrame:
     """Each of ``orders`` once, with its customer, restaurant, last delivery and its partner.
 
     The last delivery is the one with the greatest id. Keeping only that one is what stops a
@@ -29,7 +29,7 @@ def order_facts(orders: DataFrame, tables: Marketplace) -> DataFrame:
     trip_columns = ["distance_km", MINUTES, "delivery_rating", "partner_id"]
     last_trip = F.max(F.struct("delivery_id", *trip_columns, "vehicle_type"))
     trips = (
-        distinct_deliveries(tables.deliveries, "order_id", *trip_columns)
+        distinct_deliveries(deliveries, "order_id", *trip_columns)
         .join(tables.partners, "partner_id", "left")
         .groupBy("order_id")
         .agg(F.count("*").alias("delivery_count"), last_trip.alias("last_trip"))
@@ -58,17 +58,24 @@ class OrderFactTable:
 
     def build(self, tables: Marketplace) -> None:
         """Write the whole table, undated orders included."""
-        self._table.replace_all(order_facts(tables.orders, tables))
+        self._table.replace_all(order_facts(tables.orders, tables.deliveries, tables))
 
+    @temporary_stages()
     def rebuild_month(self, tables: Marketplace, month: str | None) -> None:
-        """Replace one ``yyyy-MM`` month, or the undated orders for None, and nothing else."""
+        """Replace one ``yyyy-MM`` month, or the undated orders for None, and nothing else.
+
+        Deliveries are cut down to the month's orders before anything else is done with them, and
+        Parquet skips those outside the range of their ids.
+        """
         order_date = F.col("order_date")
         in_month = order_date.isNull()
         if month is not None:
             first_day = F.lit(datetime.fromisoformat(f"{month}-01").date())
             in_month = order_date.between(first_day, F.last_day(first_day))
-        rows = stage(order_facts(tables.orders.where(in_month), tables))
-        self._table.replace_months(rows, [month])
+        orders = stage(tables.orders.where(in_month).distinct())
+        in_range = F.col("order_id").between(*orders.agg(F.min("order_id"), F.max("order_id")).first())
+        deliveries = tables.deliveries.where(in_range).join(orders, "order_id", "left_semi")
+        self._table.replace_months(stage(order_facts(orders, deliveries, tables)), [month])
 
     def read(self) -> DataFrame:
         return self._table.read()

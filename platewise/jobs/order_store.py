@@ -8,10 +8,11 @@ from pyspark.sql.types import StructType
 
 from platewise.functions.dates import month_label
 from platewise.functions.numbers import MONEY, money_sum_or_zero
-from platewise.operators.frames import cached
 from platewise.plans.facts import delivered
 from platewise.schema import ORDERS
 from platewise.sources.monthly_table import Journal, MonthlyTable, Months
+from platewise.sources.scratch import stage, temporary_stages
+from platewise.sources.upsert_table import UpsertTable
 
 _SCHEMA = f"""
     {ORDERS.ddl}, last_update_id bigint, updated_at timestamp, is_deleted boolean,
@@ -83,9 +84,9 @@ class OrderSummary(MonthlyTable):
 class OrderStore:
     """One row per order under ``path``, divided by month, with summaries that follow it.
 
-    A batch rewrites only the months that its orders leave or enter. In each summary, it takes
-    out the old version of a changed order and adds the new one. Open a store with the same
-    summaries every time.
+    A batch finds the months of its orders from the ids alone, reads only those months in full,
+    and writes only the orders that it changes. In each summary, it takes out the old version of a
+    changed order and adds the new one. Open a store with the same summaries every time.
 
     A withdrawn order stays as a flagged row, so that an older update that arrives later cannot
     bring it back. The outcome is the same however the feed is split into batches, and however
@@ -93,9 +94,9 @@ class OrderStore:
     """
 
     def __init__(self, spark: SparkSession, path: str, summaries: Sequence[OrderSummary] = ()):
-        self._table = MonthlyTable(spark, path, _SCHEMA)
+        self._table = UpsertTable(spark, path, _SCHEMA, "order_id", divided_by="order_month")
         self._summaries = summaries
-        self._journal = Journal(self._table, *summaries)
+        self._journal = Journal(spark, path, *summaries)
 
     def start_from(self, orders: DataFrame) -> None:
         """Store the distinct orders and their summaries, unless the store already exists."""
@@ -107,33 +108,31 @@ class OrderStore:
             "is_deleted": F.lit(False),
             "order_month": month_label("order_date"),
         }
-        self._table.replace_all(orders.distinct().withColumns(untouched))
+        self._table.start_from(orders.distinct().withColumns(untouched))
         for summary in self._summaries:
-            summary.replace_all(summary.after(_signed(self._table.read(), +1), months=()))
+            summary.replace_all(summary.after(_signed(self._table.read(0), +1), months=()))
         self._journal.open()
 
+    @temporary_stages()
     def apply(self, updates: DataFrame) -> None:
         """Merge one batch of the change feed into the orders and their summaries."""
         self._journal.settle()
-        versions = updates.withColumnRenamed("update_id", "last_update_id")
-        with (
-            cached(_newest_versions(versions)) as incoming,
-            cached(self._table.read().join(incoming, "order_id", "left_semi")) as before,
-        ):
-            contenders = before.unionByName(incoming)
-            months = self._table.months_of(contenders)
-            if not months:
-                return
-            after = _newest_versions(contenders)
-            changes = _signed(after, +1).unionByName(_signed(before, -1))
-            untouched = self._table.read(months).join(incoming, "order_id", "left_anti")
-            rows = {summary: summary.after(changes, months) for summary in self._summaries}
-            self._journal.stage({self._table: untouched.unionByName(after), **rows}, months)
+        batch_id = self._journal.batches()
+        incoming = stage(_newest_versions(updates.withColumnRenamed("update_id", "last_update_id")))
+        before = stage(self._table.look_up(incoming, batch_id))
+        after = stage(_newest_versions(before.unionByName(incoming)))
+        self._table.upsert(after, batch_id)
+
+        changes = _signed(after, +1).unionByName(_signed(before, -1))
+        months = [month for (month,) in changes.select("order_month").distinct().collect()]
+        rows = {summary: summary.after(changes, months) for summary in self._summaries}
+        self._journal.stage(rows, months, batch_id)
         self._journal.settle()
 
     def read(self) -> DataFrame:
         """The orders that stand, with the id of the update that last changed each."""
-        return _standing(self._table.read()).select(*ORDERS.columns, "last_update_id")
+        versions = self._table.read(self._journal.batches())
+        return _standing(versions).select(*ORDERS.columns, "last_update_id")
 
 
 def restaurant_monthly_revenue(spark: SparkSession, path: str) -> OrderSummary:

@@ -1,59 +1,37 @@
 """An append-only Parquet table that lets each key in once."""
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from platewise.operators.frames import cached
-from platewise.sources.parquet import partition_folder, read_folders
+from platewise.sources.batch_log import BatchLog
 
 
-class Ledger:
+def _in_any_range(key: str, spans: list[Row]) -> Column:
+    if len(spans) <= 1:
+        return F.col(key).between(spans[0]["low"], spans[0]["high"]) if spans else F.lit(False)
+    # Halving keeps the expression shallow, however many spans there are.
+    return _in_any_range(key, spans[::2]) | _in_any_range(key, spans[1::2])
+
+
+class Ledger(BatchLog):
     """Remembers every row that a stream has brought, with the ``batch_id`` that brought it.
 
     It does the work of a streaming ``dropDuplicates`` without a watermark, but holds no state on
     the executors and merges copies before it shuffles them. Rows that share a key must be
     copies. They then share a partition too, so a batch is compared only with the partitions that
-    it touches, and there only with the files whose keys overlap its own.
+    it touches, and only with the ranges of keys that it has in each.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: str, divided_by: str | None = None
-    ):
-        self._spark = spark
-        self._path = path
-        self._schema = StructType.fromDDL(f"{schema}, batch_id bigint")
-        self._key = key
-        self._division = [divided_by] if divided_by else []
-
-    def read(self) -> DataFrame:
-        return read_folders(self._spark, self._path, self._schema)
-
     def admit(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Store and return the rows whose key no earlier batch has brought.
-
-        Each batch has folders of its own, which a second try replaces. A plain append would
-        also commit whatever finished tasks a killed job had left behind.
-        """
-        key, brought_by = self._key, F.col("batch_id")
-        rows = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).select(self._schema.names)
-        with cached(rows.distinct()) as batch:
+        """Store and return the rows whose key no earlier batch has brought."""
+        key = self.key
+        with cached(rows.select(self.schema.names[:-1]).distinct()) as batch:
             ends = [F.min(key).alias("low"), F.max(key).alias("high")]
-            spans = batch.groupBy(self._division).agg(*ends).dropna(subset="low").collect()
-            if not spans:
-                return batch.limit(0)
+            spans = batch.groupBy(self.division).agg(*ends).dropna(subset="low").collect()
+            parts = [span[0] for span in spans] if self.division else None
+            near = self.read(batch_id, parts).where(_in_any_range(key, spans))
             # Asking which stored keys are in the batch lets Spark broadcast a batch that is
             # small. Asked the other way about, it would have to shuffle the stored keys.
-            known = self._near(spans).where(brought_by < batch_id).join(batch, key, "left_semi")
-            new_rows = batch.join(known, key, "left_anti").hint("rebalance", *self._division)
-            new_rows.write.option("partitionOverwriteMode", "dynamic").parquet(
-                self._path, mode="overwrite", partitionBy=[*self._division, "batch_id"]
-            )
-        return self._near(spans).where(brought_by == batch_id)
-
-    def _near(self, spans: list[Row]) -> DataFrame:
-        """The stored rows in the partitions of a batch and within its range of keys."""
-        folders = [partition_folder(name, span[name]) for name in self._division for span in spans]
-        low, high = min(span["low"] for span in spans), max(span["high"] for span in spans)
-        stored = read_folders(self._spark, self._path, self._schema, only=folders or None)
-        return stored.where(F.col(self._key).between(low, high))
+            known = near.join(batch, key, "left_semi")
+            return self.append(batch.join(known, key, "left_anti"), batch_id)

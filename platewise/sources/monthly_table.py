@@ -61,9 +61,8 @@ class MonthlyTable:
 class _Change(NamedTuple):
     """What the journal notes about a change."""
 
-    number: int = 0
+    batches: int = 0
     months: Months = ()
-    batch_id: int | None = None
 
 
 class Journal:
@@ -75,10 +74,10 @@ class Journal:
     noted as ``done``, so either all tables take a change or none does.
     """
 
-    def __init__(self, *tables: MonthlyTable):
-        self._spark = tables[0].spark
+    def __init__(self, spark: SparkSession, path: str, *tables: MonthlyTable):
+        self._spark = spark
         self._tables = tables
-        self._folder = f"{tables[0].path}/_journal"
+        self._folder = f"{path}/_journal"
 
     def is_open(self) -> bool:
         return files.exists(self._spark, self._folder)
@@ -87,15 +86,19 @@ class Journal:
         """Note that the tables hold their starting rows, and from now on change only here."""
         self._note("done", _Change())
 
-    def settle(self) -> int | None:
-        """Swap in a staged change, if there is one, and return the batch id of the last change.
+    def batches(self) -> int:
+        """How many batches the tables have taken, including one that is only staged so far."""
+        return max(self._noted("staged").batches, self._noted("done").batches)
+
+    def settle(self) -> None:
+        """Swap in a staged change, if there is one.
 
         Call it after ``stage``, and also before reading the tables to work out a change, in case
         the last run was cut short.
         """
         staged, done = self._noted("staged"), self._noted("done")
-        if staged.number <= done.number:
-            return done.batch_id
+        if staged.batches <= done.batches:
+            return
 
         def swap_in(table: MonthlyTable) -> None:
             rows = self._spark.read.schema(table.schema).parquet(self._aside(table))
@@ -103,19 +106,15 @@ class Journal:
 
         side_by_side(self._spark, swap_in, self._tables)
         self._note("done", staged)
-        return staged.batch_id
 
-    def stage(
-        self, rows: Mapping[MonthlyTable, DataFrame], months: Months, batch_id: int | None = None
-    ) -> None:
+    def stage(self, rows: Mapping[MonthlyTable, DataFrame], months: Months, batch_id: int) -> None:
         """Write aside the ``rows`` that are to be each table's whole content of ``months``."""
 
         def write_aside(table: MonthlyTable) -> None:
             rows[table].write.parquet(self._aside(table), mode="overwrite")
 
-        change = _Change(self._noted("done").number + 1, list(months), batch_id)
         side_by_side(self._spark, write_aside, self._tables)
-        self._note("staged", change)
+        self._note("staged", _Change(batch_id + 1, list(months)))
 
     @staticmethod
     def _aside(table: MonthlyTable) -> str:

@@ -1,6 +1,6 @@
-"""Reading parts of the Parquet tables that jobs maintain, which may not exist yet."""
+"""Writing, and reading parts of, the Parquet tables that jobs maintain, which may not exist yet."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,19 @@ def partition_folder(column: str, label: str | None) -> str:
     return f"{column}={label or _NULL_PARTITION}"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table, which the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
+
+
+def write_sorted(rows: DataFrame, path: str, key: str, divided_by: Sequence[str] = ()) -> None:
+    """Replace a table by files in key order, so that a filter on the key skips most of them."""
+    in_order = rows.repartitionByRange(*divided_by, key).sortWithinPartitions(*divided_by, key)
+    writer = in_order.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=list(divided_by))
+
+
 def read_folders(
     spark: SparkSession, path: str, schema: StructType, only: Collection[str] | None = None
 ) -> DataFrame:
@@ -29,5 +42,5 @@ def read_folders(
     else:
         folders = files.matching(spark, path, only)
     if not folders:
-        return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema))
+        return no_rows(spark, schema)
     return spark.read.schema(schema).option("basePath", path).parquet(*folders).select(schema.names)

@@ -1,58 +1,75 @@
-"""A Parquet table with one current row per key, for changes that are spread over all keys."""
+"""A Parquet table whose rows are replaced by key, at a cost that follows the changes."""
+
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from platewise.sources.parquet import read_folders
+from platewise.sources import files
+from platewise.sources.batch_log import BatchLog
+from platewise.sources.parquet import partition_folder, read_folders, write_sorted
 
 
 class UpsertTable:
-    """Each batch writes only the rows that it changes, and a reader takes each key's newest.
-
-    Batches take turns in a fixed number of folders. After the last one they are folded into
-    one of two snapshots, so the table's size stays in proportion to its keys. Whatever a write
-    replaces is already in a finished snapshot, so a stop at any point loses nothing.
+    """Starting rows, which are written once, and a ``BatchLog`` of the rows that replace them.
 
-    Batch ids must count up from 0 without gaps, as those of a stream do.
+    A reader takes each key's newest rows, and the log drops the older ones as it merges its runs.
+    A key has one row, or several that differ in ``row_columns``. A batch that changes such a key
+    must bring all its rows.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, key: str, batches_per_snapshot: int = 20
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: str,
+        divided_by: str | None = None,
+        row_columns: Sequence[str] = (),
+        fan_in: int = 8,
     ):
-        self._spark = spark
-        self._path = path
-        self._key = key
-        self._schema = StructType.fromDDL(f"{schema}, batch_id bigint")
-        self._changes = [f"changes-{slot}" for slot in range(batches_per_snapshot)]
+        self._log = BatchLog(spark, path, schema, key, divided_by, fan_in)
+        self._start_path = f"{path}/start"
+        self._identity = [key, *row_columns]
 
-    def read(self) -> DataFrame:
-        """The current row of each key."""
-        folders = [self._snapshot(0), self._snapshot(1), *self._changes]
-        return self._newest(self._versions(folders)).drop("batch_id")
+    def start_from(self, rows: DataFrame) -> None:
+        """Store the rows that precede batch 0, in place of any earlier try."""
+        log = self._log
+        files.check_replaceable(log.spark, self._start_path, *(f"{c}=*" for c in log.division))
+        rows = rows.withColumn("batch_id", F.lit(-1).cast("long")).select(log.schema.names)
+        write_sorted(rows, self._start_path, log.key, log.division)
+
+    def read(self, batches: int | None = None) -> DataFrame:
+        """The rows that are current after so many batches, by default all that are finished."""
+        changes = self._log.read(batches)
+        unchanged = self._starting_rows().join(changes, self._log.key, "left_anti")
+        return self._newest(changes).unionByName(unchanged).drop("batch_id")
 
     def look_up(self, keys: DataFrame, before_batch: int) -> DataFrame:
-        """The rows of some keys as they stood before a batch, even if that was already tried."""
-        lap, slot = divmod(before_batch, len(self._changes))
-        versions = self._versions([self._snapshot(lap - 1), *self._changes[:slot]])
-        return self._newest(versions.join(keys, self._key, "left_semi")).drop("batch_id")
+        """The rows of some keys as they stood before a batch, even if that was already tried.
+
+        Parquet skips what lies outside the range of the keys. In a divided table, the key column
+        alone tells which parts hold them, and only those are read in full.
+        """
+        key, parts = self._log.key, None
+        in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+
+        def versions(parts: Collection[str | None] | None) -> DataFrame:
+            stored = self._starting_rows(parts).union(self._log.read(before_batch, parts))
+            return stored.where(in_range).join(keys, key, "left_semi")
+
+        if self._log.division:
+            parts = [part for (part,) in versions(None).select(self._log.division).distinct().collect()]
+        return self._newest(versions(parts)).drop("batch_id")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows by key. Repeating the latest batch changes nothing."""
-        lap, slot = divmod(batch_id, len(self._changes))
-        stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long"))
-        stamped.write.parquet(f"{self._path}/{self._changes[slot]}", mode="overwrite")
-        if slot == len(self._changes) - 1:
-            folded = self._newest(self._versions([self._snapshot(lap - 1), *self._changes]))
-            folded.write.parquet(f"{self._path}/{self._snapshot(lap)}", mode="overwrite")
-
-    @staticmethod
-    def _snapshot(lap: int) -> str:
-        return f"snapshot-{lap % 2}"
+        self._log.append(rows, batch_id, fold=self._newest)
 
-    def _versions(self, folders: list[str]) -> DataFrame:
-        return read_folders(self._spark, self._path, self._schema, only=folders)
+    def _starting_rows(self, parts: Collection[str | None] | None = None) -> DataFrame:
+        only = None if parts is None else [partition_folder(*self._log.division, p) for p in parts]
+        return read_folders(self._log.spark, self._start_path, self._log.schema, only)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        newest = F.max_by(F.struct(*self._schema.names), "batch_id").alias("newest")
-        return versions.groupBy(self._key).agg(newest).select("newest.*")
+        newest = F.max_by(F.struct(*self._log.schema.names), "batch_id").alias("newest")
+        return versions.groupBy(self._identity).agg(newest).select("newest.*")

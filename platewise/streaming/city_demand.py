@@ -43,7 +43,7 @@ class CityHourlyDemand(StreamJob):
         columns = ["customer_id", "order_date", "order_time", "order_value", "order_status"]
         self._seen = OrderLedger(spark, f"{folder}/seen", *columns)
         self._table = MonthlyTable(spark, self.table_path, _SCHEMA)
-        self._journal = Journal(self._table)
+        self._journal = Journal(spark, self.table_path, self._table)
 
     def start(
         self, orders: DataFrame, customers: DataFrame, every: str | None = None
@@ -56,7 +56,8 @@ class CityHourlyDemand(StreamJob):
         return self._table.read().drop("order_month")
 
     def _add_orders(self, customers: DataFrame, orders: DataFrame, batch_id: int) -> None:
-        if self._journal.settle() == batch_id:
+        self._journal.settle()
+        if batch_id < self._journal.batches():
             return
         demand = self._seen.admit(orders, batch_id).withColumns(
             {

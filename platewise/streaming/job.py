@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from platewise.sources import files
+from platewise.sources.scratch import temporary_stages
 
 
 class StreamJob:
@@ -31,5 +32,5 @@ class StreamJob:
         if files.exists(self.spark, self.table_path) and not files.exists(self.spark, checkpoint):
             raise FileNotFoundError(f"{self.table_path} cannot be continued without {checkpoint}")
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = stream.writeStream.foreachBatch(handle_batch).trigger(**trigger)
-        return writer.option("checkpointLocation", checkpoint).start()
+        writer = stream.writeStream.foreachBatch(temporary_stages()(handle_batch))
+        return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from platewise.functions.numbers import money_sum_or_zero
 from platewise.functions.rules import value_segment
 from platewise.plans.facts import delivered
+from platewise.sources.scratch import stage
 from platewise.sources.upsert_table import UpsertTable
 from platewise.streaming.ingest import OrderLedger
 from platewise.streaming.job import StreamJob
@@ -48,6 +49,6 @@ class LiveCustomerSegments(StreamJob):
             F.col("order_value").alias("monetary"),
             F.col("order_date").alias("last_order_date"),
         )
-        added = _per_customer(new_orders)
+        added = stage(_per_customer(new_orders))
         earlier = self._table.look_up(added, before_batch=batch_id)
         self._table.upsert(_per_customer(earlier.unionByName(added)), batch_id)

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from platewise.functions.rules import LATE_MINUTES, lateness_band
 from platewise.operators.frames import side_by_side
 from platewise.plans.facts import MINUTES, delivered
+from platewise.sources.batch_log import BatchLog
 from platewise.sources.ledger import Ledger
-from platewise.sources.parquet import read_folders
+from platewise.sources.scratch import stage
 from platewise.streaming.job import StreamJob
 
 _ORDER_FIELDS = "customer_id string, restaurant_id string, order_date date"
@@ -20,8 +20,9 @@ _MINUTES_FIELD = f"{MINUTES} decimal(5,1)"
 class SlowDeliveryAlerts(StreamJob):
     """A table of alerts from matching two streams, either of which may bring its half first.
 
-    Delivered orders and late deliveries each go into a ledger. An alert is raised by the batch
-    that brings its second half, and so by exactly one batch.
+    Delivered orders and late deliveries each go into a ledger, and a delivery that comes before its
+    order is also noted as waiting. An alert is raised by the batch that brings its second half, and
+    so by exactly one batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -29,12 +30,11 @@ class SlowDeliveryAlerts(StreamJob):
         self._orders = Ledger(
             spark, f"{folder}/delivered_orders", f"order_id string, {_ORDER_FIELDS}", "order_id"
         )
-        self._trips = Ledger(
-            spark, f"{folder}/late_trips", f"{_DELIVERY_FIELDS}, {_MINUTES_FIELD}", "delivery_id"
-        )
-        self._schema = StructType.fromDDL(
-            f"{_DELIVERY_FIELDS}, {_ORDER_FIELDS}, {_MINUTES_FIELD}, band string"
-        )
+        trip = f"{_DELIVERY_FIELDS}, {_MINUTES_FIELD}"
+        alert = f"{_DELIVERY_FIELDS}, {_ORDER_FIELDS}, {_MINUTES_FIELD}, band string"
+        self._trips = Ledger(spark, f"{folder}/late_trips", trip, "delivery_id")
+        self._waiting = BatchLog(spark, f"{folder}/waiting_trips", trip, "order_id")
+        self._alerts = BatchLog(spark, self.table_path, alert, "delivery_id")
 
     def start(
         self, orders: DataFrame, deliveries: DataFrame, every: str | None = None
@@ -44,7 +44,7 @@ class SlowDeliveryAlerts(StreamJob):
         return self._follow(halves, self._raise_alerts, every)
 
     def read(self) -> DataFrame:
-        return read_folders(self.spark, self.table_path, self._schema)
+        return self._alerts.read().drop("batch_id")
 
     def _raise_alerts(self, halves: DataFrame, batch_id: int) -> None:
         is_trip = F.col("delivery_id").isNotNull()
@@ -55,9 +55,14 @@ class SlowDeliveryAlerts(StreamJob):
         # Order ids rise with time, so this lets Parquet skip the files of old orders.
         lowest, highest = halves.agg(F.min("order_id"), F.max("order_id")).first()
         in_reach = F.col("order_id").between(lowest, highest)
-        waiting_trips = self._trips.read().where(in_reach & (F.col("batch_id") < batch_id))
-        matches = new_trips.join(self._orders.read().where(in_reach), "order_id").union(
-            waiting_trips.join(new_orders, "order_id")
+        known = self._orders.read(batch_id + 1).where(in_reach).withColumn("is_known", F.lit(True))
+        new_trips = stage(new_trips.join(known, "order_id", "left").drop("batch_id"))
+        waiting = self._waiting.read(batch_id).where(in_reach)
+        matches = new_trips.where("is_known").unionByName(
+            waiting.join(new_orders, "order_id").drop("batch_id"), allowMissingColumns=True
         )
-        alerts = matches.withColumn("band", lateness_band(MINUTES)).select(self._schema.names)
-        alerts.write.parquet(f"{self.table_path}/batch_id={batch_id}", mode="overwrite")
+        additions = {
+            self._waiting: new_trips.where(F.col("is_known").isNull()),
+            self._alerts: matches.withColumn("band", lateness_band(MINUTES)),
+        }
+        side_by_side(self.spark, lambda log: log.append(additions[log], batch_id), additions)

@@ -5,18 +5,22 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
 from platewise import Marketplace
 from platewise.cli import named_queries
+from platewise.jobs.fact_table import OrderFactTable
+from platewise.jobs.order_store import OrderStore
+from platewise.operators.frames import side_by_side
 from platewise.operators.joins import broadcast_if_small, splittable
 from platewise.plans import enrichment, facts, overview, queries
 from platewise.schema import ORDERS
-from platewise.sources.scratch import checkpoint, shared_folder, stage
+from platewise.sources.scratch import checkpoint, shared_folder, stage, staged, temporary_stages
 from platewise.streaming.feeds import replay
 from platewise.streaming.job import StreamJob
-from tests.support import rows_of, settings
+from tests.support import order, rows_of, settings, update
 
 ANALYSES = [name for name in named_queries() if hasattr(queries, name)]
 
@@ -61,6 +65,52 @@ def test_filter_and_columns_reach_the_scan_through_the_shared_join(spark, tiny_d
     assert read == ["order_id", "customer_id", "order_value", "order_status"]
 
 
+@pytest.fixture
+def executed_plans(spark, monkeypatch):
+    """The plans of everything that is written or collected during a test."""
+    plans, frame = [], type(spark.range(0))
+    write_parquet, collect = DataFrameWriter.parquet, frame.collect
+
+    def note_and_write(writer, *args, **kwargs):
+        plans.append(plan_of(writer._df))
+        write_parquet(writer, *args, **kwargs)
+
+    def note_and_collect(rows):
+        plans.append(plan_of(rows))
+        return collect(rows)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    monkeypatch.setattr(frame, "collect", note_and_collect)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        yield plans
+
+
+def test_a_merge_reads_only_ids_outside_its_months_and_writes_only_its_orders(
+    spark, market, tmp_path, executed_plans
+):
+    orders = [order(f"O{month}{n}", order_date=f"2024-0{month}-01") for month in "123" for n in "ab"]
+    data = market(orders=orders, order_updates=[update(1, "O2a", "2024-05-01")])
+    tables, store = Marketplace.from_parquet(spark, data), OrderStore(spark, str(tmp_path))
+    store.start_from(tables.orders)
+    store.apply(tables.order_updates)
+
+    lines = "\n".join(executed_plans).splitlines()
+    everywhere, in_full = (line for line in lines if f"{tmp_path}/start" in line)
+    assert everywhere.endswith("ReadSchema: struct<order_id:string>")
+    assert "GreaterThanOrEqual(order_id,O2a), LessThanOrEqual(order_id,O2a)" in everywhere
+    assert re.findall(r"order_month=([\d-]+)", in_full) == ["2024-02"]
+    assert sum(pq.read_metadata(file).num_rows for file in tmp_path.rglob("*.parquet")) == 6 + 1
+
+
+def test_rebuilding_a_month_picks_its_deliveries_first(spark, tiny_dir, tmp_path, executed_plans):
+    table = OrderFactTable(spark, str(tmp_path))
+    table.rebuild_month(Marketplace.from_parquet(spark, tiny_dir), "2024-02")
+    lines = "\n".join(executed_plans).splitlines()
+    (scan,) = (number for number, line in enumerate(lines) if "deliveries.parquet" in line)
+    assert "GreaterThanOrEqual(order_id" in lines[scan]
+    assert "LeftSemi" in lines[scan - 2]
+
+
 def test_a_trillion_pairs_of_one_order_are_counted_without_being_formed(spark):
     orders = generated(spark, 10**6, order_id="'A'", order_value="1.00", order_status="'Delivered'")
     deliveries = generated(spark, 10**6, order_id="'A'", delivery_time_minutes="id % 2 * 10.0")
@@ -146,6 +196,23 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert set(shared.rglob("rdd-*")) > checkpoints
 
 
+def test_a_job_gives_back_its_own_scratch_tables_and_no_others(spark):
+    def is_stored(rows: DataFrame) -> bool:
+        return Path(urlparse(rows.inputFiles()[0]).path).exists()
+
+    earlier, steps = stage(spark.range(5)), []
+
+    @staged
+    def job() -> DataFrame:
+        steps.extend(side_by_side(spark, stage, [earlier, earlier]))
+        return steps[0].union(steps[1])
+
+    with temporary_stages():
+        result = job()
+        assert result.count() == 10 and not any(map(is_stored, steps))
+    assert is_stored(earlier) and not is_stored(result)
+
+
 def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

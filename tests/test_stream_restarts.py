@@ -80,14 +80,31 @@ def test_ledger_completes_a_batch_of_which_only_a_part_was_stored(spark, tmp_pat
 
 def test_ledger_ignores_task_output_that_a_killed_write_left_behind(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path), "id bigint", key="id")
-    leftover = tmp_path / "_temporary" / "0" / "task_202401010000_0001_m_000000"
+    leftover = tmp_path / "run-of-1-no-0" / "_temporary" / "0" / "task_202401010000_0001_m_000000"
     spark.range(3).selectExpr("id", "0L AS batch_id").write.parquet(str(leftover))
     ledger.admit(spark.range(3), batch_id=0)
     assert sorted(values_of(ledger.read(), "id")) == [0, 1, 2]
 
 
+def test_ledger_keeps_few_folders_and_survives_a_stop_while_it_merges_them(spark, tmp_path):
+    ledger = Ledger(spark, str(tmp_path), "id bigint, part string", "id", "part", fan_in=3)
+
+    def admit(batch_id: int) -> list[int]:
+        rows = spark.range(batch_id + 1, numPartitions=1).selectExpr("id", "'p' || id % 2 AS part")
+        return values_of(ledger.admit(rows, batch_id), "id")
+
+    for batch_id in range(14):
+        if batch_id % 3 == 2:
+            with stop_at(DataFrameWriter, "parquet", finish_call=True):
+                admit(batch_id)
+            assert sorted(values_of(ledger.read(), "id")) == list(range(batch_id))
+        assert admit(batch_id) == [batch_id]
+    assert sorted(values_of(ledger.read(), "id")) == list(range(14))
+    assert len(list(tmp_path.iterdir())) == 5
+
+
 def test_upsert_table_stays_right_and_small_as_its_folders_are_reused(spark, tmp_path):
-    table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", "id", batches_per_snapshot=2)
+    table = UpsertTable(spark, str(tmp_path), "id bigint, n bigint", "id", fan_in=2)
 
     def count_up(batch_id: int) -> None:
         added = spark.range(batch_id, 7).selectExpr("id", "1L AS n")
@@ -100,4 +117,4 @@ def test_upsert_table_stays_right_and_small_as_its_folders_are_reused(spark, tmp
         count_up(batch_id)
         count_up(batch_id)
     assert sorted(rows_of(table.read())) == [(key, key + 1) for key in range(7)]
-    assert len(list(tmp_path.iterdir())) == 4
+    assert len(list(tmp_path.iterdir())) == 3
