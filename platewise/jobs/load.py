@@ -8,7 +8,7 @@ from platewise.operators.joins import splittable
 from platewise.schema import CORE_TABLES, Table
 from platewise.sources.catalog import Database
 from platewise.sources.raw_csv import read_export
-from platewise.sources.scratch import stage
+from platewise.sources.scratch import stage, staged
 
 QUARANTINE = "quarantine"
 
@@ -30,7 +30,12 @@ def load_database(
     """
     target = Database(spark, database)
     target.create(location)
+    place = F.array_position(F.lit([table.name for table in CORE_TABLES]), F.col("table_name"))
+    return _load(spark, input_dir, target).orderBy(place)
 
+
+@staged
+def _load(spark: SparkSession, input_dir: str, target: Database) -> DataFrame:
     def screen(table: Table) -> DataFrame:
         return _screen_lines(read_export(spark, input_dir, table), table)
 
@@ -52,11 +57,15 @@ def _screen_lines(lines: DataFrame, table: Table) -> DataFrame:
 
 
 def _check_keys(lines: DataFrame, table: Table, target: Database) -> DataFrame:
-    """Each distinct sound row with its ``outcome``, and the ``line_id`` of its first copy."""
+    """Each distinct sound row with its ``outcome``, and the ``line_id`` of its first copy.
+
+    First means by file name and then by text, so the order of the lines does not matter.
+    """
+    first_copy = F.min(F.struct("file_name", "line_text", "line_id"))
     rows = (
         lines.where(F.col("fault").isNull())
         .groupBy(*table.columns)
-        .agg(F.min("line_id").alias("line_id"))
+        .agg(first_copy["line_id"].alias("line_id"))
     )
     conflicts = rows.groupBy(table.key).agg(F.count("*").alias("variants")).where("variants > 1")
     rows = rows.join(splittable(conflicts), table.key, "left")
@@ -96,5 +105,4 @@ def _count_outcomes(screened: dict[Table, DataFrame], target: Database) -> DataF
         .pivot("what", ["data_lines", *REASONS, "loaded"])
         .sum("count")
         .fillna(0)
-        .orderBy(F.array_position(F.lit([table.name for table in screened]), F.col("table_name")))
     )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from platewise.functions import computed_once
 from platewise.functions.dates import TIME_OF_DAY
+from platewise.operators.joins import broadcast_if_small
 from platewise.schema import Table, spark_type
 from platewise.sources.csv_files import table_files
 from platewise.sources.scratch import stage
@@ -29,7 +30,7 @@ _INTEGER = r"^-?[0-9]++\z"
 _DECIMAL = r"^-?[0-9]++(?:\.[0-9]++)?\z"
 
 _LINES_PER_PIECE = 1_000_000
-_PIECES_SUFFIX = ".pieces"
+_FILE_NAMES = "file_names.parquet"
 
 
 def restore_files(export_lines: DataFrame, folder: str, tables: Sequence[Table]) -> None:
@@ -37,6 +38,9 @@ def restore_files(export_lines: DataFrame, folder: str, tables: Sequence[Table])
 
     A long file is written as several pieces, each under its table's header, so that no task has
     to write all of it. Every table gets at least a header.
+
+    A name may be too long for any file system, so the pieces lie in a folder named by its hash,
+    and the names are kept in a table beside them.
     """
     header_of = F.create_map(
         *(F.lit(part) for table in tables for part in (table.name, ",".join(table.columns)))
@@ -51,10 +55,11 @@ def restore_files(export_lines: DataFrame, folder: str, tables: Sequence[Table])
     lines = (
         export_lines.where(name.isin([table.name for table in tables]))
         .unionByName(bare_headers, allowMissingColumns=True)
-        .withColumn("export", F.concat(F.url_encode("file_name"), F.lit(_PIECES_SUFFIX)))
+        .withColumn("export", F.concat(F.lit("file-"), F.sha2("file_name", 256)))
         .withColumn("piece", F.floor(F.col("line_no") / _LINES_PER_PIECE))
     )
-    headers = lines.select(*place).distinct().withColumn("line_text", header_of[name])
+    pieces = stage(lines.select(*place, "file_name").distinct())
+    headers = pieces.withColumn("line_text", header_of[name])
     in_order = (
         lines.where(F.col("line_no") != 1)
         .unionByName(headers, allowMissingColumns=True)
@@ -62,6 +67,7 @@ def restore_files(export_lines: DataFrame, folder: str, tables: Sequence[Table])
         .sortWithinPartitions(*place, F.asc_nulls_first("line_no"))
     )
     in_order.select(*place, "line_text").write.partitionBy(*place).text(folder, lineSep="\r\n")
+    pieces.select("export", "file_name").distinct().write.parquet(f"{folder}/{_FILE_NAMES}")
 
 
 def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
@@ -72,30 +78,29 @@ def read_export(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """
     # The ids follow how Spark splits the files, which can change with the size of the cluster.
     # So the files are read once and stored before anything relies on an id.
-    lines = stage(parse_lines(_all_lines(spark, table_files(spark, folder, table)), table))
+    lines = stage(parse_lines(_all_lines(spark, folder, table), table))
     headers = lines.dropna(subset="opens").groupBy("opens").agg(F.min("line_id").alias("line_id"))
-    # One id per file is less than the file listing that Spark already holds.
-    data_lines = lines.join(F.broadcast(headers), "line_id", "left_anti")
+    data_lines = lines.join(broadcast_if_small(headers.select("line_id")), "line_id", "left_anti")
     return data_lines.where(F.col("line_text") != "").drop("opens")
 
 
-def _all_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _all_lines(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """Every line. Those in the first split of a file name that file in ``opens``.
 
     The pieces that ``restore_files`` writes go by the name of the file that they make up.
     """
-    text = spark.read.text(paths, lineSep="\n")
+    text = spark.read.text(table_files(spark, folder, table), lineSep="\n")
     line, source = F.col("value"), F.col("_metadata")
-    file_name = source["file_name"]
-    if "export" in text.columns:
-        file_name = F.url_decode(F.left("export", F.length("export") - len(_PIECES_SUFFIX)))
     without_return = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    return text.select(
-        file_name.alias("file_name"),
+    columns = [
         F.monotonically_increasing_id().alias("line_id"),
         without_return.alias("line_text"),
         F.when(source["file_block_start"] == 0, source["file_path"]).alias("opens"),
-    )
+    ]
+    if "export" not in text.columns:
+        return text.select(source["file_name"].alias("file_name"), *columns)
+    names = spark.read.schema("export string, file_name string").parquet(f"{folder}/{_FILE_NAMES}")
+    return names.join(text.select("export", *columns), "export").drop("export")
 
 
 def split_fields(lines: DataFrame) -> DataFrame:
