@@ -17,7 +17,20 @@ class Event(NamedTuple):
 
 
 # Diwali moves from year to year. Its multipliers run from two days before it to three after.
-_DIWALI_DATES = (date(2023, 11, 12), date(2024, 11, 1))
+_DIWALI_DATES = (
+    date(2019, 10, 27),
+    date(2020, 11, 14),
+    date(2021, 11, 4),
+    date(2022, 10, 24),
+    date(2023, 11, 12),
+    date(2024, 11, 1),
+    date(2025, 10, 20),
+    date(2026, 11, 8),
+    date(2027, 10, 29),
+    date(2028, 10, 17),
+    date(2029, 11, 5),
+    date(2030, 10, 26),
+)
 _DIWALI_MULTIPLIERS = (1.20, 1.30, 1.45, 1.35, 1.25, 1.15)
 
 # The planned demand multipliers of the Indian festival year.
@@ -43,19 +56,44 @@ FESTIVALS = (
 )
 
 
+def _span(orders: DataFrame, first_day: date | None, last_day: date | None) -> list[date]:
+    """The first and last day, as given or else as in the orders; nothing if one is unknown."""
+    if first_day is None or last_day is None:
+        earliest, latest = orders.agg(F.min("order_date"), F.max("order_date")).first()
+        first_day, last_day = first_day or earliest, last_day or latest
+    return [first_day, last_day] if first_day and last_day else []
+
+
 def festival_calendar(
-    orders: DataFrame, events: Sequence[Event] = FESTIVALS, rainy_days: Sequence[date] = ()
+    orders: DataFrame,
+    events: Sequence[Event] = FESTIVALS,
+    rainy_days: Sequence[date] = (),
+    first_day: date | None = None,
+    last_day: date | None = None,
 ) -> DataFrame:
-    """A calendar table with every day from the first order to the last.
+    """A calendar table with every day of a span, by default from the first order to the last.
 
-    A day takes the first of ``events`` that matches it.
+    A day takes the first of ``events`` that matches it. The span is never trimmed. It is an error
+    if it goes beyond the years for which the built-in festivals are known or, with events of your
+    own, beyond a century; the usual cause is one order with a stray date.
     """
+    span = _span(orders, first_day, last_day)
+    years = _DIWALI_DATES[0].year, _DIWALI_DATES[-1].year
+    if span and events is not FESTIVALS:
+        years = span[0].year, span[0].year + 99
+    if any(not years[0] <= end.year <= years[1] for end in span):
+        raise ValueError(
+            f"the calendar would run from {span[0]} to {span[1]}, but the events cover {years[0]} "
+            f"to {years[1]}; name its first and last day, or pass events of your own"
+        )
+
     day = F.col("calendar_date")
     label = day.cast("string")
     names = [F.when(label.like(event.days), event.name) for event in events]
     multipliers = [F.when(label.like(event.days), event.multiplier) for event in events]
-    span = orders.agg(F.sequence(F.min("order_date"), F.max("order_date")).alias("days"))
-    return span.select(F.explode("days").alias("calendar_date")).select(
+    numbers = orders.sparkSession.range((span[1] - span[0]).days + 1 if span else 0)
+    dates = F.date_add(F.lit(span[0] if span else None).cast("date"), F.col("id").cast("int"))
+    return numbers.select(dates.alias("calendar_date")).select(
         day,
         F.coalesce(*names, F.lit(None)).cast("string").alias("event_name"),
         F.coalesce(*multipliers, F.lit(None)).cast("decimal(3,2)").alias("event_multiplier"),

@@ -1,8 +1,8 @@
 """Labels that are spelled in more than one way.
 
 The analyses compare text exactly, so ``upi`` and ``UPI `` are not ``UPI``, and an order marked
-``delivered`` is not delivered. Standardising the tables first gives the results of a database
-whose collation ignores case and trailing spaces.
+``delivered`` is not delivered. ``ignoring_case`` gives the results of a database whose collation
+ignores case, and ``with_standard_labels`` those of one that also ignores trailing spaces.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from platewise.operators.frames import union_all
 from platewise.operators.joins import broadcast_if_small
+from platewise.plans.enrichment import Pricing
 from platewise.schema import CUSTOMERS, ORDERS, PARTNERS, RESTAURANTS, Table
 from platewise.sources.marketplace import Marketplace
 
@@ -21,6 +22,48 @@ LABEL_KINDS = {
     ORDERS: {"payment_method": "payment", "order_status": "status"},
 }
 
+# The spellings that analyses test for. They are the standard, whichever others the data prefer.
+KNOWN_SPELLINGS = {
+    "status": ("Delivered", "Cancelled", "Failed", "Placed"),
+    "tier": ("Bronze", "Silver", "Gold", "Platinum"),
+    "price": ("Budget", "Mid-range", "Premium"),
+    "vehicle": ("Bike", "Scooter"),
+    "cuisine": Pricing.rainy_day_cuisines,
+}
+
+
+def _lower_case(text: Column) -> Column:
+    # Under the default collation, Spark would follow the locale of the machine.
+    return F.lower(F.collate(text, "UNICODE")).cast("string collate UTF8_BINARY")
+
+
+def _known_spelling(kind: Column, folded: Column) -> Column:
+    spellings = [
+        F.when((kind == known_kind) & (folded == spelling.lower()), spelling)
+        for known_kind, known in KNOWN_SPELLINGS.items()
+        for spelling in known
+    ]
+    return F.coalesce(*spellings)
+
+
+def ignoring_case(tables: Marketplace) -> Marketplace:
+    """The same tables with each label in its known spelling, or else in lower case.
+
+    Spaces and accents still matter. This costs no extra pass over the tables.
+    """
+
+    def folded(table: Table) -> DataFrame:
+        kinds = LABEL_KINDS.get(table, {})
+        rows = tables[table].withColumns({name: _lower_case(F.col(name)) for name in kinds})
+        return rows.withColumns(
+            {
+                name: F.coalesce(_known_spelling(F.lit(kind), F.col(name)), name)
+                for name, kind in kinds.items()
+            }
+        )
+
+    return Marketplace(folded)
+
 
 def _label(kind: str, column: str) -> Column:
     return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("spelling"))
@@ -29,7 +72,8 @@ def _label(kind: str, column: str) -> Column:
 def label_variants(tables: Marketplace) -> DataFrame:
     """Each ``spelling`` that differs from a ``standard`` one only in case or trailing spaces.
 
-    The standard is the spelling with the most ``uses``, and the first of those on a tie.
+    The standard is one of the ``KNOWN_SPELLINGS``, even if the tables never use it. Failing that,
+    it is the spelling with the most ``uses``, and the first of those on a tie.
     """
     labels = union_all(
         tables[table].select(F.inline(F.array(*map(_label, kinds.values(), kinds))))
@@ -39,10 +83,11 @@ def label_variants(tables: Marketplace) -> DataFrame:
         labels.dropna()
         .groupBy("kind", "spelling")
         .agg(F.count("*").alias("uses"))
-        .withColumn("folded", F.lower(F.rtrim("spelling")))
+        .withColumn("folded", _lower_case(F.rtrim("spelling")))
     )
     most_used = F.min_by("spelling", F.struct(-F.col("uses"), "spelling"))
-    standards = spellings.groupBy("kind", "folded").agg(most_used.alias("standard"))
+    standard = F.coalesce(_known_spelling(F.col("kind"), F.col("folded")), most_used)
+    standards = spellings.groupBy("kind", "folded").agg(standard.alias("standard"))
     return (
         spellings.join(standards, ["kind", "folded"])
         .where(F.col("spelling") != F.col("standard"))

@@ -12,7 +12,11 @@ placed AS (
 ),
 daily AS (
     SELECT calendar_date,
-           calendar_date - if(year(calendar_date) = 2023, DATE '2023-11-12', DATE '2024-11-01')
+           -- The dates of Diwali.
+           calendar_date - ['2019-10-27', '2020-11-14', '2021-11-04', '2022-10-24',
+                            '2023-11-12', '2024-11-01', '2025-10-20', '2026-11-08',
+                            '2027-10-29', '2028-10-17', '2029-11-05', '2030-10-26'
+                           ][year(calendar_date) - 2018]::DATE
                AS days_after_diwali,
            -- The planned demand multipliers of festival days and of the cricket season.
            coalesce(

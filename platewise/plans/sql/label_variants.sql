@@ -11,11 +11,20 @@ WITH labels (kind, spelling) AS (
     UNION ALL
     SELECT unnest(['payment', 'status']), unnest([payment_method, order_status])
     FROM food_orders
+),
+known (known_kind, known_spelling) AS (
+    SELECT 'status', unnest(['Delivered', 'Cancelled', 'Failed', 'Placed'])
+    UNION ALL SELECT 'tier', unnest(['Bronze', 'Silver', 'Gold', 'Platinum'])
+    UNION ALL SELECT 'price', unnest(['Budget', 'Mid-range', 'Premium'])
+    UNION ALL SELECT 'vehicle', unnest(['Bike', 'Scooter'])
+    UNION ALL SELECT 'cuisine', unnest(['Biryani', 'Fast Food', 'North Indian'])
 )
 SELECT kind, spelling,
-       first(spelling) OVER (PARTITION BY kind, lower(rtrim(spelling, ' '))
-                             ORDER BY count(*) DESC, spelling) AS standard,
+       coalesce(min(known_spelling),
+                first(spelling) OVER (PARTITION BY kind, lower(rtrim(spelling, ' '))
+                                      ORDER BY count(*) DESC, spelling)) AS standard,
        count(*) AS uses
 FROM labels
+LEFT JOIN known ON known_kind = kind AND lower(known_spelling) = lower(rtrim(spelling, ' '))
 GROUP BY kind, spelling
 QUALIFY spelling <> standard
