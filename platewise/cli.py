@@ -12,13 +12,17 @@ from platewise.jobs import queries as job_queries
 from platewise.jobs import reports
 from platewise.jobs.fact_table import OrderFactTable
 from platewise.jobs.load import load_database
+from platewise.jobs.order_history import OrderHistory
 from platewise.jobs.order_store import OrderStore, restaurant_monthly_revenue
+from platewise.jobs.profiles import refresh_profiles
 from platewise.models import queries as model_queries
+from platewise.models.demand_factors import fit_demand_factors
 from platewise.plans import queries as plan_queries
-from platewise.schema import CUSTOMERS, DELIVERIES, ORDER_UPDATES, ORDERS
+from platewise.plans.festivals import FESTIVALS, Event
+from platewise.schema import CALENDAR_DAYS, CUSTOMERS, DELIVERIES, ORDER_UPDATES, ORDERS
 from platewise.session import build_session
 from platewise.sources.catalog import Database
-from platewise.sources.csv_files import write_csv
+from platewise.sources.csv_files import read_csv, write_csv
 from platewise.sources.marketplace import Marketplace
 from platewise.streaming import queries as stream_queries
 from platewise.streaming.city_demand import CityHourlyDemand
@@ -71,17 +75,45 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _business_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save the seventeen business analyses of a database."""
     Database(spark, args.database).attach(args.location)
-    return reports.business_report(spark, args.database, args.output_dir, args.as_of)
+    return reports.business_report(
+        spark, args.database, args.output_dir, args.as_of, args.ignore_case
+    )
 
 
 def _exploratory_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Profile and clean five CSV tables, and save the headline figures and chart tables."""
-    return reports.exploratory_report(spark, args.input_dir, args.output_dir, not args.single_line)
+    return reports.exploratory_report(
+        spark, args.input_dir, args.output_dir, not args.single_line, args.extras
+    )
 
 
 def _advanced_report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Save the scores, segments, tiers and hotspots of five CSV tables."""
-    return reports.advanced_report(spark, args.input_dir, args.output_dir, not args.single_line)
+    return reports.advanced_report(
+        spark, args.input_dir, args.output_dir, not args.single_line, args.extras
+    )
+
+
+def _demand_calendar(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show planned beside real daily demand, under the built-in festivals or your own events."""
+    own_events = [Event(name, days, float(factor)) for name, days, factor in args.event]
+    return plan_queries.festival_demand_calendar(
+        spark, args.data_dir, own_events or FESTIVALS, args.rainy, args.first_day, args.last_day
+    )
+
+
+def _demand_factors(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Measure the effect on demand of the events and rainy days in a CSV or Parquet calendar."""
+    if args.calendar.endswith(".csv"):
+        calendar = read_csv(spark, args.calendar, CALENDAR_DAYS.ddl)
+    else:
+        calendar = spark.read.schema(CALENDAR_DAYS.ddl).parquet(args.calendar)
+    return fit_demand_factors(Marketplace.from_parquet(spark, args.data_dir).orders, calendar)
+
+
+def _refresh_profiles(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the account tables with their order values and ratings recomputed."""
+    return refresh_profiles(spark, Marketplace.from_parquet(spark, args.data_dir), args.output_dir)
 
 
 def _fact_table(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -96,7 +128,17 @@ def _fact_table(spark: SparkSession, args: argparse.Namespace) -> None:
 def _merge_updates(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a Parquet batch of order updates into stored orders and their revenue summary."""
     revenue = restaurant_monthly_revenue(spark, f"{args.store_dir}/restaurant_monthly_revenue")
-    store = OrderStore(spark, f"{args.store_dir}/orders", [revenue])
+    _apply_batch(spark, args, OrderStore(spark, f"{args.store_dir}/orders", [revenue]))
+
+
+def _order_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add a Parquet batch of order updates to a stored history of every order's versions."""
+    _apply_batch(spark, args, OrderHistory(spark, args.store_dir))
+
+
+def _apply_batch(
+    spark: SparkSession, args: argparse.Namespace, store: OrderStore | OrderHistory
+) -> None:
     if args.start_from:
         store.start_from(spark.read.schema(ORDERS.ddl).parquet(args.start_from))
     store.apply(spark.read.schema(ORDER_UPDATES.ddl).parquet(args.updates))
@@ -132,18 +174,38 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, "input_dir", "database")
     business = add("business-report", _business_report, "database", "output_dir")
     business.add_argument("--as-of", type=date.fromisoformat, help="count idle days to this date")
+    business.add_argument("--ignore-case", action="store_true", help="in cities, statuses and so on")
     for command in (load, business):
         command.add_argument("--location", help="the database's folder, if not in the warehouse")
     for name, run in [("exploratory", _exploratory_report), ("advanced", _advanced_report)]:
-        add(f"{name}-report", run, "input_dir", "output_dir").add_argument(
+        report = add(f"{name}-report", run, "input_dir", "output_dir")
+        report.add_argument(
             "--single-line", action="store_true", help="no value spans lines, so split large files"
         )
+        report.add_argument("--extras", action="store_true", help="add text and scatter tables")
+    calendar = add("demand-calendar", _demand_calendar, "data_dir")
+    for end in ("first", "last"):
+        calendar.add_argument(
+            f"--{end}-day", type=date.fromisoformat, help=f"by default that of the {end} order"
+        )
+    calendar.add_argument("--rainy", type=date.fromisoformat, nargs="+", default=[], metavar="DAY")
+    calendar.add_argument(
+        "--event",
+        nargs=3,
+        action="append",
+        default=[],
+        metavar=("NAME", "DAYS", "MULTIPLIER"),
+        help="in place of the built-in festivals; DAYS is yyyy-MM-dd, with %% for any part",
+    )
+    add("demand-factors", _demand_factors, "data_dir", "calendar")
+    add("refresh-profiles", _refresh_profiles, "data_dir", "output_dir")
     add("fact-table", _fact_table, "data_dir", "path").add_argument(
         "--month", help="rebuild only this yyyy-MM month, or 'undated'"
     )
-    add("merge-updates", _merge_updates, "updates", "store_dir").add_argument(
-        "--start-from", metavar="ORDERS", help="Parquet orders to fill a new store with"
-    )
+    for name, run in [("merge-updates", _merge_updates), ("order-history", _order_history)]:
+        add(name, run, "updates", "store_dir").add_argument(
+            "--start-from", metavar="ORDERS", help="Parquet orders to fill a new store with"
+        )
     add("stream", _stream, "job", "landing_dir", "job_dir").add_argument(
         "--every", help="keep running, with a batch at this interval, such as '1 minute'"
     )

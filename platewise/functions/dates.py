@@ -7,6 +7,8 @@ from platewise.functions import ColumnOrName, as_column
 
 WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
 
+DAY_SECONDS = 24 * 60 * 60
+
 # HH:mm:ss from 00:00:00 to 23:59:59. It ends in \z because $ would let a line feed through.
 TIME_OF_DAY = r"^(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
@@ -17,6 +19,18 @@ def hour_of(time: ColumnOrName) -> Column:
     return F.when(time.rlike(TIME_OF_DAY), F.substring(time, 1, 2).try_cast("int"))
 
 
+def second_of_day(time: ColumnOrName) -> Column:
+    """The seconds since midnight of an ``HH:mm:ss`` text; null for any other text."""
+    minutes, seconds = (F.substring(time, start, 2).try_cast("int") for start in (4, 7))
+    return hour_of(time) * 3600 + minutes * 60 + seconds
+
+
+def clock_time(second: Column) -> Column:
+    """Seconds since midnight as ``HH:mm:ss``."""
+    parts = (second / 3600, second / 60 % 60, second % 60)
+    return F.format_string("%02d:%02d:%02d", *(part.cast("int") for part in parts))
+
+
 def month_start(date: ColumnOrName) -> Column:
     """The first day of the month. It is much cheaper to group on than the month's label."""
     return F.trunc(date, "month")

@@ -13,13 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.jobs import cleaning, reports
 from platewise.jobs.export import export_to_csv, export_to_database
 from platewise.jobs.fact_table import OrderFactTable
-from platewise.jobs.load import load_database
+from platewise.jobs.load import QUARANTINE, load_database
+from platewise.jobs.order_history import OrderHistory
 from platewise.jobs.order_store import OrderStore, arrival_batches, restaurant_monthly_revenue
+from platewise.jobs.profiles import refresh_profiles
 from platewise.plans import cities, customers, partners, restaurants
 from platewise.plans.facts import order_sales, order_trips
 from platewise.plans.queries import REPORT_DATE
 from platewise.schema import CORE_TABLES, CUSTOMERS, ORDERS, Table
 from platewise.sources import raw_csv
+from platewise.sources.catalog import Database
 from platewise.sources.csv_files import read_csv, write_csv
 from platewise.sources.marketplace import Marketplace
 from platewise.sources.scratch import output_path, scratch_path
@@ -43,7 +46,13 @@ def _unused_database_name() -> str:
     return f"marketplace_{uuid.uuid4().hex[:12]}"
 
 
-def _apply_feed(store: OrderStore, tables: Marketplace) -> None:
+def _new_database(spark: SparkSession, data_dir: str) -> str:
+    tables, database = Marketplace.from_parquet(spark, data_dir), _unused_database_name()
+    export_to_database(spark, tables, database, scratch_path(spark, "database"))
+    return database
+
+
+def _apply_feed(store: OrderStore | OrderHistory, tables: Marketplace) -> None:
     store.start_from(tables.orders)
     for batch in arrival_batches(tables.order_updates, UPDATE_BATCHES):
         store.apply(batch)
@@ -61,6 +70,13 @@ def load_marketplace_database(
     return load_database(spark, exports, _unused_database_name(), location)
 
 
+def quarantined_lines(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the archived CSV exports into a new database, and list each line that is rejected."""
+    exports, database = _restored_exports(spark, data_dir, CORE_TABLES), _unused_database_name()
+    load_database(spark, exports, database, output_path(spark, work_dir, "database"))
+    return Database(spark, database).read(QUARANTINE)
+
+
 def read_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each line of the archived order files as a typed row, with how well it parsed."""
     exports = _restored_exports(spark, data_dir, [ORDERS])
@@ -91,10 +107,17 @@ def sql_report_job(
     spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: date = REPORT_DATE
 ) -> DataFrame:
     """Store the tables in a new database and save the seventeen business analyses of it."""
-    tables, database = Marketplace.from_parquet(spark, data_dir), _unused_database_name()
-    export_to_database(spark, tables, database, scratch_path(spark, "database"))
     output_dir = output_path(spark, work_dir, "business_report")
-    return reports.business_report(spark, database, output_dir, as_of)
+    return reports.business_report(spark, _new_database(spark, data_dir), output_dir, as_of)
+
+
+def case_insensitive_report_job(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """Save the seventeen business analyses as a database that ignores case would answer them."""
+    database = _new_database(spark, data_dir)
+    output_dir = output_path(spark, work_dir, "case_insensitive_report")
+    return reports.business_report(spark, database, output_dir, as_of, ignore_case=True)
 
 
 def exploratory_report_job(
@@ -175,3 +198,20 @@ def refresh_restaurant_monthly_revenue(
     store = OrderStore(spark, f"{folder}/orders", [revenue])
     _apply_feed(store, Marketplace.from_parquet(spark, data_dir))
     return revenue.read()
+
+
+def order_version_history(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Store every state that each order has had, applying the change feed batch by batch."""
+    history = OrderHistory(spark, output_path(spark, work_dir, "order_history"))
+    _apply_feed(history, Marketplace.from_parquet(spark, data_dir))
+    return history.read()
+
+
+def refresh_profile_figures(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Write the account tables with order values and ratings recomputed from real orders."""
+    folder = output_path(spark, work_dir, "refreshed_profiles")
+    return refresh_profiles(spark, Marketplace.from_parquet(spark, data_dir), folder)

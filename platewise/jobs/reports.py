@@ -20,6 +20,7 @@ from platewise.plans import (
     customers,
     delivery_times,
     demand,
+    labels,
     overview,
     partners,
     restaurants,
@@ -28,7 +29,7 @@ from platewise.plans.facts import completed_trips, order_trips
 from platewise.schema import CORE_TABLES, CUSTOMERS, DELIVERIES, ORDERS, PARTNERS, RESTAURANTS
 from platewise.sources.csv_files import read_csv, write_csv
 from platewise.sources.marketplace import Marketplace
-from platewise.sources.scratch import checkpoint, stage
+from platewise.sources.scratch import checkpoint, stage, temporary_stages
 
 
 class Result(NamedTuple):
@@ -65,20 +66,29 @@ def save_report(spark: SparkSession, results: Sequence[Result], output_dir: str)
     return union_all(side_by_side(spark, save, results))
 
 
+@temporary_stages()
 def business_report(
-    spark: SparkSession, database: str, output_dir: str, as_of: date | None = None
+    spark: SparkSession,
+    database: str,
+    output_dir: str,
+    as_of: date | None = None,
+    ignore_case: bool = False,
 ) -> DataFrame:
     """Save the seventeen business analyses of a database's tables, taken as they are stored.
 
-    ``as_of`` is the day to which idle customers are counted, by default today.
+    ``as_of`` is the day to which idle customers are counted, by default today. With
+    ``ignore_case``, labels that differ only in case are the same in every filter and group. The
+    overview is then vouched for by its cancelled orders, since its revenue ignores the status.
     """
-    tables = Marketplace.from_database(spark, database)
+    tables, overview_control = Marketplace.from_database(spark, database), "total_revenue"
+    if ignore_case:
+        tables, overview_control = labels.ignoring_case(tables), "cancelled_orders"
     orders, deliveries = tables.orders, tables.deliveries
     diners, kitchens, riders = tables.customers, tables.restaurants, tables.partners
     by = ["customer_id", "restaurant_id"]
     trips = stage(completed_trips(order_trips(orders, deliveries, by)))
     results = [
-        _result(overview.business_overview, orders, control="total_revenue"),
+        _result(overview.business_overview, orders, control=overview_control),
         _result(overview.avg_delivery_time, trips, control="avg_delivery_time_mins"),
         _result(overview.payment_breakdown, orders, control="total_revenue"),
         _result(restaurants.top_restaurants, orders, kitchens, control="total_revenue"),
@@ -119,12 +129,18 @@ def _profile_before_cleaning(tables: Marketplace, clean: CleanFacts) -> DataFram
     return union_all([overview.table_profile(dimensions), *facts])
 
 
+@temporary_stages()
 def exploratory_report(
-    spark: SparkSession, input_dir: str, output_dir: str, line_breaks: bool = True
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    line_breaks: bool = True,
+    extras: bool = False,
 ) -> DataFrame:
     """Profile and clean five CSV tables, and save the headline figures and ten chart tables.
 
-    Pass ``line_breaks=False`` if no value spans lines; Spark can then split large files.
+    Pass ``line_breaks=False`` if no value spans lines; Spark can then split large files. With
+    ``extras``, the headline figures as text and the scatter of minutes on distance are saved too.
     """
     tables = Marketplace.from_csv(spark, input_dir, line_breaks)
     clean = clean_facts(tables.orders, tables.deliveries)
@@ -147,16 +163,27 @@ def exploratory_report(
         _result(delivery_times.distance_time_trend, deliveries, control="point_no"),
         _result(overview.payment_counts, orders, control="order_count"),
     ]
+    if extras:
+        results += [
+            _result(overview.kpi_summary_text, trips, control="line_no"),
+            _result(delivery_times.distance_time_density, deliveries, control="delivery_count"),
+        ]
     return save_report(spark, results, output_dir)
 
 
+@temporary_stages()
 def advanced_report(
-    spark: SparkSession, input_dir: str, output_dir: str, line_breaks: bool = True
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str,
+    line_breaks: bool = True,
+    extras: bool = False,
 ) -> DataFrame:
     """Save scores, segments, demand peaks, partner tiers and city hotspots of five CSV tables.
 
     The tables are taken as they are: nothing is removed or filled. Pass ``line_breaks=False``
-    if no value spans lines; Spark can then split large files.
+    if no value spans lines; Spark can then split large files. With ``extras``, the scatter of each
+    segment's spend on its orders is saved too.
     """
     files = Marketplace.from_csv(spark, input_dir, line_breaks)
     diners, kitchens, riders, orders, deliveries = side_by_side(
@@ -179,4 +206,6 @@ def advanced_report(
         _result(partners.experience_vs_rating, tiers, control="delivery_count"),
         _result(cities.city_hotspots, trips, diners, control="total_revenue"),
     ]
+    if extras:
+        results.append(_result(customers.segment_spend_density, segments, control="customer_count"))
     return save_report(spark, results, output_dir)

@@ -22,12 +22,14 @@ from platewise.plans import (
     enrichment,
     facts,
     festivals,
+    fleet_load,
     identifiers,
     labels,
     matching,
     overview,
     partners,
     quality,
+    reordering,
     restaurants,
     sketches,
 )
@@ -388,10 +390,31 @@ def demand_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.demand_calendar(tables.orders, tables.calendar)
 
 
-def festival_demand_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Planned beside real daily demand from the built-in festivals, with no calendar table."""
+def festival_demand_calendar(
+    spark: SparkSession,
+    data_dir: str,
+    events: Sequence[festivals.Event] = festivals.FESTIVALS,
+    rainy_days: Sequence[date] = (),
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """Planned beside real daily demand from a list of festivals, with no calendar table."""
+    orders = Marketplace.from_parquet(spark, data_dir).orders
+    calendar = festivals.festival_calendar(orders, events, rainy_days, first_day, last_day)
+    return demand.demand_calendar(orders, calendar)
+
+
+def peak_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most deliveries under way at once in each city and day, beside its partners."""
+    return fleet_load.peak_delivery_load(Marketplace.from_parquet(spark, data_dir))
+
+
+def reorder_after_experience(
+    spark: SparkSession, data_dir: str, as_of: date = REPORT_DATE
+) -> DataFrame:
+    """How often customers order again within 60 days of a punctual, late or lost order."""
     tables = Marketplace.from_parquet(spark, data_dir)
-    return demand.demand_calendar(tables.orders, festivals.festival_calendar(tables.orders))
+    return reordering.reorder_after_experience(tables.orders, tables.deliveries, as_of)
 
 
 def lateness_rating_impact(spark: SparkSession, data_dir: str) -> DataFrame:

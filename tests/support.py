@@ -101,9 +101,9 @@ def update(update_id: int, order_id: str, at: str, is_deleted: bool = False, **c
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:
-        for table in ALL_TABLES:
-            path = f"{data_dir}/{table.dataset}.parquet"
-            connection.execute(f"CREATE VIEW {table.dataset} AS FROM '{path}'")
+        connection.execute("SET TimeZone = 'UTC'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
         return connection.sql(statement).to_arrow_table()
 
 

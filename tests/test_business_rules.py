@@ -8,7 +8,7 @@ import pytest
 from platewise import Marketplace
 from platewise.functions.rules import Segment
 from platewise.jobs import queries as jobs
-from platewise.plans import customers, facts, festivals, labels, partners, queries, restaurants
+from platewise.plans import customers, demand, facts, festivals, labels, partners, queries, restaurants
 from tests.support import delivery, order, rows_of, values_of
 
 CUSTOMER = {"customer_id": "C1", "customer_name": "Asha", "city": "Avel"}
@@ -239,6 +239,43 @@ def test_festival_calendar_covers_the_orders_without_gaps(spark, market):
     ]
 
 
+def test_a_stray_date_or_a_year_without_diwali_needs_a_span_or_own_events(spark, market):
+    stray = market(orders=[order("A", order_date="2025-10-20"), order("B", order_date="9999-12-31")])
+    own = [festivals.Event("Fair", "%-06-02", 2)]
+    for events in (festivals.FESTIVALS, own):
+        with pytest.raises(ValueError, match="9999-12-31"):
+            queries.festival_demand_calendar(spark, stray, events)
+    diwali = queries.festival_demand_calendar(spark, stray, last_day=date(2025, 10, 20))
+    assert rows_of(diwali, "demand_weight", "order_count") == [(pytest.approx(0.145), 1)]
+
+    unknown_year = market(orders=[order("A", order_date="2031-06-02")])
+    with pytest.raises(ValueError, match="2019 to 2030"):
+        queries.festival_demand_calendar(spark, unknown_year)
+    rainy_fair = queries.festival_demand_calendar(spark, unknown_year, own, [date(2031, 6, 2)])
+    assert values_of(rainy_fair, "demand_weight") == [pytest.approx(0.10 * 2 * 1.1)]
+
+
+@pytest.mark.parametrize("standardise", [labels.with_standard_labels, labels.ignoring_case])
+@pytest.mark.parametrize("statuses", [["delivered", "delivered", "Delivered"], ["DELIVERED"] * 3])
+def test_a_known_spelling_wins_even_if_it_is_rare_or_absent(spark, market, standardise, statuses):
+    data = market(orders=[order(str(n), order_status=status) for n, status in enumerate(statuses)])
+    orders = standardise(Marketplace.from_parquet(spark, data)).orders
+    assert values_of(demand.peak_months(orders), "total_orders") == [3]
+
+
+def test_ignoring_case_keeps_spaces_and_accents_apart_in_any_locale(spark, market):
+    names = ["ÉLI", "éli", "eli", "éli ", None]
+    data = market(customers=[{"customer_id": str(n), "city": city} for n, city in enumerate(names)])
+    locale = spark._jvm.java.util.Locale
+    usual = locale.getDefault()
+    locale.setDefault(locale.forLanguageTag("tr"))
+    try:
+        diners = labels.ignoring_case(Marketplace.from_parquet(spark, data)).customers
+        assert values_of(diners, "city") == ["éli", *names[1:]]
+    finally:
+        locale.setDefault(usual)
+
+
 def test_labels_take_the_spelling_that_is_most_used_across_tables(spark, market):
     data = market(
         customers=[{"customer_id": "C1", "city": "ÉLAN "}, {"customer_id": "C2"}],

@@ -34,10 +34,11 @@ def test_csv_files_go_through_the_load_and_the_reports(spark, tiny_dir, tmp_path
     exports, location = str(tmp_path / "exports"), str(tmp_path / "database")
     export_to_csv(spark, Marketplace.from_parquet(spark, tiny_dir), exports)
     main(["load", exports, "first_run", "--location", location])
-    main(["business-report", "second_run", str(tmp_path / "business"), "--location", location])
-    main(["exploratory-report", exports, str(tmp_path / "exploratory"), "--single-line"])
-    main(["advanced-report", exports, str(tmp_path / "advanced")])
-    for report, results in {"business": 17, "exploratory": 13, "advanced": 9}.items():
+    options = ["--location", location, "--ignore-case"]
+    main(["business-report", "second_run", str(tmp_path / "business"), *options])
+    main(["exploratory-report", exports, str(tmp_path / "exploratory"), "--single-line", "--extras"])
+    main(["advanced-report", exports, str(tmp_path / "advanced"), "--extras"])
+    for report, results in {"business": 17, "exploratory": 15, "advanced": 10}.items():
         assert len(list(tmp_path.glob(f"{report}/*/_SUCCESS"))) == results
 
 
@@ -49,6 +50,16 @@ def test_maintained_tables_are_built_and_updated(spark, awkward_dir, tmp_path):
     assert data_files(tmp_path / "restaurant_monthly_revenue")
 
 
+def test_own_events_reach_the_plan_and_the_fit(spark, market, tmp_path, capsys):
+    data = market(orders=[order("A")])
+    main(["demand-calendar", data, "--event", "Fair", "%-01-01", "5", "--rainy", "2024-01-01"])
+    assert "0.55" in capsys.readouterr().out
+    calendar = tmp_path / "own.csv"
+    calendar.write_text("calendar_date,event_name,event_multiplier,is_rainy\n2024-01-01,Fair,5,true")
+    main(["demand-factors", data, str(calendar)])
+    assert "Fair" in capsys.readouterr().out
+
+
 def test_stream_handles_what_has_arrived(spark, tmp_path):
     write_table(tmp_path / "orders" / "1.parquet", ORDERS, [order("A"), order("A")])
     write_table(tmp_path / "customers", CUSTOMERS, [{"customer_id": "C1", "city": "Avel"}])

@@ -1,8 +1,9 @@
 """What the batch jobs leave behind, and that it is the same after a rerun or a stop halfway."""
 
 import csv
+import random
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -12,7 +13,9 @@ from platewise.jobs.cleaning import clean_facts
 from platewise.jobs.export import export_to_csv, export_to_database
 from platewise.jobs.fact_table import OrderFactTable
 from platewise.jobs.load import load_database
+from platewise.jobs.order_history import OrderHistory
 from platewise.jobs.order_store import OrderStore, arrival_batches, restaurant_monthly_revenue
+from platewise.jobs.profiles import refresh_profiles
 from platewise.schema import CORE_TABLES
 from platewise.sources import files
 from platewise.sources.catalog import Database
@@ -81,6 +84,19 @@ def test_load_quarantines_with_reasons_and_survives_a_stop(spark, tmp_path):
     assert Marketplace.from_database(spark, "found_again").deliveries.count() == 1
 
 
+def test_files_of_any_name_are_read_and_keep_their_name(spark, market):
+    names = ["ऑर्डर_निर्यात_जनवरी_२०२४.csv", "n" * 300, "../a/b=c%20*.csv", "", "007"]
+    lines = [
+        {"table_name": "orders", "file_name": name, "line_no": number, "line_text": text}
+        for name in names
+        for number, text in enumerate(["header", "O1,,,,,,,"], 1)
+    ]
+    data = market(export_lines=[{"line_id": n, **line} for n, line in enumerate(lines)])
+    assert sorted(values_of(queries.read_order_files(spark, data), "file_name")) == sorted(names)
+    rejected = rows_of(queries.quarantined_lines(spark, data), "file_name", "reason")
+    assert sorted(rejected) == [(name, "repeated") for name in sorted(names)[1:]]
+
+
 def test_cleaning_reports_what_it_removed_and_changes_nothing_twice(spark, market, tmp_path):
     data = market(
         orders=[order("A", order_value=None)] * 3 + [order("B")],
@@ -120,7 +136,8 @@ def test_advanced_report_keeps_its_order_across_files(spark, tiny_dir, tmp_path)
 def test_rebuilding_a_month_replaces_only_that_month(spark, market, tmp_path):
     def tables(value, *days):
         orders = [order(str(day), order_date=day, order_value=value) for day in days]
-        return Marketplace.from_parquet(spark, market(orders=orders))
+        trips = [delivery(f"{day} {n}", str(day), 10 * n) for day in days for n in range(value)]
+        return Marketplace.from_parquet(spark, market(orders=orders, deliveries=trips * 2))
 
     table = OrderFactTable(spark, str(tmp_path))
     table.build(tables(1, "2024-01-31", "2024-02-29", "2024-03-01", None))
@@ -128,10 +145,14 @@ def test_rebuilding_a_month_replaces_only_that_month(spark, market, tmp_path):
     corrected = tables(2, "2024-01-31", "2024-02-29", None)
     for month in ("2024-02", "2024-03", None):
         table.rebuild_month(corrected, month)
-    values = rows_of(table.read(), "order_month", "order_value")
-    assert_same_rows(values, [("2024-01", 1), ("2024-02", 2), (None, 2)])
+    values = rows_of(table.read(), "order_month", "order_value", "delivery_count")
+    assert_same_rows(values, [("2024-01", 1, 1), ("2024-02", 2, 2), (None, 2, 2)])
     assert january and january <= data_files(tmp_path)
 
+    rebuilt = rows_of(table.read().where("order_month = '2024-02'"))
+    table.build(corrected)
+    assert rebuilt == rows_of(table.read().where("order_month = '2024-02'"))
+
 
 @pytest.fixture
 def open_store(spark, tmp_path):
@@ -157,7 +178,9 @@ def test_batches_can_come_in_any_order_and_twice(spark, awkward_dir, open_store)
     assert_matches_sql(revenue.read(), awkward_dir, made_afresh)
 
 
-@pytest.mark.parametrize("moment", ["before note", "torn note", "in swap", "after swap"])
+@pytest.mark.parametrize(
+    "moment", ["after orders", "before note", "torn note", "in swap", "after swap"]
+)
 def test_a_stop_within_a_batch_loses_nothing(spark, market, open_store, tmp_path, moment):
     days = {"moved": "01-05", "stays": "02-05", "withdrawn": "02-06", "far away": "06-01"}
     data = market(
@@ -170,20 +193,22 @@ def test_a_stop_within_a_batch_loses_nothing(spark, market, open_store, tmp_path
     tables = Marketplace.from_parquet(spark, data)
     store, _ = open_store()
     store.start_from(tables.orders)
-    june = {name for name in data_files(tmp_path / "orders") if "=2024-06" in name}
+    starting_files = data_files(tmp_path / "orders" / "start")
+    june = {name for name in data_files(tmp_path / "revenue") if "=2024-06" in name}
 
     stops = {
-        "before note": (files, "write_text", 1),
-        "torn note": (files, "write_text", 1),
+        "after orders": (files, "write_text", 1),
+        "before note": (files, "write_text", 2),
+        "torn note": (files, "write_text", 2),
         "in swap": (MonthlyTable, "replace_months", 1),
-        "after swap": (files, "write_text", 2),
+        "after swap": (files, "write_text", 3),
     }
     with stop_at(*stops[moment]):
         store.apply(tables.order_updates)
     if moment == "torn note":
         (tmp_path / "orders" / "_journal" / "staged.json").touch()
     if moment == "in swap":
-        (tmp_path / "orders" / "order_month=2024-02").rename(tmp_path / "lost in the swap")
+        (tmp_path / "revenue" / "month=2024-02").rename(tmp_path / "lost in the swap")
 
     store, revenue = open_store()
     store.start_from(tables.orders)
@@ -191,4 +216,48 @@ def test_a_stop_within_a_batch_loses_nothing(spark, market, open_store, tmp_path
     assert sorted(values_of(store.read(), "order_id")) == ["far away", "moved", "stays"]
     months = sorted(rows_of(revenue.read(), "month", "order_count"))
     assert months == [("2024-02", 1), ("2024-03", 1), ("2024-06", 1)]
-    assert june and june <= data_files(tmp_path / "orders")
+    assert june and june <= data_files(tmp_path / "revenue")
+    assert starting_files and starting_files == data_files(tmp_path / "orders" / "start")
+
+
+def test_history_takes_batches_in_any_order_after_a_stop_and_in_pieces(spark, awkward_dir, tmp_path):
+    tables = Marketplace.from_parquet(spark, awkward_dir)
+    history = OrderHistory(spark, str(tmp_path))
+    history.start_from(tables.orders)
+    early, late = arrival_batches(tables.order_updates, 2)
+    with stop_at(files, "write_text", call=2):
+        history.apply(early)
+    for batch in (late, early, late):
+        history.apply(batch)
+    assert_matches_sql(history.read(), awkward_dir, STATEMENTS["order_version_history"])
+    current = f"SELECT * EXCLUDE last_update_id FROM ({STATEMENTS['merge_order_updates']})"
+    assert_matches_sql(history.as_of(datetime(9000, 1, 1)), awkward_dir, current)
+
+
+def test_history_of_one_order_is_right_across_many_tasks(spark, market):
+    rng = random.Random(3)
+    changes = [
+        update(n, "A", f"{2000 + n}-01-01", rng.random() < 0.2, order_value=rng.choice([1, 1, 2]))
+        for n in range(100)
+    ]
+    changes += [update(n, "A", f"{2000 + n}-01-01", order_value=n // 199) for n in range(100, 200)]
+    data = market(orders=[order("A")], order_updates=changes)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        history = queries.order_version_history(spark, data)
+    assert_matches_sql(history, data, STATEMENTS["order_version_history"])
+
+
+def test_refreshed_profiles_are_stable_and_never_replace_their_input(spark, tiny_dir, tmp_path):
+    tables, folder = Marketplace.from_parquet(spark, tiny_dir), str(tmp_path / "once")
+    with stop_at(files, "check_replaceable", call=3):
+        refresh_profiles(spark, tables, folder)
+    refresh_profiles(spark, tables, folder)
+    written = Marketplace.from_parquet(spark, folder)
+    unchanged = (each.customers.drop("avg_order_value") for each in (written, tables))
+    assert_same_rows(*map(rows_of, unchanged))
+
+    refreshed = Marketplace(lambda table: (tables if table.parents else written)[table])
+    again = refresh_profiles(spark, refreshed, str(tmp_path / "twice"))
+    assert again.where("old_value IS DISTINCT FROM new_value").isEmpty()
+    with pytest.raises(FileExistsError, match="table to refresh"):
+        refresh_profiles(spark, refreshed, folder)

@@ -10,12 +10,24 @@ from tests.support import assert_matches_sql
 STATEMENTS = statements_in("platewise.plans")
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
+@pytest.mark.parametrize("name", [n for n in STATEMENTS if n != "festival_demand_calendar"])
 def test_analysis_matches_its_sql(spark, on_every_folder, name):
     query, statement = getattr(queries, name), STATEMENTS[name]
     on_every_folder(lambda folder: assert_matches_sql(query(spark, folder), folder, statement))
 
 
+def test_festival_calendar_matches_its_sql_or_refuses_a_stray_date(spark, on_every_folder, awkward_dir):
+    def check(folder: str) -> None:
+        if folder == awkward_dir:
+            with pytest.raises(ValueError, match="1500-02-28"):
+                queries.festival_demand_calendar(spark, folder)
+        else:
+            calendar = queries.festival_demand_calendar(spark, folder)
+            assert_matches_sql(calendar, folder, STATEMENTS["festival_demand_calendar"])
+
+    on_every_folder(check)
+
+
 def test_sales_are_the_same_when_too_many_to_broadcast(spark, awkward_dir):
     tables = Marketplace.from_parquet(spark, awkward_dir)
     sales = facts.order_sales(tables.orders, tables.deliveries, broadcast_ids=0)
