@@ -95,7 +95,8 @@ def bundle(texts: pa.Array, bundles: np.ndarray, space: Space) -> np.ndarray:
     grams, spellings = _number_grams(letters, space.gram_letters)
     in_one_text = owners[: len(grams)] == owners[space.gram_letters - 1 :]
     grams, rows = grams[in_one_text], bundles[owners[: len(grams)][in_one_text]]
-    parts, cells = grams // _GRAMS_PER_PRODUCT, rows * _GRAMS_PER_PRODUCT + grams % _GRAMS_PER_PRODUCT
+    parts, columns = np.divmod(grams, _GRAMS_PER_PRODUCT)
+    cells = rows * _GRAMS_PER_PRODUCT + columns
 
     vectors = space.letter_vectors(alphabet)
     rotated = [np.roll(vectors, turns, axis=1) for turns in reversed(range(space.gram_letters))]

@@ -52,7 +52,7 @@ def _windows(docs: DataFrame, window_lines: int) -> DataFrame:
 
 @staged
 def _covered_lines(docs: DataFrame, window_lines: int) -> DataFrame:
-    """For each ``doc`` that repeats windows, the lines ``covered`` and whether it ``is_emptied``."""
+    """For each ``doc`` that repeats windows, the lines ``covered``, and if it ``is_emptied``."""
     if window_lines < 1:
         raise ValueError("window_lines must be at least 1")
     place = F.struct("doc", "place")
@@ -117,7 +117,8 @@ def without_repeated_lines(
     If the rows have the ``length_column``, it gets the new length of each text that is cut.
     """
     rows, lines, mark = _with_cuts(docs, window_lines)
-    rows = rows.where(mark.isNull() | ~mark["is_emptied"]).withColumn("text", _cut_text(lines, mark))
+    rows = rows.where(mark.isNull() | ~mark["is_emptied"])
+    rows = rows.withColumn("text", _cut_text(lines, mark))
     if length_column in docs.columns:
         length = F.length("text").cast(docs.schema[length_column].dataType)
         rows = rows.withColumn(

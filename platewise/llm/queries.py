@@ -55,7 +55,9 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     )
 
 
-def packing_layout(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_layout(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Where each piece of each document lies once related documents are packed together."""
     return packed_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir).drop("token_ids")
 
@@ -92,7 +94,7 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     cut = substring_dedup.remove_repeated_passages(docs, substring_dedup.RepeatSearch(min_words=35))
     kept_words = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    return cut.withColumn("kept_sha256", F.sha2(kept_words, 256)).drop("text")
 
 
 def token_length_histogram(

@@ -119,8 +119,8 @@ def _spans(scan: SecretScan, text: str) -> list[Span]:
 def _scan(scan: SecretScan, texts: pa.Array) -> list[list[Span]]:
     """The spans of each text. One fast pass sets aside the texts in which no pattern occurs."""
     patterns = [_ASSIGNMENT.pattern, _ACCESS_KEY.pattern, _HEX.pattern, scan.candidate_pattern]
-    is_suspect = pc.match_substring_regex(texts, "|".join(patterns)).to_pylist()
-    return [_spans(scan, text.as_py()) if suspect else [] for text, suspect in zip(texts, is_suspect)]
+    suspects = pc.if_else(pc.match_substring_regex(texts, "|".join(patterns)), texts, "")
+    return [_spans(scan, text) if text else [] for text in suspects.to_pylist()]
 
 
 def _redact(scan: SecretScan, replacement: str, texts: pa.Array) -> pa.Array:

@@ -15,7 +15,7 @@ from platewise.sql_text import statements_in
 from tests.support import rows_of, tuples
 
 # Names that the operators give to their own working and result columns.
-CLASHING_NAMES = ("_work", "_WORK_", "doc", "node", "label", "score", "kept", "start", "a.b", "rows")
+CLASHING_NAMES = ("_work", "_WORK_", "doc", "node", "label", "score", "kept", "end", "a.b", "rows")
 
 ODD_TEXTS = (
     None,

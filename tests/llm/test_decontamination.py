@@ -44,7 +44,8 @@ def test_quotes_with_replaced_words_match_a_full_search(spark, rng, as_if_large)
         quote = rng.choice(items)[rng.choice([0, 0, 1]) :]
         for place in rng.sample(range(len(quote)), rng.randint(0, len(quote) // 4)):
             quote[place] = "other"
-        texts.append(" ".join(prose(rng, rng.randint(0, 8)) + quote + prose(rng, rng.randint(0, 8))))
+        before, after = prose(rng, rng.randint(0, 8)), prose(rng, rng.randint(0, 8))
+        texts.append(" ".join(before + quote + after))
     items = [" ".join(item) for item in items]
     flagged = flag_contamination(documents(spark, texts), table(spark, enumerate(items), ITEMS))
     found = by_id(flagged, "contaminated", "n_overlap_words", "item_ids")

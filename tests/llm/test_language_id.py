@@ -53,7 +53,7 @@ def test_a_text_is_the_sum_of_its_bound_grams(rng, size):
         own = space.letter_vectors(np.array([ord(letter) for letter in letters.replace(" ", "\0")]))
         expected = np.zeros(64)
         for start in range(len(own) - size + 1):
-            expected += np.prod([np.roll(own[start + n], size - 1 - n) for n in range(size)], axis=0)
+            expected += np.prod([np.roll(own[start + n], size - 1 - n) for n in range(size)], 0)
         assert vector.tolist() == expected.tolist()
 
 
@@ -61,7 +61,8 @@ def test_texts_without_letters_are_undetermined_and_long_ones_count_whole(spark,
     assert profiles.languages == ("xa", "xb")
     late_majority = " ".join(prose(rng, 60_000, "abc") + prose(rng, 140_000, "éüñ"))
     texts = [None, "", "12 !? ́", "CAB", "ñüé", late_majority, "q"]
-    found = by_id(language_id.identify_languages(documents(spark, texts), profiles), "lang_pred", "score")
+    identified = language_id.identify_languages(documents(spark, texts), profiles)
+    found = by_id(identified, "lang_pred", "score")
     assert found[:3] == [("und", 0.0)] * 3
     assert [lang for lang, _ in found[3:6]] == ["xa", "xb", "xb"]
     assert found[6][0] in profiles.languages

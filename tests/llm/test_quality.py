@@ -15,7 +15,7 @@ def measured_plainly(text: str | None) -> tuple:
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     uses = Counter(windows)
-    repeated = {n + step for n, window in enumerate(windows) if uses[window] > 1 for step in range(3)}
+    repeated = {n + k for n, window in enumerate(windows) if uses[window] > 1 for k in range(3)}
     symbols = len(re.findall(r"[#*$%&|<>]", text or ""))
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
 

@@ -14,14 +14,15 @@ def counting_all_windows(texts: list, size: int) -> list[tuple]:
     uses = Counter(window for own in windows for window in own)
     expected = []
     for words, own in zip(split, windows):
-        gone = {n + step for n, window in enumerate(own) if uses[window] > 1 for step in range(size)}
+        gone = {n + k for n, window in enumerate(own) if uses[window] > 1 for k in range(size)}
         expected.append((len(words), len(gone), [w for n, w in enumerate(words) if n not in gone]))
     return expected
 
 
 def assert_exact(spark, texts: list, search: RepeatSearch) -> None:
     cut = remove_repeated_passages(documents(spark, texts), search)
-    found = [(n, gone, words_of(text)) for n, gone, text in by_id(cut, "n_words", "n_removed", "text")]
+    rows = by_id(cut, "n_words", "n_removed", "text")
+    found = [(n_words, n_removed, words_of(text)) for n_words, n_removed, text in rows]
     assert found == counting_all_windows(texts, search.min_words)
 
 
@@ -30,7 +31,9 @@ def test_query_matches_sql(spark, sample_dir):
     corpus.assert_matches_statement(result, sample_dir, "deduplicated_passages")
 
 
-@pytest.mark.parametrize("search", [RepeatSearch(12, 4, 5), RepeatSearch(13, 9), RepeatSearch(12, 11)])
+@pytest.mark.parametrize(
+    "search", [RepeatSearch(12, 4, 5), RepeatSearch(13, 9), RepeatSearch(12, 11)]
+)
 def test_texts_of_two_words_where_nearly_every_anchor_is_shared(spark, rng, as_if_large, search):
     texts = [" ".join(rng.choices("ab", k=rng.randint(0, 40))) for _ in range(50)]
     assert_exact(spark, [*texts, "c " * 12, "d " * 13, "e f " * 40], search)
@@ -41,7 +44,8 @@ def test_overlapping_quotes_of_a_hot_passage_and_odd_texts(spark, rng, as_if_lar
     for _ in range(150):
         start = rng.choice([0, rng.randrange(360)])
         quote = passage[start : start + rng.randint(30, 40)]
-        texts.append(" ".join(prose(rng, rng.randint(0, 50)) + quote + prose(rng, rng.randint(0, 9))))
+        before, after = prose(rng, rng.randint(0, 50)), prose(rng, rng.randint(0, 9))
+        texts.append(" ".join(before + quote + after))
     very_long = prose(rng, 200_000)
     texts += [*ODD_TEXTS, " ".join(very_long), "\n".join(very_long[-35:]), " ".join(very_long[:34])]
     assert_exact(spark, texts, RepeatSearch(35, seeds_per_run=16))

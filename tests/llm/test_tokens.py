@@ -78,7 +78,8 @@ def test_histogram_answers_like_a_list_of_all_lengths(spark, tiny_dir, path):
 
 def test_histogram_of_odd_rows_and_of_none(spark, path):
     rows = [(None, None), (1, ""), (2, "a a"), (2, "a a"), (3, "a " * 700_000)]
-    histogram = token_counts.length_histogram(corpus.with_clashing_columns(table(spark, rows)), path)
+    docs = corpus.with_clashing_columns(table(spark, rows))
+    histogram = token_counts.length_histogram(docs, path)
     assert sorted(rows_of(histogram, "n_tokens", "n_docs")) == [(0, 2), (2, 2), (700_000, 1)]
     empty = token_counts.length_histogram(table(spark, []), path)
     assert empty.collect() == []
@@ -90,7 +91,8 @@ def sequence_sizes(pieces: list, expected: list[list[int]]) -> list[int]:
     """Check that the pieces tile both the documents and the sequences, and measure the latter."""
     packed, filled = Counter(), Counter()
     for piece in sorted(pieces, key=lambda piece: piece.start):
-        assert (piece.start, piece.doc_tokens) == (packed[piece.doc_id], len(expected[piece.doc_id]))
+        assert piece.start == packed[piece.doc_id]
+        assert piece.doc_tokens == len(expected[piece.doc_id])
         packed[piece.doc_id] += piece.length
     for piece in sorted(pieces, key=lambda piece: piece.offset):
         assert piece.offset == filled[piece.sequence_id] and piece.length > 0

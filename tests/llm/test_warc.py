@@ -92,7 +92,8 @@ def test_damage_is_reported_record_by_record(spark, tmp_path):
     (tmp_path / "a.warc.gz").write_bytes(b"".join(map(gzip.compress, late)) + b"\x1f\x8b\x08")
     (tmp_path / "b.warc").write_bytes(b"".join(early) + whole("cut", b"x" * 50)[:-20])
 
-    assert bag(warc.read_archives(spark, str(tmp_path)), "record_id", "payload", "problem") == Counter(
+    records = warc.read_archives(spark, str(tmp_path))
+    assert bag(records, "record_id", "payload", "problem") == Counter(
         [
             ("sound", b"abcde", None),
             ("plain", b"3\r\nabc", None),
