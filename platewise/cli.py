@@ -174,7 +174,7 @@ def _parser() -> argparse.ArgumentParser:
     load = add("load", _load, "input_dir", "database")
     business = add("business-report", _business_report, "database", "output_dir")
     business.add_argument("--as-of", type=date.fromisoformat, help="count idle days to this date")
-    business.add_argument("--ignore-case", action="store_true", help="in cities, statuses and so on")
+    business.add_argument("--ignore-case", action="store_true", help="in labels, such as cities")
     for command in (load, business):
         command.add_argument("--location", help="the database's folder, if not in the warehouse")
     for name, run in [("exploratory", _exploratory_report), ("advanced", _advanced_report)]:

@@ -73,7 +73,8 @@ class OrderFactTable:
             first_day = F.lit(datetime.fromisoformat(f"{month}-01").date())
             in_month = order_date.between(first_day, F.last_day(first_day))
         orders = stage(tables.orders.where(in_month).distinct())
-        in_range = F.col("order_id").between(*orders.agg(F.min("order_id"), F.max("order_id")).first())
+        lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
+        in_range = F.col("order_id").between(lowest, highest)
         deliveries = tables.deliveries.where(in_range).join(orders, "order_id", "left_semi")
         self._table.replace_months(stage(order_facts(orders, deliveries, tables)), [month])
 

@@ -34,7 +34,8 @@ def _refresh(figure: _Figure, accounts: DataFrame, facts: DataFrame, path: str)
         raise FileExistsError(f"{path} is the table to refresh; name another folder")
 
     kind, count = accounts.schema[stored].dataType, F.count(figure.observed_as)
-    mean = round_half_up(decimal_ratio(F.sum(figure.observed_as), count), kind.precision, kind.scale)
+    exact_mean = decimal_ratio(F.sum(figure.observed_as), count)
+    mean = round_half_up(exact_mean, kind.precision, kind.scale)
     means = stage(facts.groupBy(key).agg(count.alias("value_count"), mean.alias("mean")))
     refreshed = accounts.join(means, key, "left").withColumn(stored, F.coalesce("mean", stored))
     refreshed.select(figure.table.columns).write.parquet(path, mode="overwrite")

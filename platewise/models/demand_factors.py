@@ -24,7 +24,7 @@ _EFFECTS = (
 def _days(orders: DataFrame, calendar: DataFrame) -> DataFrame:
     """Each day's event and ``terms``: how much of each of the effects it has, then its demand."""
     day = F.col("calendar_date")
-    counts = distinct_orders(orders, F.col("order_date").alias("calendar_date")).groupBy(day).count()
+    placed = distinct_orders(orders, F.col("order_date").alias("calendar_date"))
     first, last = overall(calendar, F.min(day)), overall(calendar, F.max(day))
     terms = [
         F.lit(1),
@@ -34,7 +34,7 @@ def _days(orders: DataFrame, calendar: DataFrame) -> DataFrame:
         F.log1p(F.zeroifnull("count")),
     ]
     as_numbers = F.array(*(term.cast("double") for term in terms)).alias("terms")
-    return calendar.join(counts, "calendar_date", "left").select(
+    return calendar.join(placed.groupBy(day).count(), "calendar_date", "left").select(
         "event_name", "event_multiplier", as_numbers
     )
 

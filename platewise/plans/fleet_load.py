@@ -51,11 +51,11 @@ def peak_delivery_load(tables: Marketplace) -> DataFrame:
     """
     changes = stage(_load_changes(tables))
     by_second = Window.partitionBy("city", "day").orderBy("second")
-    highest = F.max(F.struct("rise", (-F.col("second")).alias("earliness")))
+    top = F.max(F.struct("rise", (-F.col("second")).alias("earliness"))).alias("top")
     days = (
         changes.withColumn("rise", F.sum("change").over(by_second))
         .groupBy("city", "day")
-        .agg(F.sum("starts").alias("trip_count"), F.sum("change").alias("net"), highest.alias("top"))
+        .agg(F.sum("starts").alias("trip_count"), F.sum("change").alias("net"), top)
     )
     joined = (
         tables.partners.dropna(subset=["city", "join_date"])

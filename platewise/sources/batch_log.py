@@ -12,6 +12,9 @@ from platewise.sources.parquet import no_rows, partition_folder, read_folders, w
 
 _NOTE = "_batches"
 
+# Some values of the dividing column, or None for all of them.
+Parts = Collection[str | None] | None
+
 
 class BatchLog:
     """Each batch writes one folder, a *run*, sorted by ``key`` and perhaps divided by a column.
@@ -43,12 +46,10 @@ class BatchLog:
         self.division = [divided_by] if divided_by else []
         self._fan_in = fan_in
 
-    def read(
-        self, batches: int | None = None, parts: Collection[str | None] | None = None
-    ) -> DataFrame:
+    def read(self, batches: int | None = None, parts: Parts = None) -> DataFrame:
         """The rows of the first so many batches, by default all finished, with their ``batch_id``.
 
-        With ``parts``, only the folders of those values of the dividing column are listed.
+        With ``parts``, only their folders are listed.
         """
         runs = self._runs(self._finished() if batches is None else batches)
         return self._rows(runs, parts)
@@ -69,6 +70,10 @@ class BatchLog:
         files.write_text(self.spark, f"{self.path}/{run}/{_NOTE}", f"{batch_id + 1}\n")
         return self._rows([run]).where(F.col("batch_id") == batch_id)
 
+    def folders_of(self, parts: Parts) -> list[str] | None:
+        """The names that the parts have inside a run."""
+        return None if parts is None else [partition_folder(*self.division, part) for part in parts]
+
     def _runs(self, batches: int) -> set[str]:
         runs, size = set(), 1
         while batches:
@@ -83,7 +88,10 @@ class BatchLog:
         notes = (files.read_text(self.spark, path) for path in paths)
         return max((int(note) for note in notes if note.endswith("\n")), default=0)
 
-    def _rows(self, runs: Collection[str], parts: Collection[str | None] | None = None) -> DataFrame:
-        only = None if parts is None else [partition_folder(*self.division, p) for p in parts]
-        stored = [read_folders(self.spark, f"{self.path}/{run}", self.schema, only) for run in runs]
+    def _rows(self, runs: Collection[str], parts: Parts = None) -> DataFrame:
+        stored = []
+        for path in (f"{self.path}/{run}" for run in sorted(runs)):
+            if not files.exists(self.spark, f"{path}/{_NOTE}"):
+                raise FileNotFoundError(f"{path} is missing, and with it some earlier batches")
+            stored.append(read_folders(self.spark, path, self.schema, self.folders_of(parts)))
         return union_all(stored) if stored else no_rows(self.spark, self.schema)

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 # What a Spark job leaves in its output folder, whether or not it finishes.
 _OUTPUT_NAMES = ("part-*", "_SUCCESS", "_temporary", ".spark-staging-*", ".*.crc")
 
+_temporary_folders: set[str] = set()
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -80,9 +82,12 @@ def make_temporary_folder(spark: SparkSession, path: str) -> None:
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+    _temporary_folders.add(location.toString())
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Remove a scratch folder that this application named and made."""
+    """Remove a folder that lies directly in a temporary folder of this process, and no other."""
     file_system, location = _locate(spark, path)
+    if location.getParent().toString() not in _temporary_folders:
+        raise PermissionError(f"{path} was not made by this application")
     file_system.delete(location, True)

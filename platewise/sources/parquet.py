@@ -25,6 +25,7 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 def write_sorted(rows: DataFrame, path: str, key: str, divided_by: Sequence[str] = ()) -> None:
     """Replace a table by files in key order, so that a filter on the key skips most of them."""
+    files.check_replaceable(rows.sparkSession, path, "_*", *(f"{name}=*" for name in divided_by))
     in_order = rows.repartitionByRange(*divided_by, key).sortWithinPartitions(*divided_by, key)
     writer = in_order.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(divided_by))

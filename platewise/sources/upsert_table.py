@@ -1,13 +1,12 @@
 """A Parquet table whose rows are replaced by key, at a cost that follows the changes."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platewise.sources import files
-from platewise.sources.batch_log import BatchLog
-from platewise.sources.parquet import partition_folder, read_folders, write_sorted
+from platewise.sources.batch_log import BatchLog, Parts
+from platewise.sources.parquet import read_folders, write_sorted
 
 
 class UpsertTable:
@@ -35,7 +34,6 @@ class UpsertTable:
     def start_from(self, rows: DataFrame) -> None:
         """Store the rows that precede batch 0, in place of any earlier try."""
         log = self._log
-        files.check_replaceable(log.spark, self._start_path, *(f"{c}=*" for c in log.division))
         rows = rows.withColumn("batch_id", F.lit(-1).cast("long")).select(log.schema.names)
         write_sorted(rows, self._start_path, log.key, log.division)
 
@@ -54,21 +52,22 @@ class UpsertTable:
         key, parts = self._log.key, None
         in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
 
-        def versions(parts: Collection[str | None] | None) -> DataFrame:
+        def versions(parts: Parts) -> DataFrame:
             stored = self._starting_rows(parts).union(self._log.read(before_batch, parts))
             return stored.where(in_range).join(keys, key, "left_semi")
 
         if self._log.division:
-            parts = [part for (part,) in versions(None).select(self._log.division).distinct().collect()]
+            holding_keys = versions(None).select(self._log.division).distinct()
+            parts = [part for (part,) in holding_keys.collect()]
         return self._newest(versions(parts)).drop("batch_id")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Insert or replace rows by key. Repeating the latest batch changes nothing."""
         self._log.append(rows, batch_id, fold=self._newest)
 
-    def _starting_rows(self, parts: Collection[str | None] | None = None) -> DataFrame:
-        only = None if parts is None else [partition_folder(*self._log.division, p) for p in parts]
-        return read_folders(self._log.spark, self._start_path, self._log.schema, only)
+    def _starting_rows(self, parts: Parts = None) -> DataFrame:
+        log = self._log
+        return read_folders(log.spark, self._start_path, log.schema, log.folders_of(parts))
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*self._log.schema.names), "batch_id").alias("newest")

@@ -8,7 +8,16 @@ import pytest
 from platewise import Marketplace
 from platewise.functions.rules import Segment
 from platewise.jobs import queries as jobs
-from platewise.plans import customers, demand, facts, festivals, labels, partners, queries, restaurants
+from platewise.plans import (
+    customers,
+    demand,
+    facts,
+    festivals,
+    labels,
+    partners,
+    queries,
+    restaurants,
+)
 from tests.support import delivery, order, rows_of, values_of
 
 CUSTOMER = {"customer_id": "C1", "customer_name": "Asha", "city": "Avel"}
@@ -240,7 +249,7 @@ def test_festival_calendar_covers_the_orders_without_gaps(spark, market):
 
 
 def test_a_stray_date_or_a_year_without_diwali_needs_a_span_or_own_events(spark, market):
-    stray = market(orders=[order("A", order_date="2025-10-20"), order("B", order_date="9999-12-31")])
+    stray = market(orders=[order(day, order_date=day) for day in ("2025-10-20", "9999-12-31")])
     own = [festivals.Event("Fair", "%-06-02", 2)]
     for events in (festivals.FESTIVALS, own):
         with pytest.raises(ValueError, match="9999-12-31"):

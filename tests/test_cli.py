@@ -5,7 +5,7 @@ import pytest
 from platewise import Marketplace
 from platewise.cli import main, named_queries
 from platewise.jobs.export import export_to_csv
-from platewise.schema import CUSTOMERS, ORDERS
+from platewise.schema import CALENDAR_DAYS, CUSTOMERS, ORDERS
 from tests.support import data_files, order, rows_of, write_table
 
 
@@ -36,7 +36,8 @@ def test_csv_files_go_through_the_load_and_the_reports(spark, tiny_dir, tmp_path
     main(["load", exports, "first_run", "--location", location])
     options = ["--location", location, "--ignore-case"]
     main(["business-report", "second_run", str(tmp_path / "business"), *options])
-    main(["exploratory-report", exports, str(tmp_path / "exploratory"), "--single-line", "--extras"])
+    options = ["--single-line", "--extras"]
+    main(["exploratory-report", exports, str(tmp_path / "exploratory"), *options])
     main(["advanced-report", exports, str(tmp_path / "advanced"), "--extras"])
     for report, results in {"business": 17, "exploratory": 15, "advanced": 10}.items():
         assert len(list(tmp_path.glob(f"{report}/*/_SUCCESS"))) == results
@@ -55,7 +56,7 @@ def test_own_events_reach_the_plan_and_the_fit(spark, market, tmp_path, capsys):
     main(["demand-calendar", data, "--event", "Fair", "%-01-01", "5", "--rainy", "2024-01-01"])
     assert "0.55" in capsys.readouterr().out
     calendar = tmp_path / "own.csv"
-    calendar.write_text("calendar_date,event_name,event_multiplier,is_rainy\n2024-01-01,Fair,5,true")
+    calendar.write_text(",".join(CALENDAR_DAYS.columns) + "\n2024-01-01,Fair,5,true")
     main(["demand-factors", data, str(calendar)])
     assert "Fair" in capsys.readouterr().out
 

@@ -220,7 +220,7 @@ def test_a_stop_within_a_batch_loses_nothing(spark, market, open_store, tmp_path
     assert starting_files and starting_files == data_files(tmp_path / "orders" / "start")
 
 
-def test_history_takes_batches_in_any_order_after_a_stop_and_in_pieces(spark, awkward_dir, tmp_path):
+def test_history_takes_batches_in_any_order_and_after_a_stop(spark, awkward_dir, tmp_path):
     tables = Marketplace.from_parquet(spark, awkward_dir)
     history = OrderHistory(spark, str(tmp_path))
     history.start_from(tables.orders)

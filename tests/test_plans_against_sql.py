@@ -16,7 +16,7 @@ def test_analysis_matches_its_sql(spark, on_every_folder, name):
     on_every_folder(lambda folder: assert_matches_sql(query(spark, folder), folder, statement))
 
 
-def test_festival_calendar_matches_its_sql_or_refuses_a_stray_date(spark, on_every_folder, awkward_dir):
+def test_festivals_match_their_sql_or_refuse_a_stray_date(spark, on_every_folder, awkward_dir):
     def check(folder: str) -> None:
         if folder == awkward_dir:
             with pytest.raises(ValueError, match="1500-02-28"):

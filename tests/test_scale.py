@@ -88,7 +88,7 @@ def executed_plans(spark, monkeypatch):
 def test_a_merge_reads_only_ids_outside_its_months_and_writes_only_its_orders(
     spark, market, tmp_path, executed_plans
 ):
-    orders = [order(f"O{month}{n}", order_date=f"2024-0{month}-01") for month in "123" for n in "ab"]
+    orders = [order(f"O{m}{n}", order_date=f"2024-0{m}-01") for m in "123" for n in "ab"]
     data = market(orders=orders, order_updates=[update(1, "O2a", "2024-05-01")])
     tables, store = Marketplace.from_parquet(spark, data), OrderStore(spark, str(tmp_path))
     store.start_from(tables.orders)

@@ -76,6 +76,8 @@ def test_ledger_completes_a_batch_of_which_only_a_part_was_stored(spark, tmp_pat
     assert sorted(values_of(ledger.admit(spark.range(2, 6), batch_id=1), "id")) == [3, 4, 5]
     assert ledger.admit(spark.range(0), batch_id=2).isEmpty()
     assert sorted(values_of(ledger.read(), "id")) == list(range(6))
+    with pytest.raises(FileNotFoundError, match="earlier batches"):
+        ledger.admit(spark.range(9), batch_id=4)
 
 
 def test_ledger_ignores_task_output_that_a_killed_write_left_behind(spark, tmp_path):

@@ -1,6 +1,6 @@
 """One small marketplace, and what the analyses must say about it, worked out by hand."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 from decimal import Decimal
 
 import pytest
@@ -255,7 +255,7 @@ def test_type_and_key_violations_of_a_few_lines(spark, market):
     assert_rows(
         queries.type_violations(spark, data),
         "line_id column_name problem",
-        [(line, *bad) for line in (2, 3) for bad in bad_values] + [(9, "restaurant_id", "too_long")],
+        [(n, *bad) for n in (2, 3) for bad in bad_values] + [(9, "restaurant_id", "too_long")],
     )
     assert_rows(
         queries.primary_key_violations(spark, data),
@@ -297,7 +297,7 @@ def test_versions_of_an_order_that_is_changed_withdrawn_and_restored(spark, mark
     history = jobs.order_version_history(spark, market(orders=[order("A")], order_updates=changes))
 
     def at(day: int | None) -> datetime | None:
-        return day and datetime.fromisoformat(f"2024-02-0{day}T00:00+00:00").astimezone().replace(tzinfo=None)
+        return day and datetime(2024, 2, day, tzinfo=timezone.utc).astimezone().replace(tzinfo=None)
 
     spans = [(None, 2, 100.0), (2, 3, 2.0), (3, 4, 3.0), (4, 5, 2.0), (6, None, 2.0)]
     expected = [(n, at(start), at(end), value) for n, (start, end, value) in enumerate(spans, 1)]
