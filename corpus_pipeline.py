@@ -64,10 +64,13 @@ STAGES = [
 
 
 @staged
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, each result stored as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
+def _apply_stages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     *filters, (_, last) = STAGES
     for _, apply in filters:
         docs = staged(apply)(spark, docs, sf_dir)
     return last(spark, docs, sf_dir)
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to the folder's documents, each result stored as Parquet for the next."""
+    return _apply_stages(spark, read_table(spark, sf_dir, "documents"), sf_dir)
