@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from platewise.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEAN_UP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _run_folders: dict[str, str] = {}
+_settings_before: list[str] = []
 _lock = threading.RLock()
 # The tables staged so far in the innermost ``temporary_stages`` block, if there is one.
 _temporary: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("stages", default=None)
@@ -91,14 +93,31 @@ def temporary_stages() -> Iterator[None]:
             files.remove_own_folder(spark, path)
 
 
+@contextmanager
+def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each query's shuffle files when it ends, not at some later clean-up."""
+    with _lock:
+        _settings_before.append(spark.conf.get(_SHUFFLE_CLEAN_UP_SETTING))
+        spark.conf.set(_SHUFFLE_CLEAN_UP_SETTING, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            spark.conf.set(_SHUFFLE_CLEAN_UP_SETTING, _settings_before.pop())
+
+
 def staged(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function stage its result, and then remove the tables that it staged on the way."""
+    """Make a function stage its result, and give back the tables and shuffle files on the way.
+
+    Its first argument is a DataFrame or the session.
+    """
 
     @wraps(compute)
-    def compute_and_store(*arguments, **options) -> DataFrame:
+    def compute_and_store(source: DataFrame | SparkSession, *arguments, **options) -> DataFrame:
+        spark = source if isinstance(source, SparkSession) else source.sparkSession
         outer = _temporary.get()
-        with temporary_stages():
-            return _store(compute(*arguments, **options), outer)
+        with temporary_stages(), _dropping_shuffle_files(spark):
+            return _store(compute(source, *arguments, **options), outer)
 
     return compute_and_store
 
