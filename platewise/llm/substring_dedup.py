@@ -176,9 +176,8 @@ def _extend(search: RepeatSearch, seeds: pa.RecordBatch) -> Iterator[dict]:
 
 
 @staged
-def _seed_positions(docs: DataFrame, search: RepeatSearch) -> DataFrame:
+def _seed_positions(texts: DataFrame, search: RepeatSearch) -> DataFrame:
     """For each ``doc`` with seeds, their ``positions`` and the ``occurrences`` of their anchors."""
-    texts = docs.select(document_key(), "text")
     anchors = stage(map_texts(texts, partial(_list_anchors, search), _ANCHORS))
     return (
         sharing_a_key(anchors, ["anchor"])
@@ -207,10 +206,9 @@ def _maximal(matches: DataFrame) -> DataFrame:
 
 @staged
 def _repeats(docs: DataFrame, search: RepeatSearch) -> DataFrame:
-    docs = docs.select("doc_id", "text")
-    seeded, mark = join_marks(docs, _seed_positions(docs, search), "inner")
-    parts = [mark[name].alias(name) for name in ("doc", "positions", "occurrences")]
-    seeds = map_texts(seeded.select("text", *parts), partial(_flank_seeds, search), _SEEDS)
+    texts = docs.select(document_key(), "text")
+    seeded = texts.join(_seed_positions(texts, search), "doc")
+    seeds = map_texts(seeded, partial(_flank_seeds, search), _SEEDS)
 
     runs = F.ceil(F.col("occurrences") / search.seeds_per_run)
     dealt = seeds.repartition("anchor", F.pmod(F.xxhash64("doc", "position"), runs))
