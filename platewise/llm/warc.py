@@ -49,11 +49,15 @@ _SEGMENTS = f"{_HEAD}, origin_id string, number long, total_length long, block b
 
 @dataclass(frozen=True)
 class ArchiveLayout:
-    """The most bytes in an HTTP chunk, in a record's block, and in the blocks of one file."""
+    """The most bytes in an HTTP chunk, in a record's block, and in the blocks of one file.
+
+    A payload of fewer than ``min_revisit_bytes`` is stored again rather than revisited.
+    """
 
     chunk_bytes: int = 4 << 10
     segment_bytes: int = 16 << 10
     file_bytes: int = 256 << 20
+    min_revisit_bytes: int = 0
     captured_at: datetime = field(default_factory=lambda: datetime.now(timezone.utc))
 
     def __post_init__(self):
@@ -157,7 +161,8 @@ def write_archives(pages: DataFrame, folder: str, layout: ArchiveLayout | None =
         F.coalesce("html", F.lit("")).cast("binary").alias("payload"),
     )
     with temporary_stages():
-        marked, mark = join_marks(pages, _revisits(pages), key=F.col("doc"))
+        revisits = _revisits(pages.where(F.length("payload") >= layout.min_revisit_bytes))
+        marked, mark = join_marks(pages, revisits, key=F.col("doc"))
         described = marked.withColumn("original", mark["original"]).drop(mark)
         members = map_batches(described, partial(_gzip_members, layout), "member binary")
         writer = members.select(F.col("member").cast("string")).write

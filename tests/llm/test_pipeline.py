@@ -1,6 +1,8 @@
 from collections import Counter
 
 import corpus_pipeline
+from platewise.llm.__main__ import main
+from platewise.llm.quality import RULES
 from platewise.sources.scratch import stage
 from tests.llm import corpus
 from tests.llm.corpus import bag, prose, table
@@ -63,3 +65,8 @@ def test_run_packs_most_sample_documents(spark, tiny_dir):
 def test_run_on_empty_tables(spark, tmp_path):
     table(spark, [], DOCUMENTS).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, write_benchmark(spark, tmp_path)).collect() == []
+
+
+def test_command_line_saves_one_operators_result(spark, tiny_dir, tmp_path):
+    main(["quality_rule_ablations", tiny_dir, str(tmp_path / "rules")])
+    assert set(values_of(spark.read.parquet(str(tmp_path / "rules")), "rule")) == set(RULES)

@@ -71,6 +71,13 @@ def test_round_trip_with_segments_spread_over_files(spark, tmp_path):
     }
 
 
+def test_only_payloads_of_some_size_are_revisited(spark, tmp_path):
+    pages = table(spark, [(n, "u", html) for n, html in enumerate(["a", "a", "é", "é"])], PAGES)
+    warc.write_archives(pages, str(tmp_path / "out"), warc.ArchiveLayout(min_revisit_bytes=2))
+    records = warc.read_archives(spark, str(tmp_path / "out"))
+    assert bag(records.where("record_type = 'revisit'"), "page_id") == {(2,): 1}
+
+
 def test_damage_is_reported_record_by_record(spark, tmp_path):
     tail = b"c\r\n2;note=1\r\nde\r\n0\r\nTrailer: x\r\n\r\n"
     start, total = HEAD + b"3\r\na", len(HEAD) + 5 + len(tail)
