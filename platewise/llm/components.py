@@ -9,13 +9,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.arrays import mix
 from platewise.llm.tasks import map_batches
 from platewise.operators.joins import splittable
-from platewise.sources.scratch import stage, staged
+from platewise.sources.scratch import stage
 
 
 def union_find(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -33,39 +32,40 @@ def union_find(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 def _trees(links: pa.RecordBatch) -> Iterator[dict]:
     ends = np.concatenate([links["a"].to_numpy(), links["b"].to_numpy()])
-    ranks, firsts, numbers = np.unique(
-        mix(ends).view(np.int64), return_index=True, return_inverse=True
-    )
+    ranks = np.concatenate([links["rank_of_a"].to_numpy(), links["rank_of_b"].to_numpy()])
+    _, firsts, numbers = np.unique(ranks, return_index=True, return_inverse=True)
     nodes = ends[firsts]
-    roots = union_find(len(nodes), *np.split(numbers, 2))
-    yield {"node": nodes, "root": nodes[roots], "rank": ranks[roots]}
+    roots = nodes[union_find(len(nodes), *np.split(numbers, 2))]
+    yield {"node": nodes[nodes != roots], "root": roots[nodes != roots]}
 
 
-def relabel(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace each ``label`` of the rows that is itself a ``node`` of ``labels`` by its label."""
-    renames = labels.select(F.col("node").alias("label"), F.col("label").alias("_new"))
-    renamed = rows.join(renames, "label", "left")
-    return renamed.withColumn("label", F.coalesce("_new", "label")).select(rows.columns)
+def _rank(node: str) -> Column:
+    """A scrambled order of the nodes. The hash is one to one on longs, so there are no ties."""
+    return F.xxhash64(node).alias(f"rank_of_{node}")
 
 
-@staged
-def connected_components(links: DataFrame) -> DataFrame:
-    """Label each ``node`` of the links, longs ``a`` and ``b``, with one node of its component.
+def merge_trees(trees: DataFrame) -> DataFrame:
+    """Give each ``node`` a ``label``, the same one throughout its component.
 
-    A task works on one Arrow batch at a time, and the links of a hub are spread over many tasks.
+    ``trees`` is a stored table that links each ``node`` to a ``root``, both longs. Any links will
+    do, but the fewer different roots, the fewer passes. A task works on one Arrow batch at a time,
+    and the links of a hub are spread over many tasks.
     """
-    reversed_links = links.select(F.col("b").alias("a"), F.col("a").alias("b"))
-    neighbours = links.select("a", "b").union(reversed_links).hint("rebalance", "a")
-    trees = stage(
-        map_batches(neighbours.sortWithinPartitions("a"), _trees, "node long, root long, rank long")
-    )
-    labels = splittable(trees.groupBy("node").agg(F.min_by("root", "rank").alias("label")))
-    between_roots = stage(
-        trees.join(labels, "node")
-        .where(F.col("root") != F.col("label"))
-        .select(F.col("root").alias("a"), F.col("label").alias("b"))
-        .distinct()
+    members = trees.select(F.explode(F.array("node", "root")).alias("node"), "root")
+    labels = members.groupBy("node").agg(F.min_by("root", _rank("root")).alias("label"))
+    label, root = F.col("label"), F.col("root")
+    both_ways = [F.struct(a.alias("a"), b.alias("b")) for a, b in [(label, root), (root, label)]]
+    between_roots = (
+        members.join(splittable(labels), "node")
+        .where(root != label)
+        .select(F.inline(F.array(*both_ways)))
+        .hint("rebalance", "a")
+        .sortWithinPartitions("a")
+        .select("a", "b", _rank("a"), _rank("b"))
     )
-    if between_roots.isEmpty():
+    contracted = stage(map_batches(between_roots, _trees, "node long, root long"))
+    if contracted.isEmpty():
         return labels
-    return relabel(labels, connected_components(between_roots))
+    renames = merge_trees(contracted).toDF("label", "new_label")
+    renamed = labels.join(splittable(renames), "label", "left")
+    return renamed.select("node", F.coalesce("new_label", label).alias("label"))

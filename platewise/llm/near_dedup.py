@@ -1,12 +1,14 @@
 """Near-duplicate documents, by SuperMinHash, banding, verification and union-find.
 
 1. Documents with equal shingle sets become one node, so copies cost nothing further.
-2. Nodes whose signatures agree in a band share a bucket.
-3. Each member of a bucket is compared with the bucket's most central member. That joins a group
-   of near copies of any size in linear time.
-4. Where a bucket still spans several components, the members outside the largest are compared
-   with all the others, in tiles of bounded size that return a forest, never pairs. So no link
-   within a bucket is lost, however large the bucket.
+2. Nodes whose signatures agree in a band share a bucket. Its most central member is its centre, and
+   all buckets with the same centre make up one neighbourhood.
+3. Each member of a neighbourhood is compared with the centre. That joins a group of near copies of
+   any size in linear time.
+4. The members that are not linked to the centre, the strays, are compared with all the others, in
+   tiles of bounded size that return trees, never pairs. So no link within a bucket is lost,
+   however large it is; the cost of this step is strays times members.
+5. The stars and trees are merged into components.
 
 Every link is confirmed on the full sets, in which a shingle stands as a 64-bit hash.
 """
@@ -16,12 +18,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from platewise.llm import superminhash
 from platewise.llm.arrays import as_lists, bounds_of, list_sizes, owners_of, rows_as_lists
-from platewise.llm.components import connected_components, relabel, union_find
+from platewise.llm.components import merge_trees, union_find
 from platewise.llm.documents import KEY_TYPE, document_key, join_marks, once_each
 from platewise.llm.grouping import sharing_a_key
 from platewise.llm.tasks import map_texts
@@ -87,51 +89,58 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 @staged
-def _bucket_members(signed: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The shared buckets of the nodes that are in enough of them to have a link.
+def _centres(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``doc`` and ``centres`` of each ``node`` that shares enough buckets to have a link.
 
-    A node's ``centrality`` is the total size of its buckets.
+    A node is the more central, the larger its buckets are in total.
     """
-    places = stage(signed.join(nodes, "node", "left_semi").select("node", "n_shingles", "buckets"))
-    places = places.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     of_node = Window.partitionBy("node")
-    shared = sharing_a_key(places, ["bucket"]).withColumns(
-        {"bands": F.count("*").over(of_node), "centrality": F.sum("occurrences").over(of_node)}
+    shared = sharing_a_key(nodes.select("node", F.explode("buckets").alias("bucket")), ["bucket"])
+    members = stage(
+        shared.select(
+            "node",
+            "bucket",
+            F.count("*").over(of_node).alias("bands"),
+            F.sum("occurrences").over(of_node).alias("centrality"),
+        ).where(F.col("bands") >= similarity.agreeing_bands)
+    )
+    return (
+        sharing_a_key(members, ["bucket"], centre=F.max(F.struct("centrality", "node"))["node"])
+        .groupBy("node")
+        .agg(F.collect_set("centre").alias("centres"))
+        .join(nodes.select("node", "doc"), "node")
     )
-    return shared.where(F.col("bands") >= similarity.agreeing_bands).drop("bands", "occurrences")
 
 
-@staged
-def _full_sets(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``shingles`` of the given nodes, made anew from one text of each."""
+def _full_sets(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
+    """The candidates with their ``shingles``, made anew from one text of each."""
 
     def shingle(rows: pa.RecordBatch) -> dict:
         shingles, sizes = superminhash.shingle_sets(rows["text"], similarity.shingle_words)
         sets = as_lists(shingles.view(np.int64), bounds_of(sizes))
-        return {"node": rows["node"], "shingles": sets}
+        return {"node": rows["node"], "centres": rows["centres"], "shingles": sets}
 
-    wanted = stage(nodes.select("doc", "node"))
-    texts, mark = join_marks(docs.select("doc_id", "text"), wanted, "inner")
-    texts = texts.select(mark["node"].alias("node"), "text").distinct()
-    return map_texts(texts, shingle, "node long, shingles array<long>")
+    marked, mark = join_marks(docs.select("doc_id", "text"), candidates, "inner")
+    texts = marked.select(mark["node"].alias("node"), mark["centres"].alias("centres"), "text")
+    schema = "node long, centres array<long>, shingles array<long>"
+    return map_texts(texts.distinct(), shingle, schema)
 
 
-def _links_to_centres(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    centres = members.groupBy("bucket").agg(
-        F.max(F.struct("centrality", "node"))["node"].alias("b")
-    )
-    pairs = (
-        members.join(splittable(centres), "bucket")
-        .select(F.col("node").alias("a"), "b")
-        .where(F.col("a") != F.col("b"))
-        .distinct()
+@staged
+def _neighbourhoods(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``centre`` with every other ``node`` around it, its ``shingles`` and ``is_stray``."""
+    sets = stage(_full_sets(docs, _centres(nodes, similarity), similarity))
+    centres = sets.where(F.array_contains("centres", F.col("node"))).select(
+        F.col("node").alias("centre"), F.col("shingles").alias("of_centre")
     )
-    compared = pairs.join(sets.toDF("a", "of_a"), "a").join(sets.toDF("b", "of_b"), "b")
-    shared = F.size(F.array_intersect("of_a", "of_b")).cast("long")
-    counted = compared.select(
-        "a", "b", shared.alias("shared"), (F.size("of_a") + F.size("of_b")).alias("both")
+    compared = (
+        sets.select("node", "shingles", F.explode("centres").alias("centre"))
+        .where(F.col("node") != F.col("centre"))
+        .join(centres, "centre")
+        .withColumn("shared", F.size(F.array_intersect("shingles", "of_centre")).cast("long"))
     )
-    return stage(counted).where(similarity.links(F.col("shared"), F.col("both"))).select("a", "b")
+    is_linked = similarity.links(F.col("shared"), F.size("shingles") + F.size("of_centre"))
+    return compared.select("centre", "node", "shingles", (~is_linked).alias("is_stray"))
 
 
 def _shared_counts(sets: pa.Array, chosen: np.ndarray) -> np.ndarray:
@@ -149,91 +158,60 @@ def _shared_counts(sets: pa.Array, chosen: np.ndarray) -> np.ndarray:
     return counts
 
 
-def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
-    """The ``tiles`` of each labelled member of a bucket that spans several components.
-
-    The members outside a bucket's heaviest component are strays. Strays and the rest are each
-    dealt into blocks, and a tile is a block of strays together with any block of its bucket.
-    """
-
-    def blocks(weight: Column) -> Column:
-        return F.ceil(weight / block_weight)
-
-    parts = members.groupBy("bucket", "label").agg(
-        F.count("*").alias("size"),
-        F.sum(F.col("n_shingles") + _ROW_WEIGHT).alias("weight"),
-        F.bit_xor(F.xxhash64("node")).alias("roster"),
-    )
-    buckets = parts.groupBy("bucket").agg(
-        F.sum("size").alias("size"),
-        F.bit_xor("roster").alias("roster"),
-        F.max(F.struct("weight", "label"))["label"].alias("main_label"),
-        blocks(F.max("weight")).alias("main_blocks"),
-        blocks(F.sum("weight") - F.max("weight")).alias("stray_blocks"),
+def _tiles(members: DataFrame, block_weight: int) -> GroupedData:
+    """Deal strays and others into blocks. A tile is a block of strays with any block near it."""
+    is_stray = F.col("is_stray")
+
+    def blocks(counts: Column) -> Column:
+        weight = F.when(counts, F.size("shingles") + _ROW_WEIGHT).otherwise(0)
+        return F.ceil(F.sum(weight) / block_weight)
+
+    sized = sharing_a_key(members, ["centre"], strays=blocks(is_stray), others=blocks(~is_stray))
+    draw, strays, others = F.xxhash64("node"), F.col("strays"), F.col("others")
+    block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, others))
+    partners = F.sequence(F.lit(0), strays + F.when(is_stray, others).otherwise(0) - 1)
+    return (
+        sized.where(strays > 0)
+        .withColumn("partner", F.explode(partners))
+        .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
+        .select(*members.columns, "low", "high")
+        .groupBy("centre", "low", "high")
     )
-    # Two members have been compared already, and of buckets with the same members one will do.
-    undecided = buckets.where((F.col("stray_blocks") > 0) & (F.col("size") > 2))
-    undecided = stage(undecided.dropDuplicates(["roster", "size", "main_label"]))
-
-    is_stray = F.col("label") != F.col("main_label")
-    draw, strays, mains = F.xxhash64("node"), F.col("stray_blocks"), F.col("main_blocks")
-    block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
-    partners = F.sequence(F.lit(0), strays + F.when(is_stray, mains).otherwise(0) - 1)
-    dealt = members.join(undecided, "bucket").withColumn("partner", F.explode(partners))
-    tile = F.struct(
-        "bucket",
-        F.least(block, "partner").alias("low"),
-        F.greatest(block, "partner").alias("high"),
-        is_stray.alias("is_stray"),
-    )
-    return dealt.groupBy("node", "label").agg(F.collect_list(tile).alias("tiles"))
 
 
 @staged
-def _links_of_strays(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Links between the labels of members that were not joined through a centre."""
-
-    def forest(tile: pa.Table) -> pa.Table:
-        shingles = tile["shingles"].combine_chunks()
-        sizes = list_sizes(shingles)
-        strays = np.flatnonzero(tile["is_stray"].to_numpy())
-        labels, numbers = np.unique(tile["label"].to_numpy(), return_inverse=True)
+def _trees(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each linked ``node`` with the ``root`` of every star or tree that it is in."""
+
+    def trees_of_strays(tile: pa.Table) -> pa.Table:
+        shingles, is_stray = tile["shingles"].combine_chunks(), tile["is_stray"].to_numpy()
+        sizes, strays = list_sizes(shingles), np.flatnonzero(is_stray)
         linked = similarity.links(_shared_counts(shingles, strays), sizes[strays, None] + sizes)
+        # Number 0 is the centre, which stands for all the members that are linked to it.
+        names = np.append(tile["centre"][0].as_py(), tile["node"].to_numpy()[strays])
         left, right = np.nonzero(linked)
-        roots = labels[union_find(len(labels), numbers[strays[left]], numbers[right])]
-        return pa.table({"a": labels[labels != roots], "b": roots[labels != roots]})
+        roots = names[union_find(len(names), left + 1, (is_stray.cumsum() * is_stray)[right])]
+        return pa.table({"node": names[names != roots], "root": roots[names != roots]})
 
-    dealt = _tiles(members, similarity.block_weight).join(sets, "node")
-    tiles = dealt.select("label", "shingles", F.inline("tiles")).groupBy("bucket", "low", "high")
-    return tiles.applyInArrow(forest, "a long, b long")
-
-
-@staged
-def _labels(
-    docs: DataFrame, signed: DataFrame, nodes: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """A ``label`` for each ``node`` that may have a link, the same throughout a component."""
-    members = _bucket_members(signed, nodes, similarity)
-    sets = _full_sets(docs, nodes.join(members, "node", "left_semi"), similarity)
-    around_centres = connected_components(_links_to_centres(members, sets, similarity))
-    labels = stage(relabel(sets.select("node", F.col("node").alias("label")), around_centres))
-    remaining = _links_of_strays(stage(members.join(labels, "node")), sets, similarity)
-    return labels if remaining.isEmpty() else relabel(labels, connected_components(remaining))
+    members = _neighbourhoods(docs, nodes, similarity)
+    stars = members.where(~F.col("is_stray")).select("node", F.col("centre").alias("root"))
+    tiles = _tiles(members, similarity.block_weight)
+    return stars.union(tiles.applyInArrow(trees_of_strays, "node long, root long"))
 
 
 @staged
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row its ``doc``, ``n_shingles`` and the ``first`` document of its group."""
-    signed = stage(_signed(docs, similarity).withColumn("node", F.monotonically_increasing_id()))
+    signed = stage(_signed(docs, similarity))
     nodes = stage(
         signed.where(F.col("n_shingles") > 0)
         .groupBy("digest")
-        .agg(F.min(F.struct("doc", "node")).alias("first"))
-        .select("digest", "first.*")
+        .agg(F.min("doc").alias("doc"), F.any_value("buckets").alias("buckets"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    labelled = stage(nodes.join(_labels(docs, signed, nodes, similarity), "node"))
-    of_label = splittable(labelled.groupBy("label").agg(F.min("doc").alias("first")))
-    linked = labelled.join(of_label, "label").select("digest", "first")
+    labels = merge_trees(_trees(docs, nodes, similarity))
+    labelled = stage(nodes.drop("buckets").join(labels, "node"))
+    linked = sharing_a_key(labelled, ["label"], first=F.min("doc")).select("digest", "first")
     firsts = nodes.join(linked, "digest", "left").select(
         "digest", F.coalesce("first", "doc").alias("first")
     )

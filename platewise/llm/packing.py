@@ -1,7 +1,8 @@
 """Packing of related documents into training sequences, by BM25 retrieval.
 
-1. Documents are sorted by a MinHash of their words, which brings similar vocabularies together,
-   and that order is cut into shards of equal size. No source or group of copies can crowd one.
+1. MinHashes of its words put each document in a cell of a fixed grid, which brings similar
+   vocabularies together. The cells are laid end to end by size and cut into even shards, so a
+   crowded cell, such as a large group of copies, is spread over many.
 2. Each shard builds a BM25 inverted index of its documents.
 3. The document that opens a window is its seed. The index returns the seed's unused neighbours,
    best first, until the window is full. The last one is cut there, and its rest seeds the next.
@@ -20,13 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from platewise.functions.numbers import whole_quotient
 from platewise.llm.arrays import bounds_of, mix, owners_of, ranges, starts_run
-from platewise.llm.documents import KEY_TYPE, document_key, join_marks, once_each
+from platewise.llm.documents import document_key, once_each
 from platewise.llm.grouping import with_running_totals
-from platewise.llm.tasks import map_texts, slices, valid_text
+from platewise.llm.tasks import per_text, slices, valid_text
 from platewise.llm.tokens import encoder
 from platewise.llm.words import ALPHANUMERIC_OR_NOT_ASCII, Words
-from platewise.sources.scratch import stage, staged
+from platewise.sources.scratch import stage
 
 # The usual BM25 settings: saturation of term frequency, and weight of document length.
 _K1, _B = 1.2, 0.75
@@ -34,6 +36,7 @@ _K1, _B = 1.2, 0.75
 _STOP_SHARE, _STOP_DOCUMENTS = 0.05, 50
 # Towards the size of a shard, a document counts its bytes and this many more.
 _ROW_BYTES = 512
+_GRID = (1024, 64)
 
 _PIECES = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -120,12 +123,13 @@ def _fill_windows(index: Bm25Index, sizes: list[int], window: int) -> Iterator[t
 
 
 def _pack_shard(packing: Packing, shard: pa.Table) -> pa.Table:
-    shard = shard.sort_by("place")
+    shard = shard.sort_by([(name, "ascending") for name in ("place", "doc_id", "text_hash")])
     texts = shard["text"].combine_chunks()
     parts = []
     for part in slices(texts):
         ids, sizes = encoder(packing.tokenizer_path).encode(texts[part])
-        ended = np.insert(ids.astype("<u4"), sizes.cumsum(), packing.end_id)
+        wide_enough = np.promote_types(ids.dtype, np.min_scalar_type(packing.end_id))
+        ended = np.insert(ids.astype(wide_enough), sizes.cumsum(), packing.end_id)
         terms = _terms(texts[part])
         parts.append((ended, sizes + 1, terms.hashes, terms.counts))
     ids, sizes, terms, lengths = map(np.concatenate, zip(*parts))
@@ -134,6 +138,7 @@ def _pack_shard(packing: Packing, shard: pa.Table) -> pa.Table:
     pieces = _fill_windows(Bm25Index(terms, lengths), sizes.tolist(), packing.window)
     documents, starts, lengths, sequences, offsets = np.array(list(pieces)).T
     firsts = bounds_of(sizes)[documents] + starts
+    token_ids = [ids[a:b].astype("<u4").tobytes() for a, b in zip(firsts, firsts + lengths)]
     return pa.table(
         {
             "doc_id": shard["doc_id"].take(documents),
@@ -142,31 +147,36 @@ def _pack_shard(packing: Packing, shard: pa.Table) -> pa.Table:
             "doc_tokens": sizes[documents],
             "sequence_id": (shard["shard"][0].as_py() << 32) + sequences,
             "offset": offsets,
-            "token_ids": [ids[a:b].tobytes() for a, b in zip(firsts, firsts + lengths)],
+            "token_ids": token_ids,
         }
     )
 
 
-def _describe(rows: pa.RecordBatch) -> dict:
-    terms = _terms(rows["text"])
-    described = {"doc": rows["doc"], "bytes": np.diff(terms.text_starts) + _ROW_BYTES}
-    for seed, name in enumerate(["topic", "subtopic"]):
-        lowest = np.zeros(len(rows), np.int64)
-        hashes = mix(terms.hashes, seed).view(np.int64)
-        lowest[terms.counts > 0] = np.minimum.reduceat(hashes, terms.bounds[:-1][terms.counts > 0])
-        described[name] = lowest
-    return described
+def _cells(texts: pa.Array) -> pa.Array:
+    """Each text's cell in a grid whose rows and columns stand for two MinHashes of its terms."""
+    terms = _terms(texts)
+    has_terms, cells = terms.counts > 0, np.zeros(len(texts), np.uint64)
+    for seed, size in enumerate(_GRID):
+        lowest = np.minimum.reduceat(mix(terms.hashes, seed), terms.bounds[:-1][has_terms])
+        cells[has_terms] = cells[has_terms] * size + lowest % size
+    return pa.array(cells.view(np.int64))
 
 
-@staged
-def _shards(docs: DataFrame, shard_bytes: int) -> DataFrame:
-    """Each ``doc`` with its ``shard``, its ``place`` in the order, and its number of ``rows``."""
-    schema = f"doc {KEY_TYPE}, bytes long, topic long, subtopic long"
-    described = map_texts(docs.select(document_key(), "text"), _describe, schema)
-    distinct = stage(described.groupBy(described.columns).agg(F.count("*").alias("rows")))
-    summed = with_running_totals(distinct, ["topic", "subtopic", "doc"], {"end": F.col("bytes")})
-    placed = summed.withColumn("place", F.col("end") - F.col("bytes"))
-    return placed.select("doc", "rows", "place", F.expr(f"place div {shard_bytes}").alias("shard"))
+def _with_cells(docs: DataFrame) -> DataFrame:
+    cell = per_text(docs, _cells, "long").alias("cell")
+    return docs.select(document_key(), valid_text().alias("text"), cell)
+
+
+def _placed(docs: DataFrame) -> DataFrame:
+    """Each document once, with a ``place`` on a line as long as the corpus, cell after cell."""
+    size = (F.octet_length("text").cast("long") + _ROW_BYTES).alias("bytes")
+    sizes = stage(_with_cells(docs).groupBy("doc", "cell", size).agg(F.count("*").alias("rows")))
+    cells = sizes.groupBy("cell").agg(F.sum("bytes").alias("bytes"))
+    # The grid bounds the number of cells.
+    cells = F.broadcast(with_running_totals(cells, ["cell"], {"end": F.col("bytes")}))
+    place = F.col("end") - 1 - F.pmod(F.xxhash64("doc"), "bytes")
+    located = _with_cells(once_each(docs, sizes)).join(cells, "cell", "left")
+    return located.select("doc.*", "text", place.alias("place"))
 
 
 def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
@@ -178,16 +188,10 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
 
     A null or empty text is just the end id. Repeated rows are one document, packed once.
     """
-    docs = docs.select("doc_id", "text")
-    shards = _shards(docs, packing.shard_bytes)
-    placed, mark = join_marks(once_each(docs, shards), shards.drop("rows"), "inner")
-    by_shard = placed.select(
-        mark["shard"].alias("shard"),
-        mark["place"].alias("place"),
-        F.col("doc_id").cast("long"),
-        valid_text().alias("text"),
-    ).groupBy("shard")
-    return by_shard.applyInArrow(lambda shard: _pack_shard(packing, shard), _PIECES)
+    placed = _placed(docs.select("doc_id", "text"))
+    shard = whole_quotient("place", F.lit(packing.shard_bytes))
+    by_shard = placed.withColumn("shard", shard).groupBy("shard")
+    return by_shard.applyInArrow(lambda rows: _pack_shard(packing, rows), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
@@ -198,6 +202,5 @@ def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -
     )
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda head, tail: F.concat(head, tail))
     padded = F.rpad(joined, 4 * window, F.lit(pad_id.to_bytes(4, "little")))
-    return sequences.select(
-        "sequence_id", F.col("pieces.doc_id").alias("doc_ids"), "n_tokens", padded.alias("token_ids")
-    )
+    doc_ids = F.col("pieces.doc_id").alias("doc_ids")
+    return sequences.select("sequence_id", doc_ids, "n_tokens", padded.alias("token_ids"))

@@ -35,16 +35,20 @@ def signatures(elements: np.ndarray, set_sizes: np.ndarray, length: int) -> np.n
     stops as soon as all its places have one, since no later offer could win.
     """
     lowest = np.full((len(set_sizes), length), _UNSET)
-    unfinished = np.flatnonzero(set_sizes)
-    owners = owners_of(set_sizes)
-    # The state of each element's Fisher-Yates shuffle, and where in it each element's part starts.
-    shuffles = np.tile(np.arange(length, dtype=np.min_scalar_type(length)), len(elements))
-    own_part = np.arange(len(elements)) * length
+    unfinished, owners = np.flatnonzero(set_sizes), owners_of(set_sizes)
+    # Each element's Fisher-Yates shuffle so far: ``picks`` is where its last swap reached. Large
+    # sets finish at rank 0, so the full ``shuffles`` are made only for the elements that go on.
+    shuffles = rows = picks = None
     for rank in range(length):
+        if rank == 1:
+            rows = np.arange(len(elements))
+            shuffles = np.tile(np.arange(length, dtype=np.min_scalar_type(length)), (len(rows), 1))
+            shuffles[rows, picks] = 0
         draws = mix(elements, seed=rank)
-        picks = own_part + rank + ((draws >> 32) * (length - rank) >> 32).view(np.int64)
-        places = shuffles[picks]
-        shuffles[picks] = shuffles[own_part + rank]
+        places = picks = rank + ((draws >> 32) * (length - rank) >> 32).view(np.int64)
+        if rank:
+            places = shuffles[rows, picks]
+            shuffles[rows, picks] = shuffles[rows, rank]
         offers = (rank << 32) + (draws & 0xFFFFFFFF)
         np.minimum.at(lowest.reshape(-1), owners * length + places, offers)
 
@@ -52,9 +56,9 @@ def signatures(elements: np.ndarray, set_sizes: np.ndarray, length: int) -> np.n
         if not has_gaps.any():
             break
         if not has_gaps.all():
-            goes_on = np.repeat(has_gaps, set_sizes[unfinished])
-            elements, owners, own_part = elements[goes_on], owners[goes_on], own_part[goes_on]
-            unfinished = unfinished[has_gaps]
+            goes_on, unfinished = np.repeat(has_gaps, set_sizes[unfinished]), unfinished[has_gaps]
+            elements, owners, picks = elements[goes_on], owners[goes_on], picks[goes_on]
+            rows = rows[goes_on] if rank else None
     return lowest
 
 

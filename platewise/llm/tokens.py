@@ -1,12 +1,14 @@
 """Token ids of texts under a public tokenizer file, for use inside tasks."""
 
 import os
+import re
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from platewise.llm.arrays import bounds_of, list_sums, ranges
 from platewise.llm.words import Words
@@ -15,7 +17,12 @@ WORD_BPE = "word_bpe_49k.json"
 
 _CACHE_SLOTS = 1 << 21
 _CACHE_IDS = 1 << 23
-_PROBE = " It's  a\ttest,\n\nof 12 spaced (words). "
+_PROBE = " It's  a\tTEST,\n\nof 12 spaced (words). Déjà größer?! Слово... "
+
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿА-я]+)([.,;:!?]*)")
+# A byte-level vocabulary spells the bytes that have no visible character as those from 256 on.
+_HIDDEN_BYTES = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
+_BYTE_STAND_INS = {byte: 256 + number for number, byte in enumerate(_HIDDEN_BYTES)}
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
@@ -26,6 +33,11 @@ def vocabulary_path(file_name: str, folder: str | None = None) -> str:
     return os.path.join(folder, file_name)
 
 
+def _end_to_end(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
+    sizes = np.fromiter(map(len, lists), np.int64)
+    return np.fromiter(chain.from_iterable(lists), np.uint32), sizes
+
+
 class Encoder:
     """Encodes texts exactly as the tokenizer does, without added special tokens.
 
@@ -40,30 +52,46 @@ class Encoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = np.array_equal(self._run([_PROBE])[0], self._run(_PROBE.split())[0])
+        # The fastest way of encoding word by word that this tokenizer agrees with, if any.
+        (expected,), ways = self._whole([_PROBE]), (self._direct, self._whole)
+        agreeing = (way for way in ways if sum(way(_PROBE.split()), []) == expected)
+        self._by_word = next(agreeing, None)
         self._slots = np.zeros(_CACHE_SLOTS, [("hash", "u8"), ("start", "i4"), ("size", "i4")])
         self._ids = np.zeros(_CACHE_IDS, np.min_scalar_type(self._tokenizer.get_vocab_size()))
         self._ids_used = 0
 
-    def encode(self, texts: pa.Array, words: Words | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and how many each has. Pass ``words`` if at hand."""
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts, end to end, and how many each has."""
         if not self._by_word:
-            return self._run(texts.to_pylist())
-        words = words or Words(texts)
+            return _end_to_end(self._whole(texts.to_pylist()))
+        words = Words(texts)
         starts, sizes = self._look_up(words)
         return self._ids[ranges(starts, sizes)], list_sums(sizes, words.bounds)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
         if not self._by_word:
-            return self._run(texts.to_pylist())[1]
+            return self.encode(texts)[1]
         words = Words(texts)
         return list_sums(self._look_up(words)[1], words.bounds)
 
-    def _run(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    def _whole(self, texts: list[str]) -> list[list[int]]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encodings]
-        return np.fromiter(chain.from_iterable(ids), np.uint32), np.fromiter(map(len, ids), np.int64)
+        return [encoding.ids for encoding in encodings]
+
+    def _direct(self, words: list[str]) -> list[list[int]]:
+        """As ``_whole``, but plain words skip the steps before the model, which cost the most."""
+        tokenize, matches = self._tokenizer.model.tokenize, list(map(_PLAIN_WORD.fullmatch, words))
+        others = iter(self._whole([word for word, match in zip(words, matches) if not match]))
+
+        def of_plain(letters: str, stops: str) -> list[int]:
+            spelled = letters.lower()
+            if not spelled.isascii():
+                spelled = spelled.encode().decode("latin-1").translate(_BYTE_STAND_INS)
+            tokens = tokenize(spelled) + tokenize(stops) if stops else tokenize(spelled)
+            return [token.id for token in tokens]
+
+        return [of_plain(*match.groups()) if match else next(others) for match in matches]
 
     def _look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of each word start in the cache, and how many there are."""
@@ -75,7 +103,8 @@ class Encoder:
         hashes, firsts, numbers = np.unique(
             words.hashes[missed], return_index=True, return_inverse=True
         )
-        ids, sizes = self._run([word.decode() for word in words.spell(missed[firsts])])
+        unknown = [word.decode() for word in words.spell(missed[firsts])]
+        ids, sizes = _end_to_end(self._by_word(unknown))
 
         bounds = self._ids_used + bounds_of(sizes)
         if bounds[-1] > len(self._ids):

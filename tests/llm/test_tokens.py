@@ -47,6 +47,12 @@ def test_encoder_agrees_with_the_tokenizer_while_its_cache_turns_over(rng, monke
         assert sizes.tolist() == encoder.count(part).tolist() == list(map(len, own))
 
 
+def test_encoder_agrees_on_every_latin_greek_and_cyrillic_letter(path):
+    texts = [f"{letter} a{letter}b... {letter * 2}!" for letter in map(chr, range(0x41, 0x500))]
+    ids, _ = tokens.Encoder(path).encode(arrow_texts(texts))
+    assert ids.tolist() == sum(encoded(path, texts), [])
+
+
 def test_histogram_answers_like_a_list_of_all_lengths(spark, tiny_dir, path):
     texts = by_id(queries.read_table(spark, tiny_dir, "documents"), "text")
     lengths = sorted(map(len, encoded(path, texts)))

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from platewise.llm.components import connected_components
+from platewise.llm.components import merge_trees
 from platewise.llm.grouping import with_running_totals
 from platewise.llm.tasks import slices
 from platewise.llm.words import Words
@@ -55,9 +55,9 @@ def test_running_totals_cross_ranges(spark, as_if_large):
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark, as_if_large):
     chain = [(node, node + 1) for node in range(300)]
     hub = [(1000, node) for node in range(1001, 1400)]
-    links = table(spark, [*chain, *hub, (-5, 2**62), (-5, 2**62)], "a long, b long")
+    links = table(spark, [*chain, *hub, (-5, 2**62), (-5, 2**62)], "node long, root long")
     members = {}
-    for node, label in rows_of(connected_components(links), "node", "label"):
+    for node, label in rows_of(merge_trees(links), "node", "label"):
         members.setdefault(label, []).append(node)
     groups = sorted(map(sorted, members.values()))
     assert groups == [[-5, 2**62], list(range(301)), list(range(1000, 1400))]
