@@ -14,6 +14,9 @@ from platewise.operators.numbering import with_row_number
 from platewise.operators.statistics import overall
 from platewise.plans.facts import distinct_orders
 
+# A pool holds at most 999 blocks of three numbers, so this many pools stay under 40 MB.
+_BROADCAST_POOLS = 900
+
 
 def assign_partner(
     orders: DataFrame, customers: DataFrame, partners: DataFrame, seed: int = DEFAULT_SEED
@@ -87,7 +90,7 @@ def match_restaurant(
     prefers, if the city has any. A city without a rated restaurant gives no pick.
     """
     seats = _restaurant_seats(restaurants, preferences)
-    pools = broadcast_if_small(_restaurant_pools(seats))
+    pools = broadcast_if_small(_restaurant_pools(seats), _BROADCAST_POOLS)
     city_pools = pools.where(F.col("profile").isNull()).select(
         "city", F.col("pool").alias("city_pool")
     )
