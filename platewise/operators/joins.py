@@ -21,9 +21,10 @@ def splittable(totals: DataFrame) -> DataFrame:
     """An aggregate, made fit to be joined on its own key to rows among which that key is hot.
 
     Adaptive execution splits a hot key only if both sides come straight from a shuffle. Left
-    alone, Spark would run the join in the aggregate's own partitions and split nothing.
+    alone, Spark would run the join in the aggregate's own partitions and split nothing. A function
+    that changes no value hides those partitions, and takes one shuffle less than a rebalance.
     """
-    return totals.hint("rebalance")
+    return totals.withColumns({name: F.greatest(name, name) for name in totals.columns})
 
 
 def left_join_children(
