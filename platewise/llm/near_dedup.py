@@ -1,73 +1,28 @@
 """Near-duplicate documents, by SuperMinHash, banding, verification and union-find.
 
 1. Documents with equal shingle sets become one node, so copies cost nothing further.
-2. Nodes whose signatures agree in a band share a bucket. Its most central member is its centre, and
-   all buckets with the same centre make up one neighbourhood.
-3. Each member of a neighbourhood is compared with the centre. That joins a group of near copies of
-   any size in linear time.
-4. The members that are not linked to the centre, the strays, are compared with all the others, in
-   tiles of bounded size that return trees, never pairs. So no link within a bucket is lost,
-   however large it is; the cost of this step is strays times members.
-5. The stars and trees are merged into components.
-
-Every link is confirmed on the full sets, in which a shingle stands as a 64-bit hash.
+2. Nodes whose signatures agree in a band share a bucket.
+3. The links within each bucket are confirmed on the full sets, in which a shingle stands as a
+   64-bit hash. Only these candidates' sets are ever shuffled; see ``neighbourhoods``.
+4. The links, which come as stars and trees, are merged into components.
 """
 
-from dataclasses import dataclass
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm import superminhash
-from platewise.llm.arrays import as_lists, bounds_of, list_sizes, owners_of, rows_as_lists
-from platewise.llm.components import merge_trees, union_find
+from platewise.llm.arrays import as_lists, bounds_of, rows_as_lists
+from platewise.llm.components import merge_trees
 from platewise.llm.documents import KEY_TYPE, document_key, join_marks, once_each
-from platewise.llm.grouping import sharing_a_key
+from platewise.llm.neighbourhoods import centres_of, spanning_trees
+from platewise.llm.similarity import Similarity
 from platewise.llm.tasks import map_texts
 from platewise.operators.joins import splittable
 from platewise.sources.scratch import stage, staged
 
-# A node weighs its shingles plus this, so that a block is bounded in rows as well as in bytes.
-_ROW_WEIGHT = 1024
-_SHINGLES_PER_PRODUCT = 2048
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """What makes two documents near duplicates, and how hard to look for them.
-
-    Documents are linked if their sets of ``shingle_words``-word shingles have a Jaccard
-    similarity of ``percent`` or more. There are so many bands of ``band_size`` values that a pair
-    right at the threshold agrees in ``agreeing_bands`` of them, but for ``miss_chance``; closer
-    pairs are missed far more rarely. Asking for several bands sets aside, at linear cost, most
-    documents that merely share a passage. ``block_weight`` bounds memory and changes no result.
-    """
-
-    percent: int = 80
-    shingle_words: int = 5
-    band_size: int = 5
-    agreeing_bands: int = 3
-    miss_chance: float = 1e-6
-    block_weight: int = 1 << 20
-
-    def __post_init__(self):
-        if not 0 < self.percent <= 100:
-            raise ValueError("percent must be above 0 and at most 100")
-
-    @property
-    def signature_length(self) -> int:
-        bands = superminhash.bands_needed(
-            self.percent / 100, self.band_size, self.agreeing_bands, self.miss_chance
-        )
-        return bands * self.band_size
-
-    def links(self, shared, both_sizes):
-        """Whether sets with so many shingles in common and in all are linked; arrays or columns."""
-        return 100 * shared >= self.percent * (both_sizes - shared)
-
 
 def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc`` with the size and ``digest`` of its set, and its ``buckets``."""
@@ -89,27 +44,11 @@ def _signed(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 @staged
-def _centres(nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """The ``doc`` and ``centres`` of each ``node`` that shares enough buckets to have a link.
-
-    A node is the more central, the larger its buckets are in total.
-    """
-    of_node = Window.partitionBy("node")
-    shared = sharing_a_key(nodes.select("node", F.explode("buckets").alias("bucket")), ["bucket"])
-    members = stage(
-        shared.select(
-            "node",
-            "bucket",
-            F.count("*").over(of_node).alias("bands"),
-            F.sum("occurrences").over(of_node).alias("centrality"),
-        ).where(F.col("bands") >= similarity.agreeing_bands)
-    )
-    return (
-        sharing_a_key(members, ["bucket"], centre=F.max(F.struct("centrality", "node"))["node"])
-        .groupBy("node")
-        .agg(F.collect_set("centre").alias("centres"))
-        .join(nodes.select("node", "doc"), "node")
-    )
+def _candidates(nodes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``doc`` and ``centres`` of each ``node`` that shares enough buckets to have a link."""
+    memberships = nodes.select("node", F.explode("buckets").alias("bucket"))
+    centres = centres_of(memberships, similarity.agreeing_bands)
+    return centres.join(nodes.select("node", "doc"), "node")
 
 
 def _full_sets(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
@@ -126,77 +65,10 @@ def _full_sets(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -
     return map_texts(texts.distinct(), shingle, schema)
 
 
-@staged
-def _neighbourhoods(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``centre`` with every other ``node`` around it, its ``shingles`` and ``is_stray``."""
-    sets = stage(_full_sets(docs, _centres(nodes, similarity), similarity))
-    centres = sets.where(F.array_contains("centres", F.col("node"))).select(
-        F.col("node").alias("centre"), F.col("shingles").alias("of_centre")
-    )
-    compared = (
-        sets.select("node", "shingles", F.explode("centres").alias("centre"))
-        .where(F.col("node") != F.col("centre"))
-        .join(centres, "centre")
-        .withColumn("shared", F.size(F.array_intersect("shingles", "of_centre")).cast("long"))
-    )
-    is_linked = similarity.links(F.col("shared"), F.size("shingles") + F.size("of_centre"))
-    return compared.select("centre", "node", "shingles", (~is_linked).alias("is_stray"))
-
-
-def _shared_counts(sets: pa.Array, chosen: np.ndarray) -> np.ndarray:
-    """How many elements each chosen set has in common with each other set."""
-    _, numbers, uses = np.unique(sets.flatten().to_numpy(), return_inverse=True, return_counts=True)
-    is_shared = uses[numbers] > 1
-    rows = owners_of(list_sizes(sets))[is_shared]
-    parts, columns = np.divmod(np.cumsum(uses > 1)[numbers[is_shared]] - 1, _SHINGLES_PER_PRODUCT)
-    counts = np.zeros((len(chosen), len(sets)), np.int64)
-    for part in range(parts.max(initial=-1) + 1):
-        here = parts == part
-        holds = np.zeros((len(sets), columns[here].max() + 1), np.float32)
-        holds[rows[here], columns[here]] = 1
-        counts += (holds[chosen] @ holds.T).astype(np.int64)
-    return counts
-
-
-def _tiles(members: DataFrame, block_weight: int) -> GroupedData:
-    """Deal strays and others into blocks. A tile is a block of strays with any block near it."""
-    is_stray = F.col("is_stray")
-
-    def blocks(counts: Column) -> Column:
-        weight = F.when(counts, F.size("shingles") + _ROW_WEIGHT).otherwise(0)
-        return F.ceil(F.sum(weight) / block_weight)
-
-    sized = sharing_a_key(members, ["centre"], strays=blocks(is_stray), others=blocks(~is_stray))
-    draw, strays, others = F.xxhash64("node"), F.col("strays"), F.col("others")
-    block = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, others))
-    partners = F.sequence(F.lit(0), strays + F.when(is_stray, others).otherwise(0) - 1)
-    return (
-        sized.where(strays > 0)
-        .withColumn("partner", F.explode(partners))
-        .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
-        .select(*members.columns, "low", "high")
-        .groupBy("centre", "low", "high")
-    )
-
-
 @staged
 def _trees(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each linked ``node`` with the ``root`` of every star or tree that it is in."""
-
-    def trees_of_strays(tile: pa.Table) -> pa.Table:
-        shingles, is_stray = tile["shingles"].combine_chunks(), tile["is_stray"].to_numpy()
-        sizes, strays = list_sizes(shingles), np.flatnonzero(is_stray)
-        linked = similarity.links(_shared_counts(shingles, strays), sizes[strays, None] + sizes)
-        # Number 0 is the centre, which stands for all the members that are linked to it.
-        names = np.append(tile["centre"][0].as_py(), tile["node"].to_numpy()[strays])
-        left, right = np.nonzero(linked)
-        roots = names[union_find(len(names), left + 1, (is_stray.cumsum() * is_stray)[right])]
-        return pa.table({"node": names[names != roots], "root": roots[names != roots]})
-
-    members = _neighbourhoods(docs, nodes, similarity)
-    stars = members.where(~F.col("is_stray")).select("node", F.col("centre").alias("root"))
-    tiles = _tiles(members, similarity.block_weight)
-    return stars.union(tiles.applyInArrow(trees_of_strays, "node long, root long"))
+    sets = stage(_full_sets(docs, _candidates(nodes, similarity), similarity))
+    return spanning_trees(sets, similarity)
 
 
 @staged

@@ -1,14 +1,16 @@
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import combinations
 
 import numpy as np
 import pytest
 
-from platewise.llm import queries, superminhash
+from platewise.llm import neighbourhoods, queries, superminhash
 from platewise.llm.arrays import mix
 from platewise.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, bag, by_id, documents, prose, table, words_of
+from tests.support import rows_of
 
 
 def all_pairs_groups(texts: list, percent: int) -> list[tuple]:
@@ -38,7 +40,11 @@ def test_query_matches_sql(spark, sample_dir):
     corpus.assert_matches_statement(result, sample_dir, "near_duplicates")
 
 
-def test_crowded_buckets_around_the_threshold_lose_no_link(spark, rng, as_if_large):
+@pytest.mark.parametrize("stray_blocks", [1, 100], ids=["bucketed anew", "in tiles"])
+def test_crowded_buckets_around_the_threshold_lose_no_link(
+    spark, rng, as_if_large, monkeypatch, stray_blocks
+):
+    monkeypatch.setattr(neighbourhoods, "_MAX_STRAY_BLOCKS", stray_blocks)
     base, passage = prose(rng, 150), prose(rng, 120)
     variants = [edited(rng, base, rng.randint(0, 4)) for _ in range(120)]
     # These are near each other, but not near the middle of the crowd whose buckets they share.
@@ -55,6 +61,29 @@ def test_crowded_buckets_around_the_threshold_lose_no_link(spark, rng, as_if_lar
     assert by_id(groups, "n_shingles", "component_id", "kept") == all_pairs_groups(texts, 85)
 
 
+def pairs_sharing_a_rare_shingle(spark, sets: list[set[int]]) -> set[tuple[int, int]]:
+    stored = table(spark, enumerate(map(sorted, sets)), "node long, shingles array<long>")
+    buckets = defaultdict(list)
+    for node, bucket in sorted(rows_of(neighbourhoods.rare_shingles(stored, Similarity(85)))):
+        buckets[bucket].append(node)
+    return {pair for nodes in buckets.values() for pair in combinations(nodes, 2)}
+
+
+def test_every_linked_pair_shares_a_rare_shingle(spark, rng):
+    sets = [set(rng.sample(range(26), rng.randint(15, 24))) for _ in range(250)]
+    pairs = combinations(enumerate(sets), 2)
+    linked = {(a, b) for (a, x), (b, y) in pairs if 100 * len(x & y) >= 85 * len(x | y)}
+    assert len(linked) > 100 and linked <= pairs_sharing_a_rare_shingle(spark, sets)
+
+
+def test_sets_from_one_template_share_a_rare_shingle_only_with_their_near_copies(spark):
+    def filled_in(number: int) -> set[int]:
+        return {*range(-90, 0), *range(10 * number, 10 * number + 10)}
+
+    sets = [filled_in(number) for number in range(1000)] + [filled_in(7) | {10**6}]
+    assert pairs_sharing_a_rare_shingle(spark, sets) == {(7, 1000)}
+
+
 def test_threshold_is_inclusive_and_odd_rows_keep_one_of_each_group(spark, rng):
     words, other = prose(rng, 24), prose(rng, 24)
     rows = [
