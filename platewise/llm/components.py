@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewise.llm.tasks import map_batches
-from platewise.operators.joins import splittable
 from platewise.sources.scratch import stage
 
 
@@ -52,11 +51,20 @@ def merge_trees(trees: DataFrame) -> DataFrame:
     and the links of a hub are spread over many tasks.
     """
     members = trees.select(F.explode(F.array("node", "root")).alias("node"), "root")
-    labels = members.groupBy("node").agg(F.min_by("root", _rank("root")).alias("label"))
     label, root = F.col("label"), F.col("root")
+    labels = stage(
+        members.groupBy("node").agg(
+            F.min_by(root, _rank("root")).alias("label"),
+            (F.min(root) < F.max(root)).alias("joins_trees"),
+        )
+    )
+    junctions = labels.where("joins_trees")
+    if junctions.isEmpty():
+        return labels.select("node", label)
+
     both_ways = [F.struct(a.alias("a"), b.alias("b")) for a, b in [(label, root), (root, label)]]
     between_roots = (
-        members.join(splittable(labels), "node")
+        members.join(junctions, "node")
         .where(root != label)
         .select(F.inline(F.array(*both_ways)))
         .hint("rebalance", "a")
@@ -64,8 +72,6 @@ def merge_trees(trees: DataFrame) -> DataFrame:
         .select("a", "b", _rank("a"), _rank("b"))
     )
     contracted = stage(map_batches(between_roots, _trees, "node long, root long"))
-    if contracted.isEmpty():
-        return labels
     renames = merge_trees(contracted).toDF("label", "new_label")
-    renamed = labels.join(splittable(renames), "label", "left")
+    renamed = labels.join(renames, "label", "left")
     return renamed.select("node", F.coalesce("new_label", label).alias("label"))

@@ -20,7 +20,6 @@ from platewise.llm.documents import KEY_TYPE, document_key, join_marks, once_eac
 from platewise.llm.neighbourhoods import centres_of, spanning_trees
 from platewise.llm.similarity import Similarity
 from platewise.llm.tasks import map_texts
-from platewise.operators.joins import splittable
 from platewise.sources.scratch import stage, staged
 
 
@@ -75,19 +74,21 @@ def _trees(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFra
 def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """For each row its ``doc``, ``n_shingles`` and the ``first`` document of its group."""
     signed = stage(_signed(docs, similarity))
+    merged = F.min("doc").alias("doc"), F.any_value("buckets").alias("buckets")
     nodes = stage(
         signed.where(F.col("n_shingles") > 0)
         .groupBy("digest")
-        .agg(F.min("doc").alias("doc"), F.any_value("buckets").alias("buckets"))
+        .agg(*merged, F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    labels = merge_trees(_trees(docs, nodes, similarity))
-    labelled = stage(nodes.drop("buckets").join(labels, "node"))
-    linked = sharing_a_key(labelled, ["label"], first=F.min("doc")).select("digest", "first")
-    firsts = nodes.join(linked, "digest", "left").select(
-        "digest", F.coalesce("first", "doc").alias("first")
+    in_groups = stage(
+        nodes.join(merge_trees(_trees(docs, nodes, similarity)), "node", "left")
+        .where(F.col("label").isNotNull() | (F.col("copies") > 1))
+        .select("digest", "doc", F.coalesce("label", "node").alias("group"))
     )
-    return signed.join(splittable(firsts), "digest", "left").select(
+    firsts = stage(in_groups.groupBy("group").agg(F.min("doc").alias("first")))
+    by_digest = in_groups.join(firsts, "group").select("digest", "first")
+    return signed.join(by_digest, "digest", "left").select(
         "doc", "n_shingles", F.coalesce("first", "doc").alias("first")
     )
 

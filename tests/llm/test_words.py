@@ -7,9 +7,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from platewise.llm.components import merge_trees
-from platewise.llm.grouping import with_running_totals
+from platewise.llm.grouping import sharing_a_key, with_running_totals
 from platewise.llm.tasks import slices
 from platewise.llm.words import Words
+from tests import support
 from tests.llm.corpus import ODD_TEXTS, arrow_texts, table, words_of
 from tests.support import rows_of
 
@@ -47,6 +48,21 @@ def test_slices_are_bounded_and_leave_no_text_out():
     assert cuts == [(0, 1), (1, 2), (2, 3), (3, 1027), (1027, 1503)]
 
 
+def test_the_rows_of_a_hot_key_get_their_totals_in_many_tasks(spark, as_if_large):
+    rows = spark.range(60_000, numPartitions=8)
+    rows = rows.selectExpr("if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload")
+    cramped = {
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    with support.settings(spark, cramped):
+        shared = sharing_a_key(rows, ["key"])
+        assert rows_of(shared, "key", "occurrences") == [(0, 20_000)] * 20_000
+    assert "skew=true" in shared._jdf.queryExecution().executedPlan().toString()
+
+
 def test_running_totals_cross_ranges(spark, as_if_large):
     rows = with_running_totals(spark.range(500), [F.desc("id")], {"total": F.col("id")})
     assert dict(rows_of(rows)) == {number: sum(range(number, 500)) for number in range(500)}
