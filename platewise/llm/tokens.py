@@ -1,9 +1,10 @@
 """Token ids of texts under a public tokenizer file, for use inside tasks."""
 
+import codecs
 import os
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,10 +20,15 @@ _CACHE_SLOTS = 1 << 21
 _CACHE_IDS = 1 << 23
 _PROBE = " It's  a\tTEST,\n\nof 12 spaced (words). Déjà größer?! Слово... "
 
-_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿА-я]+)([.,;:!?]*)")
+# Latin and Cyrillic letters and ASCII, less the signs that start contractions and special tokens.
+_PLAIN_WORD = re.compile("[!-&(-;=-~À-ÖØ-öø-ÿА-я]+")
+# Spelled in bytes, a plain word splits into runs of letters, single digits and runs of signs.
+_PIECE = re.compile("[^!-`{-~]+|[0-9]|[!-/:-`{-~]+")
 # A byte-level vocabulary spells the bytes that have no visible character as those from 256 on.
 _HIDDEN_BYTES = sorted(set(range(256)) - set(map(ord, ByteLevel.alphabet())))
-_BYTE_STAND_INS = {byte: 256 + number for number, byte in enumerate(_HIDDEN_BYTES)}
+_BYTE_CHARACTERS = "".join(
+    chr(256 + _HIDDEN_BYTES.index(byte) if byte in _HIDDEN_BYTES else byte) for byte in range(256)
+)
 
 
 def vocabulary_path(file_name: str, folder: str | None = None) -> str:
@@ -66,7 +72,7 @@ class Encoder:
             return _end_to_end(self._whole(texts.to_pylist()))
         words = Words(texts)
         starts, sizes = self._look_up(words)
-        return self._ids[ranges(starts, sizes)], list_sums(sizes, words.bounds)
+        return self._ids.take(ranges(starts, sizes)), list_sums(sizes, words.bounds)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text."""
@@ -81,23 +87,19 @@ class Encoder:
 
     def _direct(self, words: list[str]) -> list[list[int]]:
         """As ``_whole``, but plain words skip the steps before the model, which cost the most."""
-        tokenize, matches = self._tokenizer.model.tokenize, list(map(_PLAIN_WORD.fullmatch, words))
-        others = iter(self._whole([word for word, match in zip(words, matches) if not match]))
-
-        def of_plain(letters: str, stops: str) -> list[int]:
-            spelled = letters.lower()
-            if not spelled.isascii():
-                spelled = spelled.encode().decode("latin-1").translate(_BYTE_STAND_INS)
-            tokens = tokenize(spelled) + tokenize(stops) if stops else tokenize(spelled)
-            return [token.id for token in tokens]
-
-        return [of_plain(*match.groups()) if match else next(others) for match in matches]
+        tokenize, is_plain = self._tokenizer.model.tokenize, list(map(_PLAIN_WORD.fullmatch, words))
+        others = iter(self._whole([word for word, plain in zip(words, is_plain) if not plain]))
+        line = " ".join(compress(words, is_plain)).lower().encode()
+        spelled, _ = codecs.charmap_decode(line, "strict", _BYTE_CHARACTERS)
+        pieces = map(_PIECE.findall, spelled.split(_BYTE_CHARACTERS[ord(" ")]))
+        of_plain = ([token.id for piece in own for token in tokenize(piece)] for own in pieces)
+        return [next(of_plain if plain else others) for plain in is_plain]
 
     def _look_up(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids of each word start in the cache, and how many there are."""
         if self._ids_used > 0.9 * _CACHE_IDS:
             self._slots[:], self._ids_used = 0, 0
-        slots = (words.hashes % _CACHE_SLOTS).view(np.int64)
+        slots = (words.hashes & (_CACHE_SLOTS - 1)).view(np.int64)
         entries = self._slots.take(slots)
         missed = np.flatnonzero(entries["hash"] != words.hashes)
         hashes, firsts, numbers = np.unique(

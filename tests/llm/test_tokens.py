@@ -47,9 +47,11 @@ def test_encoder_agrees_with_the_tokenizer_while_its_cache_turns_over(rng, monke
         assert sizes.tolist() == encoder.count(part).tolist() == list(map(len, own))
 
 
-def test_encoder_agrees_on_every_latin_greek_and_cyrillic_letter(path):
-    texts = [f"{letter} a{letter}b... {letter * 2}!" for letter in map(chr, range(0x41, 0x500))]
-    ids, _ = tokens.Encoder(path).encode(arrow_texts(texts))
+def test_encoder_agrees_on_every_latin_greek_and_cyrillic_character(path):
+    texts = [f"{sign} a{sign}b... {sign * 2}! 12{sign}s" for sign in map(chr, range(0x500))]
+    encoder = tokens.Encoder(path)
+    ids, _ = encoder.encode(arrow_texts(texts))
+    assert encoder._by_word == encoder._direct
     assert ids.tolist() == sum(encoded(path, texts), [])
 
 
