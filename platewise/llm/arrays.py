@@ -51,6 +51,12 @@ def starts_run(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def runs_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and how long it is."""
+    bounds = np.flatnonzero(np.append(starts_run(values), True))
+    return bounds[:-1], np.diff(bounds)
+
+
 def as_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """The lists as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

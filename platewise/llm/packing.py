@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewise.functions.numbers import whole_quotient
-from platewise.llm.arrays import bounds_of, mix, owners_of, ranges, starts_run
+from platewise.llm.arrays import bounds_of, mix, owners_of, ranges, runs_of
 from platewise.llm.documents import document_key, once_each
 from platewise.llm.grouping import with_running_totals
 from platewise.llm.tasks import per_text, slices, valid_text
@@ -73,28 +73,32 @@ class Bm25Index:
         self._size = size = len(lengths)
         # With the document in the low bits of the term's hash, one sort gives all posting lists.
         bits = size.bit_length()
-        entries = np.sort(terms << bits | owners_of(lengths).view(np.uint64))
-        firsts = np.flatnonzero(starts_run(entries))
-        entries, frequencies = entries[firsts], np.diff(firsts, append=len(terms))
-        spreads = np.diff(np.flatnonzero(starts_run(entries >> bits)), append=len(entries))
+        entries = terms << bits
+        entries |= owners_of(lengths).view(np.uint64)
+        entries.sort()
+        firsts, frequencies = runs_of(entries)
+        entries = entries.take(firsts)
+        term_firsts, spreads = runs_of(entries >> bits)
 
         is_useful = (spreads > 1) & (spreads <= max(_STOP_SHARE * size, _STOP_DOCUMENTS))
-        is_posted, spreads = np.repeat(is_useful, spreads), spreads[is_useful]
-        self._documents = (entries[is_posted] % (1 << bits)).astype(np.min_scalar_type(size))
-        frequencies = frequencies[is_posted]
-        rarity = np.repeat(np.log1p((size - spreads + 0.5) / (spreads + 0.5)), spreads)
-        damping = _K1 * (1 - _B + _B * lengths / (lengths.mean() or 1))
-        self._weights = rarity * frequencies * (_K1 + 1) / (frequencies + damping[self._documents])
+        spreads = spreads[is_useful]
+        posted = ranges(term_firsts[is_useful], spreads)
+        self._documents = (entries.take(posted) & (1 << bits) - 1).astype(np.min_scalar_type(size))
+        frequencies = frequencies.take(posted).astype(np.float32)
+        rarity = (_K1 + 1) * np.log1p((size - spreads + 0.5) / (spreads + 0.5), dtype=np.float32)
+        damping = (_K1 * (1 - _B + _B * lengths / (lengths.mean() or 1))).astype(np.float32)
+        self._weights = frequencies / (frequencies + damping.take(self._documents))
+        self._weights *= np.repeat(rarity, spreads)
         self._list_starts, self._list_sizes = bounds_of(spreads), spreads
 
-        self._terms = owners_of(spreads)[np.argsort(self._documents, kind="stable")]
+        self._terms = owners_of(spreads).take(np.argsort(self._documents, kind="stable"))
         self._term_bounds = bounds_of(np.bincount(self._documents, minlength=size))
 
     def scores(self, seed: int) -> np.ndarray:
         """Each document's score for the query made of all the seed's terms."""
         query = self._terms[self._term_bounds[seed] : self._term_bounds[seed + 1]]
-        postings = ranges(self._list_starts[query], self._list_sizes[query])
-        return np.bincount(self._documents[postings], self._weights[postings], self._size)
+        postings = ranges(self._list_starts.take(query), self._list_sizes.take(query))
+        return np.bincount(self._documents.take(postings), self._weights.take(postings), self._size)
 
     def neighbours(self, seed: int, is_unused: np.ndarray) -> Iterator[int]:
         """The unused documents, best first. Ties, as among those that score 0, go in order."""
@@ -164,19 +168,19 @@ def _cells(texts: pa.Array) -> pa.Array:
 
 def _with_cells(docs: DataFrame) -> DataFrame:
     cell = per_text(docs, _cells, "long").alias("cell")
-    return docs.select(document_key(), valid_text().alias("text"), cell)
+    return docs.select(document_key(), "text", cell)
 
 
 def _placed(docs: DataFrame) -> DataFrame:
     """Each document once, with a ``place`` on a line as long as the corpus, cell after cell."""
-    size = (F.octet_length("text").cast("long") + _ROW_BYTES).alias("bytes")
+    size = (F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES).alias("bytes")
     sizes = stage(_with_cells(docs).groupBy("doc", "cell", size).agg(F.count("*").alias("rows")))
     cells = sizes.groupBy("cell").agg(F.sum("bytes").alias("bytes"))
     # The grid bounds the number of cells.
     cells = F.broadcast(with_running_totals(cells, ["cell"], {"end": F.col("bytes")}))
     place = F.col("end") - 1 - F.pmod(F.xxhash64("doc"), "bytes")
     located = _with_cells(once_each(docs, sizes)).join(cells, "cell", "left")
-    return located.select("doc.*", "text", place.alias("place"))
+    return located.select("doc.*", valid_text().alias("text"), place.alias("place"))
 
 
 def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
