@@ -28,6 +28,7 @@ from platewise.llm.grouping import with_running_totals
 from platewise.llm.tasks import per_text, slices, valid_text
 from platewise.llm.tokens import encoder
 from platewise.llm.words import ALPHANUMERIC_OR_NOT_ASCII, Words
+from platewise.operators.frames import shuffle_partitions
 from platewise.sources.scratch import stage
 
 # The usual BM25 settings: saturation of term frequency, and weight of document length.
@@ -193,9 +194,10 @@ def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
     A null or empty text is just the end id. Repeated rows are one document, packed once.
     """
     placed = _placed(docs.select("doc_id", "text"))
-    shard = whole_quotient("place", F.lit(packing.shard_bytes))
-    by_shard = placed.withColumn("shard", shard).groupBy("shard")
-    return by_shard.applyInArrow(lambda rows: _pack_shard(packing, rows), _PIECES)
+    shard = whole_quotient("place", F.lit(packing.shard_bytes)).cast("int")
+    # Shards are numbered without gaps, so dealing them out in turn loads all tasks alike.
+    dealt = placed.withColumn("shard", shard).repartitionById(shuffle_partitions(docs), "shard")
+    return dealt.groupBy("shard").applyInArrow(lambda rows: _pack_shard(packing, rows), _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 4096, pad_id: int = 0) -> DataFrame:
