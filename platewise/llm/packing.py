@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 
 from platewise.functions.numbers import whole_quotient
 from platewise.llm.arrays import bounds_of, mix, owners_of, ranges, runs_of
-from platewise.llm.documents import document_key, once_each
+from platewise.llm.documents import KEY_TYPE, document_key, once_each
 from platewise.llm.grouping import with_running_totals
-from platewise.llm.tasks import per_text, slices, valid_text
+from platewise.llm.tasks import map_texts, slices
 from platewise.llm.tokens import encoder
 from platewise.llm.words import ALPHANUMERIC_OR_NOT_ASCII, Words
 from platewise.operators.frames import shuffle_partitions
@@ -157,31 +157,38 @@ def _pack_shard(packing: Packing, shard: pa.Table) -> pa.Table:
     )
 
 
-def _cells(texts: pa.Array) -> pa.Array:
+def _cells(texts: pa.Array) -> np.ndarray:
     """Each text's cell in a grid whose rows and columns stand for two MinHashes of its terms."""
     terms = _terms(texts)
     has_terms, cells = terms.counts > 0, np.zeros(len(texts), np.uint64)
     for seed, size in enumerate(_GRID):
         lowest = np.minimum.reduceat(mix(terms.hashes, seed), terms.bounds[:-1][has_terms])
         cells[has_terms] = cells[has_terms] * size + lowest % size
-    return pa.array(cells.view(np.int64))
+    return cells.view(np.int64)
 
 
-def _with_cells(docs: DataFrame) -> DataFrame:
-    cell = per_text(docs, _cells, "long").alias("cell")
-    return docs.select(document_key(), "text", cell)
+def _locate(rows: pa.RecordBatch) -> dict:
+    texts = rows["text"]
+    sizes = pc.binary_length(texts).to_numpy() + np.int64(_ROW_BYTES)
+    return {"doc": rows["doc"], "cell": _cells(texts), "bytes": sizes, "text": texts}
+
+
+def _with_cells(docs: DataFrame, third_column: str) -> DataFrame:
+    """Each row's ``doc`` and ``cell``, and its ``bytes`` or its ``text`` as declared."""
+    schema = f"doc {KEY_TYPE}, cell long, {third_column}"
+    return map_texts(docs.select(document_key(), "text"), _locate, schema)
 
 
 def _placed(docs: DataFrame) -> DataFrame:
     """Each document once, with a ``place`` on a line as long as the corpus, cell after cell."""
-    size = (F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES).alias("bytes")
-    sizes = stage(_with_cells(docs).groupBy("doc", "cell", size).agg(F.count("*").alias("rows")))
+    sizes = _with_cells(docs, "bytes long")
+    sizes = stage(sizes.groupBy(sizes.columns).agg(F.count("*").alias("rows")))
     cells = sizes.groupBy("cell").agg(F.sum("bytes").alias("bytes"))
     # The grid bounds the number of cells.
     cells = F.broadcast(with_running_totals(cells, ["cell"], {"end": F.col("bytes")}))
     place = F.col("end") - 1 - F.pmod(F.xxhash64("doc"), "bytes")
-    located = _with_cells(once_each(docs, sizes)).join(cells, "cell", "left")
-    return located.select("doc.*", valid_text().alias("text"), place.alias("place"))
+    located = _with_cells(once_each(docs, sizes), "text string").join(cells, "cell", "left")
+    return located.select("doc.*", "text", place.alias("place"))
 
 
 def pack_documents(docs: DataFrame, packing: Packing) -> DataFrame:
