@@ -48,32 +48,34 @@ def with_row_number(
 
 
 def with_ranks(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
-    """Add a named rank for each numeric measure, highest first and nulls last.
+    """Add a named rank for each measure, a count or a decimal, highest first and nulls last.
 
-    Ties share a rank and leave gaps. The rows are stored when this is called.
+    Ties share a rank and leave gaps. All measures are ranked in one pass, when this is called.
     """
     ranked = rows = stage(rows)
-    for name, measure in measures.items():
-        ranks = _ranks_of_values(rows, measure).withColumnRenamed("rank", name)
-        ranked = ranked.join(ranks, F.col(measure).eqNullSafe(F.col("_value"))).drop("_value")
+    values = rows.select(F.posexplode(F.array(*measures.values())).alias("measure", "_value"))
+    ranks = stage(_ranks_of_values(values))
+    for number, (name, measure) in enumerate(measures.items()):
+        own = ranks.where(F.col("measure") == number).select("_value", F.col("rank").alias(name))
+        ranked = ranked.join(own, F.col(measure).eqNullSafe(F.col("_value"))).drop("_value")
     return ranked
 
 
-def _ranks_of_values(rows: DataFrame, measure: str) -> DataFrame:
-    """The ``rank`` of each distinct ``_value``. A tie, however large, is one row here.
+def _ranks_of_values(values: DataFrame) -> DataFrame:
+    """The ``rank`` of each distinct ``_value`` of a ``measure``. Any tie is one row here.
 
     The ranges are narrow bands of magnitude. Among counts and amounts none can be crowded: a
     band of small values has room for few different ones, and few rows can hold a large value.
     """
-    value, size = F.col("_value"), F.col("size")
-    band = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
-    banded = rows.select(F.col(measure).alias("_value")).withColumn("band", F.struct(band))
-    bands = banded.groupBy("band").agg(F.count("*").alias("size"))
-    values = banded.groupBy("band", value).agg(F.count("*").alias("size"))
-
-    in_higher_bands = F.sum(size).over(Window.orderBy(F.desc("band"))) - size
-    higher_in_band = F.sum(size).over(Window.partitionBy("band").orderBy(value.desc())) - size
+    value, size, band = F.col("_value"), F.col("size"), ["measure", "band"]
+    magnitude = F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BANDS_PER_E_FOLD)
+    ties = values.groupBy("measure", value).agg(F.count("*").alias("size"))
+    ties = ties.withColumn("band", F.struct(magnitude)).repartition(*band)
+    bands = ties.groupBy(band).agg(F.sum(size).alias("size"))
+
+    in_higher_bands = F.sum(size).over(Window.partitionBy("measure").orderBy(F.desc("band"))) - size
+    higher_in_band = F.sum(size).over(Window.partitionBy(band).orderBy(value.desc())) - size
     # Spark's widest decimal spans fewer than 200,000 bands.
-    offsets = F.broadcast(bands.select("band", in_higher_bands.alias("offset")))
-    placed = values.withColumn("place", higher_in_band + 1).join(offsets, "band")
-    return placed.select(value, (F.col("offset") + F.col("place")).alias("rank"))
+    offsets = F.broadcast(bands.select(*band, in_higher_bands.alias("offset")))
+    placed = ties.withColumn("place", higher_in_band + 1).join(offsets, band)
+    return placed.select("measure", value, (F.col("offset") + F.col("place")).alias("rank"))
