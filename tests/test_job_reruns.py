@@ -39,8 +39,9 @@ STATEMENTS = statements_in("platewise.jobs")
 # Export lines, the damage made up for the test, and what should become of each.
 EXPORTS = {
     "customers": [
-        ("C1,Asha,,,,5,", "loaded"),
-        ('"C1",Asha,"",,,5.001,', "repeated"),
+        # Of equal rows, the line that sorts first goes on, and a quote sorts before a letter.
+        ("C1,Asha,,,,5,", "repeated"),
+        ('"C1",Asha,"",,,5.001,', "loaded"),
         ("C2,Bo,,,,,", "key_conflict"),
         ("C2,Bo ,,,,,", "key_conflict"),
         (",Nobody,,,,,", "missing_key"),
