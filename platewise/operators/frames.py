@@ -9,6 +9,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -26,6 +27,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def sealed(rows: DataFrame) -> DataFrame:
+    """The same rows, behind a step that Spark pushes no later filter through.
+
+    Two parts of a query share a shuffle only while their plans are equal up to it.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session of ``rows`` shuffles into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -40,7 +40,7 @@ def value_counts(rows: DataFrame, column: str, by: Sequence[str] = ()) -> DataFr
 
 def median(rows: DataFrame, column: str) -> Column:
     """The exact median of a column: the mean of the middle two for an even number of values."""
-    return overall(value_counts(rows, column), F.percentile(column, 0.5, F.col("count")))
+    return overall(rows.groupBy(column).count(), F.percentile(column, 0.5, F.col("count")))
 
 
 def quantiles(

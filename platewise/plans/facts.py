@@ -14,6 +14,7 @@ from platewise.functions import ColumnOrName
 from platewise.functions.dates import day_name, hour_of, month_label
 from platewise.functions.numbers import MONEY, decimal_ratio, measure_sum, money_sum, round_half_up
 from platewise.functions.rules import is_delivered
+from platewise.operators.frames import sealed
 from platewise.operators.joins import left_join_children
 from platewise.operators.statistics import median
 from platewise.sources.scratch import stage
@@ -67,11 +68,11 @@ def fill_minutes(deliveries: DataFrame) -> DataFrame:
 def clean_deliveries(deliveries: DataFrame, *columns: str) -> DataFrame:
     """The filled minutes and ``columns`` of each delivery, once. Repeats do not move the median.
 
-    The distinct rows are stored, so that taking their median does not shuffle them again.
+    The rows and their median come out of one shuffle, and nothing is stored.
     """
     others = [column for column in columns if column != "delivery_id"]
     distinct = distinct_deliveries(deliveries, MINUTES, *others)
-    return fill_minutes(stage(distinct.select(MINUTES, *columns)))
+    return sealed(fill_minutes(distinct).select(MINUTES, *columns))
 
 
 def delivered_orders(orders: DataFrame, deliveries: DataFrame) -> DataFrame:

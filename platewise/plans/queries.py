@@ -35,6 +35,7 @@ from platewise.plans import (
 )
 from platewise.schema import CORE_TABLES
 from platewise.sources.marketplace import Marketplace, parquet_path
+from platewise.sources.scratch import stage
 
 # The day on which the 2023-2024 reporting period is looked back on.
 REPORT_DATE = date(2025, 1, 1)
@@ -210,7 +211,7 @@ def delivered_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned delivered orders with calendar fields and their deliveries."""
     tables = Marketplace.from_parquet(spark, data_dir)
     columns = ["delivery_id", "order_id", "delivery_rating", "distance_km"]
-    trips = facts.clean_deliveries(tables.deliveries, *columns)
+    trips = stage(facts.clean_deliveries(tables.deliveries, *columns))
     return facts.delivered_orders(tables.orders.distinct(), trips)
 
 

@@ -111,6 +111,14 @@ def test_rebuilding_a_month_picks_its_deliveries_first(spark, tiny_dir, tmp_path
     assert "LeftSemi" in lines[scan - 2]
 
 
+@pytest.mark.parametrize("name", ["headline_kpis", "delivery_time_distribution"])
+def test_deliveries_and_their_median_come_from_one_shuffle(spark, tiny_dir, name):
+    with settings(spark, CRAMPED):
+        result = getattr(queries, name)(spark, tiny_dir)
+        result.collect()
+    assert re.search(r"ReusedExchange \[delivery_id#", plan_of(result))
+
+
 def test_a_trillion_pairs_of_one_order_are_counted_without_being_formed(spark):
     orders = generated(spark, 10**6, order_id="'A'", order_value="1.00", order_status="'Delivered'")
     deliveries = generated(spark, 10**6, order_id="'A'", delivery_time_minutes="id % 2 * 10.0")
@@ -203,12 +211,12 @@ def test_a_job_gives_back_its_own_scratch_tables_and_no_others(spark):
     earlier, steps = stage(spark.range(5)), []
 
     @staged
-    def job() -> DataFrame:
-        steps.extend(side_by_side(spark, stage, [earlier, earlier]))
+    def job(rows: DataFrame) -> DataFrame:
+        steps.extend(side_by_side(spark, stage, [rows, rows]))
         return steps[0].union(steps[1])
 
     with temporary_stages():
-        result = job()
+        result = job(earlier)
         assert result.count() == 10 and not any(map(is_stored, steps))
     assert is_stored(earlier) and not is_stored(result)
 
