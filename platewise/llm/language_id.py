@@ -10,7 +10,8 @@ does not depend on partitioning. Only the prototypes, one vector for each langua
 
 import unicodedata
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
+from operator import imul
 
 import numpy as np
 import pyarrow as pa
@@ -18,14 +19,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.llm.arrays import as_structs, mix, owners_of, rows_as_lists, starts_run
+from platewise.llm.arrays import (
+    as_structs,
+    bounds_of,
+    mix,
+    owners_of,
+    ranges,
+    rows_as_lists,
+    runs_of,
+    starts_run,
+)
 from platewise.llm.documents import with_fields
 from platewise.llm.tasks import map_texts, per_text
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 2000
 
-_GRAMS_PER_PRODUCT = 2048
+_ROWS_PER_PRODUCT, _GRAMS_PER_PRODUCT = 64, 256
 
 
 @dataclass(frozen=True)
@@ -86,29 +96,41 @@ def _number_grams(letters: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarra
     return numbers, spellings
 
 
-def bundle(texts: pa.Array, bundles: np.ndarray, space: Space) -> np.ndarray:
-    """Add up the n-gram vectors of the texts, those of text ``t`` in row ``bundles[t]``.
+def _weighted_sums(weights: np.ndarray, spellings: np.ndarray, rotated: list) -> np.ndarray:
+    """Bind each n-gram once, and add up their vectors by each row of weights."""
+    sums = np.zeros((len(weights), rotated[0].shape[1]))
+    for first in range(0, len(spellings), _GRAMS_PER_PRODUCT):
+        part = slice(first, first + _GRAMS_PER_PRODUCT)
+        factors = (in_place[letters] for in_place, letters in zip(rotated, spellings[part].T))
+        sums += weights[:, part] @ reduce(imul, factors).astype(np.float32)
+    return sums
 
-    Each distinct n-gram is bound once and weighted by its count.
-    """
+
+def bundle(texts: pa.Array, bundles: np.ndarray, space: Space) -> np.ndarray:
+    """Add up the n-gram vectors of the texts, those of text ``t`` in row ``bundles[t]``."""
     alphabet, letters, owners = _letters(texts)
     grams, spellings = _number_grams(letters, space.gram_letters)
-    in_one_text = owners[: len(grams)] == owners[space.gram_letters - 1 :]
-    grams, rows = grams[in_one_text], bundles[owners[: len(grams)][in_one_text]]
-    parts, columns = np.divmod(grams, _GRAMS_PER_PRODUCT)
-    cells = rows * _GRAMS_PER_PRODUCT + columns
+    owners, last_owners = owners[: len(grams)], owners[space.gram_letters - 1 :]
+    uses = bundles.take(owners) * np.int64(len(spellings)) + grams
+    uses = np.sort(uses[owners == last_owners])
+    firsts, counts = runs_of(uses)
+    rows, grams = np.divmod(uses[firsts], len(spellings))
+    sizes = np.bincount(rows, minlength=bundles.max() + 1)
+
+    # Rows that share their commonest n-gram mostly share a language, and so few n-grams serve them.
+    commonest = np.zeros(len(sizes), np.int64)
+    np.maximum.at(commonest, rows, counts * len(spellings) + grams)
+    alike = np.argsort(commonest % max(len(spellings), 1))
 
     vectors = space.letter_vectors(alphabet)
     rotated = [np.roll(vectors, turns, axis=1) for turns in reversed(range(space.gram_letters))]
-    sums = np.zeros((bundles.max() + 1, space.dimensions))
-    for part, first in enumerate(range(0, len(spellings), _GRAMS_PER_PRODUCT)):
-        spelled = spellings[first : first + _GRAMS_PER_PRODUCT]
-        bound = np.ones((len(spelled), space.dimensions), np.int8)
-        for place, in_place in enumerate(rotated):
-            bound *= in_place[spelled[:, place]]
-        counts = np.bincount(cells[parts == part], minlength=len(sums) * _GRAMS_PER_PRODUCT)
-        counts = counts.reshape(len(sums), -1)[:, : len(spelled)]
-        sums += counts.astype(np.float32) @ bound.astype(np.float32)
+    sums = np.zeros((len(sizes), space.dimensions))
+    for group in np.split(alike, range(_ROWS_PER_PRODUCT, len(alike), _ROWS_PER_PRODUCT)):
+        own = ranges(bounds_of(sizes)[group], sizes[group])
+        used, columns = np.unique(grams[own], return_inverse=True)
+        weights = np.zeros((len(group), len(used)), np.float32)
+        weights[owners_of(sizes[group]), columns] = counts[own]
+        sums[group] = _weighted_sums(weights, spellings[used], rotated)
     return sums
 
 
