@@ -8,7 +8,8 @@
 3. The seeds of an anchor are dealt into bounded runs. Each is extended both ways against the first
    of its run, word by word, and a match of ``min_words`` or more marks both.
 4. Two seeds can agree where both differ from that first one, or lie in different runs. The windows
-   left open that way are matched by hash, so nothing is missed and no pairs are formed.
+   left open that way are matched by hash. If an anchor has several runs, all windows of each run's
+   first seed join them, so nothing is missed and no pairs are formed.
 5. The matches in each document are merged into maximal repeats.
 
 Words are compared by 64-bit hashes.
@@ -160,7 +161,9 @@ def _extend(search: RepeatSearch, seeds: pa.RecordBatch) -> Iterator[dict]:
     is_matched = (shifts >= reach - left[:, None]) & (shifts <= right[:, None])
     compared_with = np.where(is_leader, np.repeat(run_sizes, run_sizes), 2)
     has_other_partners = seeds["occurrences"].to_numpy() > compared_with
-    owners, shifts = np.nonzero(exists & ~is_matched & has_other_partners[:, None])
+    # A leader's windows stay open even if matched, so that their copies in other runs find them.
+    is_open = exists & (~is_matched | is_leader[:, None])
+    owners, shifts = np.nonzero(is_open & has_other_partners[:, None])
     content = mix(shifts.copy())
     for cell in range(reach):
         content = mix(content ^ flanks[owners, shifts + cell].view(np.uint64))

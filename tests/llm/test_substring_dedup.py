@@ -6,6 +6,7 @@ from platewise.llm import queries
 from platewise.llm.substring_dedup import RepeatSearch, remove_repeated_passages, repeated_passages
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, bag, by_id, documents, prose, table, words_of
+from tests.support import settings
 
 
 def counting_all_windows(texts: list, size: int) -> list[tuple]:
@@ -51,6 +52,16 @@ def test_overlapping_quotes_of_a_hot_passage_and_odd_texts(spark, rng, as_if_lar
     assert_exact(spark, texts, RepeatSearch(35, seeds_per_run=16))
 
 
+def test_a_copy_that_a_batch_end_parts_from_the_others_is_cut(spark, rng):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        assert_exact(spark, [" ".join(prose(rng, 35))] * 3, RepeatSearch(35))
+
+
+def test_a_copy_that_is_dealt_to_a_run_of_its_own_is_cut(spark, rng, as_if_large):
+    passages = [" ".join(prose(rng, 35)) for _ in range(20)]
+    assert_exact(spark, passages * 3, RepeatSearch(35, seeds_per_run=2))
+
+
 def test_passages_are_maximal(spark):
     texts = ["a b c d x e f g h i j", "a b c y b c d", "e f g z h i j"]
     found = bag(repeated_passages(documents(spark, texts), RepeatSearch(3, 2)))
