@@ -33,8 +33,9 @@ from platewise.sources.scratch import stage
 
 # The usual BM25 settings: saturation of term frequency, and weight of document length.
 _K1, _B = 1.2, 0.75
-# A term in more than this share of a shard, and more than so many documents, is a stop word.
-_STOP_SHARE, _STOP_DOCUMENTS = 0.05, 50
+# A term in more than this share of a shard, and more than so many documents, gets a row with a
+# weight for every document, which is summed faster than a long posting list.
+_COMMON_SHARE, _COMMON_DOCUMENTS = 0.05, 50
 # Towards the size of a shard, a document counts its bytes and this many more.
 _ROW_BYTES = 512
 _GRID = (1024, 64)
@@ -81,25 +82,35 @@ class Bm25Index:
         entries = entries.take(firsts)
         term_firsts, spreads = runs_of(entries >> bits)
 
-        is_useful = (spreads > 1) & (spreads <= max(_STOP_SHARE * size, _STOP_DOCUMENTS))
-        spreads = spreads[is_useful]
-        posted = ranges(term_firsts[is_useful], spreads)
-        self._documents = (entries.take(posted) & (1 << bits) - 1).astype(np.min_scalar_type(size))
-        frequencies = frequencies.take(posted).astype(np.float32)
-        rarity = (_K1 + 1) * np.log1p((size - spreads + 0.5) / (spreads + 0.5), dtype=np.float32)
         damping = (_K1 * (1 - _B + _B * lengths / (lengths.mean() or 1))).astype(np.float32)
-        self._weights = frequencies / (frequencies + damping.take(self._documents))
-        self._weights *= np.repeat(rarity, spreads)
-        self._list_starts, self._list_sizes = bounds_of(spreads), spreads
 
-        self._terms = owners_of(spreads).take(np.argsort(self._documents, kind="stable"))
+        def posting_lists(is_chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            sizes = spreads[is_chosen]
+            posted = ranges(term_firsts[is_chosen], sizes)
+            documents = (entries.take(posted) & (1 << bits) - 1).astype(np.min_scalar_type(size))
+            weights = frequencies.take(posted).astype(np.float32)
+            rarity = (_K1 + 1) * np.log1p((size - sizes + 0.5) / (sizes + 0.5), dtype=np.float32)
+            weights /= weights + damping.take(documents)
+            weights *= np.repeat(rarity, sizes)
+            return sizes, documents, weights
+
+        is_common = spreads > max(_COMMON_SHARE * size, _COMMON_DOCUMENTS)
+        sizes, documents, weights = posting_lists(is_common)
+        self._common = np.zeros((len(sizes), size), np.float32)
+        self._common[owners_of(sizes), documents] = weights
+
+        # A term of a single document adds to the score of no other.
+        sizes, self._documents, self._weights = posting_lists(~is_common & (spreads > 1))
+        self._list_starts, self._list_sizes = bounds_of(sizes), sizes
+        self._terms = owners_of(sizes).take(np.argsort(self._documents, kind="stable"))
         self._term_bounds = bounds_of(np.bincount(self._documents, minlength=size))
 
     def scores(self, seed: int) -> np.ndarray:
         """Each document's score for the query made of all the seed's terms."""
         query = self._terms[self._term_bounds[seed] : self._term_bounds[seed + 1]]
         postings = ranges(self._list_starts.take(query), self._list_sizes.take(query))
-        return np.bincount(self._documents.take(postings), self._weights.take(postings), self._size)
+        rare = np.bincount(self._documents.take(postings), self._weights.take(postings), self._size)
+        return rare + self._common[self._common[:, seed] > 0].sum(axis=0)
 
     def neighbours(self, seed: int, is_unused: np.ndarray) -> Iterator[int]:
         """The unused documents, best first. Ties, as among those that score 0, go in order."""

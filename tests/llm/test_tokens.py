@@ -155,6 +155,26 @@ def test_index_scores_follow_the_formula(rng):
     assert list(index.neighbours(0, unused)) == sorted(range(1, 40, 2), key=lambda n: -expected[n])
 
 
+def test_large_groups_of_copies_keep_their_terms():
+    docs = [[0, 1, 2], [3, 4, 5]] * 200
+    index = Bm25Index(mix(np.array(docs).ravel()), np.full(400, 3))
+    found = list(index.neighbours(0, np.arange(400) > 0))
+    assert found == [*range(2, 400, 2), *range(1, 400, 2)]
+
+
+def test_common_and_rare_terms_both_count_in_the_scores(rng):
+    docs = [rng.choices(range(10), k=n % 9) + rng.choices(range(10, 200), k=8) for n in range(300)]
+    lengths = np.array(list(map(len, docs)))
+    index = Bm25Index(mix(np.array(sum(docs, []))), lengths)
+    damping, expected = 1.2 * (0.25 + 0.75 * lengths / lengths.mean()), np.zeros(300)
+    for term in set(docs[-1]):
+        counts = np.array([doc.count(term) for doc in docs])
+        spread = np.count_nonzero(counts)
+        rarity = math.log(1 + (300 - spread + 0.5) / (spread + 0.5))
+        expected += rarity * counts * 2.2 / (counts + damping)
+    assert index.scores(299)[:-1] == pytest.approx(expected[:-1], rel=1e-5)
+
+
 def test_packing_of_odd_rows_and_of_none(spark, path):
     rows = [(1, "a b"), (1, "a b"), (1, "c"), (None, "d"), (2, None)]
     docs = corpus.with_clashing_columns(table(spark, rows))
