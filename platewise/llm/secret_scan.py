@@ -54,6 +54,8 @@ _DIGEST_LABEL = re.compile(r"(?:md5|sha-?\d+|digest|checksum|etag)[\"']?[ :=]+[\
 _LABEL_CHARS = 16
 # One part of a name or path: a word or acronym, more words in camel case, perhaps a number.
 _NAME_PART = re.compile(r"(?:[a-z]*|[A-Z]+)(?:[A-Z][a-z]{2,})*\d*")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_MAX_WORD_CHARS = 15
 
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
@@ -89,16 +91,32 @@ def _pattern_spans(text: str) -> Iterator[Span]:
     yield from (("hex", *match.span()) for match in _HEX.finditer(text))
 
 
+def _has_short_tokens(scan: SecretScan, *pieces: str) -> bool:
+    encode = _encoding(scan.vocabulary_path).encode_ordinary
+    tokens = sum(len(encode(piece)) for piece in pieces)
+    return sum(map(len, pieces)) <= scan.max_chars_per_token * tokens
+
+
+def _is_random_name(scan: SecretScan, name: str) -> bool:
+    """Whether a string in the shape of a name has random letters where its words should be."""
+    words = _WORD.findall(name)
+    overlong = [word for word in words if len(word) > _MAX_WORD_CHARS]
+    if overlong and any(_has_short_tokens(scan, piece) for piece in [name, *overlong]):
+        return True
+    # Signs, digits and capitals make short tokens in real names too, so only the words count.
+    return sum(map(len, words)) >= scan.min_chars and _has_short_tokens(
+        scan, *map(str.lower, words)
+    )
+
+
 def _is_random(scan: SecretScan, match: re.Match) -> bool:
     candidate, start = match[0], match.start()
-    if (
-        _HARMLESS.fullmatch(candidate)
-        or _DIGEST_LABEL.search(match.string, max(start - _LABEL_CHARS, 0), start)
-        or all(map(_NAME_PART.fullmatch, re.split("[-_/+=]", candidate)))
-    ):
+    label = _DIGEST_LABEL.search(match.string, max(start - _LABEL_CHARS, 0), start)
+    if label or _HARMLESS.fullmatch(candidate):
         return False
-    tokens = _encoding(scan.vocabulary_path).encode_ordinary(candidate)
-    return len(candidate) <= scan.max_chars_per_token * len(tokens)
+    if all(map(_NAME_PART.fullmatch, re.split("[-_/+=]", candidate))):
+        return _is_random_name(scan, candidate)
+    return _has_short_tokens(scan, candidate)
 
 
 def _in_order(span: Span) -> tuple[int, int]:

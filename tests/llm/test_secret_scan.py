@@ -55,6 +55,23 @@ def test_random_strings_are_exposed(spark, rng, scan):
     assert hits >= 0.98 * len(keys)
 
 
+@pytest.mark.parametrize("alphabet", [string.ascii_lowercase, string.ascii_uppercase])
+def test_random_strings_in_a_single_case_are_exposed(spark, rng, scan, alphabet):
+    keys = ["".join(rng.choices(alphabet, k=rng.randint(20, 64))) for _ in range(500)]
+    found = by_id(find_secrets(documents(spark, keys), scan), "secrets")
+    hits = sum(spans == [("random", 0, len(key))] for spans, key in zip(found, keys))
+    # About one lower-case key in twenty is, by chance, spelled in tokens as long as a word's.
+    assert hits >= (0.93 if alphabet.islower() else 0.98) * len(keys)
+
+
+def test_a_key_is_not_hidden_by_the_shape_of_a_name(spark, scan):
+    # These keys are made up for the test.
+    key, grouped = "qzkxjwvbnmplrtgfdshcyeua", "qzkxjw-vbnmpl-rtgfds-hcyeua"
+    texts = [key, f"key-123456789012-{key}", f"production_environment_{key}", grouped]
+    found = by_id(find_secrets(documents(spark, texts), scan), "secrets")
+    assert found == [[("random", 0, len(text))] for text in texts]
+
+
 def test_digests_and_identifiers_are_not_random(spark, scan):
     harmless = [
         "123e4567-e89b-12d3-a456-426614174000",
