@@ -7,16 +7,19 @@ partner effect, by ridge regression with one unknown per account.
 There can be too many accounts for one machine, so the unknowns stay in a DataFrame. Given the
 restaurant effects, each partner's follows directly. The equations that remain for restaurants
 are solved by conjugate gradients, at two joins over the restaurant-partner links per step.
+The links are laid out once for each join, so a step shuffles only accounts and their partial sums.
 """
 
+import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewise.operators.frames import union_all
-from platewise.operators.joins import splittable
+from platewise.operators.frames import cached, union_all
+from platewise.operators.joins import broadcast_if_small
 from platewise.operators.statistics import fit_line
 from platewise.plans.facts import MINUTES, delivered, distinct_deliveries, distinct_orders
 from platewise.sources.scratch import stage
@@ -28,6 +31,12 @@ _MAX_STEPS = 500
 # An error in minutes that is small enough even for a result of exactly 0.
 _NEGLIGIBLE = 1e-9
 
+# The more links a task holds, the more of them it sums up before it shuffles the sums.
+_LINKS_PER_TASK = 4_000_000
+
+# The links of a chain or a fleet are dealt into shares, one for each so many deliveries.
+_DELIVERIES_PER_SHARE = 50_000
+
 
 def attribute_delays(
     orders: DataFrame, deliveries: DataFrame, penalty: float = 10, tolerance: float = 1e-3
@@ -52,22 +61,58 @@ def attribute_delays(
             F.count("*").alias("trips"), F.sum(excess).alias("excess")
         )
     )
+    tasks = max(
+        links.sparkSession.sparkContext.defaultParallelism,
+        math.ceil(links.count() / _LINKS_PER_TASK),
+    )
 
-    smallest = abs(line["mean_y"])
-    for restaurants, error in islice(_restaurant_effects(links, penalty), _MAX_STEPS):
-        if error <= tolerance * smallest + _NEGLIGIBLE:
-            adjusted = stage(_adjusted_minutes(links, restaurants, line["mean_y"], penalty))
-            smallest = adjusted.agg(F.min(F.abs("adjusted_minutes"))).first()[0] or 0.0
-            if error <= tolerance * (smallest - error) + _NEGLIGIBLE:
-                return adjusted
+    with (
+        _laid_out(links, RESTAURANT, tasks) as by_restaurant,
+        _laid_out(links, PARTNER, tasks) as by_partner,
+    ):
+        mean_minutes = line["mean_y"]
+        smallest = abs(mean_minutes)
+        steps = _restaurant_effects(by_restaurant, by_partner, penalty)
+        for restaurants, error in islice(steps, _MAX_STEPS):
+            if error <= tolerance * smallest + _NEGLIGIBLE:
+                adjusted = stage(
+                    _adjusted_minutes(by_restaurant, restaurants, mean_minutes, penalty)
+                )
+                smallest = adjusted.agg(F.min(F.abs("adjusted_minutes"))).first()[0] or 0.0
+                if error <= tolerance * (smallest - error) + _NEGLIGIBLE:
+                    return adjusted
     raise RuntimeError(f"the effects did not settle within {_MAX_STEPS} steps")
 
 
+def _shares(delivery_count: Column) -> Column:
+    return F.ceil(delivery_count / _DELIVERIES_PER_SHARE)
+
+
+@contextmanager
+def _laid_out(links: DataFrame, key: str, tasks: int) -> Iterator[DataFrame]:
+    """Keep the links partitioned and sorted by account and ``share``, for ``_with_accounts``."""
+    shares = links.groupBy(key).agg(_shares(F.sum("trips")).alias("shares"))
+    crowded = broadcast_if_small(shares.where(F.col("shares") > 1))
+    share = F.zeroifnull(F.pmod(F.xxhash64(RESTAURANT, PARTNER), "shares"))
+    dealt = links.join(crowded, key, "left").select(*links.columns, share.alias("share"))
+    with cached(dealt.repartition(tasks, key, "share").sortWithinPartitions(key, "share")) as kept:
+        # Spark plans with the partitions of cached rows only once it has computed them.
+        kept.count()
+        yield kept
+
+
+def _with_accounts(links: DataFrame, accounts: DataFrame, key: str) -> DataFrame:
+    """Join links that are laid out by ``key`` to their accounts, without moving the links."""
+    shares = F.sequence(F.lit(0), _shares(F.col("delivery_count")) - 1)
+    return links.join(accounts.withColumn("share", F.explode(shares)).hint("merge"), [key, "share"])
+
+
 def _adjusted_minutes(
-    links: DataFrame, restaurants: DataFrame, mean_minutes: float, penalty: float
+    by_restaurant: DataFrame, restaurants: DataFrame, mean_minutes: float, penalty: float
 ) -> DataFrame:
     unexplained = F.col("excess") - F.col("trips") * F.col("effect")
-    partners = _partner_effects(links.join(restaurants, RESTAURANT), unexplained, penalty)
+    links = _with_accounts(by_restaurant, restaurants, RESTAURANT)
+    partners = _partner_effects(links, unexplained, penalty)
     return union_all(
         accounts.select(
             F.lit(kind).alias("kind"),
@@ -87,10 +132,10 @@ def _partner_effects(links: DataFrame, minutes: Column, penalty: float) -> DataF
     )
 
 
-def _explained_by_partners(links: DataFrame, partners: DataFrame) -> DataFrame:
+def _explained_by_partners(by_partner: DataFrame, partners: DataFrame) -> DataFrame:
     """Per restaurant: its ``trips``, its ``excess``, and the minutes its partners' effects hold."""
     return (
-        links.join(splittable(partners), PARTNER)
+        _with_accounts(by_partner, partners, PARTNER)
         .groupBy(RESTAURANT)
         .agg(
             F.sum("trips").alias("trips"),
@@ -100,14 +145,17 @@ def _explained_by_partners(links: DataFrame, partners: DataFrame) -> DataFrame:
     )
 
 
-def _restaurant_effects(links: DataFrame, penalty: float) -> Iterator[tuple[DataFrame, float]]:
+def _restaurant_effects(
+    by_restaurant: DataFrame, by_partner: DataFrame, penalty: float
+) -> Iterator[tuple[DataFrame, float]]:
     """Ever better tables of each restaurant's ``effect``, each with a bound on its error.
 
     These are conjugate gradients scaled by the diagonal, in the form by Chronopoulos and Gear
     (1989), which needs one aggregate per step.
     """
     residual, guess, response = F.col("residual"), F.col("guess"), F.col("response")
-    start = _explained_by_partners(links, _partner_effects(links, F.col("excess"), penalty))
+    partners = _partner_effects(by_partner, F.col("excess"), penalty)
+    start = _explained_by_partners(by_partner, partners)
     state = stage(
         start.select(
             RESTAURANT,
@@ -120,9 +168,10 @@ def _restaurant_effects(links: DataFrame, penalty: float) -> Iterator[tuple[Data
     while True:
         # Each restaurant guesses its correction alone; partners then take back a part of it.
         state = state.withColumn("guess", residual / (F.col("delivery_count") + penalty))
-        partners = _partner_effects(links.join(state, RESTAURANT), F.col("trips") * guess, penalty)
+        links = _with_accounts(by_restaurant, state, RESTAURANT)
+        partners = _partner_effects(links, F.col("trips") * guess, penalty)
         state = stage(
-            state.join(_explained_by_partners(links, partners), RESTAURANT).select(
+            state.join(_explained_by_partners(by_partner, partners), RESTAURANT).select(
                 *state.columns, (residual - F.col("explained")).alias("response")
             )
         )

@@ -167,6 +167,13 @@ def settings(spark: SparkSession, values: Mapping[str, str]):
                 spark.conf.set(key, value)
 
 
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 class Interrupted(Exception):
     """Stands for the application being killed."""
 

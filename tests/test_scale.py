@@ -13,6 +13,7 @@ from platewise import Marketplace
 from platewise.cli import named_queries
 from platewise.jobs.fact_table import OrderFactTable
 from platewise.jobs.order_store import OrderStore
+from platewise.models import delay_attribution
 from platewise.operators.frames import side_by_side
 from platewise.operators.joins import broadcast_if_small, splittable
 from platewise.plans import enrichment, facts, overview, queries
@@ -20,7 +21,7 @@ from platewise.schema import ORDERS
 from platewise.sources.scratch import checkpoint, shared_folder, stage, staged, temporary_stages
 from platewise.streaming.feeds import replay
 from platewise.streaming.job import StreamJob
-from tests.support import order, rows_of, settings, update
+from tests.support import assert_same_rows, order, rows_of, settings, shuffled_bytes, update
 
 ANALYSES = [name for name in named_queries() if hasattr(queries, name)]
 
@@ -177,6 +178,44 @@ def test_a_join_to_an_aggregate_is_split_only_once_made_splittable(spark):
         assert is_split(splittable(rows.groupBy("key").count()))
 
 
+def trips_between(spark, count: int, restaurant: str, partner: str) -> DataFrame:
+    """Rows that serve both as delivered orders and as their deliveries."""
+    return generated(
+        spark,
+        count,
+        order_id="string(id)",
+        delivery_id="string(id)",
+        order_status="'Delivered'",
+        restaurant_id=f"md5(string({restaurant}))",
+        partner_id=f"md5(string({partner}))",
+        distance_km="id % 7",
+        delivery_time_minutes=f"20 + id % 7 + ({restaurant}) % 5 + ({partner}) % 3",
+    )
+
+
+def test_a_step_of_delay_attribution_does_not_shuffle_the_links(spark, monkeypatch):
+    links, totals, solve = 600 * 600, [], delay_attribution._restaurant_effects
+
+    def note_and_solve(*arguments):
+        for step in solve(*arguments):
+            totals.append(shuffled_bytes(spark))
+            yield step
+
+    monkeypatch.setattr(delay_attribution, "_restaurant_effects", note_and_solve)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    trips = trips_between(spark, links, restaurant="id % 600", partner="id div 600")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert delay_attribution.attribute_delays(trips, trips).count() == 600 + 600
+    assert 0 < totals[1] - totals[0] < 2 * links
+
+
+def test_dealing_out_a_chain_and_a_fleet_changes_no_delay(spark, monkeypatch):
+    trips = trips_between(spark, 120, "if(id % 3 = 0, 0, id % 5)", "if(id % 2 = 0, 0, id % 11)")
+    whole = rows_of(delay_attribution.attribute_delays(trips, trips))
+    monkeypatch.setattr(delay_attribution, "_DELIVERIES_PER_SHARE", 20)
+    assert_same_rows(rows_of(delay_attribution.attribute_delays(trips, trips)), whole)
+
+
 def test_stream_batches_are_executed_adaptively_despite_sparks_warning(spark, tiny_dir, tmp_path):
     plans = []
 
