@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from platewise.operators.joins import splittable
+from platewise.operators.screening import distinct_rows
 from platewise.schema import ORDERS
 from platewise.sources.monthly_table import Journal
 from platewise.sources.scratch import stage, temporary_stages
@@ -30,45 +30,55 @@ def _across_pieces(direction: Callable[[str], Column] = F.asc) -> WindowSpec:
     return Window.partitionBy("order_id").orderBy(direction("range"))
 
 
-def _one_per_moment(events: DataFrame) -> DataFrame:
+def _one_per_moment(events: DataFrame, *kept: str) -> DataFrame:
     winner = F.max(F.struct("update_id", "is_deleted", *_STATE)).alias("winner")
-    moment = ["order_id", "updated_at"]
+    moment = ["order_id", "updated_at", *kept]
     return events.groupBy(moment).agg(winner).select(*moment, "winner.*")
 
 
-def _with_changes(events: DataFrame) -> DataFrame:
-    """Add each event's ``range``, and whether it ``changes`` the state that went before it."""
-    placed = stage(
-        events.repartitionByRange("order_id", "updated_at").withColumns(
-            {"range": F.spark_partition_id(), "state": F.struct("is_deleted", *_STATE)}
-        )
-    )
-    last_state = F.max(F.struct("updated_at", "state"))["state"]
-    pieces = placed.groupBy(_PIECE).agg(F.lag(last_state).over(_across_pieces()).alias("carried"))
-    previous = F.coalesce(F.lag("state").over(_in_piece()), "carried")
+def _placed(events: DataFrame) -> DataFrame:
+    """The event that counts at each moment, with its ``range``."""
+    in_ranges = events.repartitionByRange("order_id", "updated_at")
+    return stage(_one_per_moment(in_ranges.withColumn("range", F.spark_partition_id()), "range"))
+
+
+def _at_edges(placed: DataFrame) -> DataFrame:
+    """The events of each range's first and last order. No other order can have several pieces."""
+    ends = F.array(F.min("order_id"), F.max("order_id")).alias("ends")
+    edges = placed.groupBy("range").agg(ends).select(F.explode("ends").alias("order_id"), "range")
+    return placed.join(F.broadcast(edges), _PIECE, "left_semi")
+
+
+def _with_changes(events: DataFrame, at_edges: DataFrame) -> DataFrame:
+    """Add whether each event ``changes`` the state that went before it."""
+    state = F.struct("is_deleted", *_STATE)
+    last_state = F.max(F.struct("updated_at", state.alias("state")))["state"]
+    pieces = at_edges.groupBy(_PIECE).agg(F.lag(last_state).over(_across_pieces()).alias("carried"))
+    previous = F.coalesce(F.lag(state).over(_in_piece()), "carried")
     return (
-        placed.join(splittable(pieces.dropna(subset="carried")), _PIECE, "left")
-        .withColumn("changes", ~F.col("state").eqNullSafe(previous))
-        .drop("state", "carried")
+        events.join(F.broadcast(pieces), _PIECE, "left")
+        .withColumn("changes", ~state.eqNullSafe(previous))
+        .drop("carried")
     )
 
 
-def _with_versions(events: DataFrame) -> DataFrame:
+def _with_versions(placed: DataFrame) -> DataFrame:
     """Add ``version_no`` and ``valid_to`` to the events that open a version."""
-    events = stage(_with_changes(events))
+    at_edges = stage(_at_edges(placed))
+    events, edge_events = (_with_changes(rows, at_edges) for rows in (placed, at_edges))
     opens = F.col("changes") & ~F.col("is_deleted")
     changed_at = F.when(F.col("changes"), F.col("updated_at"))
 
     def before(window: WindowSpec, total: Column) -> Column:
         return total.over(window.rowsBetween(Window.unboundedPreceding, -1))
 
-    pieces = events.groupBy(_PIECE).agg(
+    pieces = edge_events.groupBy(_PIECE).agg(
         before(_across_pieces(), F.sum(F.count_if(opens))).alias("opened_before"),
         before(_across_pieces(F.desc), F.min(F.min(changed_at))).alias("changed_after"),
     )
     number = F.zeroifnull("opened_before") + F.sum(opens.cast("int")).over(_in_piece())
     next_change = before(_in_piece(F.desc), F.min(changed_at))
-    return events.join(splittable(pieces), _PIECE).withColumns(
+    return events.join(F.broadcast(pieces), _PIECE, "left").withColumns(
         {
             "version_no": F.when(opens, number.cast("int")),
             "valid_to": F.when(opens, F.coalesce(next_change, "changed_after")),
@@ -91,6 +101,7 @@ class OrderHistory:
         self._events = UpsertTable(spark, path, _SCHEMA, "order_id", row_columns=["updated_at"])
         self._journal = Journal(spark, path)
 
+    @temporary_stages()
     def start_from(self, orders: DataFrame) -> None:
         """Store the distinct orders as first versions, unless the history already exists."""
         if self._journal.is_open():
@@ -103,7 +114,7 @@ class OrderHistory:
             "version_no": F.lit(1),
             "valid_to": never,
         }
-        self._events.start_from(orders.distinct().withColumns(first_version))
+        self._events.start_from(distinct_rows(orders, "order_id").withColumns(first_version))
         self._journal.open()
 
     @temporary_stages()
@@ -111,9 +122,9 @@ class OrderHistory:
         """Put one batch of updates in its place in the history."""
         self._journal.settle()
         batch_id = self._journal.batches()
-        incoming = stage(_one_per_moment(updates))
-        known = self._events.look_up(incoming.select("order_id").distinct(), batch_id)
-        events = _one_per_moment(incoming.unionByName(known.select(incoming.columns)))
+        incoming = stage(_one_per_moment(updates.dropna(subset="order_id")))
+        known = self._events.look_up(incoming, batch_id)
+        events = _placed(incoming.unionByName(known.select(incoming.columns)))
         self._events.upsert(stage(_with_versions(events)), batch_id)
         self._journal.stage({}, months=(), batch_id=batch_id)
         self._journal.settle()

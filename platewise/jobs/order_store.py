@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from platewise.functions.dates import month_label
 from platewise.functions.numbers import MONEY, money_sum_or_zero
+from platewise.operators.screening import distinct_rows
 from platewise.plans.facts import delivered
 from platewise.schema import ORDERS
 from platewise.sources.monthly_table import Journal, MonthlyTable, Months
@@ -98,6 +99,7 @@ class OrderStore:
         self._summaries = summaries
         self._journal = Journal(spark, path, *summaries)
 
+    @temporary_stages()
     def start_from(self, orders: DataFrame) -> None:
         """Store the distinct orders and their summaries, unless the store already exists."""
         if self._journal.is_open():
@@ -108,7 +110,7 @@ class OrderStore:
             "is_deleted": F.lit(False),
             "order_month": month_label("order_date"),
         }
-        self._table.start_from(orders.distinct().withColumns(untouched))
+        self._table.start_from(distinct_rows(orders, "order_id").withColumns(untouched))
         for summary in self._summaries:
             summary.replace_all(summary.after(_signed(self._table.read(0), +1), months=()))
         self._journal.open()

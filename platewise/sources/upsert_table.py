@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platewise.operators.screening import screen
 from platewise.sources.batch_log import BatchLog, Parts
 from platewise.sources.parquet import read_folders, write_sorted
 
@@ -39,22 +40,26 @@ class UpsertTable:
 
     def read(self, batches: int | None = None) -> DataFrame:
         """The rows that are current after so many batches, by default all that are finished."""
-        changes = self._log.read(batches)
-        unchanged = self._starting_rows().join(changes, self._log.key, "left_anti")
+        key, changes = self._log.key, self._log.read(batches)
+        candidates, untouched = screen(self._starting_rows(), changes, key, changes.count())
+        unchanged = candidates.join(changes, key, "left_anti").unionByName(untouched)
         return self._newest(changes).unionByName(unchanged).drop("batch_id")
 
     def look_up(self, keys: DataFrame, before_batch: int) -> DataFrame:
         """The rows of some keys as they stood before a batch, even if that was already tried.
 
         Parquet skips what lies outside the range of the keys. In a divided table, the key column
-        alone tells which parts hold them, and only those are read in full.
+        alone tells which parts hold them, and only those are read in full. What is read is
+        screened before it is shuffled.
         """
         key, parts = self._log.key, None
-        in_range = F.col(key).between(*keys.agg(F.min(key), F.max(key)).first())
+        low, high, key_count = keys.agg(F.min(key), F.max(key), F.count(key)).first()
 
         def versions(parts: Parts) -> DataFrame:
             stored = self._starting_rows(parts).union(self._log.read(before_batch, parts))
-            return stored.where(in_range).join(keys, key, "left_semi")
+            in_range = stored.where(F.col(key).between(low, high))
+            candidates, _ = screen(in_range, keys, key, key_count)
+            return candidates.join(keys, key, "left_semi")
 
         if self._log.division:
             holding_keys = versions(None).select(self._log.division).distinct()
